@@ -11,7 +11,7 @@ from txnrisk.functions.literals import records_frame
 from txnrisk.models.calibration import Calibration, fraud_rate_by_score
 from txnrisk.models.categories import FrequencyEncoder
 from txnrisk.models.inputs import FeatureMatrix
-from txnrisk.models.training_rows import class_counts, held_for_training
+from txnrisk.models.training_rows import class_counts, training_examples
 from txnrisk.operators.costs import DEFAULT_THRESHOLD, cheapest_threshold, decision, threshold_sweep
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import stage
@@ -22,14 +22,18 @@ MISSING_VALUE = -1e30
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown."""
+    """How the trees are grown.
+
+    MLlib has no penalty on leaf values. ``min_leaf_rows`` takes its place: it keeps one heavily weighted
+    fraud from deciding a leaf.
+    """
 
     trees: int = 500
     depth: int = 6
     learning_rate: float = 0.03
     row_share: float = 0.8
     column_share: float = 0.8
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 50
     bins: int = 32
     seed: int = 42
 
@@ -68,8 +72,7 @@ class FraudModel:
             train.sparkSession, lambda: FeatureMatrix.fit(train), lambda: class_counts(train)
         )
         weight = F.when(F.col("is_fraud") == 1, n_legitimate / n_fraud).otherwise(1.0)
-        with held_for_training(_with_vector(train, matrix), weight, n_legitimate + n_fraud) as examples:
-            trees = boosting.estimator().fit(examples)
+        trees = boosting.estimator().fit(training_examples(_with_vector(train, matrix), weight, n_legitimate + n_fraud))
 
         scored = _with_raw_score(calibration_rows, matrix, trees)
         scored = stage(scored.selectExpr("raw_score as score", "is_fraud", "transaction_amt"))

@@ -1,9 +1,9 @@
 """Encoders for categorical columns. They learn from training rows only and then apply to any rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import quoted, text_sql
@@ -38,7 +38,7 @@ class CategoryLookup:
 
     def __init__(self, table: DataFrame, value: str):
         self._table = table.select("column_name", "category", F.col(value).alias("value"))
-        self._map_type = f"map<string, {table.schema[value].dataType.simpleString()}>"
+        self._type = table.schema[value].dataType.simpleString()
         size = F.sum(F.octet_length("category") + BYTES_PER_CATEGORY)
         sizes = table.groupBy("column_name").agg(F.count("*"), size).collect()
         self._joined_bytes = {name: n_bytes for name, count, n_bytes in sizes if count > MAX_INLINE_CATEGORIES}
@@ -46,23 +46,26 @@ class CategoryLookup:
         for name, category, number in self._table.where(F.col("column_name").isin(list(self._inlined))).collect():
             self._inlined[name][category] = number
 
-    def apply(self, rows: DataFrame, keys: dict[str, str]) -> DataFrame:
-        """Replace text columns by their numbers, null if unknown. ``keys`` maps each to its ``column_name``."""
-        joined = [key for key, name in keys.items() if name in self._joined_bytes]
-        for key in sorted(joined, key=lambda key: -self._joined_bytes[keys[key]]):
-            part = self._table.where(F.col("column_name") == keys[key]).drop("column_name").toDF(key, "_value")
-            if self._joined_bytes[keys[key]] <= MAX_BROADCAST_BYTES:
-                rows = rows.join(F.broadcast(part), key, "left")
-            else:
-                rows = lookup_join(rows, part, [key])
-            rows = rows.drop(key).withColumnRenamed("_value", key)
-        return rows.withColumns(
-            {
-                key: constant(self._inlined.get(name, {}), self._map_type)[F.expr(key)]
-                for key, name in keys.items()
-                if key not in joined
-            }
+    def apply(self, rows: DataFrame, categories: Mapping[str, Column], output: str) -> DataFrame:
+        """Add the array ``output``: the number for each of the columns' ``categories``, null if unknown."""
+        # The inlined columns are packed into one array first, which keeps the rows narrow in the joins.
+        inlined = [name for name in categories if name not in self._joined_bytes]
+        numbers = {name: f"_inlined[{i}]" for i, name in enumerate(inlined)}
+        maps = {name: constant(self._inlined.get(name, {}), f"map<string, {self._type}>") for name in inlined}
+        packed = F.array(*(maps[name][categories[name]] for name in inlined))
+        joined = sorted(self._joined_bytes.keys() & categories.keys(), key=self._joined_bytes.get, reverse=True)
+        found = rows.select(
+            "*", packed.alias("_inlined"), *(categories[name].alias(f"_category_{i}") for i, name in enumerate(joined))
         )
+        for i, name in enumerate(joined):
+            key, numbers[name] = f"_category_{i}", f"_number_{i}"
+            part = self._table.where(F.col("column_name") == name).selectExpr(f"category as {key}", f"value as _number_{i}")
+            if self._joined_bytes[name] <= MAX_BROADCAST_BYTES:
+                found = found.join(F.broadcast(part), key, "left")
+            else:
+                found = lookup_join(found, part, [key])
+        in_order = ", ".join(numbers[name] for name in categories)
+        return found.selectExpr(*map(quoted, rows.columns), f"cast(array({in_order}) as array<{self._type}>) as {output}")
 
 
 class FrequencyEncoder:
@@ -94,17 +97,17 @@ class FrequencyEncoder:
     def _lookup(self) -> CategoryLookup:
         return CategoryLookup(self.table, "frequency")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``<column>_freq`` for every column. An absent column is missing in all rows."""
+    def with_array(self, rows: DataFrame) -> DataFrame:
+        """Add ``frequencies``, an array with one element per column. An absent column is missing in all rows."""
         dtypes = dict(rows.dtypes)
-        keys = {f"_category_{i}": name for i, name in enumerate(self.columns)}
-        keyed = rows.selectExpr(
-            "*", *(f"coalesce({text_sql(name, dtypes.get(name))}, '{MISSING_KEY}') as {key}" for key, name in keys.items())
-        )
-        return self._lookup.apply(keyed, keys).selectExpr(
-            *map(quoted, rows.columns),
-            *(f"coalesce({key}, {self.unseen_value}d) as {quoted(name)}" for key, name in zip(keys, self.output_names)),
-        )
+        texts = {name: F.expr(f"coalesce({text_sql(name, dtypes.get(name))}, '{MISSING_KEY}')") for name in self.columns}
+        found = self._lookup.apply(rows, texts, "frequencies")
+        return found.withColumn("frequencies", F.expr(f"transform(frequencies, x -> coalesce(x, {self.unseen_value}d))"))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_freq`` for every column."""
+        outputs = (f"frequencies[{i}] as {quoted(name)}" for i, name in enumerate(self.output_names))
+        return self.with_array(rows).selectExpr("* except (frequencies)", *outputs)
 
 
 class OneHotEncoder:
@@ -168,13 +171,10 @@ class OneHotEncoder:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_slots``: the slots that are set, ascending."""
         dtypes = dict(rows.dtypes)
-        columns = {f"_category_{i}": column for i, column in enumerate(self._columns)}
-        filled = rows.withColumns(
-            {
-                key: F.coalesce(F.expr(text_sql(c.column_name, dtypes.get(c.column_name))), F.lit(c.fill_value))
-                for key, c in columns.items()
-            }
-        )
-        found = self._lookup.apply(filled, {key: column.column_name for key, column in columns.items()})
-        slots = F.array(*(F.coalesce(key, F.lit(column.shared_slot)) for key, column in columns.items()))
-        return found.select(*map(quoted, rows.columns), F.array_compact(slots.cast("array<int>")).alias("hot_slots"))
+        filled = {
+            name: F.coalesce(F.expr(text_sql(name, dtypes.get(name))), F.lit(fill_value))
+            for name, fill_value, *_ in self._columns
+        }
+        shared_slots = constant([column.shared_slot for column in self._columns], "array<int>")
+        slots = F.zip_with("hot_slots", shared_slots, lambda own, shared: F.coalesce(own, shared))
+        return self._lookup.apply(rows, filled, "hot_slots").withColumn("hot_slots", F.array_compact(slots))

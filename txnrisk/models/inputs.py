@@ -51,6 +51,5 @@ class FeatureMatrix:
         values = [f"double({present_sql(name, dtypes.get(name))})" for name in self.numeric]
         if missing is not None:
             values = [f"coalesce({value}, {missing!r}d)" for value in values]
-        values += map(quoted, self.encoder.output_names)
-        encoded = self.encoder.transform(rows)
-        return encoded.selectExpr(*map(quoted, rows.columns), f"array({', '.join(values)}) as feature_values")
+        encoded = self.encoder.with_array(rows.selectExpr("*", f"array({', '.join(values)}) as feature_values"))
+        return encoded.selectExpr(*map(quoted, rows.columns), "concat(feature_values, frequencies) as feature_values")

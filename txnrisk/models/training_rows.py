@@ -1,13 +1,12 @@
 """Preparing labelled vectors for an iterative fit."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.schema import DataError
+from txnrisk.sources.scratch import checkpoint
 
 # Every iteration starts a task for each partition, so small inputs get few; large ones get bounded ones.
 MIN_PARTITION_ROWS = 10_000
@@ -22,22 +21,13 @@ def class_counts(train: DataFrame) -> tuple[int, int]:
     return tuple(counts)
 
 
-@contextmanager
-def held_for_training(vectors: DataFrame, weight: Column, n_rows: int) -> Iterator[DataFrame]:
-    """``is_fraud``, ``weight`` and ``features``, persisted in a layout that depends on the ids alone.
+def training_examples(vectors: DataFrame, weight: Column, n_rows: int) -> DataFrame:
+    """``is_fraud``, ``weight`` and ``features``, checkpointed in a layout that depends on the ids alone.
 
     Seeded row sampling then picks the same rows whatever the input's order, and a partition that is
-    lost with its executor is rebuilt exactly as it was.
+    lost with its executor is read back exactly as it was.
     """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
-    examples = (
-        vectors.select("transaction_id", "is_fraud", weight.alias("weight"), "features")
-        .repartition(partitions, "transaction_id")
-        .sortWithinPartitions("transaction_id")
-        .persist()
-    )
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
+    examples = vectors.select("transaction_id", "is_fraud", weight.alias("weight"), "features")
+    return checkpoint(examples.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id"))

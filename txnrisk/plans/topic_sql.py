@@ -2,6 +2,7 @@
 
 from txnrisk.operators.velocity import VELOCITY_FEATURES
 from txnrisk.plans.common_sql import (
+    EVENTS,
     FIRST_MESSAGES,
     VALID_MESSAGES,
     card_states,
@@ -14,6 +15,13 @@ from txnrisk.plans.common_sql import (
 from txnrisk.plans.feedback_sql import CURRENT_LABELS
 from txnrisk.plans.graph_sql import ring_sizes
 
+# What was published, without the payload, whose spacing and escaping are free.
+PUBLISHED_FIELDS = f"""
+select transaction_id, card_id as msg_key,
+    row_number() over (partition by card_id order by transaction_dt, transaction_id) as key_position,
+    transaction_dt, transaction_amt, card1, addr1, device_info
+from {EVENTS}"""
+
 MESSAGE_STATUSES = f"""
 select message_id,
     case when transaction_id is null then 'invalid'
