@@ -14,8 +14,8 @@ def states_of(spark, rows):
 
 
 def test_old_events_are_evicted_but_still_count(spark):
-    rows = [(1, 0, 10.0, 1, 7.0, "b"), (3, 1000, 5.0, 1, None, "B"), (2, 1000, 1.0, 1, 7.0, ""), (4, 1000 + WEEK, 20.0, 1)]
-    [state] = states_of(spark, rows).collect()
+    rows = [(1, 0, 10.0, 1, 7.0, "b"), (3, 1000, 5.0, 1, None, "B"), (2, 1000, 1.0, 1, 7.0, "")]
+    [state] = states_of(spark, [*rows, (4, 1000 + WEEK, 20.0, 1)]).collect()
     assert (state.lifetime_count, state.lifetime_sum, state.last_dt) == (4, 36, 1000 + WEEK)
     assert (state.event_dts, state.event_amts) == ([1000, 1000, 1000 + WEEK], [1, 5, 20])
     assert (state.seen_loc, state.seen_dev) == ([7], ["", "B", "b"])

@@ -54,7 +54,8 @@ def test_matrix_takes_its_inputs_from_the_schema_and_accepts_absent_ones(spark):
 
 def test_scaler_fills_with_the_exact_median_and_survives_saving(spark):
     values = [1.0, 2.0, 3.0, 10.0, None, NAN]
-    rows = frame(spark, "transaction_id bigint, x double, same double, void double", [(i, x, 0.1) for i, x in enumerate(values)])
+    schema = "transaction_id bigint, x double, same double, void double"
+    rows = frame(spark, schema, [(i, x, 0.1) for i, x in enumerate(values)])
     scaler = MedianScaler.from_frame(MedianScaler.fit(rows, ["x", "same", "void"]).to_frame(spark))
     filled = np.array([1, 2, 3, 10, 2.5, 2.5])
     expected = np.column_stack([(filled - filled.mean()) / filled.std(), np.zeros(6), np.zeros(6)])

@@ -68,7 +68,8 @@ def test_input_drift(spark, data_dir, history):
     estimates = monitoring.approx_input_drift(spark, data_dir).collect()
     assert {"transaction_amt", "dist1", "v24"} <= {row.column_name for row in estimates}
     for row in estimates:
-        reference, current = (history[row.column_name][history.window_name == w].dropna() for w in ("reference", "current"))
+        windows = history.groupby("window_name")[row.column_name]
+        reference, current = (windows.get_group(name).dropna() for name in ("reference", "current"))
         assert (row.n_reference, row.n_current) == (len(reference), len(current))
         assert row.approx_ks == pytest.approx(ks_distance(reference, current), abs=0.01)
 

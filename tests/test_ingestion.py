@@ -85,9 +85,10 @@ def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_pa
 
 
 def test_clean_csv_gets_the_usual_names_and_types(spark, tmp_path):
-    (tmp_path / "train.csv").write_text("TransactionID,isFraud,TransactionDT,TransactionAmt,ProductCD,C1,id-01\n1,0,5,7,W,1.0,\n")
+    header = "TransactionID,isFraud,TransactionDT,TransactionAmt,ProductCD,C1,id-01"
+    (tmp_path / "train.csv").write_text(f"{header}\n1,0,5,7,W,1.0,\n")
     rows = read_clean_csv(spark, str(tmp_path))
-    assert rows.columns == ["transaction_id", "is_fraud", "transaction_dt", "transaction_amt", "product_cd", "c1", "id_01"]
+    assert rows.columns == [*HEADER.split(","), "product_cd", "c1", "id_01"]
     assert dict(rows.dtypes)["transaction_amt"] == "double"
 
 
@@ -119,7 +120,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
 def test_identity_flag(spark, tmp_path):
     data = write_tables(tmp_path, card_transactions=frame(spark, HISTORY, [(1, 0, 5, 1.0), (2, 1, 6, 1.0)]))
     assert column(load_training_table(spark, data), "has_identity") == [0, 0]
-    write_tables(tmp_path, txn_identities=frame(spark, "transaction_id bigint, device_info string", [(2, None), (3, "x")]))
+    identities = frame(spark, "transaction_id bigint, device_info string", [(2, None), (3, "x")])
+    write_tables(tmp_path, txn_identities=identities)
     assert column(load_training_table(spark, data), "has_identity") == [0, 1]
 
 

@@ -6,6 +6,7 @@ from tests.sql_check import assert_matches_sql
 from txnrisk.plans.topic import publish_transactions
 from txnrisk.plans.topic_sql import PUBLISHED_FIELDS
 from txnrisk.schema import MESSAGE_FIELDS
+from txnrisk.sources.kafka import from_kafka_records, to_kafka_records
 from txnrisk.sources.messages import decode_messages, encode_messages
 
 CORE = '"transaction_id": 1, "transaction_dt": 2, "transaction_amt": 3'
@@ -52,3 +53,12 @@ def test_each_card_is_published_in_order_to_one_partition(spark, any_slicing):
 def test_publishing_twice_writes_each_message_once(spark, data_dir, tmp_path):
     publish_transactions(spark, data_dir, tmp_path)
     assert_matches_sql(publish_transactions(spark, data_dir, tmp_path).drop("payload"), PUBLISHED_FIELDS, data_dir)
+
+
+def test_kafka_records_keep_each_card_in_order(spark):
+    events = sorted(random_events(8, 60), key=time_order)
+    sent = to_kafka_records(encode_messages(stored(spark, EVENT_SCHEMA, events))).collect()
+    log = [(record.partition, offset, record.value) for offset, record in enumerate(sent)]
+    received = from_kafka_records(frame(spark, "partition int, offset bigint, value string", log))
+    payloads = [json.loads(message.payload) for message in received.orderBy("message_id").collect()]
+    assert sorted(payloads, key=lambda e: str(e["card1"])) == sorted(events, key=lambda e: str(e["card1"]))

@@ -84,7 +84,13 @@ def test_calibration_pools_interpolates_and_clamps(spark):
 
 @pytest.mark.parametrize(
     ("challenger", "champion", "margin", "promoted"),
-    [(0.41, 0.4, 0, True), (0.42, 0.4, 0.01, True), (0.39, 0.4, 0, False), (0.4, 0.4, 0, False), (0.405, 0.4, 0.01, False)],
+    [
+        (0.41, 0.4, 0, True),
+        (0.42, 0.4, 0.01, True),
+        (0.39, 0.4, 0, False),
+        (0.4, 0.4, 0, False),
+        (0.405, 0.4, 0.01, False),
+    ],
 )
 def test_promotion_gate_is_strict(challenger, champion, margin, promoted):
     assert ranking.beats(challenger, champion, margin) is promoted

@@ -88,8 +88,9 @@ def test_training_reports(workspace, scores):
 
 def test_fit_ignores_validation_labels_and_row_order(spark, data_dir, workspace):
     cuts, features = InputTables(spark, data_dir).cuts, workspace.table("features").read()
-    flipped = features.withColumn("is_fraud", F.when(cuts.in_validation(), 1).otherwise(F.col("is_fraud"))).repartition(5)
-    first, second = (training.fit_on_splits(rows, cuts, Boosting(trees=2)) for rows in (features, flipped))
+    flipped = features.withColumn("is_fraud", F.when(cuts.in_validation(), 1).otherwise(F.col("is_fraud")))
+    first = training.fit_on_splits(features, cuts, Boosting(trees=2))
+    second = training.fit_on_splits(flipped.repartition(5), cuts, Boosting(trees=2))
     assert column(first.score(features), "fraud_probability") == column(second.score(features), "fraud_probability")
 
 
@@ -114,7 +115,8 @@ def test_requests_are_scored_once_from_stored_state(spark, data_dir, workspace):
     serving.stream_score_requests(spark, data_dir, workspace.root)
     decisions = serving.stream_score_requests(spark, data_dir, workspace.root)
     shown = ["request_id", "card_id", *serving.SHOWN_FEATURES]
-    assert_matches_sql(decisions.select(shown), f"select {', '.join(shown)} from ({state_sql.LOOKUP_FEATURES})", data_dir)
+    looked_up = f"select {', '.join(shown)} from ({state_sql.LOOKUP_FEATURES})"
+    assert_matches_sql(decisions.select(shown), looked_up, data_dir)
     rows = decisions.join(InputTables(spark, data_dir).transactions, "transaction_id").toPandas()
     assert quality(rows, "fraud_probability")[1] > 0.65
     assert_decided_by_threshold(rows)
@@ -187,7 +189,8 @@ def test_drift_check_retrains_only_when_allowed(spark, data_dir, workspace):
     [summary] = run_sql(monitoring_sql.DRIFT_SUMMARY, data_dir)
     assert summary["alarm"]
     quiet = monitoring.drift_check_and_retrain(spark, data_dir, workspace.root, retrain_on_alarm=False).first()
-    assert (quiet.n_drifted, quiet.retrained, quiet.clock_dt, quiet.promoted) == (summary["n_drifted"], False, None, None)
+    assert quiet.n_drifted == summary["n_drifted"]
+    assert (quiet.retrained, quiet.clock_dt, quiet.promoted) == (False, None, None)
     acted = monitoring.drift_check_and_retrain(spark, data_dir, workspace.root, trees=2).first()
     assert acted.retrained and acted.promoted
     assert column(workspace.table("reports/drift/history").read(), "n_retrains", "checked_at") == [0, 1]

@@ -21,10 +21,8 @@ SCHEMA = "id bigint, key string, time bigint, x bigint"
 
 def keyed_rows(seed: int, n: int = 200) -> list[dict]:
     rng = random.Random(seed)
-    return [
-        {"id": i, "key": rng.choice(["hot"] * 4 + ["a", "", None]), "time": rng.randrange(30), "x": rng.randrange(-5, 9)}
-        for i in range(n)
-    ]
+    keys = rng.choices(["hot"] * 4 + ["a", "", None], k=n)
+    return [{"id": i, "key": key, "time": rng.randrange(30), "x": rng.randrange(-5, 9)} for i, key in enumerate(keys)]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
@@ -44,9 +42,9 @@ def test_a_hot_key_within_one_second_is_cut_into_even_slices(spark, monkeypatch)
     monkeypatch.setattr(skew, "DEFAULT_SLICE_ROWS", 2_000)
     rows = spark.range(150_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) as key", "7 as time")
     slices = Slices.plan(rows, ["key"], ["time", "id"])
-    groups = rows.groupBy("key", slices.number().alias("slice")).count().collect()
+    groups = slices.numbered(rows).groupBy("key", "_slice").count().collect()
     assert max(group["count"] for group in groups) < 2 * 2_000
-    assert {group.slice for group in groups if group.key != -1} == {skew.UNCUT}
+    assert {group["_slice"] for group in groups if group.key != -1} == {0}
 
 
 def test_the_number_of_slices_is_bounded(spark, tiny_slices, monkeypatch):

@@ -39,7 +39,7 @@ def topic_dir(spark, tmp_path_factory) -> str:
     ],
     ids=["statuses", "velocity", "card state", "sharing", "rings"],
 )
-def test_a_consumer_resumes_after_a_stop_between_writing_and_committing(spark, topic_dir, tmp_path, monkeypatch, job, sql):
+def test_resuming_after_a_stop_between_writing_and_committing(spark, topic_dir, tmp_path, monkeypatch, job, sql):
     monkeypatch.setattr(workspace_module, "MAX_PARTS", 1)
     process = TopicConsumer.process
 
@@ -95,7 +95,8 @@ def test_drift_monitor_asks_for_one_retraining_per_alarm_day(spark, tmp_path, re
     current = [(2, DAY, 1.0, "a"), (3, DAY, 2.0, "b"), *((i, 2 * DAY, 9.0, "c") for i in range(4, 10))]
     monitor = DriftMonitor(Workspace(spark, tmp_path), reference, request_retraining)
     monitor.replay(frame(spark, schema, current), "transaction_id", deliveries=1 + request_retraining)
-    assert sorted(map(tuple, monitor.history.read().select("day_no", "n_rows", "alarm").collect())) == [(1, 2, False), (2, 6, True)]
+    days = monitor.history.read().select("day_no", "n_rows", "alarm").collect()
+    assert sorted(map(tuple, days)) == [(1, 2, False), (2, 6, True)]
     if request_retraining:
         assert column(monitor.retrain_requests.read(), "day_no", "day_no") == [2]
     else:

@@ -3,8 +3,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import column
 from txnrisk.plans.features import velocity_feature_table
+from txnrisk.session import concurrently
+from txnrisk.sources import files
 from txnrisk.sources import workspace as workspace_module
-from txnrisk.sources.scratch import shared_folder, stage
+from txnrisk.sources.scratch import shared_folder, short_lived_staging, stage
 from txnrisk.sources.workspace import Workspace
 
 
@@ -53,18 +55,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in Workspace(spark).root
 
 
+def test_short_lived_staging_removes_only_its_own_files(spark):
+    kept = stage(spark.range(3))
+    with short_lived_staging(spark):
+        [paths] = concurrently(spark, lambda: stage(kept).inputFiles())
+    assert not any(files.exists(spark, path) for path in paths)
+    assert ids(kept) == [0, 1, 2]
+
+
 def test_feature_table_is_reused_only_when_complete(spark, tiny_data_dir, tmp_path):
     half_written = tmp_path / "features" / "00000000-full-0a"
     half_written.mkdir(parents=True)
     # Made up for the test: the start of a file whose write was cut short.
     (half_written / "part-0.parquet").write_bytes(b"PAR1")
 
-    def files(**options):
+    def table_files(**options):
         return set(velocity_feature_table(spark, tiny_data_dir, tmp_path, **options).inputFiles())
 
-    first = files()
-    assert files() == first
-    assert files(rebuild=True).isdisjoint(first)
+    first = table_files()
+    assert table_files() == first
+    assert table_files(rebuild=True).isdisjoint(first)
     table = Workspace(spark, tmp_path).table("features").read()
     assert table.count() == 1000
     assert {"is_fraud", "v1", "id_38", "has_identity", "new_device"} <= set(table.columns)

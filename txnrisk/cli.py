@@ -14,10 +14,10 @@ from txnrisk.session import build_session
 
 def jobs() -> dict[str, Callable]:
     """The functions in ``txnrisk.plans`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."))
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -28,7 +28,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--output", help="write the result to this new folder as Parquet, instead of showing it")

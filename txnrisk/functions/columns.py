@@ -4,7 +4,7 @@ Helpers that are applied to every column of a wide table return SQL text, which
 than the same tree of ``Column`` objects.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def expressions(sql_by_name: Mapping[str, str]) -> dict[str, Column]:
+    """SQL expressions in the form that ``withColumns`` takes."""
+    return {name: F.expr(sql) for name, sql in sql_by_name.items()}
+
+
 def present_sql(name: str, dtype: str | None) -> str:
     """SQL for a column with NaN read as null. A column without a type is absent, and so all null."""
     if dtype is None:

@@ -16,7 +16,8 @@ DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def raw_fields(line: Column) -> Column:
     """The fields of a line, still quoted, up to the first quote that is never closed."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def covers_line(fields: Column, line: Column) -> Column:

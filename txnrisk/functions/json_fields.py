@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import quoted
+from txnrisk.functions.columns import FLOAT_TYPES, quoted
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 
 
 def with_json_fields(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> DataFrame:
@@ -20,26 +19,21 @@ def with_json_fields(rows: DataFrame, text_column: str, fields: Mapping[str, str
     # Spark's parser ignores whatever follows the first value. Reading the text as the first element of
     # an array, with an end mark as the second, makes trailing garbage a syntax error.
     enclosed = F.concat(F.lit("["), F.col(text_column), F.lit(',{"_end":true}]'))
-    members = ", ".join(f"{quoted(name)} variant" for name in [*fields, "_end"])
-    parsed = F.from_json(enclosed, f"array<struct<{members}>>", STRICT_JSON)
+    # The parser refuses mistyped numbers but turns anything into a string, so text is read as a variant.
+    members = ", ".join(f"{quoted(name)} {'variant' if dtype == 'string' else dtype}" for name, dtype in fields.items())
+    parsed = F.from_json(enclosed, f"array<struct<{members}, _end boolean>>", STRICT_JSON)
     return (
         # Exploding one element keeps later filters from being pushed down into a second parse.
         rows.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_object", F.expr("if(size(_parsed) = 2 and _parsed[1]._end is not null, _parsed[0], null)"))
+        .withColumn("_object", F.expr("if(size(_parsed) = 2 and _parsed[1]._end, _parsed[0], null)"))
         .selectExpr(
             *map(quoted, rows.columns),
-            *(f"{_typed(f'_object.{quoted(name)}', dtype)} as {quoted(name)}" for name, dtype in fields.items()),
+            *(f"{_checked(f'_object.{quoted(name)}', dtype)} as {quoted(name)}" for name, dtype in fields.items()),
         )
     )
 
 
-def _typed(variant: str, dtype: str) -> str:
-    kind = f"schema_of_variant({variant})"
-    value = f"try_cast({variant} as {dtype})"
-    if dtype in ("string", "boolean"):
-        fits = f"{kind} = '{dtype.upper()}'"
-    elif dtype in INTEGER_TYPES:
-        fits = f"{kind} = 'BIGINT'"
-    else:
-        fits = f"{kind} not in ('STRING', 'BOOLEAN') and abs({value}) < double('inf')"
-    return f"if({fits}, {value}, null)"
+def _checked(field: str, dtype: str) -> str:
+    if dtype == "string":
+        return f"if(schema_of_variant({field}) = 'STRING', cast({field} as string), null)"
+    return f"if(abs({field}) < double('inf'), {field}, null)" if dtype in FLOAT_TYPES else field

@@ -85,7 +85,8 @@ class FraudModel:
         threshold = DEFAULT_THRESHOLD if self.threshold is None else self.threshold
         return (
             _with_raw_score(rows, self.matrix, self.trees)
-            .withColumns({"fraud_probability": self.calibration.apply(F.col("raw_score")), "threshold": F.lit(threshold)})
+            .withColumn("fraud_probability", self.calibration.apply(F.col("raw_score")))
+            .withColumn("threshold", F.lit(threshold))
             .select("*", decision("fraud_probability"))
         )
 

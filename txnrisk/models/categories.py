@@ -6,11 +6,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import quoted, text_sql
+from txnrisk.functions.columns import expressions, quoted, text_sql
 from txnrisk.functions.literals import constant, records_frame
 from txnrisk.operators.ordered import running
 from txnrisk.operators.skew import lookup_join
-from txnrisk.schema import MISSING_KEY, DataError
+from txnrisk.schema import MISSING_KEY, ROW_KEYS, DataError
 from txnrisk.sources.scratch import stage
 
 # A column's categories go into the plan if they are this few, and are broadcast if they are this small.
@@ -23,9 +23,11 @@ def _count_categories(rows: DataFrame, columns: Sequence[str], missing: str = "n
     """(``column_name``, ``category``, ``n_rows``) for all columns in one aggregation."""
     dtypes = dict(rows.dtypes)
     cells = ", ".join(f"coalesce({text_sql(name, dtypes.get(name))}, {missing})" for name in columns)
-    counts = rows.selectExpr(f"posexplode(cast(array({cells}) as array<string>)) as (i, category)").groupBy("i", "category")
-    return counts.agg(F.count("*").alias("n_rows")).select(
-        constant(list(columns), "array<string>")[F.col("i")].alias("column_name"), "category", "n_rows"
+    return (
+        rows.selectExpr(f"posexplode(cast(array({cells}) as array<string>)) as (i, category)")
+        .groupBy("i", "category")
+        .agg(F.count("*").alias("n_rows"))
+        .select(constant(list(columns), "array<string>")[F.col("i")].alias("column_name"), "category", "n_rows")
     )
 
 
@@ -59,13 +61,13 @@ class CategoryLookup:
         )
         for i, name in enumerate(joined):
             key, numbers[name] = f"_category_{i}", f"_number_{i}"
-            part = self._table.where(F.col("column_name") == name).selectExpr(f"category as {key}", f"value as _number_{i}")
+            part = self._table.where(F.col("column_name") == name).drop("column_name").toDF(key, numbers[name])
             if self._joined_bytes[name] <= MAX_BROADCAST_BYTES:
                 found = found.join(F.broadcast(part), key, "left")
             else:
-                found = lookup_join(found, part, [key])
-        in_order = ", ".join(numbers[name] for name in categories)
-        return found.selectExpr(*map(quoted, rows.columns), f"cast(array({in_order}) as array<{self._type}>) as {output}")
+                found = lookup_join(found, part, [key], salt_by=[c for c in ROW_KEYS if c in rows.columns])
+        in_order = f"cast(array({', '.join(numbers[name] for name in categories)}) as array<{self._type}>)"
+        return found.selectExpr(*map(quoted, rows.columns), f"{in_order} as {output}")
 
 
 class FrequencyEncoder:
@@ -100,9 +102,9 @@ class FrequencyEncoder:
     def with_array(self, rows: DataFrame) -> DataFrame:
         """Add ``frequencies``, an array with one element per column. An absent column is missing in all rows."""
         dtypes = dict(rows.dtypes)
-        texts = {name: F.expr(f"coalesce({text_sql(name, dtypes.get(name))}, '{MISSING_KEY}')") for name in self.columns}
-        found = self._lookup.apply(rows, texts, "frequencies")
-        return found.withColumn("frequencies", F.expr(f"transform(frequencies, x -> coalesce(x, {self.unseen_value}d))"))
+        texts = {name: f"coalesce({text_sql(name, dtypes.get(name))}, '{MISSING_KEY}')" for name in self.columns}
+        with_unseen = F.expr(f"transform(frequencies, x -> coalesce(x, {self.unseen_value}d))")
+        return self._lookup.apply(rows, expressions(texts), "frequencies").withColumn("frequencies", with_unseen)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_freq`` for every column."""

@@ -22,7 +22,8 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def categorical_columns(rows: DataFrame) -> list[str]:
     """The text columns and the codes."""
-    return [name for name, dtype in rows.dtypes if (dtype == "string" or name in CODE_COLUMNS) and name not in NON_INPUTS]
+    candidates = ((name, dtype) for name, dtype in rows.dtypes if name not in NON_INPUTS)
+    return [name for name, dtype in candidates if dtype == "string" or name in CODE_COLUMNS]
 
 
 class FeatureMatrix:

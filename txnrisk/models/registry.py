@@ -1,14 +1,14 @@
 """Saved versions of a named model, and which of them is the champion."""
 
 import uuid
-
-from pyspark.sql import functions as F
+from datetime import UTC, datetime
 
 from txnrisk.functions.literals import records_frame
 from txnrisk.models.boosted import FraudModel
 from txnrisk.sources.workspace import Workspace
 
 SERVING_MODEL = "serving"
+VERSION_SCHEMA = "model_version int, saved_as string, registered_at timestamp"
 
 
 class ModelRegistry:
@@ -25,8 +25,8 @@ class ModelRegistry:
         saved_as = f"saved/{uuid.uuid4().hex}"
         model.save(self.folder.path(saved_as))
         version = self._versions.next_number() + 1
-        entry = records_frame(self._spark, [{"model_version": version, "saved_as": saved_as}], "model_version int, saved_as string")
-        self._versions.append(entry.withColumn("registered_at", F.current_timestamp()))
+        entry = {"model_version": version, "saved_as": saved_as, "registered_at": datetime.now(UTC).isoformat()}
+        self._versions.append(records_frame(self._spark, [entry], VERSION_SCHEMA))
         return version
 
     def promote(self, version: int) -> None:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import Slices
+from txnrisk.functions.columns import expressions
+from txnrisk.operators.skew import ROWS_BEFORE, Slices
 
 
 def running(
@@ -26,30 +27,17 @@ def running(
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     slices = Slices.plan(rows, keys, order)
-    inputs = {f"_in_{name}": F.expr(sql) for name, sql in {**sums, **maxima, **totals}.items()}
-    opened = slices.with_openings(
-        rows.withColumns({**inputs, "_slice": slices.number()}),
-        sums=[f"_in_{name}" for name in [*sums, *totals]],
-        maxima=[f"_in_{name}" for name in maxima],
-    )
-    in_order = slices.window().orderBy(F.desc("_opening"), *order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def summed(name, frame):
-        return F.coalesce(F.sum(name).over(frame), F.lit(0))
-
-    return (
-        opened.select(
-            *rows.columns,
-            "_opening",
-            *(summed(f"_in_{name}", so_far).alias(name) for name in sums),
-            *(F.max(f"_in_{name}").over(so_far).alias(name) for name in maxima),
-            *((summed(f"_in_{name}", whole) + summed(f"_later__in_{name}", whole)).alias(name) for name in totals),
-        )
-        .where("not _opening")
-        .drop("_opening")
+    inputs = (f"{sql} as {name}" for name, sql in {**sums, **maxima, **totals}.items())
+    opened = slices.with_openings(slices.numbered(rows).selectExpr("*", *inputs), sums, maxima, totals)
+    in_order = ", ".join(["_opening desc", *order])
+    so_far = slices.over(f"{in_order} {'rows unbounded preceding' if inclusive else ROWS_BEFORE}")
+    whole = slices.over(f"{in_order} rows between unbounded preceding and unbounded following")
+    aggregates = (
+        {name: f"coalesce(sum({name}) {so_far}, 0)" for name in sums}
+        | {name: f"max({name}) {so_far}" for name in maxima}
+        | {name: f"coalesce(sum({name}) {whole}, 0)" for name in totals}
     )
+    return opened.withColumns(expressions(aggregates)).where("not _opening").drop("_opening", "_slice")
 
 
 def as_of_join(

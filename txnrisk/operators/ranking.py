@@ -130,7 +130,8 @@ def precision_at_budgets(scored: DataFrame, by: Sequence[str], budgets: Sequence
             F.expr("count_if(_rank <= alert_budget and is_fraud = 1) as n_caught"),
             F.expr("max(all_frauds) as all_frauds"),
         )
-        .withColumns({"precision_value": share("n_caught", "n_alerts"), "recall_value": share("n_caught", "all_frauds")})
+        .withColumn("precision_value", share("n_caught", "n_alerts"))
+        .withColumn("recall_value", share("n_caught", "all_frauds"))
         .drop("all_frauds")
     )
 

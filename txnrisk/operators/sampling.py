@@ -26,11 +26,14 @@ def seeded_sample(rows: DataFrame, group: str, seeds: Mapping[str, int], size: i
     """Draw ``size`` transactions from each group, uniformly without replacement, numbered as ``draw_no``.
 
     The draw is the rows with the smallest seeded hash of their id, so it does not depend on the order
-    or partitioning of the input.
+    or partitioning of the input. Hashes are uniform, so only the low ones need to be shuffled: a range
+    that is expected to hold ``2 * size + 1000`` rows holds fewer than ``size`` with a chance below e^-500.
     """
+    counts = rows.where(F.col(group).isin(list(seeds))).groupBy(group).count().collect()
+    limits = {name: (2 * size + 1000) / n_rows * 2.0**64 - 2.0**63 for name, n_rows in counts}
     ticket = F.xxhash64(constant(seeds, "map<string, bigint>")[F.col(group)], "transaction_id")
-    ticketed = rows.withColumn("_ticket", ticket)
-    return top_per_group(ticketed, [group], ["_ticket", "transaction_id"], size, "draw_no").drop("_ticket")
+    low = rows.withColumn("_ticket", ticket).where(ticket <= constant(limits, "map<string, double>")[F.col(group)])
+    return top_per_group(low, [group], ["_ticket", "transaction_id"], size, "draw_no").drop("_ticket")
 
 
 def in_ranges(rows: DataFrame, column: str, n_ranges: int) -> Iterator[DataFrame]:

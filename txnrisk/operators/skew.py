@@ -6,13 +6,13 @@ never changes a result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.literals import constant, count_at_or_below
+from txnrisk.functions.literals import constant
 from txnrisk.sources.scratch import stage
 
 # A key with more rows than this session setting is hot.
@@ -26,7 +26,7 @@ SAMPLES_PER_SLICE = 20
 # Stored bytes allowed for each row of a slice when judging from file sizes that an input is small.
 BYTES_PER_ROW = 128
 
-UNCUT = -1
+ROWS_BEFORE = "rows between unbounded preceding and 1 preceding"
 
 
 def slice_rows(rows: DataFrame) -> int:
@@ -45,14 +45,18 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """A number that stands for a key. A collision only makes a cold key be treated as hot."""
-    return F.xxhash64(F.lit(0), *keys)
+def _key_hash(keys: Sequence[str]) -> str:
+    """SQL for a number that stands for a key. A collision only makes a cold key be treated as hot."""
+    return f"xxhash64({', '.join(['0', *keys])})"
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"{_key_hash(keys)} in ({', '.join(f'{value}L' for value in sorted(hashes))})"
 
 
 def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows(rows))
-    return rows.select(_key_hash(keys).alias("_key"), *order).sample(rate, seed=0).dropna()
+    return rows.selectExpr(f"{_key_hash(keys)} as _key", *order).sample(rate, seed=0).dropna()
 
 
 def _hot_keys(sample: DataFrame) -> tuple[dict[int, int], float]:
@@ -64,8 +68,14 @@ def _hot_keys(sample: DataFrame) -> tuple[dict[int, int], float]:
     return {key: count for key, count in hot.items() if count > per_slice}, per_slice
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading each hot key over several tasks."""
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, spreading each hot key over several tasks.
+
+    The salt is a hash of the ``salt_by`` columns, or of all. It is never random, so a task that is
+    repeated after a lost executor sends every row where it went before.
+    """
     hot, per_slice = ({}, 0) if is_small(rows) or is_small(table) else _hot_keys(_sample(rows, keys))
     if not hot:
         return rows.join(table, list(keys), how)
@@ -73,8 +83,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         constant(list(hot), "array<bigint>"),
         constant([math.ceil(count / per_slice) for count in hot.values()], "array<int>"),
     )
-    salts = F.when(_key_hash(keys).isin(list(hot)), pieces[_key_hash(keys)]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    salts = F.when(F.expr(_is_among(keys, hot)), pieces[F.expr(_key_hash(keys))]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_by or ["*"])), salts))
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -94,8 +104,8 @@ def not_yet_in(rows: DataFrame, earlier: DataFrame | None, keys: Sequence[str])
 class Slices:
     """A division of each hot key's ordered rows into consecutive slices of about equal size.
 
-    To compute running aggregates, put ``number()`` in a column ``_slice``, add each slice's opening
-    balance with ``with_openings``, and use ordinary window functions over ``window()``.
+    To compute running aggregates, have the rows ``numbered``, add each slice's opening balance with
+    ``with_openings``, and use ordinary window functions ``over`` the slices.
     """
 
     keys: Sequence[str]
@@ -119,53 +129,73 @@ class Slices:
             sample.unpersist()
         return cls(keys, order, [point.asDict() for point in points[stride::stride]], sample.schema.simpleString())
 
-    def number(self, *position: Column) -> Column:
-        """The slice that holds a row, or another ``position`` in the order of the row's key."""
+    def numbered(self, rows: DataFrame, **positions: Sequence[str]) -> DataFrame:
+        """Add ``_slice``, the row's slice, and the slices of any other ``positions`` (SQL) in its key's order."""
+        positions = {"_slice": self.order, **positions}
+        numbered = rows.selectExpr("*", *(f"0 as {name}" for name in positions))
         if not self.bounds:
-            return F.lit(UNCUT)
-        key = _key_hash(self.keys)
-        point = F.struct(key, *(position or self.order)).cast(self.bound_type)
-        found = count_at_or_below(constant(self.bounds, f"array<{self.bound_type}>"), len(self.bounds), point)
-        return F.when(key.isin(sorted({bound["_key"] for bound in self.bounds})), found).otherwise(UNCUT)
-
-    def window(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice", *more_keys)
+            return numbered
+        points = {
+            f"{name}_point": F.expr(
+                f"if({self._is_cut()}, cast(({_key_hash(self.keys)}, {', '.join(at)}) as {self.bound_type}), null)"
+            )
+            for name, at in positions.items()
+        }
+        numbered = numbered.withColumns({**points, "_bounds": constant(self.bounds, f"array<{self.bound_type}>")})
+        # A binary search, unrolled into one projection per step so that it runs as generated code.
+        for step in (2**power for power in reversed(range(len(self.bounds).bit_length()))):
+            numbered = numbered.withColumns(
+                {n: F.expr(f"{n} + if(get(_bounds, {n} + {step - 1}) <= {n}_point, {step}, 0)") for n in positions}
+            )
+        return numbered.drop("_bounds", *points)
+
+    def over(self, order_and_frame: str, *more_keys: str) -> str:
+        """The SQL window of a slice."""
+        return f"over (partition by {', '.join([*self.keys, '_slice', *more_keys])} order by {order_and_frame})"
 
     def with_openings(
-        self, rows: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = (), seen: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        sums: Sequence[str] = (),
+        maxima: Sequence[str] = (),
+        totals: Sequence[str] = (),
+        seen: Sequence[str] = (),
     ) -> DataFrame:
         """Add rows, flagged ``_opening``, that stand in each slice for the key's other slices.
 
         Their order columns are null, so they sort first. One holds the ``sums`` and ``maxima`` of all
-        earlier slices and, as ``_later_<name>``, the sums of all later ones. For each ``seen`` column
-        there is one more for every value that an earlier slice has in a row whose ``_marks`` is true.
+        earlier slices, and for ``totals`` the sums of all other slices. For each ``seen`` column there
+        is one more for every value that an earlier slice has in a row whose ``_marks`` is true.
         """
-        dtypes = dict(rows.dtypes)
-        nothing_later = {f"_later_{name}": F.expr(f"cast(null as {dtypes[name]})") for name in sums}
-        opened = rows.withColumns({"_opening": F.lit(False), **nothing_later})
+        opened = rows.selectExpr("*", "false as _opening")
         if not self.bounds:
             return opened
 
-        totals = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
-        cut = rows.where(F.col("_slice") != UNCUT)
+        functions = dict.fromkeys([*sums, *totals], "sum") | dict.fromkeys(maxima, "max")
+        per_slice = [F.expr(f"{function}({name}) as {name}") for name, function in functions.items()]
+        cut = rows.where(self._is_cut())
         if seen:
-            cut = stage(cut.groupBy(*self.keys, "_slice", *seen).agg(*totals, F.max("_marks").alias("_marks")))
+            cut = stage(cut.groupBy(*self.keys, "_slice", *seen).agg(*per_slice, F.expr("max(_marks) as _marks")))
+
+        def beyond(name, direction="asc"):
+            window = f"partition by {', '.join(self.keys) or 0} order by _slice {direction} {ROWS_BEFORE}"
+            return f"{functions[name]}({name}) over ({window})"
 
-        in_order = Window.partitionBy(*self.keys).orderBy("_slice")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        later = in_order.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-        balances = cut.groupBy(*self.keys, "_slice").agg(*totals).select(
+        balances = cut.groupBy(*self.keys, "_slice").agg(*per_slice)
+        balances = balances.selectExpr(
             *self.keys,
             "_slice",
-            *(F.sum(name).over(earlier).cast(dtypes[name]).alias(name) for name in sums),
-            *(F.sum(name).over(later).cast(dtypes[name]).alias(f"_later_{name}") for name in sums),
-            *(F.max(name).over(earlier).alias(name) for name in maxima),
+            *(f"{beyond(name)} as {name}" for name in (*sums, *maxima)),
+            *(f"coalesce({beyond(name)}, 0) + coalesce({beyond(name, 'desc')}, 0) as {name}" for name in totals),
         )
         for openings in [balances, *(self._seen_earlier(cut, name) for name in seen)]:
-            opened = opened.unionByName(openings.withColumn("_opening", F.lit(True)), allowMissingColumns=True)
+            opened = opened.unionByName(openings.selectExpr("*", "true as _opening"), allowMissingColumns=True)
         return opened
 
+    def _is_cut(self) -> str:
+        return _is_among(self.keys, {bound["_key"] for bound in self.bounds})
+
     def _seen_earlier(self, cut: DataFrame, name: str) -> DataFrame:
-        uses = cut.dropna(subset=name).groupBy(*self.keys, name, "_slice").agg(F.max("_marks").alias("_marks"))
-        first = F.min(F.when(F.col("_marks"), F.col("_slice"))).over(Window.partitionBy(*self.keys, name))
-        return uses.withColumn("_marks", F.col("_slice") > first).where("_marks")
+        uses = cut.dropna(subset=name).groupBy(*self.keys, name, "_slice").agg(F.expr("max(_marks) as _marks"))
+        first = f"min(if(_marks, _slice, null)) over (partition by {', '.join([*self.keys, name])})"
+        return uses.withColumn("_marks", F.expr(f"_slice > {first}")).where("_marks")

@@ -1,12 +1,12 @@
 """Point-in-time features of a card's earlier activity.
 
 Batch, stream and state lookup all arrange their rows as one timeline per card and run the same sweep
-over it, so the three cannot drift apart. A row of the timeline sits at (``_at``, ``_seq``) and plays any
-of these parts:
+over it, so the three cannot drift apart. A row of the timeline sits at (``_at``, ``_seq``), carries the
+``MEASURES``, and plays the parts that its flags say:
 
 * ``_asks``: it wants features;
-* ``_count``, ``_sum``, ``_last``: it adds to the card's lifetime totals;
-* ``_event``: it is an amount that counts in the trailing windows after ``_at``;
+* ``_lasts``: its measures, and its time ``_last``, add to the card's lifetime totals;
+* ``_timed``: its measures count in the trailing windows after ``_at``;
 * ``_marks``: its location and device count as seen afterwards.
 
 Lifetime features see earlier rows of the same second; trailing windows, ``[t - W, t)``, do not.
@@ -14,16 +14,21 @@ Lifetime features see earlier rows of the same second; trailing windows, ``[t -
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import MONEY, money, present_sql, with_card_id
+from txnrisk.functions.columns import expressions, present_sql, quoted, with_card_id
 from txnrisk.operators.ordered import running
-from txnrisk.operators.skew import Slices, stage_if_large
+from txnrisk.operators.skew import ROWS_BEFORE, Slices, stage_if_large
 from txnrisk.schema import BEGINNING, DAY, HOUR, WEEK
 
 WINDOWS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
 
+# What is summed: transactions, and their amounts as whole cents plus billionths. Integers are as exact
+# as decimals, and much faster in a window.
+MEASURES = ("_count", "_cents", "_nanos")
+NANOS_PER_CENT = 10_000_000
+
 
 def feature_types(windows: Mapping[str, int] = WINDOWS) -> dict[str, str]:
     """The names and SQL types of the features, in their column order."""
@@ -85,24 +90,39 @@ def arrival_features(messages: DataFrame, state: DataFrame | None = None) -> Dat
     return features.withColumns({name: F.expr(f"if(is_late, null, {name})") for name in VELOCITY_FEATURES})
 
 
+def _measures(count: str, amount: str) -> list[str]:
+    cents = f"bigint(floor({amount} * 100 + 0.5))"
+    nanos = f"bigint(floor(({amount} * 100 - {cents}) * {NANOS_PER_CENT} + 0.5))"
+    return [f"{count} as _count", f"{cents} as _cents", f"{nanos} as _nanos"]
+
+
+def _amount(cents: str, nanos: str) -> str:
+    """SQL for a sum as a double that does not depend on how it is divided between its two parts."""
+    rest = f"pmod({nanos}, {NANOS_PER_CENT})"
+    return f"(({cents} + ({nanos} - {rest}) div {NANOS_PER_CENT}) * {NANOS_PER_CENT}d + {rest}) / 1e9"
+
+
 def _as_history(rows: DataFrame) -> DataFrame:
     """Transactions that get features and are history for the rows after them."""
-    return rows.withColumn("_sum", money("transaction_amt")).selectExpr(
-        "*", "true as _asks", "true as _marks", "1L as _count", "transaction_dt as _last", "_sum as _event"
-    )
+    flags = (f"true as {flag}" for flag in ("_asks", "_lasts", "_timed", "_marks"))
+    return rows.selectExpr("*", *flags, *_measures("1L", "transaction_amt"), "transaction_dt as _last")
 
 
 def _state_timeline(state: DataFrame) -> DataFrame:
     """State entries as history: events at their own time, all else before any row that asks."""
     events = state.dropna(subset="transaction_dt").selectExpr(
-        "card_id", "transaction_dt as _at", "transaction_id as _seq", f"cast(transaction_amt as {MONEY}) as _event"
+        "card_id",
+        "transaction_dt as _at",
+        "transaction_id as _seq",
+        "true as _timed",
+        *_measures("1L", "transaction_amt"),
     )
     summary = state.dropna(how="all", subset=["last_dt", "addr1", "device_info"]).selectExpr(
         "card_id",
         f"{BEGINNING} as _at",
         "xxhash64(transaction_id, addr1, device_info) as _seq",
-        "lifetime_count as _count",
-        "lifetime_sum as _sum",
+        "true as _lasts",
+        *_measures("lifetime_count", "lifetime_sum"),
         "last_dt as _last",
         "true as _marks",
         "addr1",
@@ -114,28 +134,22 @@ def _state_timeline(state: DataFrame) -> DataFrame:
 def _with_late_corrections(arrivals: DataFrame) -> DataFrame:
     """Count a late message in each window from its arrival until its own time leaves the window.
 
-    It is no ``_event``. Instead it adds to ``_late_count_*`` and ``_late_sum_*`` on arrival, and one
-    more row for each window takes that back.
+    It is not ``_timed``. Instead it adds its measures to ``_late_<measure>_<window>`` on arrival, and one
+    more row for each window takes them back.
     """
     counts_in = {name: f"is_late and transaction_dt >= _at - {seconds}" for name, seconds in WINDOWS.items()}
     exits = ", ".join(f"if({counts_in[name]}, {seconds}, 0)" for name, seconds in WINDOWS.items())
     columns = {
-        "_asks": "_leaves = 0",
-        "_marks": "_leaves = 0",
+        **dict.fromkeys(("_asks", "_lasts", "_marks"), "_leaves = 0"),
+        "_timed": "not is_late",
         "_at": "if(_leaves = 0, _at, transaction_dt + _leaves + 1)",
         "_seq": f"if(_leaves = 0, _seq, {BEGINNING})",
-        "_count": "if(_leaves = 0, _count, null)",
-        "_sum": "if(_leaves = 0, _sum, null)",
-        "_event": "if(is_late, null, _event)",
     }
     for name, seconds in WINDOWS.items():
-        for measure in ("_count", "_sum"):
-            columns[f"_late{measure}_{name}"] = (
-                f"case when _leaves = {seconds} then -{measure} "
-                f"when _leaves = 0 and {counts_in[name]} then {measure} end"
-            )
+        sign = f"case when _leaves = {seconds} then -1 when _leaves = 0 and {counts_in[name]} then 1 end"
+        columns |= {f"_late{measure}_{name}": f"{sign} * {measure}" for measure in MEASURES}
     with_exits = arrivals.withColumn("_leaves", F.expr(f"explode(array_distinct(array(0, {exits})))"))
-    return with_exits.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return with_exits.withColumns(expressions(columns))
 
 
 def _sweep(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int]) -> DataFrame:
@@ -146,80 +160,68 @@ def _sweep(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int])
     """
     if any(seconds <= 0 for seconds in windows.values()):
         raise ValueError(f"window lengths must be positive, got {dict(windows)}")
-    dtypes = dict(timeline.dtypes)
-    timeline = timeline.selectExpr(
-        "*",
-        f"{present_sql('addr1', dtypes.get('addr1'))} as _location",
-        f"{present_sql('device_info', dtypes.get('device_info'))} as _device",
-    )
-    ages = sorted({1, *(seconds + 1 for seconds in windows.values())})
-    sums = ["_count", "_sum", *(name for name in dtypes if name.startswith("_late_"))]
-    slices = Slices.plan(timeline, ["card_id"], ["_at", "_seq"])
-    opened = slices.with_openings(
-        _in_slices(timeline, slices, ages, sums),
-        sums=[*sums, *(f"_aged{measure}_{age}" for age in ages for measure in ("_count", "_sum"))],
-        maxima=["_last"],
-        seen=["_location", "_device"],
-    )
-
-    def earlier(*more_keys):
-        return slices.window(*more_keys).orderBy("_at", "_seq").rowsBetween(Window.unboundedPreceding, -1)
+    totals = _running_totals(timeline, ages=sorted({1, *(seconds + 1 for seconds in windows.values())}))
 
-    totals = {name: F.sum(name).over(earlier()) for name in sums} | {"_last": F.max("_last").over(earlier())}
-    for age in ages:
-        old_enough = slices.window().orderBy("_at").rangeBetween(Window.unboundedPreceding, -age)
-        totals |= {name: F.sum(name).over(old_enough) for name in (f"_aged_count_{age}", f"_aged_sum_{age}")}
-    totals |= {f"_seen{name}": F.max("_marks").over(earlier(name)) for name in ("_location", "_device")}
-
-    def trailing(measure, name, seconds):
-        total = f"coalesce(_aged{measure}_1, 0) - coalesce(_aged{measure}_{seconds + 1}, 0)"
+    def in_window(measure, name):
         late = f"_late{measure}_{name}"
-        return f"cast({total} as {dtypes[late]}) + coalesce({late}, 0)" if late in sums else total
+        correction = f" + coalesce({late}, 0)" if late in totals.columns else ""
+        return f"(coalesce(_aged{measure}_1, 0) - coalesce(_aged{measure}_{windows[name] + 1}, 0){correction})"
 
+    mean = f"try_divide({_amount('_life_cents', '_life_nanos')}, _life_count)"
     features = {
-        "card_txn_count_prior": "coalesce(_count, 0)",
+        "card_txn_count_prior": "coalesce(_life_count, 0)",
         "time_since_last_txn": "transaction_dt - _last",
-        "card_amt_mean_prior": "try_divide(double(_sum), _count)",
-        "amt_vs_card_mean_ratio": "try_divide(transaction_amt, try_divide(double(_sum), _count))",
+        "card_amt_mean_prior": mean,
+        "amt_vs_card_mean_ratio": f"try_divide(transaction_amt, {mean})",
     }
-    for name, seconds in windows.items():
-        features[f"card_txn_count_{name}"] = trailing("_count", name, seconds)
-        features[f"card_amt_sum_{name}"] = f"double({trailing('_sum', name, seconds)})"
+    for name in windows:
+        features[f"card_txn_count_{name}"] = in_window("_count", name)
+        features[f"card_amt_sum_{name}"] = _amount(in_window("_cents", name), in_window("_nanos", name))
     for name in ("_location", "_device"):
         features[f"new{name}"] = f"if({name} is null, null, if(_seen{name}, 0, 1))"
-    return (
-        opened.withColumns(totals)
-        .where("_asks")
-        .select(
-            *(name for name in keep if name not in features),
-            *(F.expr(sql).alias(name) for name, sql in features.items()),
-        )
-    )
+    kept = (quoted(name) for name in keep if name not in features)
+    return totals.where("_asks").selectExpr(*kept, *(f"{sql} as {name}" for name, sql in features.items()))
 
 
-def _in_slices(timeline: DataFrame, slices: Slices, ages: Sequence[int], sums: Sequence[str]) -> DataFrame:
+def _running_totals(timeline: DataFrame, ages: Sequence[int]) -> DataFrame:
+    """What precedes each row: lifetime totals, totals of the events of at least each age, and seen flags."""
+    dtypes = dict(timeline.dtypes)
+    sources = {"_location": "addr1", "_device": "device_info"}
+    seen = [name for name, source in sources.items() if source in dtypes]
+    timeline = timeline.selectExpr("*", *(f"{present_sql(c, dtypes.get(c))} as {name}" for name, c in sources.items()))
+
+    slices = Slices.plan(timeline, ["card_id"], ["_at", "_seq"])
+    sliced = _in_slices(timeline, slices, ages)
+    sums = [name for name in sliced.columns if name.startswith(("_life_", "_late_"))]
+    aged = {f"_aged{measure}_{age}": age for age in ages for measure in MEASURES}
+    opened = slices.with_openings(sliced, sums=[*sums, *aged], maxima=["_last"], seen=seen)
+
+    in_order = f"_at, _seq {ROWS_BEFORE}"
+    flags = {f"_seen{name}": "false" for name in sources}
+    flags |= {f"_seen{name}": f"max(_marks) {slices.over(in_order, name)}" for name in seen}
+    totals = {name: f"sum({name}) {slices.over(in_order)}" for name in sums}
+    totals["_last"] = f"max(_last) {slices.over(in_order)}"
+    for name, age in aged.items():
+        totals[name] = f"sum({name}) {slices.over(f'_at range between unbounded preceding and {age} preceding')}"
+    return opened.withColumns(expressions(flags)).withColumns(expressions(totals))
+
+
+def _in_slices(timeline: DataFrame, slices: Slices, ages: Sequence[int]) -> DataFrame:
     """Assign rows to slices, and give each event to the slices in which it reaches each of ``ages``.
 
     Only events of hot cards are ever copied, at most once for each age.
     """
-    timeline = timeline.withColumn("_home", slices.number())
+    reached = {f"_slice_{age}": (f"_at + {age}", str(BEGINNING)) for age in ages}
+    timeline = slices.numbered(timeline, **reached)
     if slices.bounds:
-        reached = {
-            f"_slice_{age}": F.when(
-                F.col("_event").isNotNull(), slices.number(F.col("_at") + age, F.lit(BEGINNING))
-            ).otherwise(F.col("_home"))
-            for age in ages
-        }
-        at_home = {name: F.expr(f"if(_slice = _home, {name}, null)") for name in (*sums, "_last", "_asks", "_marks")}
+        targets = f"if(_timed, array_distinct(array(_home, {', '.join(reached)})), array(_home))"
         timeline = (
-            timeline.withColumns(reached)
-            .withColumn("_slice", F.explode(F.array_distinct(F.array("_home", *reached))))
-            .withColumns(at_home)
+            timeline.withColumnRenamed("_slice", "_home")
+            .withColumn("_slice", F.expr(f"explode({targets})"))
+            .withColumns({flag: F.expr(f"{flag} and _slice = _home") for flag in ("_asks", "_lasts", "_marks")})
         )
-    else:
-        timeline = timeline.selectExpr("*", "_home as _slice", *(f"_home as _slice_{age}" for age in ages))
     return timeline.selectExpr(
         "*",
-        *(f"if(_slice = _slice_{age} and _event is not null, 1L, null) as _aged_count_{age}" for age in ages),
-        *(f"if(_slice = _slice_{age}, _event, null) as _aged_sum_{age}" for age in ages),
+        *(f"if(_lasts, {m}, null) as _life{m}" for m in MEASURES),
+        *(f"if(_timed and _slice = _slice_{age}, {m}, null) as _aged{m}_{age}" for age in ages for m in MEASURES),
     )

@@ -27,7 +27,8 @@ def frequency_table(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def frequency_encode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace the high-cardinality categories of all transactions by their saved training frequencies."""
     tables = InputTables(spark, data_dir)
-    frequencies = FrequencyEncoder.frequencies(tables.joined.where(~tables.cuts.after_training()), HIGH_CARDINALITY_COLUMNS)
+    train = tables.joined.where(~tables.cuts.after_training())
+    frequencies = FrequencyEncoder.frequencies(train, HIGH_CARDINALITY_COLUMNS)
     saved = Workspace(spark, work_dir).table("encoders/high_cardinality_frequencies").replace(frequencies)
     encoder = FrequencyEncoder(saved, HIGH_CARDINALITY_COLUMNS)
     rows = tables.joined.select("transaction_id", *(name for name in encoder.columns if name in tables.joined.columns))
@@ -49,7 +50,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def impute_and_scale(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill and standardise the baseline's numeric inputs, and save the statistics for later rows."""
     tables = InputTables(spark, data_dir)
-    scaler = MedianScaler.fit(tables.joined.where(~tables.cuts.in_validation()), numeric_columns(tables.joined))
+    train = tables.joined_by_id.where(~tables.cuts.in_validation())
+    scaler = MedianScaler.fit(train, numeric_columns(train))
     Workspace(spark, work_dir).table("encoders/scales").replace(scaler.to_frame(spark))
     return scaler.transform(tables.joined).select("transaction_id", "scaled_values")
 

@@ -57,8 +57,10 @@ def best_threshold(spark: SparkSession, data_dir: str, false_block_cost: float =
     sweeps = costs.threshold_sweep(scored, [*BY_VERSION, "split_name"], false_block_cost)
     on_validation = F.expr("max(if(split_name = 'validation', total_cost, null))")
     sweeps = sweeps.withColumn("validation_cost", on_validation.over(Window.partitionBy(*BY_VERSION, "grid_no")))
-    return costs.cheapest_threshold(sweeps.where("split_name = 'calibration'"), BY_VERSION).selectExpr(
-        *BY_VERSION, "threshold", "total_cost as cost_at_threshold", "cost_block_none", "cost_block_all", "validation_cost"
+    return (
+        costs.cheapest_threshold(sweeps.where("split_name = 'calibration'"), BY_VERSION)
+        .withColumnRenamed("total_cost", "cost_at_threshold")
+        .select(*BY_VERSION, "threshold", "cost_at_threshold", "cost_block_none", "cost_block_all", "validation_cost")
     )
 
 
@@ -85,12 +87,14 @@ def segment_score_report(spark: SparkSession, data_dir: str, threshold: float =
     scored = stage_if_large(scored_transactions(tables.read("model_scores"), rows))
     by = [*BY_VERSION, "product_cd", "has_identity"]
     cost = costs.operating_points(scored.withColumn("threshold", F.lit(threshold)), by)
-    return ranking.ranking_metrics(scored, by).join(cost, by).select(*by, "n_rows", "n_fraud", "pr_auc", "roc_auc", "total_cost")
+    quality = ranking.ranking_metrics(scored, by)
+    return quality.join(cost, by).select(*by, "n_rows", "n_fraud", "pr_auc", "roc_auc", "total_cost")
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Estimate average precision and ROC-AUC over each model's entire log, from a histogram of its scores."""
-    estimates = ranking.binned_ranking_metrics(_scores(InputTables(spark, data_dir), F.lit(True)), BY_VERSION, tolerance)
+    scored = _scores(InputTables(spark, data_dir), in_period=F.lit(True))
+    estimates = ranking.binned_ranking_metrics(scored, BY_VERSION, tolerance)
     return estimates.withColumnsRenamed({"pr_auc": "approx_pr_auc", "roc_auc": "approx_roc_auc"})
 
 
@@ -110,13 +114,11 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, work_dir: str | Non
     for number, fit in zip(versions, fits):
         knots += [{"model_version": number, "score": x, "calibrated_score": y} for x, y in zip(*fit)]
         calibrated_score = F.when(version == number, fit.apply(F.col("score"))).otherwise(calibrated_score)
-    validation = _validation_scores(tables).where(version.isin(versions)).withColumn("calibrated_score", calibrated_score)
-    knot_schema = "model_version bigint, score double, calibrated_score double"
-    calibrated, _ = concurrently(
-        spark,
-        lambda: folder.table("scores").replace(validation),
-        lambda: folder.table("maps").replace(records_frame(spark, knots, knot_schema)),
-    )
+    validation = _validation_scores(tables).where(version.isin(versions))
+    calibrated = folder.replace_all(
+        scores=lambda: validation.withColumn("calibrated_score", calibrated_score),
+        maps=lambda: records_frame(spark, knots, "model_version bigint, score double, calibrated_score double"),
+    )["scores"]
     folder.table("brier").replace(
         calibrated.groupBy(version).agg(
             F.expr("avg(pow(score - is_fraud, 2)) as brier_before"),
@@ -199,8 +201,8 @@ def daily_alert_queue(spark: SparkSession, data_dir: str, alerts_per_day: int =
 
 
 def _scores(tables: InputTables, in_period: Column) -> DataFrame:
-    rows = tables.transactions.where(in_period).select("transaction_id", "transaction_dt", "is_fraud", "transaction_amt")
-    return scored_transactions(tables.read("model_scores"), rows)
+    rows = tables.transactions.select("transaction_id", "transaction_dt", "is_fraud", "transaction_amt")
+    return scored_transactions(tables.read("model_scores"), rows.where(in_period))
 
 
 def _validation_scores(tables: InputTables) -> DataFrame:

@@ -54,9 +54,8 @@ def what_if_shifted_features(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def what_if_amount_surge(spark: SparkSession, data_dir: str, position: int | None = None) -> DataFrame:
-    """Show how a surge in amounts, from the middle of the history or another position on, spreads through the features."""
-    transactions = InputTables(spark, data_dir).transactions
-    surged = surge_amounts(transactions.select("transaction_id", "transaction_dt", "transaction_amt", "card1"), position)
+    """Show how a surge in amounts, by default from mid-history on, would spread through the features."""
+    surged = surge_amounts(InputTables(spark, data_dir).payments(), position)
     return velocity.velocity_features(surged).select(
         "transaction_id", "is_shifted", "transaction_amt", *AMOUNT_DERIVED_FEATURES
     )
@@ -67,7 +66,7 @@ def with_features(tables: InputTables) -> DataFrame:
 
     Only six columns go through the windows. The wide rows are shuffled once, by id, for both joins.
     """
-    return tables.joined.join(_velocity_columns(tables), "transaction_id")
+    return tables.joined_by_id.join(_velocity_columns(tables), "transaction_id")
 
 
 def stored_features(tables: InputTables, workspace: Workspace, rebuild: bool = False) -> DataFrame:

@@ -13,7 +13,9 @@ def _interpolated(tenths: int) -> str:
     """A time quantile in integer arithmetic, rounded down."""
     return f"""(
         select times[p // 10 + 1] + (times[(p + 9) // 10 + 1] - times[p // 10 + 1]) * (p % 10) // 10
-        from (select list_sort(list(transaction_dt)) as times, {tenths} * (count(*) - 1) as p from card_transactions))"""
+        from (
+            select list_sort(list(transaction_dt)) as times, {tenths} * (count(*) - 1) as p
+            from card_transactions))"""
 
 
 LABEL_AVAILABILITY = f"""

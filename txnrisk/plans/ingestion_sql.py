@@ -4,7 +4,12 @@ from txnrisk.plans.common_sql import EVENTS, present
 from txnrisk.sources.csv_exports import EXPORT_COLUMNS
 
 _FIELD = '(?:"(?:[^"]|"")*"(?:[^,"][^,]*)?|[^,"][^,]*|),'
-_PATTERNS = {"bigint": r"[+-]?\d+", "int": r"[+-]?\d+", "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", "string": "(?s).*"}
+_PATTERNS = {
+    "bigint": r"[+-]?\d+",
+    "int": r"[+-]?\d+",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "string": "(?s).*",
+}
 
 _SPLIT_LINES = f"""(
     select *, regexp_full_match(line_text || ',', '(?:{_FIELD})*') as is_closed,

@@ -1,14 +1,11 @@
 """Exploring the labelled history."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import profile
 from txnrisk.plans.ingestion import require_valid_history
 from txnrisk.schema import DAY, HISTORY_FRACTION
-from txnrisk.session import concurrently
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
@@ -17,31 +14,23 @@ def profile_training_data(spark: SparkSession, data_dir: str, work_dir: str | No
     """Validate the history, write all exploratory reports, and return their headline figures."""
     tables = InputTables(spark, data_dir)
     require_valid_history(tables)
-    folder = Workspace(spark, work_dir).within("reports/profile")
-    reports = {
-        "daily_fraud_rate": (profile.daily_rates, tables.transactions),
-        "identity": (profile.identity_signal, tables.joined),
-        "amounts": (profile.amount_statistics, tables.transactions),
-        "amount_histogram": (profile.amount_bins, tables.transactions),
-        "missingness": (profile.missing_shares, tables.joined),
-        "segments": (profile.segment_rates, tables.joined),
-        "devices": (profile.busiest_devices, tables.events("is_fraud")),
-        "class_balance": (profile.class_weights, tables.transactions),
-    }
-
-    def write(name):
-        report, rows = reports[name]
-        return folder.table(name).replace(report(rows))
-
-    (first_dt, split_dt, last_dt), days, identity, *_ = concurrently(
-        spark, lambda: tables.times.lower(0.0, HISTORY_FRACTION, 1.0), *(partial(write, name) for name in reports)
+    reports = Workspace(spark, work_dir).within("reports/profile").replace_all(
+        missingness=lambda: profile.missing_shares(tables.transactions, tables.identities),
+        daily_fraud_rate=lambda: profile.daily_rates(tables.transactions),
+        identity=lambda: profile.identity_signal(tables.joined),
+        amounts=lambda: profile.amount_statistics(tables.transactions),
+        amount_histogram=lambda: profile.amount_bins(tables.transactions),
+        segments=lambda: profile.segment_rates(tables.joined),
+        devices=lambda: profile.busiest_devices(tables.events("is_fraud")),
+        class_balance=lambda: profile.class_weights(tables.transactions),
     )
-    return days.select(
+    first_dt, split_dt, last_dt = tables.times.lower(0.0, HISTORY_FRACTION, 1.0)
+    return reports["daily_fraud_rate"].select(
         F.expr("sum(n_rows) as n_rows"),
         F.lit(len(tables.joined.columns)).alias("n_columns"),
         F.expr("sum(n_fraud) as n_fraud"),
         F.expr("max(overall_rate) as fraud_rate"),
-        F.lit(identity.first().match_rate).alias("identity_match_rate"),
+        F.lit(reports["identity"].first().match_rate).alias("identity_match_rate"),
         F.lit(first_dt).cast("bigint").alias("min_dt"),
         F.lit(last_dt).cast("bigint").alias("max_dt"),
         F.lit((last_dt - first_dt) / DAY).alias("span_days"),
@@ -59,7 +48,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each block of related columns is missing in the joined history."""
-    return profile.missing_shares(InputTables(spark, data_dir).joined)
+    tables = InputTables(spark, data_dir)
+    return profile.missing_shares(tables.transactions, tables.identities)
 
 
 def fraud_rate_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +40,12 @@ def train_logistic_baseline(
     Returns the score of every validation transaction, beside their average precision.
     """
     tables, folder = InputTables(spark, data_dir), Workspace(spark, work_dir).within("runs/baseline")
-    _, cuts = concurrently(spark, lambda: require_valid_history(tables), lambda: TimeCuts.two_way(tables.times))
-    model = LogisticBaseline.fit(tables.joined.where(~cuts.in_validation()), c, max_iterations)
-    scored = model.score(tables.joined.where(cuts.in_validation()))
+    require_valid_history(tables)
+    history, cuts = concurrently(spark, lambda: stage(tables.joined_by_id), lambda: TimeCuts.two_way(tables.times))
+    model = LogisticBaseline.fit(history.where(~cuts.in_validation()), c, max_iterations)
+    scored = model.score(history.where(cuts.in_validation()))
     scored = folder.table("scores").replace(scored.select("transaction_id", "is_fraud", "score", cuts.split_name()))
-    reports = _write_reports(
-        folder,
+    reports = folder.replace_all(
         parameters=lambda: _run_parameters(tables, cuts, {"c": c, "max_iterations": max_iterations}),
         **_ranking_reports(scored, ["split_name"]),
     )
@@ -78,8 +77,7 @@ def train_calibrated_model(
     policies = f"stack(3, 'threshold', threshold, 'block_none', {BLOCK_NONE}d, 'block_all', {BLOCK_ALL}d)"
     by_policy = calibrated.selectExpr("* except (threshold)", f"{policies} as (policy, threshold)")
     folder = registry.folder.within(f"reports/{version}")
-    _write_reports(
-        folder,
+    folder.replace_all(
         **_ranking_reports(both, by),
         reliability=lambda: ranking.reliability_bins(both, by),
         cost_curve=lambda: costs.threshold_sweep(calibrated, ["split_name"]),
@@ -125,8 +123,7 @@ def graph_feature_experiment(
     base_scores, (graph, model, contest, graph_scores) = concurrently(spark, without_graph, with_graph)
     scored = stacked("variant", base=base_scores, graph=graph_scores)
     used = [entry for entry in model.importances() if entry["feature_name"] in graph.columns]
-    reports = _write_reports(
-        registry.folder.within(f"reports/{contest.challenger_version}"),
+    reports = registry.folder.within(f"reports/{contest.challenger_version}").replace_all(
         comparison=lambda: _compare_variants(scored),
         graph_importances=lambda: records_frame(spark, used, IMPORTANCE_SCHEMA).selectExpr(
             "*", "importance_rank <= 40 and importance > 0 as in_top_40"
@@ -172,13 +169,6 @@ def load_champion(tables: InputTables, workspace: Workspace, boosting: Boosting)
     return version, registry.load(version)
 
 
-def _write_reports(folder: Workspace, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    def write(name):
-        return folder.table(name).replace(reports[name]())
-
-    return dict(zip(reports, concurrently(folder.spark, *(partial(write, name) for name in reports))))
-
-
 def _ranking_reports(scored: DataFrame, by: list[str]) -> dict[str, Callable[[], DataFrame]]:
     return {
         "metrics": lambda: ranking.ranking_metrics(scored, by),

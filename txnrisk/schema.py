@@ -18,6 +18,9 @@ BEGINNING = -(2**62)
 TIME_ORDER = ("transaction_dt", "transaction_id")
 ARRIVAL_ORDER = ("message_id",)
 
+# The columns that tell rows apart, in whichever table has them.
+ROW_KEYS = ("transaction_id", "message_id", "request_id")
+
 REQUIRED_COLUMNS = ("transaction_id", "is_fraud", "transaction_dt", "transaction_amt")
 
 # What stands for a missing value in keys and categories, and in reports.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,21 @@ MAX_CONCURRENT_ACTIONS = 8
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression is slow on tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM never compiles a method above 8,000 bytes, which whole-stage code for wide rows easily exceeds.
+# With this limit Spark uses smaller methods there instead. It changes no result.
+HUGE_METHOD_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+
+def tune_for_wide_tables(spark: SparkSession) -> None:
+    """Keep generated code small enough to be compiled, unless the session has its own limit."""
+    if spark.conf.get(HUGE_METHOD_SETTING, None) is None:
+        spark.conf.set(HUGE_METHOD_SETTING, "8000")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The jobs also run on any session that the caller brings."""
@@ -26,5 +38,5 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

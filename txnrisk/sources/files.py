@@ -1,4 +1,4 @@
-"""Looking at folders through Hadoop, so that any file system Spark can write to works."""
+"""Handling folders through Hadoop, so that any file system Spark can write to works."""
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +19,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def remove(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Remove a scratch folder that this run has made, now or when the application ends."""
+    file_system, location = _resolve(spark, folder)
+    if at_exit:
+        file_system.deleteOnExit(location)
+    else:
+        file_system.delete(location, True)

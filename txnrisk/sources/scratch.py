@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.sources import files
+
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -27,10 +34,28 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage.
 
     Unlike ``checkpoint()``, Parquet lets later steps prune columns and gives the optimizer a true size.
+    The files last until the application ends, or the enclosing ``short_lived_staging`` does.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (staged := _staged_in_scope.get()) is None:
+        files.remove(spark, path, at_exit=True)
+    else:
+        staged.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that a long-running stream does not pile it up."""
+    token = _staged_in_scope.set(staged := [])
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for path in staged:
+            files.remove(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from txnrisk.operators.identity import join_identities
 from txnrisk.operators.quantiles import RankIndex
 from txnrisk.operators.splits import TimeCuts
 from txnrisk.schema import MESSAGE_FIELDS
+from txnrisk.session import tune_for_wide_tables
 from txnrisk.sources import files
 
 
@@ -16,6 +17,7 @@ class InputTables:
     """The tables of one data folder, with NaN read as null."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        tune_for_wide_tables(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
@@ -48,12 +50,25 @@ class InputTables:
         """The history with its identity columns and ``has_identity``."""
         return join_identities(self.transactions, self.identities)
 
+    @cached_property
+    def joined_by_id(self) -> DataFrame:
+        """``joined``, for jobs that work on all its columns.
+
+        A large join shuffles by id anyway. Asking for that first also spreads a table of few files over all cores.
+        """
+        spread = self.spark.read.schema(self.transactions.schema).parquet(self.path("card_transactions"))
+        return join_identities(nan_to_null(spread.repartition("transaction_id")), self.identities)
+
     def events(self, *more_columns: str) -> DataFrame:
         """The history reduced to the fields of a message, plus ``more_columns``."""
         present = self.joined.columns
         fields = (name if name in present else f"cast(null as {t}) as {name}" for name, t in MESSAGE_FIELDS.items())
         return self.joined.selectExpr(*fields, *more_columns)
 
+    def payments(self) -> DataFrame:
+        """Id, time, amount and card: enough for all velocity features but the two flags, and no join."""
+        return self.transactions.select("transaction_id", "transaction_dt", "transaction_amt", "card1")
+
     @cached_property
     def times(self) -> RankIndex:
         """Exact quantiles of the history's times."""

@@ -9,10 +9,12 @@ has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.session import concurrently
 from txnrisk.sources import files
 from txnrisk.sources.scratch import new_folder
 
@@ -139,3 +141,11 @@ class Workspace:
         self, name: str, fold: Fold | None = None, file_format: str = "parquet", schema: str | None = None
     ) -> Table:
         return Table(self.spark, self.path(name), fold, file_format, schema)
+
+    def replace_all(self, **contents: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Compute and replace several independent tables side by side, and return them as read back."""
+
+        def write(name):
+            return self.table(name).replace(contents[name]())
+
+        return dict(zip(contents, concurrently(self.spark, *(partial(write, name) for name in contents))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.sampling import in_ranges
+from txnrisk.sources.scratch import short_lived_staging
 from txnrisk.sources.workspace import Workspace
 
 
@@ -32,7 +33,12 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start consuming, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+
+        def process(batch, number):
+            with short_lived_staging(self.folder.spark):
+                self.process(batch, number)
+
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
         return writer.option("checkpointLocation", self.folder.path("checkpoint")).trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> None:
