@@ -57,7 +57,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_short_lived_staging_removes_only_its_own_files(spark):
     kept = stage(spark.range(3))
-    with short_lived_staging(spark):
+    with short_lived_staging():
         [paths] = concurrently(spark, lambda: stage(kept).inputFiles())
     assert not any(files.exists(spark, path) for path in paths)
     assert ids(kept) == [0, 1, 2]

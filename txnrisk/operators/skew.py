@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.literals import constant
 from txnrisk.sources.scratch import stage
 
-# A key with more rows than this session setting is hot.
+# The size of a slice. A key is hot if it has more rows than that, and than an average shuffle partition.
 SLICE_ROWS_SETTING = "spark.txnrisk.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
@@ -62,8 +62,10 @@ def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) ->
 def _hot_keys(sample: DataFrame) -> tuple[dict[int, int], float]:
     """The number of sampled rows of each hot key, and how many sampled rows stand for one slice."""
     per_slice = min(SAMPLES_PER_SLICE, slice_rows(sample))
-    counts = sample.groupBy("_key").count().where(F.col("count") > per_slice)
-    hot = dict(counts.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
+    counts = sample.rollup("_key").count().where(F.col("count") > per_slice)
+    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_SLICES + 1).collect())
+    per_partition = largest.pop(None, 0) / int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {key: count for key, count in largest.items() if count > per_partition}
     per_slice = max(per_slice, sum(hot.values()) / MAX_SLICES)
     return {key: count for key, count in hot.items() if count > per_slice}, per_slice
 

@@ -3,28 +3,20 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
-def remove(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
-    """Remove a scratch folder that this run has made, now or when the application ends."""
-    file_system, location = _resolve(spark, folder)
-    if at_exit:
-        file_system.deleteOnExit(location)
-    else:
-        file_system.delete(location, True)

@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources import files
 
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_staging_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,23 +39,20 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    if (staged := _staged_in_scope.get()) is None:
-        files.remove(spark, path, at_exit=True)
+    file_system, written = files.resolve(spark, path)
+    if (scope := _staging_scope.get()) is None:
+        file_system.deleteOnExit(written)
     else:
-        staged.append(path)
+        scope.callback(file_system.delete, written, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+def short_lived_staging() -> Iterator[None]:
     """Remove what is staged inside the block when it ends, so that a long-running stream does not pile it up."""
-    token = _staged_in_scope.set(staged := [])
-    try:
+    with ExitStack() as scope:
+        scope.callback(_staging_scope.reset, _staging_scope.set(scope))
         yield
-    finally:
-        _staged_in_scope.reset(token)
-        for path in staged:
-            files.remove(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class Consumer(ABC):
         """Start consuming, with the arguments of ``DataStreamWriter.trigger``."""
 
         def process(batch, number):
-            with short_lived_staging(self.folder.spark):
+            with short_lived_staging():
                 self.process(batch, number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
