@@ -32,7 +32,7 @@ def by_key(rows, key: str = "transaction_id") -> dict:
 
 
 def column(rows, name: str, order: str = "transaction_id") -> list:
-    return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
+    return [row[name] for row in sorted(rows.select(name, order).collect(), key=lambda row: row[order])]
 
 
 def random_events(seed: int, n: int, n_cards: int = 6, n_devices: int = 5) -> list[dict]:

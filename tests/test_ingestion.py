@@ -4,7 +4,7 @@ from tests.builders import by_key, column, frame, stored, write_tables
 from txnrisk.plans.ingestion import ingest_transaction_files, load_training_table
 from txnrisk.plans.splits import time_cut_points, time_split_summary, time_split_three_way
 from txnrisk.schema import DataError
-from txnrisk.sources.csv_exports import file_verdicts, parse_lines, read_clean_csv, read_lines
+from txnrisk.sources.csv_exports import file_verdicts, parse_lines, read_lines
 from txnrisk.sources.workspace import Workspace
 
 LINES = "file_name string, line_no bigint, line_text string"
@@ -84,12 +84,12 @@ def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_pa
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_clean_csv_gets_the_usual_names_and_types(spark, tmp_path):
-    header = "TransactionID,isFraud,TransactionDT,TransactionAmt,ProductCD,C1,id-01"
-    (tmp_path / "train.csv").write_text(f"{header}\n1,0,5,7,W,1.0,\n")
-    rows = read_clean_csv(spark, str(tmp_path))
-    assert rows.columns == [*HEADER.split(","), "product_cd", "c1", "id_01"]
-    assert dict(rows.dtypes)["transaction_amt"] == "double"
+def test_history_can_be_given_as_csv_with_camel_case_names(spark, tmp_path):
+    header = "TransactionID,isFraud,TransactionDT,TransactionAmt,ProductCD,card1,addr1,C1"
+    (tmp_path / "card_transactions.csv").write_text(f"{header}\n1,0,5,7,W,17,NaN,1.0\n")
+    (tmp_path / "txn_identities.csv").write_text('TransactionID,id-01,DeviceType,DeviceInfo\n1,-5.0,,"a, ""b"""\n')
+    [row] = load_training_table(spark, tmp_path).collect()
+    assert tuple(row) == (1, 0, 5, 7.0, "W", 17, None, 1, -5.0, None, 'a, "b"')
 
 
 @pytest.mark.parametrize(

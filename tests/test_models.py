@@ -1,5 +1,6 @@
 """The jobs that fit or apply a model, checked by held-out quality and by recomputing what they report."""
 
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -14,6 +15,7 @@ from txnrisk.models.registry import ModelRegistry
 from txnrisk.models.retraining import challenge
 from txnrisk.operators.parity import ParityError
 from txnrisk.plans import feedback, monitoring, monitoring_sql, serving, state, state_sql, topic_sql, training
+from txnrisk.session import concurrently
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
@@ -37,6 +39,19 @@ def scores(trained) -> pd.DataFrame:
     return trained[1]
 
 
+@pytest.fixture(scope="module")
+def refits(spark, data_dir, trained) -> dict:
+    """The results of the jobs that fit further models in that workspace, run side by side."""
+    jobs = (
+        partial(feedback.retrain_round, model_name="fresh"),
+        feedback.retrain_backtest,
+        training.graph_feature_experiment,
+        monitoring.drift_recovery_test,
+    )
+    results = concurrently(spark, *(partial(job, spark, data_dir, trained[0].root, trees=TREES) for job in jobs))
+    return dict(zip(("retraining", "backtest", "graph", "recovery"), results))
+
+
 def quality(rows: pd.DataFrame, score: str) -> tuple[float, float]:
     labels, values = rows.is_fraud.tolist(), rows[score].tolist()
     assert rows[score].between(0, 1).all()
@@ -150,8 +165,8 @@ def test_an_equal_challenger_is_saved_but_not_promoted(workspace, tmp_path):
     assert registry.champion_version() == 1
 
 
-def test_retraining(spark, data_dir, workspace):
-    rows = feedback.retrain_round(spark, data_dir, workspace.root, model_name="fresh", trees=TREES).toPandas()
+def test_retraining(spark, data_dir, refits):
+    rows = refits["retraining"].toPandas()
     pr_auc, roc_auc = quality(rows, "challenger_score")
     assert roc_auc > 0.65
     outcome = rows.iloc[0]
@@ -161,9 +176,9 @@ def test_retraining(spark, data_dir, workspace):
     assert (outcome.n_train, outcome.n_calibration, len(rows)) == (sizes.train, sizes.calibration, sizes.holdout)
 
 
-def test_backtest_carries_the_champion(spark, data_dir, workspace, scores):
+def test_backtest_carries_the_champion(refits, workspace, scores):
     champion = None
-    for step in feedback.retrain_backtest(spark, data_dir, workspace.root, trees=TREES).orderBy("round_no").collect():
+    for step in refits["backtest"].orderBy("round_no").collect():
         assert step.challenger_version == step.round_no
         assert step.challenger_pr_auc > 1.5 * scores.is_fraud.mean()
         assert step.champion_version == (champion and champion.challenger_version)
@@ -175,8 +190,8 @@ def test_backtest_carries_the_champion(spark, data_dir, workspace, scores):
     assert registry.folder.table("history").read().count() == 3
 
 
-def test_graph_experiment_leaves_the_serving_champion(spark, data_dir, workspace):
-    rows = training.graph_feature_experiment(spark, data_dir, workspace.root, TREES).toPandas()
+def test_graph_experiment_leaves_the_serving_champion(refits, workspace):
+    rows = refits["graph"].toPandas()
     for variant in ("base", "graph"):
         pr_auc, roc_auc = quality(rows, f"{variant}_score")
         assert roc_auc > 0.65
@@ -196,8 +211,8 @@ def test_drift_check_retrains_only_when_allowed(spark, data_dir, workspace):
     assert column(workspace.table("reports/drift/history").read(), "n_retrains", "checked_at") == [0, 1]
 
 
-def test_drift_recovery(spark, data_dir, workspace, scores):
-    scenarios = by_key(monitoring.drift_recovery_test(spark, data_dir, workspace.root, TREES), "scenario")
+def test_drift_recovery(data_dir, refits, workspace, scores):
+    scenarios = by_key(refits["recovery"], "scenario")
     distances = {row["column_name"]: row["distance"] for row in run_sql(monitoring_sql.NUMERIC_DRIFT, data_dir)}
     assert scenarios["shifted"].amount_distance > 1
     for name in ("observed", "retrained"):

@@ -9,7 +9,7 @@ from txnrisk.schema import DataError
 from txnrisk.sources.scratch import checkpoint
 
 # Every iteration starts a task for each partition, so small inputs get few; large ones get bounded ones.
-MIN_PARTITION_ROWS = 10_000
+MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 500_000
 
 

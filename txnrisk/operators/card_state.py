@@ -14,7 +14,7 @@ key-value store is loaded with, gathers a card's week into lists.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import MONEY, as_timestamp, money, period_no, with_card_id
+from txnrisk.functions.columns import MONEY, as_timestamp, money, period_no, text_sql, with_card_id
 from txnrisk.operators.ordered import newest_per_key
 from txnrisk.operators.skew import lookup_join, stage_if_large
 from txnrisk.operators.velocity import WINDOWS
@@ -111,9 +111,10 @@ def daily_history(transactions: DataFrame) -> DataFrame:
 
     Rows are reduced to days first, so the windows hold at most one row per calendar day of a card.
     """
+    location = text_sql("addr1", dict(transactions.dtypes)["addr1"])
     rows = stage_if_large(
         _with_day(transactions).selectExpr(
-            "card_id", "day_no", "transaction_dt", "transaction_amt", "nanvl(addr1, null) as addr1", "device_info"
+            "card_id", "day_no", "transaction_dt", "transaction_amt", f"{location} as addr1", "device_info"
         )
     )
     days = stage_if_large(_per_day(rows))
@@ -127,8 +128,7 @@ def daily_history(transactions: DataFrame) -> DataFrame:
         .selectExpr("card_id", f"day_no + {horizon_days} as day_no", "'edge' as kind")
     )
     first_uses = (
-        rows.withColumn("addr1", F.col("addr1").cast("string"))
-        .unpivot(["card_id", "day_no"], ["addr1", "device_info"], "kind", "value")
+        rows.unpivot(["card_id", "day_no"], ["addr1", "device_info"], "kind", "value")
         .dropna(subset="value")
         .groupBy("card_id", "kind", "value")
         .agg(F.min("day_no").alias("day_no"))

@@ -73,12 +73,17 @@ def _hot_keys(sample: DataFrame) -> tuple[dict[int, int], float]:
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading each hot key over several tasks.
+    """Join ``rows`` to a table with one row per key, without sending a hot key to one task.
 
-    The salt is a hash of the ``salt_by`` columns, or of all. It is never random, so a task that is
-    repeated after a lost executor sends every row where it went before.
+    A table of checked, small size is broadcast. Otherwise hot keys are salted with a hash of the
+    ``salt_by`` columns, or of all. The salt is never random, so a task that is repeated after a lost
+    executor sends every row where it went before.
     """
-    hot, per_slice = ({}, 0) if is_small(rows) or is_small(table) else _hot_keys(_sample(rows, keys))
+    if is_small(rows):
+        return rows.join(table, list(keys), how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot, per_slice = _hot_keys(_sample(rows, keys))
     if not hot:
         return rows.join(table, list(keys), how)
     pieces = F.map_from_arrays(
@@ -107,7 +112,8 @@ class Slices:
     """A division of each hot key's ordered rows into consecutive slices of about equal size.
 
     To compute running aggregates, have the rows ``numbered``, add each slice's opening balance with
-    ``with_openings``, and use ordinary window functions ``over`` the slices.
+    ``with_openings``, and use ordinary window functions ``over`` the slices. ``bounds`` are the
+    sorted points (key hash, then order columns) at which a new slice begins.
     """
 
     keys: Sequence[str]
@@ -117,6 +123,7 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
+        """Find the hot keys and where to cut them. Without any, each key is one slice and nothing is added."""
         if is_small(rows):
             return cls(keys, order)
         sample = _sample(rows, keys, order).persist()

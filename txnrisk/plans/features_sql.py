@@ -5,7 +5,7 @@ from txnrisk.plans.common_sql import EVENTS, FEATURE_LIST, velocity
 VELOCITY_FEATURES = f"select transaction_id, card_id, {FEATURE_LIST} from {velocity()}"
 
 _ACCOUNTS = f"""(
-    select * replace (card_id || '|' || coalesce(printf('%.1f', addr1), '__nan__') as card_id) from {EVENTS})"""
+    select * replace (card_id || '|' || coalesce(printf('%.1f', addr1 + 0), '__nan__') as card_id) from {EVENTS})"""
 
 ACCOUNT_VELOCITY = f"""
 select transaction_id, card_id as account_id, card_txn_count_prior as txn_count_prior, time_since_last_txn,

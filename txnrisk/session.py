@@ -16,18 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression is slow on tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method above 8,000 bytes, which whole-stage code for wide rows can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# The JVM never compiles a method above 8,000 bytes, which whole-stage code for wide rows easily exceeds.
-# With this limit Spark uses smaller methods there instead. It changes no result.
-HUGE_METHOD_SETTING = "spark.sql.codegen.hugeMethodLimit"
-
-
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Keep generated code small enough to be compiled, unless the session has its own limit."""
-    if spark.conf.get(HUGE_METHOD_SETTING, None) is None:
-        spark.conf.set(HUGE_METHOD_SETTING, "8000")
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The jobs also run on any session that the caller brings."""

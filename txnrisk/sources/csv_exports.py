@@ -5,7 +5,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import nan_to_null
 from txnrisk.functions.csv_fields import covers_line, field_text, field_value, raw_fields
 from txnrisk.operators.ordered import running
 from txnrisk.operators.skew import lookup_join, stage_if_large
@@ -36,7 +35,7 @@ def read_clean_csv(spark: SparkSession, path: str, schema: str | None = None) ->
     rows = spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"', mode="FAILFAST")
     rows = rows.toDF(*(re.sub(r"(?<=[a-z])(?=[A-Z])|-", "_", name).lower() for name in rows.columns))
     known = {name: F.col(name).cast(dtype) for name, dtype in EXPORT_COLUMNS.items() if name in rows.columns}
-    return nan_to_null(rows.withColumns(known))
+    return rows.withColumns(known)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

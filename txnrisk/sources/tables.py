@@ -1,5 +1,6 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in a data folder."""
+"""The input tables: a file or folder each in a data folder, named ``<table>.parquet`` or ``<table>.csv``."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,36 @@ from txnrisk.operators.identity import join_identities
 from txnrisk.operators.quantiles import RankIndex
 from txnrisk.operators.splits import TimeCuts
 from txnrisk.schema import MESSAGE_FIELDS
-from txnrisk.session import tune_for_wide_tables
 from txnrisk.sources import files
+from txnrisk.sources.csv_exports import read_clean_csv
+from txnrisk.sources.scratch import stage
 
 
 class InputTables:
     """The tables of one data folder, with NaN read as null."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        tune_for_wide_tables(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+    def has(self, name: str, formats: Sequence[str] = ("parquet", "csv")) -> bool:
+        return any(files.exists(self.spark, f"{self.data_dir}/{name}.{suffix}") for suffix in formats)
 
     def read(self, name: str) -> DataFrame:
-        return nan_to_null(self.spark.read.parquet(self.path(name)))
+        return nan_to_null(self._stored(name))
+
+    def _stored(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            if self.has(name, ["csv"]) and not self.has(name, ["parquet"]):
+                self._opened[name] = stage(read_clean_csv(self.spark, f"{self.data_dir}/{name}.csv"))
+            else:
+                self._opened[name] = self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, for consumers that do not depend on the order of rows."""
-        reader = self.spark.readStream.schema(self.spark.read.parquet(self.path(name)).schema)
+        """A Parquet table as a stream of its files, for consumers that do not depend on the order of rows."""
+        reader = self.spark.readStream.schema(self._stored(name).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only if a glob names it.
@@ -43,7 +53,7 @@ class InputTables:
     @cached_property
     def identities(self) -> DataFrame | None:
         """Device and session data for some transactions; None if the folder has no such table."""
-        return self.read("txn_identities") if files.exists(self.spark, self.path("txn_identities")) else None
+        return self.read("txn_identities") if self.has("txn_identities") else None
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -56,8 +66,8 @@ class InputTables:
 
         A large join shuffles by id anyway. Asking for that first also spreads a table of few files over all cores.
         """
-        spread = self.spark.read.schema(self.transactions.schema).parquet(self.path("card_transactions"))
-        return join_identities(nan_to_null(spread.repartition("transaction_id")), self.identities)
+        spread = self._stored("card_transactions").repartition("transaction_id")
+        return join_identities(nan_to_null(spread), self.identities)
 
     def events(self, *more_columns: str) -> DataFrame:
         """The history reduced to the fields of a message, plus ``more_columns``."""
