@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import expressions
-from txnrisk.operators.skew import ROWS_BEFORE, Slices
+from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices
 
 
 def running(
@@ -25,19 +25,20 @@ def running(
     ``maxima`` cover the rows before this one, and this one if ``inclusive``; ``totals`` are sums over
     all rows of the key. A sum over nothing is 0 and a maximum over nothing is null.
     """
-    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    slices = Slices.plan(rows, keys, order)
-    inputs = (f"{sql} as {name}" for name, sql in {**sums, **maxima, **totals}.items())
-    opened = slices.with_openings(slices.numbered(rows).selectExpr("*", *inputs), sums, maxima, totals)
-    in_order = ", ".join(["_opening desc", *order])
-    so_far = slices.over(f"{in_order} {'rows unbounded preceding' if inclusive else ROWS_BEFORE}")
-    whole = slices.over(f"{in_order} rows between unbounded preceding and unbounded following")
-    aggregates = (
-        {name: f"coalesce(sum({name}) {so_far}, 0)" for name in sums}
-        | {name: f"max({name}) {so_far}" for name in maxima}
-        | {name: f"coalesce(sum({name}) {whole}, 0)" for name in totals}
+    balances = (
+        {name: Balance("sum", sql) for name, sql in (sums or {}).items()}
+        | {name: Balance("max", sql) for name, sql in (maxima or {}).items()}
+        | {name: Balance("sum", sql, includes_later=True) for name, sql in (totals or {}).items()}
     )
-    return opened.withColumns(expressions(aggregates)).where("not _opening").drop("_opening", "_slice")
+    slices = Slices.plan(rows, keys, order)
+    so_far = "rows unbounded preceding" if inclusive else ROWS_BEFORE
+    aggregates = {}
+    for name, balance in balances.items():
+        frame = "rows between unbounded preceding and unbounded following" if balance.includes_later else so_far
+        value = f"{slices.aggregate(name, balance)} {slices.over(order, frame)}"
+        aggregates[name] = f"coalesce({value}, 0)" if balance.function == "sum" else value
+    opened = slices.with_openings(slices.numbered(rows), balances)
+    return opened.withColumns(expressions(aggregates)).where("_opening is null").drop("_opening", "_slice")
 
 
 def as_of_join(

@@ -6,8 +6,9 @@ never changes a result.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,12 +108,20 @@ def not_yet_in(rows: DataFrame, earlier: DataFrame | None, keys: Sequence[str])
     return rows.join(earlier, list(keys), "left_anti")
 
 
+class Balance(NamedTuple):
+    """What a slice is opened with: the ``sum`` or ``max`` of an expression over the key's earlier slices."""
+
+    function: str
+    sql: str
+    includes_later: bool = False
+
+
 @dataclass(frozen=True)
 class Slices:
     """A division of each hot key's ordered rows into consecutive slices of about equal size.
 
     To compute running aggregates, have the rows ``numbered``, add each slice's opening balance with
-    ``with_openings``, and use ordinary window functions ``over`` the slices. ``bounds`` are the
+    ``with_openings``, and ``aggregate`` with ordinary windows ``over`` the slices. ``bounds`` are the
     sorted points (key hash, then order columns) at which a new slice begins.
     """
 
@@ -158,48 +167,46 @@ class Slices:
             )
         return numbered.drop("_bounds", *points)
 
-    def over(self, order_and_frame: str, *more_keys: str) -> str:
+    def over(self, order: Sequence[str], frame: str, *more_keys: str) -> str:
         """The SQL window of a slice."""
-        return f"over (partition by {', '.join([*self.keys, '_slice', *more_keys])} order by {order_and_frame})"
-
-    def with_openings(
-        self,
-        rows: DataFrame,
-        sums: Sequence[str] = (),
-        maxima: Sequence[str] = (),
-        totals: Sequence[str] = (),
-        seen: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add rows, flagged ``_opening``, that stand in each slice for the key's other slices.
-
-        Their order columns are null, so they sort first. One holds the ``sums`` and ``maxima`` of all
-        earlier slices, and for ``totals`` the sums of all other slices. For each ``seen`` column there
-        is one more for every value that an earlier slice has in a row whose ``_marks`` is true.
+        partition = ", ".join([*self.keys, "_slice", *more_keys])
+        return f"over (partition by {partition} order by {', '.join(order)} {frame})"
+
+    def with_openings(self, rows: DataFrame, balances: Mapping[str, Balance], seen: Sequence[str] = ()) -> DataFrame:
+        """Add rows that stand in each slice for the key's other slices.
+
+        Their order columns are null, so they sort first. One holds the ``balances`` in the struct
+        ``_opening``. For each ``seen`` column there is one more for every value that an earlier slice has
+        in a row whose ``_marks`` is true.
         """
-        opened = rows.selectExpr("*", "false as _opening")
         if not self.bounds:
-            return opened
+            return rows.selectExpr("*", "null as _opening")
 
-        functions = dict.fromkeys([*sums, *totals], "sum") | dict.fromkeys(maxima, "max")
-        per_slice = [F.expr(f"{function}({name}) as {name}") for name, function in functions.items()]
-        cut = rows.where(self._is_cut())
+        cut, marks = rows.where(self._is_cut()), [F.expr("max(_marks) as _marks")] if seen else []
+        parts = (F.expr(f"{balance.function}({balance.sql}) as {name}") for name, balance in balances.items())
+        per_slice = digest = cut.groupBy(*self.keys, "_slice", *seen).agg(*parts, *marks)
         if seen:
-            cut = stage(cut.groupBy(*self.keys, "_slice", *seen).agg(*per_slice, F.expr("max(_marks) as _marks")))
-
-        def beyond(name, direction="asc"):
-            window = f"partition by {', '.join(self.keys) or 0} order by _slice {direction} {ROWS_BEFORE}"
-            return f"{functions[name]}({name}) over ({window})"
-
-        balances = cut.groupBy(*self.keys, "_slice").agg(*per_slice)
-        balances = balances.selectExpr(
-            *self.keys,
-            "_slice",
-            *(f"{beyond(name)} as {name}" for name in (*sums, *maxima)),
-            *(f"coalesce({beyond(name)}, 0) + coalesce({beyond(name, 'desc')}, 0) as {name}" for name in totals),
+            digest = stage(digest)
+            parts = (F.expr(f"{balance.function}({name}) as {name}") for name, balance in balances.items())
+            per_slice = digest.groupBy(*self.keys, "_slice").agg(*parts)
+
+        fields = ", ".join(f"{self._of_other_slices(name, balance)} as {name}" for name, balance in balances.items())
+        openings = per_slice.selectExpr(*self.keys, "_slice", f"struct({fields}) as _opening")
+        for added in [openings, *(self._seen_earlier(digest, name) for name in seen)]:
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        return rows
+
+    def aggregate(self, name: str, balance: Balance) -> str:
+        """SQL for a balance's aggregate function over rows ``with_openings``."""
+        term = f"if(_opening is null, {balance.sql}, _opening.{name})" if self.bounds else balance.sql
+        return f"{balance.function}({term})"
+
+    def _of_other_slices(self, name: str, balance: Balance) -> str:
+        earlier, later = (
+            f"{balance.function}({name}) over (partition by {', '.join(self.keys) or 0} order by {order} {ROWS_BEFORE})"
+            for order in ("_slice", "_slice desc")
         )
-        for openings in [balances, *(self._seen_earlier(cut, name) for name in seen)]:
-            opened = opened.unionByName(openings.selectExpr("*", "true as _opening"), allowMissingColumns=True)
-        return opened
+        return f"coalesce({earlier}, 0) + coalesce({later}, 0)" if balance.includes_later else earlier
 
     def _is_cut(self) -> str:
         return _is_among(self.keys, {bound["_key"] for bound in self.bounds})

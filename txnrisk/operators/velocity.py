@@ -13,13 +13,14 @@ Lifetime features see earlier rows of the same second; trailing windows, ``[t -
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import expressions, present_sql, quoted, with_card_id
 from txnrisk.operators.ordered import running
-from txnrisk.operators.skew import ROWS_BEFORE, Slices, stage_if_large
+from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices, stage_if_large
 from txnrisk.schema import BEGINNING, DAY, HOUR, WEEK
 
 WINDOWS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
@@ -134,8 +135,8 @@ def _state_timeline(state: DataFrame) -> DataFrame:
 def _with_late_corrections(arrivals: DataFrame) -> DataFrame:
     """Count a late message in each window from its arrival until its own time leaves the window.
 
-    It is not ``_timed``. Instead it adds its measures to ``_late_<measure>_<window>`` on arrival, and one
-    more row for each window takes them back.
+    It is not ``_timed``. Instead its measures are added on arrival, where ``_late_<window>`` is 1, and
+    taken back by one more row for each window, where it is -1.
     """
     counts_in = {name: f"is_late and transaction_dt >= _at - {seconds}" for name, seconds in WINDOWS.items()}
     exits = ", ".join(f"if({counts_in[name]}, {seconds}, 0)" for name, seconds in WINDOWS.items())
@@ -147,7 +148,7 @@ def _with_late_corrections(arrivals: DataFrame) -> DataFrame:
     }
     for name, seconds in WINDOWS.items():
         sign = f"case when _leaves = {seconds} then -1 when _leaves = 0 and {counts_in[name]} then 1 end"
-        columns |= {f"_late{measure}_{name}": f"{sign} * {measure}" for measure in MEASURES}
+        columns[f"_late_{name}"] = sign
     with_exits = arrivals.withColumn("_leaves", F.expr(f"explode(array_distinct(array(0, {exits})))"))
     return with_exits.withColumns(expressions(columns))
 
@@ -163,9 +164,8 @@ def _sweep(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int])
     totals = _running_totals(timeline, ages=sorted({1, *(seconds + 1 for seconds in windows.values())}))
 
     def in_window(measure, name):
-        late = f"_late{measure}_{name}"
-        correction = f" + coalesce({late}, 0)" if late in totals.columns else ""
-        return f"(coalesce(_aged{measure}_1, 0) - coalesce(_aged{measure}_{windows[name] + 1}, 0){correction})"
+        late = f" + coalesce(_late_{name}{measure}, 0)" if f"_late_{name}" in timeline.columns else ""
+        return f"(coalesce(_aged_1{measure}, 0) - coalesce(_aged_{windows[name] + 1}{measure}, 0){late})"
 
     mean = f"try_divide({_amount('_life_cents', '_life_nanos')}, _life_count)"
     features = {
@@ -191,37 +191,37 @@ def _running_totals(timeline: DataFrame, ages: Sequence[int]) -> DataFrame:
     timeline = timeline.selectExpr("*", *(f"{present_sql(c, dtypes.get(c))} as {name}" for name, c in sources.items()))
 
     slices = Slices.plan(timeline, ["card_id"], ["_at", "_seq"])
-    sliced = _in_slices(timeline, slices, ages)
-    sums = [name for name in sliced.columns if name.startswith(("_life_", "_late_"))]
-    aged = {f"_aged{measure}_{age}": age for age in ages for measure in MEASURES}
-    opened = slices.with_openings(sliced, sums=[*sums, *aged], maxima=["_last"], seen=seen)
+    balances = {f"_life{measure}": Balance("sum", f"if(_lasts, {measure}, null)") for measure in MEASURES}
+    balances["_last"] = Balance("max", "if(_lasts, _last, null)")
+    for sign in (name for name in dtypes if name.startswith("_late_")):
+        balances |= {f"{sign}{measure}": Balance("sum", f"{sign} * {measure}") for measure in MEASURES}
+    frames = dict.fromkeys(balances, slices.over(slices.order, ROWS_BEFORE))
+    for age, measure in product(ages, MEASURES):
+        name = f"_aged_{age}{measure}"
+        balances[name] = Balance("sum", f"if(_timed and _slice = _slice_{age}, {measure}, null)")
+        frames[name] = slices.over(["_at"], f"range between unbounded preceding and {age} preceding")
 
-    in_order = f"_at, _seq {ROWS_BEFORE}"
     flags = {f"_seen{name}": "false" for name in sources}
-    flags |= {f"_seen{name}": f"max(_marks) {slices.over(in_order, name)}" for name in seen}
-    totals = {name: f"sum({name}) {slices.over(in_order)}" for name in sums}
-    totals["_last"] = f"max(_last) {slices.over(in_order)}"
-    for name, age in aged.items():
-        totals[name] = f"sum({name}) {slices.over(f'_at range between unbounded preceding and {age} preceding')}"
-    return opened.withColumns(expressions(flags)).withColumns(expressions(totals))
+    flags |= {f"_seen{name}": f"max(_marks) {slices.over(slices.order, ROWS_BEFORE, name)}" for name in seen}
+    totals = {name: f"{slices.aggregate(name, balance)} {frames[name]}" for name, balance in balances.items()}
+    opened = slices.with_openings(_in_slices(timeline, slices, ages), balances, seen)
+    # One shuffle serves all windows. The flags come first, while the rows that they sort are still narrow.
+    by_slice = opened.repartition("card_id", "_slice") if slices.bounds else opened.repartition("card_id")
+    return by_slice.withColumns(expressions(flags)).withColumns(expressions(totals))
 
 
 def _in_slices(timeline: DataFrame, slices: Slices, ages: Sequence[int]) -> DataFrame:
-    """Assign rows to slices, and give each event to the slices in which it reaches each of ``ages``.
+    """Assign rows to slices, and copy each event to ``_slice_<age>``, the slice in which it reaches an age.
 
-    Only events of hot cards are ever copied, at most once for each age.
+    Only events of hot cards are ever copied, and a copy plays no part but that of an event.
     """
     reached = {f"_slice_{age}": (f"_at + {age}", str(BEGINNING)) for age in ages}
     timeline = slices.numbered(timeline, **reached)
-    if slices.bounds:
-        targets = f"if(_timed, array_distinct(array(_home, {', '.join(reached)})), array(_home))"
-        timeline = (
-            timeline.withColumnRenamed("_slice", "_home")
-            .withColumn("_slice", F.expr(f"explode({targets})"))
-            .withColumns({flag: F.expr(f"{flag} and _slice = _home") for flag in ("_asks", "_lasts", "_marks")})
-        )
-    return timeline.selectExpr(
-        "*",
-        *(f"if(_lasts, {m}, null) as _life{m}" for m in MEASURES),
-        *(f"if(_timed and _slice = _slice_{age}, {m}, null) as _aged{m}_{age}" for age in ages for m in MEASURES),
+    if not slices.bounds:
+        return timeline
+    targets = f"if(_timed, array_distinct(array(_home, {', '.join(reached)})), array(_home))"
+    return (
+        timeline.withColumnRenamed("_slice", "_home")
+        .withColumn("_slice", F.expr(f"explode({targets})"))
+        .withColumns({flag: F.expr(f"{flag} and _slice = _home") for flag in ("_asks", "_lasts", "_marks")})
     )
