@@ -1,7 +1,7 @@
 import json
 
 from tests.brute_force import time_order
-from tests.builders import EVENT_SCHEMA, frame, random_events, stored
+from tests.builders import EVENT_SCHEMA, column, frame, random_events, stored, write_tables
 from tests.sql_check import assert_matches_sql
 from txnrisk.plans.topic import publish_transactions
 from txnrisk.plans.topic_sql import PUBLISHED_FIELDS
@@ -62,3 +62,9 @@ def test_kafka_records_keep_each_card_in_order(spark):
     received = from_kafka_records(frame(spark, "partition int, offset bigint, value string", log))
     payloads = [json.loads(message.payload) for message in received.orderBy("message_id").collect()]
     assert sorted(payloads, key=lambda e: str(e["card1"])) == sorted(events, key=lambda e: str(e["card1"]))
+
+
+def test_a_drift_drill_publishes_scaled_amounts(spark, tmp_path):
+    history = frame(spark, EVENT_SCHEMA, [(1, 5, 100.0), (2, 6, 100.0)])
+    published = publish_transactions(spark, write_tables(tmp_path, card_transactions=history), surge_from=1)
+    assert column(published, "transaction_amt") == [100, 700]

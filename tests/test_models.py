@@ -132,6 +132,8 @@ def test_requests_are_scored_once_from_stored_state(spark, data_dir, workspace):
     shown = ["request_id", "card_id", *serving.SHOWN_FEATURES]
     looked_up = f"select {', '.join(shown)} from ({state_sql.LOOKUP_FEATURES})"
     assert_matches_sql(decisions.select(shown), looked_up, data_dir)
+    n_requests = InputTables(spark, data_dir).read("score_requests").distinct().count()
+    assert workspace.table("streams/requests/quarantine").read().count() == n_requests - decisions.count() > 0
     rows = decisions.join(InputTables(spark, data_dir).transactions, "transaction_id").toPandas()
     assert quality(rows, "fraud_probability")[1] > 0.65
     assert_decided_by_threshold(rows)

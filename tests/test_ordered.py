@@ -75,7 +75,8 @@ def test_as_of_join(spark, any_slicing):
 
 
 @pytest.mark.parametrize("k", [3, 1500])
-def test_top_per_group(spark, k):
+def test_top_per_group(spark, k, monkeypatch):
+    monkeypatch.setattr("txnrisk.operators.ordered.TOP_K_FAN_IN", 3)
     rows = spark.range(5000).selectExpr("id", "id < 2 as rare")
     top = top_per_group(rows, ["rare"], [F.desc("id")], k, "place")
     assert column(top.where("not rare"), "id", "place") == list(range(4999, 4999 - k, -1))

@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import as_message, column, frame, in_arrival_order, random_events, write_tables
 from tests.sql_check import assert_matches_sql
 from txnrisk.operators.parity import ParityError
+from txnrisk.operators.serving_metrics import decision_rates, successful_calls
 from txnrisk.plans import serving, serving_sql, topic, topic_sql
 from txnrisk.schema import DAY
 from txnrisk.sources import workspace as workspace_module
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
+from txnrisk.streaming.aggregates import Upserter
 from txnrisk.streaming.drift_monitor import DriftMonitor
 from txnrisk.streaming.topic import TopicConsumer, VelocityConsumer
 
@@ -88,6 +90,13 @@ def test_aggregates_take_rows_in_any_order_across_restarts(spark, tiny_data_dir,
     assert_matches_sql(job(spark, data, tmp_path / "work"), sql, tiny_data_dir)
 
 
+def test_a_lateness_bound_that_no_row_exceeds_changes_nothing(spark, tiny_data_dir, tmp_path):
+    calls = successful_calls(InputTables(spark, tiny_data_dir).stream("serving_log"), max_lateness="1 day")
+    rates = Upserter(Workspace(spark, tmp_path), ["window_start"])
+    rates.drain(decision_rates(calls))
+    assert_matches_sql(rates.read(), serving_sql.DECISION_RATES, tiny_data_dir)
+
+
 @pytest.mark.parametrize("request_retraining", [True, False])
 def test_drift_monitor_asks_for_one_retraining_per_alarm_day(spark, tmp_path, request_retraining):
     schema = "transaction_id bigint, transaction_dt bigint, transaction_amt double, product_cd string"

@@ -3,6 +3,7 @@ import pytest
 from tests import brute_force
 from tests.builders import EVENT_SCHEMA, by_key, column, frame, in_arrival_order, random_events, stored
 from tests.sql_check import assert_same_rows, records
+from txnrisk.operators import skew
 from txnrisk.operators.card_state import HORIZON, as_entries, compact
 from txnrisk.operators.velocity import VELOCITY_FEATURES, arrival_features, lookup_features, velocity_features
 from txnrisk.sources.scratch import stage
@@ -66,6 +67,22 @@ def test_plan_shuffles_once_and_stays_in_the_jvm(spark, capsys):
     assert "Python" not in plan
 
 
+def test_a_burst_on_one_card_never_meets_in_one_slice(spark, monkeypatch):
+    monkeypatch.setattr(skew, "DEFAULT_SLICE_ROWS", 1_000)
+    largest, with_openings = [], skew.Slices.with_openings
+
+    def measured(slices, rows, *arguments):
+        largest.append(rows.groupBy("card_id", "_slice").count().agg({"count": "max"}).first()[0])
+        return with_openings(slices, rows, *arguments)
+
+    monkeypatch.setattr(skew.Slices, "with_openings", measured)
+    time = "greatest(id - 29999, 0) * 3600 as transaction_dt"
+    rows = spark.range(30_002).selectExpr("id as transaction_id", time, "1d as transaction_amt", "1 as card1")
+    after_burst = velocity_features(rows).where("transaction_id >= 29999")
+    assert column(after_burst, "card_amt_sum_1h") == [0, 30_000, 1]
+    assert max(largest) < 3_000
+
+
 def test_batch_matches_brute_force(spark, any_slicing):
     events = sorted(random_events(1, 300), key=brute_force.time_order)
     expected = [

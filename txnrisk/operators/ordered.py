@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import expressions
 from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices
 
+TOP_K_FAN_IN = 128
+
 
 def running(
     rows: DataFrame,
@@ -80,11 +82,14 @@ def top_per_group(
         return candidates.withColumn(rank, position).where(F.col(rank) <= k)
 
     if not by:
-        rows = rows.orderBy(*order).limit(k)
-    # Up to this limit Spark itself keeps only each task's first k rows before the shuffle.
-    elif k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.hash(*rows.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions"))))
-        rows = first_k(rows, *by, salt)
+        return first_k(rows.orderBy(*order).limit(k))
+    # Up to this limit Spark itself keeps only each task's first k rows before the shuffle. Beyond it, a
+    # tournament of ever fewer salted parts does that.
+    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        n_parts = int(conf.get("spark.sql.shuffle.partitions"))
+        while n_parts > 1:
+            rows = first_k(rows, *by, F.pmod(F.hash(*rows.columns), F.lit(n_parts))).drop(rank)
+            n_parts //= TOP_K_FAN_IN
     return first_k(rows, *by)
 
 

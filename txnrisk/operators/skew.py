@@ -155,7 +155,7 @@ class Slices:
             return numbered
         points = {
             f"{name}_point": F.expr(
-                f"if({self._is_cut()}, cast(({_key_hash(self.keys)}, {', '.join(at)}) as {self.bound_type}), null)"
+                f"if({self.is_cut()}, cast(({_key_hash(self.keys)}, {', '.join(at)}) as {self.bound_type}), null)"
             )
             for name, at in positions.items()
         }
@@ -182,7 +182,7 @@ class Slices:
         if not self.bounds:
             return rows.selectExpr("*", "null as _opening")
 
-        cut, marks = rows.where(self._is_cut()), [F.expr("max(_marks) as _marks")] if seen else []
+        cut, marks = rows.where(self.is_cut()), [F.expr("max(_marks) as _marks")] if seen else []
         parts = (F.expr(f"{balance.function}({balance.sql}) as {name}") for name, balance in balances.items())
         per_slice = digest = cut.groupBy(*self.keys, "_slice", *seen).agg(*parts, *marks)
         if seen:
@@ -208,7 +208,8 @@ class Slices:
         )
         return f"coalesce({earlier}, 0) + coalesce({later}, 0)" if balance.includes_later else earlier
 
-    def _is_cut(self) -> str:
+    def is_cut(self) -> str:
+        """SQL for whether a row's key has more than one slice."""
         return _is_among(self.keys, {bound["_key"] for bound in self.bounds})
 
     def _seen_earlier(self, cut: DataFrame, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from txnrisk.functions.columns import expressions, present_sql, quoted, with_car
 from txnrisk.operators.ordered import running
 from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices, stage_if_large
 from txnrisk.schema import BEGINNING, DAY, HOUR, WEEK
+from txnrisk.sources.scratch import stage
 
 WINDOWS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
 
@@ -144,7 +145,7 @@ def _with_late_corrections(arrivals: DataFrame) -> DataFrame:
         **dict.fromkeys(("_asks", "_lasts", "_marks"), "_leaves = 0"),
         "_timed": "not is_late",
         "_at": "if(_leaves = 0, _at, transaction_dt + _leaves + 1)",
-        "_seq": f"if(_leaves = 0, _seq, {BEGINNING})",
+        "_seq": f"if(_leaves = 0, _seq, {BEGINNING} + hash(_seq))",
     }
     for name, seconds in WINDOWS.items():
         sign = f"case when _leaves = {seconds} then -1 when _leaves = 0 and {counts_in[name]} then 1 end"
@@ -211,17 +212,18 @@ def _running_totals(timeline: DataFrame, ages: Sequence[int]) -> DataFrame:
 
 
 def _in_slices(timeline: DataFrame, slices: Slices, ages: Sequence[int]) -> DataFrame:
-    """Assign rows to slices, and copy each event to ``_slice_<age>``, the slice in which it reaches an age.
+    """Assign rows to slices, and put each event into ``_slice_<age>``, the slice in which it reaches an age.
 
-    Only events of hot cards are ever copied, and a copy plays no part but that of an event.
+    For a hot card that can be several slices. Its events are summed by second before they are copied
+    there, so even a burst that expires all at once adds only a few rows to a slice.
     """
     reached = {f"_slice_{age}": (f"_at + {age}", str(BEGINNING)) for age in ages}
-    timeline = slices.numbered(timeline, **reached)
+    at_home = slices.numbered(timeline).selectExpr("*", *(f"_slice as {name}" for name in reached))
     if not slices.bounds:
-        return timeline
-    targets = f"if(_timed, array_distinct(array(_home, {', '.join(reached)})), array(_home))"
-    return (
-        timeline.withColumnRenamed("_slice", "_home")
-        .withColumn("_slice", F.expr(f"explode({targets})"))
-        .withColumns({flag: F.expr(f"{flag} and _slice = _home") for flag in ("_asks", "_lasts", "_marks")})
-    )
+        return at_home
+    hot_events = timeline.where(f"_timed and {slices.is_cut()}")
+    seconds = stage(hot_events.groupBy("card_id", "_at").agg(*(F.sum(name).alias(name) for name in MEASURES)))
+    copies = slices.numbered(seconds.selectExpr("*", f"{BEGINNING} as _seq", "true as _timed"), **reached)
+    copies = copies.withColumn("_slice", F.explode(F.array_distinct(F.array(*reached))))
+    without_hot_events = at_home.withColumn("_timed", F.expr(f"_timed and not ({slices.is_cut()})"))
+    return without_hot_events.unionByName(copies, allowMissingColumns=True)
