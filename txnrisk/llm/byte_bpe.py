@@ -2,7 +2,6 @@
 
 import base64
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import binary_array, byte_view, map_texts, offsets_of, with_fields
+from txnrisk.llm.pair_merging import PairMerger
 from txnrisk.llm.piece_cache import PieceCache
 from txnrisk.llm.pretokenizer import Pretokenizer, build_pretokenizer
 
@@ -52,7 +52,7 @@ class Codec:
     """Encodes and decodes arrays of texts. A token's id is its rank, and lower ranks merge first."""
 
     def __init__(self, ranks: dict[bytes, int], pretokenizer: Pretokenizer):
-        self._ranks = ranks
+        self._merger = PairMerger(ranks)
         self._pretokenizer = pretokenizer
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
@@ -77,8 +77,7 @@ class Codec:
 
     @cached_property
     def _merged(self) -> PieceCache:
-        ranks = self._ranks
-        return PieceCache(lambda pieces: (merge_pairs(piece, ranks) for piece in pieces))
+        return PieceCache(self._merger.encode)
 
 
 def load_codec(ranks_path: str) -> Codec:
@@ -88,25 +87,3 @@ def load_codec(ranks_path: str) -> Codec:
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError(f"{ranks_path} does not rank every single byte")
     return Codec(ranks, build_pretokenizer())
-
-
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the adjacent parts of lowest rank, leftmost first, until none can be; in n log n steps for n bytes."""
-    rank_of, size = ranks.get, len(piece)
-    if piece in ranks:
-        return [ranks[piece]]
-    # A part is known by its first byte. Its end is 0 once it has been merged into the part before it.
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapify(pairs)
-    while pairs:
-        _, start, stop = heappop(pairs)
-        middle = ends[start]
-        if not middle or ends[middle] != stop:
-            continue
-        ends[start], ends[middle], previous[stop] = stop, 0, start
-        if start and (rank := rank_of(piece[previous[start] : stop])) is not None:
-            heappush(pairs, (rank, previous[start], stop))
-        if stop < size and (rank := rank_of(piece[start : ends[stop]])) is not None:
-            heappush(pairs, (rank, start, ends[stop]))
-    return [ranks[piece[start:stop]] for start, stop in enumerate(ends[:size]) if stop]

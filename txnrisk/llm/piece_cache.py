@@ -1,7 +1,6 @@
 """Encoding texts piece by piece, where each distinct piece is encoded only once."""
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ ENTRY_BYTES = 130
 class PieceCache:
     """A task's memory of the ids of the pieces that it has met. It starts afresh when it outgrows ``max_bytes``."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]], max_bytes: int = MAX_CACHE_BYTES):
+    def __init__(self, encode: Callable[[list[bytes]], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
         self._encode = encode
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
@@ -36,7 +35,9 @@ class PieceCache:
             self._known, self._bytes = {}, 0
         known = self._known
         missing = [piece for piece in distinct if piece not in known]
-        encoded = [array("i", ids).tobytes() for ids in self._encode(missing)]
-        known.update(zip(missing, encoded))
-        self._bytes += sum(map(len, missing)) + sum(map(len, encoded)) + ENTRY_BYTES * len(missing)
+        if missing:
+            encoded = self._encode(missing)
+            ids = encoded.values.to_numpy()
+            known.update(zip(missing, as_bytes(binary_array(ids, encoded.offsets.to_numpy() * ids.itemsize))))
+            self._bytes += sum(map(len, missing)) + ids.nbytes + ENTRY_BYTES * len(missing)
         return pa.array([known[piece] for piece in distinct], pa.large_binary())

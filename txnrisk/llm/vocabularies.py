@@ -3,7 +3,7 @@
 import hashlib
 import json
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 
@@ -34,7 +34,10 @@ WORD_LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-PIECES_PER_CALL = 4_096
+# Marks that begin a new piece when they follow a lower-case letter.
+CLAUSE_MARKS = ".,;:!?"
+
+PIECES_PER_CALL = 128
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -67,7 +70,7 @@ class LibraryTokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text. Where the tokenizer's settings allow it, each distinct word is encoded once."""
         if not self.encodes_words_alone:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.list_(pa.int32()))
+            return self._encode_each(texts.to_pylist())
         data, offsets = byte_view(texts)
         return self._words.encode(data, offsets, _word_starts(data, offsets))
 
@@ -86,22 +89,23 @@ class LibraryTokenizer:
     def _words(self) -> PieceCache:
         return PieceCache(lambda words: self._encode_each([word.decode() for word in words]))
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        if not self._is_json:
-            return self._library.encode(texts, num_threads=1)
-        return [
-            encoding.ids
-            for some in batched(texts, PIECES_PER_CALL)
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        if self._is_json:
+            encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+            ids = [encoding.ids for some in batched(texts, PIECES_PER_CALL) for encoding in encode(some)]
+        else:
+            ids = self._library.encode(texts, num_threads=1)
+        return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where a text begins, or a space follows a character that is certainly not white space."""
+    """Where a text begins, a space follows what is certainly not white space, or a mark follows a letter."""
     starts = data == ord(" ")
     starts[1:] &= data[:-1] > ord(" ")
     starts[2:] &= data[:-2] != TWO_BYTE_SPACE_LEAD
     starts[3:] &= (data[:-3] < THREE_BYTE_SPACE_LEADS[0]) | (data[:-3] > THREE_BYTE_SPACE_LEADS[1])
+    marks = np.logical_or.reduce([data[1:] == mark for mark in CLAUSE_MARKS.encode()])
+    starts[1:] |= marks & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     starts[offsets[offsets < len(data)]] = True
     return np.flatnonzero(starts)
 
@@ -124,6 +128,7 @@ def _encodes_words_alone(settings: dict) -> bool:
     return (
         splits_at_spaces
         and all(step in WORD_LOCAL_NORMALIZERS for step in _steps(settings, "normalizer"))
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not any(token["rstrip"] or token["single_word"] for token in added)
+        and all(set(token["content"]).isdisjoint(" " + CLAUSE_MARKS) for token in added)
         and not settings["model"].get("dropout")
     )
