@@ -6,8 +6,8 @@
 2. Fingerprints are cut into blocks (Norouzi, Punjani and Fleet, 2012). With ``radius // 2 + 1`` blocks, two
    fingerprints within the radius have a block that differs in at most one bit. The index lists each block
    with each bit flipped, so an equi-join finds every such pair.
-3. A hit says where the item would begin. The passage of exactly the item's length at that place is compared
-   with the item by their weighted shingles.
+3. A hit says where the item would begin. The passage of the item's length at that place, with a small
+   margin, is compared with the item by their weighted shingles.
 
 The corpus is scanned in place and never shuffled; only the candidate passages are.
 """
@@ -28,6 +28,9 @@ BITS = 64
 # Window sizes in words, and their strides. The sizes are odd, so that no bit's vote is tied.
 STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
 
+# Words on each side of a candidate passage. An edited copy may be longer, or be hit a word off its true place.
+MARGIN = 2
+
 # The index is broadcast in parts of at most about this many rows of five numbers; each part costs one scan.
 MAX_BROADCAST_ROWS = 4_000_000
 
@@ -67,11 +70,12 @@ def find_benchmark_items(
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     Words are runs of letters and digits, in any case. ``similarity`` is the share of the item's shingle weight
     that the best passage holds, where a shingle weighs the less the more items have it, as a question template
-    does. ``first_word`` is that passage's position from 0, the earliest on a tie. An item shorter than a shingle
-    must occur whole. Texts that are null or have no word match nothing, and repeated rows change nothing.
+    does. ``first_word`` is where the item begins, from 0; ties go to the closer fingerprint, then the earlier
+    place. An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing,
+    and repeated rows change nothing.
     """
     items = stage(_weighted_items(benchmark, matching.shingle_words))
-    stretches = dict(items.groupBy("size").agg(F.sum(F.size("words") - F.col("size") + 1)).collect()) or {1: 1}
+    stretches = dict(items.groupBy("size").agg(F.expr("sum(n_words - size + 1)")).collect()) or {1: 1}
     sizes = sorted(stretches)
     index = stage(_index(items, sizes[-1], matching))
     n_parts = math.ceil(sum(stretches.values()) * (BITS + len(matching.blocks)) / max_broadcast_rows)
@@ -79,20 +83,21 @@ def find_benchmark_items(
     probes = _probes(docs, sizes, matching)
     parts = (index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_parts)) == part) for part in range(n_parts))
     hits = reduce(DataFrame.union, (_passages(probes, part, matching.radius) for part in parts))
-    candidates = stage(hits.groupBy("doc_id", "item", "passage").agg(F.min("first_word").alias("first_word")))
+    candidates = stage(hits.groupBy("doc_id", "item", "passage", "distance").agg(F.expr("min(place) as place")))
 
-    paired = lookup_join(candidates, items.select("item", "item_ids", "shingles"), ["item"], "inner")
+    paired = lookup_join(candidates, items.drop("words", "size"), ["item"], "inner")
     shared = "aggregate(shingles, 0D, (total, s) -> total + if(array_contains(found, s.shingle), s.weight, 0D))"
     whole = "aggregate(shingles, 0D, (total, s) -> total + s.weight)"
+    similarity = f"round({shared} / {whole}, 12)"
     verified = (
         paired.withColumn("found", _shingles("passage", matching.shingle_words))
         # As a generator the similarity is computed once; a filter would repeat ``found`` for every shingle.
-        .selectExpr("doc_id", "item_ids", "first_word", f"explode(array(round({shared} / {whole}, 12))) as similarity")
+        .selectExpr("doc_id", "item_ids", "distance", "place", f"explode(array({similarity})) as similarity")
         .where(F.col("similarity") >= matching.min_similarity)
         .withColumn("item_id", F.explode("item_ids"))
     )
-    earliest_best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
-    return verified.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), earliest_best)
+    first_word = F.expr("greatest(min_by(place, struct(-similarity, distance, place)), 0) as first_word")
+    return verified.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), first_word)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -137,8 +142,10 @@ def _words() -> Column:
 
 
 def _shingles(words: str, length: int) -> Column:
-    parts = ", ".join(f"get({words}, at + {shift})" for shift in range(length))
-    return F.expr(f"transform(sequence(0, greatest(size({words}) - {length}, 0)), at -> concat_ws(' ', {parts}))")
+    """The runs of ``length`` words, or of ``n_words`` for an item that is shorter."""
+    parts = ", ".join(f"if({shift} < n_words, get({words}, at + {shift}), null)" for shift in range(length))
+    last = f"greatest(size({words}) - least({length}, n_words), 0)"
+    return F.expr(f"transform(sequence(0, {last}), at -> concat_ws(' ', {parts}))")
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -149,6 +156,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .agg(F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids"))
         .where("size(words) > 0")
         .selectExpr("xxhash64(words) as item", "item_ids", "words", f"case {fitting} end as size")
+        .withColumn("n_words", F.size("words"))
     )
     uses = items.select("item", F.explode(_shingles("words", shingle_words)).alias("shingle"))
     uses = uses.groupBy("item", "shingle").count()
@@ -190,7 +198,7 @@ def _index(items: DataFrame, max_size: int, matching: Matching) -> DataFrame:
         "fingerprint as item_fingerprint",
         "item",
         "start as offset",
-        "size(words) as n_words",
+        "n_words",
     )
 
 
@@ -201,8 +209,10 @@ def _probes(docs: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
 
 
 def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """(``doc_id``, ``item``, ``first_word``, ``passage``): the words that the item would cover, for each hit."""
-    hits = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-    return hits.withColumn("first_word", F.expr("greatest(start - offset, 0)")).selectExpr(
-        "doc_id", "item", "first_word", "slice(words, first_word + 1, start - offset + n_words - first_word) as passage"
+    """(``doc_id``, ``item``, ``distance``, ``place``, ``passage``) for each window within ``radius`` of an item's."""
+    hits = probes.join(F.broadcast(index), "key").selectExpr(
+        "*", "bit_count(fingerprint ^ item_fingerprint) as distance", "start - offset as place"
     )
+    first = f"greatest(place - {MARGIN}, 0)"
+    passage = f"slice(words, {first} + 1, place + n_words + {MARGIN} - {first}) as passage"
+    return hits.where(F.col("distance") <= radius).selectExpr("doc_id", "item", "distance", "place", passage)
