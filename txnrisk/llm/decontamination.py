@@ -51,6 +51,8 @@ class Matching:
     def __post_init__(self):
         if not 0 <= self.radius < BITS // 2:
             raise ValueError(f"radius must be from 0 to {BITS // 2 - 1}")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
 
     @property
     def blocks(self) -> list[tuple[int, int]]:
@@ -70,9 +72,9 @@ def find_benchmark_items(
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     Words are runs of letters and digits, in any case. ``similarity`` is the share of the item's shingle weight
     that the best passage holds, where a shingle weighs the less the more items have it, as a question template
-    does. ``first_word`` is where the item begins, from 0; ties go to the closer fingerprint, then the earlier
-    place. An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing,
-    and repeated rows change nothing.
+    does. ``first_word`` is the position, from 0, of that passage's first shared shingle; the earliest wins a tie.
+    An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing, and
+    repeated rows change nothing.
     """
     items = stage(_weighted_items(benchmark, matching.shingle_words))
     stretches = dict(items.groupBy("size").agg(F.expr("sum(n_words - size + 1)")).collect()) or {1: 1}
@@ -83,7 +85,7 @@ def find_benchmark_items(
     probes = _probes(docs, sizes, matching)
     parts = (index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_parts)) == part) for part in range(n_parts))
     hits = reduce(DataFrame.union, (_passages(probes, part, matching.radius) for part in parts))
-    candidates = stage(hits.groupBy("doc_id", "item", "passage", "distance").agg(F.expr("min(place) as place")))
+    candidates = stage(hits.groupBy("doc_id", "item", "passage").agg(F.min("place").alias("place")))
 
     paired = lookup_join(candidates, items.drop("words", "size"), ["item"], "inner")
     shared = "aggregate(shingles, 0D, (total, s) -> total + if(array_contains(found, s.shingle), s.weight, 0D))"
@@ -92,11 +94,12 @@ def find_benchmark_items(
     verified = (
         paired.withColumn("found", _shingles("passage", matching.shingle_words))
         # As a generator the similarity is computed once; a filter would repeat ``found`` for every shingle.
-        .selectExpr("doc_id", "item_ids", "distance", "place", f"explode(array({similarity})) as similarity")
+        .selectExpr("*", f"explode(array({similarity})) as similarity")
         .where(F.col("similarity") >= matching.min_similarity)
+        .withColumn("place", F.expr("place + array_position(found, array_intersect(found, shingles.shingle)[0]) - 1"))
         .withColumn("item_id", F.explode("item_ids"))
     )
-    first_word = F.expr("greatest(min_by(place, struct(-similarity, distance, place)), 0) as first_word")
+    first_word = F.expr("min_by(place, struct(-similarity, place)) as first_word")
     return verified.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), first_word)
 
 
@@ -209,10 +212,8 @@ def _probes(docs: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
 
 
 def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """(``doc_id``, ``item``, ``distance``, ``place``, ``passage``) for each window within ``radius`` of an item's."""
-    hits = probes.join(F.broadcast(index), "key").selectExpr(
-        "*", "bit_count(fingerprint ^ item_fingerprint) as distance", "start - offset as place"
-    )
-    first = f"greatest(place - {MARGIN}, 0)"
-    passage = f"slice(words, {first} + 1, place + n_words + {MARGIN} - {first}) as passage"
-    return hits.where(F.col("distance") <= radius).selectExpr("doc_id", "item", "distance", "place", passage)
+    """(``doc_id``, ``item``, ``place``, ``passage``) for each window within ``radius`` of one of an item's."""
+    hits = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+    placed = hits.withColumn("place", F.expr(f"greatest(start - offset - {MARGIN}, 0)"))
+    passage = f"slice(words, place + 1, start - offset + n_words + {MARGIN} - place) as passage"
+    return placed.selectExpr("doc_id", "item", "place", passage)
