@@ -137,7 +137,8 @@ def test_offsets_locate_tokens_and_replace_clashing_columns(spark):
 
 
 def test_undecodable_ids_give_null(spark):
-    lists = table(spark, enumerate([[31373], None, [], [1, 99_999], [None], [-1], [995]]), "doc_id long, ids array<int>")
+    ids = [[31373], None, [], [1, 99_999], [None], [-1], [995]]
+    lists = table(spark, enumerate(ids), "doc_id long, ids array<int>")
     decoded = [row.decoded for row in in_order(decode_ids(lists, vocabulary_path(RANKS)))]
     assert decoded == [b"hello", None, b"", None, None, None, b" world"]
 

@@ -58,6 +58,7 @@ def test_templates_generalise_to_unlabelled_urls(spark):
 
 
 def test_junk_pages_are_labelled_bad(spark):
-    bodies = [prose(1, 100), "<style>#a{} #b{}</style>" * 50 + prose(2, 20), *(junk(s, 100) for s in range(4)), "", None]
+    styled = "<style>#a{} #b{}</style>" * 50 + prose(2, 20)
+    bodies = [prose(1, 100), styled, *(junk(seed, 100) for seed in range(4)), "", None]
     pages = table(spark, enumerate(bodies), "page_id long, html string").withColumn("bad", looks_like_junk())
     assert [row.bad for row in in_order(pages, "page_id")] == [False, False, True, True, True, True, None, None]

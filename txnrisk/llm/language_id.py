@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.batches import byte_view, code_points, map_texts, offsets_of, positions_within, split_words, with_fields
+from txnrisk.llm.batches import (
+    byte_view,
+    code_points,
+    map_texts,
+    offsets_of,
+    positions_within,
+    split_words,
+    with_fields,
+)
 from txnrisk.llm.fitting import Parameters, labelled_sample, minimise
 
 UNDETERMINED = "und"

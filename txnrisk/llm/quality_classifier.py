@@ -118,7 +118,7 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
         [
             counts(np.digitize(lengths, WORD_LENGTH_EDGES)[words], len(WORD_LENGTH_EDGES) + 1),
             counts(hashes % WORD_BUCKETS, WORD_BUCKETS),
-            sums([_seen_before(hashes, passage, 1), _seen_before(hashes, passage, 2), _seen_before(hashes, document, 4)]),
+            sums(_seen_before(hashes, scope, n) for scope, n in ((passage, 1), (passage, 2), (document, 4))),
         ]
     )
     sizes = np.bincount(passage, minlength=n_passages)[:, None]
@@ -177,7 +177,9 @@ def _forward(parameters: Parameters, features: np.ndarray, bag_sizes: np.ndarray
     return _Activations(encodings, content, gate, attention, pooled, scores)
 
 
-def loss_gradient(parameters: Parameters, features: np.ndarray, bag_sizes: np.ndarray, labels: np.ndarray) -> Parameters:
+def loss_gradient(
+    parameters: Parameters, features: np.ndarray, bag_sizes: np.ndarray, labels: np.ndarray
+) -> Parameters:
     """The gradient of the bags' mean cross-entropy."""
     encodings, content, gate, attention, pooled, scores = _forward(parameters, features, bag_sizes)
     output = parameters["output"]

@@ -97,7 +97,8 @@ def write_token_files(
             yield pa.record_batch({"content": [Shard.of(number, *zip(*group)).to_bytes()]})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna(subset="doc_id")
-    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(pack, "content binary")
+    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    shards = in_order.mapInArrow(pack, "content binary")
     # The text sink copies bytes unchanged, and its commit protocol discards the files of failed attempts.
     writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(f"{folder}/shards", compression="none", lineSep="\n")
