@@ -1,7 +1,10 @@
 """Small tables for tests. All cards, devices and amounts are made up."""
 
+import io
 import json
 import random
+import re
+from contextlib import redirect_stdout
 
 from txnrisk.functions.literals import records_frame
 from txnrisk.schema import DAY, HOUR, MESSAGE_FIELDS, WEEK
@@ -35,6 +38,17 @@ def column(rows, name: str, order: str = "transaction_id") -> list:
     return [row[name] for row in sorted(rows.select(name, order).collect(), key=lambda row: row[order])]
 
 
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def shuffled_columns(rows) -> list[str]:
+    """The input columns of each shuffle in a plan."""
+    return re.findall(r"\) Exchange\nInput (.*)", plan_of(rows))
+
+
 def random_events(seed: int, n: int, n_cards: int = 6, n_devices: int = 5) -> list[dict]:
     """Transactions with a hot card, missing fields, zero amounts, ties, and gaps of exactly a window."""
     rng = random.Random(seed)

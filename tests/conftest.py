@@ -21,15 +21,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Ten thousand transactions: enough frauds to train on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_tables() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_tables() / "sf0.001")
 
 
 @pytest.fixture
@@ -45,3 +51,11 @@ def any_slicing(request):
     """Runs a test on both the ordinary and the hot-key path."""
     if request.param == "sliced keys":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans joins as they would be planned for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -44,6 +44,18 @@ def test_many_parts_are_folded_into_one(spark, tmp_path, monkeypatch):
     assert ids(table.added(2)) == [10]
 
 
+def test_a_large_part_is_not_rewritten_for_small_additions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace_module, "MAX_PARTS", 3)
+    table = Workspace(spark, tmp_path).table("numbers", fold=lambda rows: rows, order=["id"])
+    base = set(table.replace(spark.range(10, 50_000)).inputFiles())
+    for number in range(7):
+        table.append(spark.range(number, number + 1))
+        assert base <= set(paths := table.scan().inputFiles())
+        assert len({path.rpartition("/")[0] for path in paths}) <= 3
+    assert ids(table.read().where("id < 11")) == [*range(7), 10]
+    assert ids(table.read(before=5).where("id < 11")) == [*range(4), 10]
+
+
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Workspace(spark, tmp_path).table("nothing").read()

@@ -27,6 +27,9 @@ SAMPLES_PER_SLICE = 20
 # Stored bytes allowed for each row of a slice when judging from file sizes that an input is small.
 BYTES_PER_ROW = 128
 
+# Up to this many keys are written into a scan's filter.
+MAX_PUSHED_KEYS = 1_000
+
 ROWS_BEFORE = "rows between unbounded preceding and 1 preceding"
 
 
@@ -98,6 +101,19 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_key_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored ``table`` whose ``key`` occurs in ``rows``.
+
+    A few keys become a filter of the scan, which then skips most of a table that is stored in key order.
+    """
+    keys = rows.select(key).distinct()
+    if not is_small(table):
+        first = [row[key] for row in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
+        if len(first) <= MAX_PUSHED_KEYS:
+            return table.where(F.col(key).isin(first))
+    return lookup_join(table, stage_if_large(keys), [key], "left_semi")
+
+
 def not_yet_in(rows: DataFrame, earlier: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``earlier``. Both sides have unique keys."""
     if earlier is None:

@@ -6,9 +6,10 @@ and a repeated micro-batch is recognised by its number. Nothing is ever deleted
 has one writer at a time.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,9 +19,9 @@ from txnrisk.session import concurrently
 from txnrisk.sources import files
 from txnrisk.sources.scratch import new_folder
 
-COMMIT_NAME = re.compile(r"(\d+)-(full|added)-[0-9a-f]+")
+COMMIT_NAME = re.compile(r"(\d+)-(full|added|folded(\d+))-[0-9a-f]+")
 
-# A table that has a fold is rewritten as one part when it has more parts than this.
+# When a table that has a fold has more parts than this, its newest parts are rewritten as one.
 MAX_PARTS = 8
 
 FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
@@ -29,8 +30,10 @@ Fold = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
+    """``span`` is how many of the commit numbers before its own it stands for."""
+
     number: int
-    is_full: bool
+    span: float
     path: str
 
 
@@ -38,7 +41,8 @@ class Table:
     """A folder of commits, each either the full contents or rows added to them.
 
     ``fold`` reduces the rows of several commits to the current ones, for example to the newest row of
-    each key. With it, ``append`` is an upsert that writes only the rows that changed.
+    each key. With it, ``append`` is an upsert that writes only the rows that changed. Files are stored in
+    ``order``, so that a filter on its first column skips most of them.
     """
 
     def __init__(
@@ -48,18 +52,20 @@ class Table:
         fold: Fold | None = None,
         file_format: str = "parquet",
         schema: str | None = None,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._fold = fold
         self._format = file_format
         self._schema = schema
+        self._order = order
 
     def exists(self) -> bool:
         return self.next_number() > 0
 
     def next_number(self) -> int:
-        return next((commit.number + 1 for commit in self._newest_first()), 0)
+        return next((commit.number + 1 for commit in self._newest_first() if self._is_complete(commit)), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents, or those before commit ``before``."""
@@ -76,12 +82,12 @@ class Table:
 
     def added(self, number: int) -> DataFrame | None:
         """The rows that were appended as commit ``number``, if there is one."""
-        for commit in self._newest_first(before=number + 1):
-            if commit.number < number:
-                break
-            if not commit.is_full:
-                return self._load([commit.path])
-        return None
+        attempts = (commit for commit in self._newest_first() if (commit.number, commit.span) == (number, 0))
+        return next((self._load([commit]) for commit in attempts if self._is_complete(commit)), None)
+
+    def newest_folder(self) -> str:
+        """Where the last complete commit is."""
+        return next(filter(self._is_complete, self._newest_first())).path
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole contents, and return them as read back."""
@@ -93,34 +99,47 @@ class Table:
         written = self.added(number)
         if written is None:
             written = self._write(rows, number, "added")
-            if self._fold and len(self._parts()) > MAX_PARTS:
-                self._write(self.read(), number, "full")
+            if self._fold and len(parts := self._parts()) > MAX_PARTS:
+                self._fold_newest(parts)
         return written
 
-    def _newest_first(self, before: int | None = None) -> Iterator[_Commit]:
-        matches = filter(None, map(COMMIT_NAME.fullmatch, files.child_names(self.spark, self.path)))
-        commits = [_Commit(int(match[1]), match[2] == "full", f"{self.path}/{match[0]}") for match in matches]
-        for commit in sorted(commits, reverse=True):
-            in_range = before is None or commit.number < before
-            if in_range and files.exists(self.spark, f"{commit.path}/_SUCCESS"):
-                yield commit
-
-    def _parts(self, before: int | None = None) -> list[str]:
+    def _fold_newest(self, parts: list[_Commit]) -> None:
+        """Fold back to the oldest part that the newer ones outweigh, so that large parts are seldom rewritten."""
+        sizes = [files.size(self.spark, part.path) for part in parts]
+        last = max((index for index, size in enumerate(sizes) if index and size <= sum(sizes[:index])), default=1)
+        rows = self._fold(self._load(parts[: last + 1]))
+        span = parts[0].number - parts[last].number + parts[last].span
+        kind = "full" if last == len(parts) - 1 else f"folded{span}"
+        self._write(rows.repartitionByRange(*self._order) if self._order else rows, parts[0].number, kind)
+
+    def _newest_first(self) -> list[_Commit]:
+        commits = (
+            _Commit(int(match[1]), math.inf if match[2] == "full" else int(match[3] or 0), f"{self.path}/{match[0]}")
+            for match in filter(None, map(COMMIT_NAME.fullmatch, files.child_names(self.spark, self.path)))
+        )
+        return sorted(commits, reverse=True)
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        return files.exists(self.spark, f"{commit.path}/_SUCCESS")
+
+    def _parts(self, before: float | None = None) -> list[_Commit]:
         parts = []
-        for commit in self._newest_first(before):
-            parts.append(commit.path)
-            if commit.is_full:
-                break
+        for commit in self._newest_first():
+            if (before is None or commit.number < before) and self._is_complete(commit):
+                parts.append(commit)
+                before = commit.number - commit.span
         return parts
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
         path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
+        writer = in_order.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(path, self._format, **FORMAT_OPTIONS[self._format])
         self._schema = rows.schema
-        return self._load([path])
+        return self._load([_Commit(number, 0, path)])
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, commits: list[_Commit]) -> DataFrame:
+        paths = [commit.path for commit in commits]
         return self.spark.read.load(paths, self._format, self._schema, **FORMAT_OPTIONS[self._format])
 
 
@@ -137,10 +156,9 @@ class Workspace:
     def within(self, name: str) -> "Workspace":
         return Workspace(self.spark, self.path(name))
 
-    def table(
-        self, name: str, fold: Fold | None = None, file_format: str = "parquet", schema: str | None = None
-    ) -> Table:
-        return Table(self.spark, self.path(name), fold, file_format, schema)
+    def table(self, name: str, **options) -> Table:
+        """The table of that name, with the options of ``Table``."""
+        return Table(self.spark, self.path(name), **options)
 
     def replace_all(self, **contents: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Compute and replace several independent tables side by side, and return them as read back."""
