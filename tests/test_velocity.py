@@ -1,11 +1,14 @@
+import math
+
 import pytest
 
 from tests import brute_force
-from tests.builders import EVENT_SCHEMA, by_key, column, frame, in_arrival_order, random_events, stored
+from tests.builders import EVENT_SCHEMA, by_key, column, frame, in_arrival_order, plan_of, random_events, stored
 from tests.sql_check import assert_same_rows, records
 from txnrisk.operators import skew
 from txnrisk.operators.card_state import HORIZON, as_entries, compact
 from txnrisk.operators.velocity import VELOCITY_FEATURES, arrival_features, lookup_features, velocity_features
+from txnrisk.plans import features as feature_jobs
 from txnrisk.sources.scratch import stage
 
 TIMELINE = [
@@ -67,6 +70,13 @@ def test_plan_shuffles_once_and_stays_in_the_jvm(spark, capsys):
     assert "Python" not in plan
 
 
+def test_a_large_history_is_joined_to_its_identities_once(spark, tiny_data_dir, tiny_slices, monkeypatch):
+    plans = []
+    monkeypatch.setattr(skew, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    plans.append(plan_of(feature_jobs.velocity_features(spark, tiny_data_dir)))
+    assert ["txn_identities" in plan for plan in plans] == [True, False]
+
+
 def test_a_burst_on_one_card_never_meets_in_one_slice(spark, monkeypatch):
     monkeypatch.setattr(skew, "DEFAULT_SLICE_ROWS", 1_000)
     largest, with_openings = [], skew.Slices.with_openings
@@ -120,3 +130,24 @@ def test_arrivals_match_brute_force_with_late_messages(spark, any_slicing):
     state = stage(compact(as_entries(stored(spark, schema, messages[:100]))))
     actual = arrival_features(stored(spark, schema, messages[100:]), state)
     assert_same_rows(records(actual.select("transaction_id", "is_late", *VELOCITY_FEATURES)), expected[100:])
+
+
+def test_extreme_amounts_are_summed_and_leave_no_trace_in_later_windows(spark, any_slicing):
+    amounts = [4e-10, 1 / 3, 1e18, 19.99, 1e300, -2.5e7, 1e18, 5e-324, 4e-10, 1.5e308, 0.07, *[5.0] * 9]
+    times = [3_000 * i + 90_000 * max(i - 10, 0) for i in range(len(amounts))]
+    names = ("transaction_id", "transaction_dt", "transaction_amt", "card1", "addr1", "device_info", "message_id")
+    events = [dict(zip(names, (i, times[i], amount, 1, None, None, i))) for i, amount in enumerate(amounts)]
+    rows = stored(spark, f"{EVENT_SCHEMA}, message_id bigint", events)
+    state = stage(compact(as_entries(rows.where("message_id < 6"))))
+    streamed = arrival_features(rows.where("message_id >= 6"), state)
+    for actual in (*velocity_features(rows).collect(), *streamed.collect()):
+        expected = brute_force.velocity(events[actual.transaction_id], events[: actual.transaction_id])
+        for name, value in expected.items():
+            assert actual[name] == value or math.isclose(actual[name], value, rel_tol=1e-12), (name, actual)
+
+
+def test_a_total_beyond_the_largest_double_is_infinite(spark):
+    rows = frame(spark, EVENT_SCHEMA, [(1, 0, 1.5e308, 1), (2, 1, 1.5e308, 1), (3, 5_000, 2.0, 1)])
+    request = frame(spark, EVENT_SCHEMA, [(4, 5_001, 1.0, 1)])
+    answer = lookup_features(request, stage(compact(as_entries(rows))), "transaction_id").first()
+    assert (answer.card_amt_mean_prior, answer.card_amt_sum_24h, answer.card_amt_sum_1h) == (math.inf, math.inf, 2)

@@ -18,6 +18,9 @@ FLOAT_TYPES = ("double", "float")
 # 27 digits is the most for which Spark keeps all nine places in a difference of two sums.
 MONEY = "decimal(27,9)"
 
+# Amounts below this can be added billions of times without overflowing their decimal or integer totals.
+MAX_PLAIN_AMOUNT = 1e7
+
 
 def quoted(name: str) -> str:
     """A column name as it must be written in SQL."""
@@ -62,6 +65,16 @@ def money(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
 
 
+def split_amount(amount: str) -> tuple[str, str]:
+    """SQL for an amount if it is plain, else 0; and for the amount if it is not, else null.
+
+    A plain amount is of moderate size and has at most nine decimal places, so ``MONEY`` holds it exactly.
+    """
+    error = f"abs({amount} - rint({amount} * 1e9) / 1e9)"
+    is_plain = f"abs({amount}) < {MAX_PLAIN_AMOUNT}d and {error} <= 1e-13 * abs({amount})"
+    return f"if({is_plain}, {amount}, 0d)", f"if({is_plain}, null, double({amount}))"
+
+
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of a group's amounts as a double; 0 if it has none."""
     return F.coalesce(F.sum(money(amount)).cast("double"), F.lit(0.0))

@@ -2,7 +2,7 @@
 
 State is worked on as narrow *entries*, any number of which belong to a card:
 
-* totals: ``last_dt``, ``lifetime_count``, ``lifetime_sum``;
+* totals: ``last_dt``, ``lifetime_count``, the exact ``lifetime_sum`` of plain amounts, ``lifetime_rest`` of others;
 * a recent event: ``transaction_dt``, ``transaction_id``, ``transaction_amt``;
 * a seen value: ``addr1`` or ``device_info``.
 
@@ -14,15 +14,17 @@ key-value store is loaded with, gathers a card's week into lists.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import MONEY, as_timestamp, money, period_no, text_sql, with_card_id
+from txnrisk.functions.columns import MONEY, as_timestamp, money, period_no, split_amount, text_sql, with_card_id
 from txnrisk.operators.ordered import newest_per_key
-from txnrisk.operators.skew import lookup_join, stage_if_large
+from txnrisk.operators.skew import lookup_join, stage_if_large, with_key_in
 from txnrisk.operators.velocity import WINDOWS
 from txnrisk.schema import DAY
 
 # Events older than this, counted from the card's last one, can no longer fall in any window.
 HORIZON = max(WINDOWS.values())
 
+PLAIN_AMOUNT, OTHER_AMOUNT = split_amount("transaction_amt")
+
 
 def as_entries(transactions: DataFrame) -> DataFrame:
     """One state entry for each transaction."""
@@ -30,7 +32,8 @@ def as_entries(transactions: DataFrame) -> DataFrame:
         "card_id",
         "transaction_dt as last_dt",
         "1L as lifetime_count",
-        f"cast(transaction_amt as {MONEY}) as lifetime_sum",
+        f"cast({PLAIN_AMOUNT} as {MONEY}) as lifetime_sum",
+        f"{OTHER_AMOUNT} as lifetime_rest",
         "transaction_dt",
         "transaction_id",
         "transaction_amt",
@@ -43,7 +46,7 @@ def entries_for(rows: DataFrame, entries: DataFrame | None) -> DataFrame | None:
     """The entries of the cards that occur in ``rows``."""
     if entries is None:
         return None
-    return lookup_join(entries, with_card_id(rows).select("card_id").distinct(), ["card_id"], "left_semi")
+    return with_key_in(entries, with_card_id(rows), "card_id")
 
 
 def compact(entries: DataFrame) -> DataFrame:
@@ -54,6 +57,7 @@ def compact(entries: DataFrame) -> DataFrame:
             F.expr("max(last_dt) as last_dt"),
             F.expr("sum(lifetime_count) as lifetime_count"),
             F.expr(f"cast(sum(lifetime_sum) as {MONEY}) as lifetime_sum"),
+            F.expr("sum(lifetime_rest) as lifetime_rest"),
         )
     )
     events = entries.select("card_id", "transaction_dt", "transaction_id", "transaction_amt")
@@ -75,7 +79,7 @@ def card_states(compacted: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(last_dt) as last_dt"),
             F.expr("sum(lifetime_count) as lifetime_count"),
-            F.expr("double(sum(lifetime_sum)) as lifetime_sum"),
+            F.expr("double(sum(lifetime_sum)) + coalesce(sum(lifetime_rest), 0) as lifetime_sum"),
             F.expr(f"sort_array(collect_list({event})) as events"),
             F.expr("sort_array(collect_list(addr1)) as seen_loc"),
             F.expr("sort_array(collect_list(device_info)) as seen_dev"),
@@ -181,12 +185,12 @@ def _per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("card_id", "day_no").agg(
         F.max("transaction_dt").alias("last_dt"),
         F.count("*").alias("n_rows"),
-        money(F.sum(money("transaction_amt"))).alias("amount"),
+        money(F.sum(money(F.expr(PLAIN_AMOUNT)))).alias("amount"),
+        F.expr(f"coalesce(sum({OTHER_AMOUNT}), 0) as rest"),
     )
 
 
 def _accumulate_days(days: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("card_id").orderBy("day_no")
-    return days.withColumns(
-        {"lifetime_count": F.sum("n_rows").over(by_day), "lifetime_sum": F.sum("amount").over(by_day).cast("double")}
-    )
+    lifetime_sum = F.sum("amount").over(by_day).cast("double") + F.sum("rest").over(by_day)
+    return days.withColumns({"lifetime_count": F.sum("n_rows").over(by_day), "lifetime_sum": lifetime_sum})

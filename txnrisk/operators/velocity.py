@@ -1,8 +1,8 @@
 """Point-in-time features of a card's earlier activity.
 
 Batch, stream and state lookup all arrange their rows as one timeline per card and run the same sweep
-over it, so the three cannot drift apart. A row of the timeline sits at (``_at``, ``_seq``), carries the
-``MEASURES``, and plays the parts that its flags say:
+over it, so the three cannot drift apart. A row of the timeline sits at (``_at``, ``_seq``), carries a
+``_count`` and an amount, and plays the parts that its flags say:
 
 * ``_asks``: it wants features;
 * ``_lasts``: its measures, and its time ``_last``, add to the card's lifetime totals;
@@ -13,12 +13,14 @@ Lifetime features see earlier rows of the same second; trailing windows, ``[t -
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import expressions, present_sql, quoted, with_card_id
+from txnrisk.functions.columns import expressions, present_sql, quoted, split_amount, with_card_id
+from txnrisk.operators.exact_sums import ExactSums, amount_parts
 from txnrisk.operators.ordered import running
 from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices, stage_if_large
 from txnrisk.schema import BEGINNING, DAY, HOUR, WEEK
@@ -26,10 +28,8 @@ from txnrisk.sources.scratch import stage
 
 WINDOWS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
 
-# What is summed: transactions, and their amounts as whole cents plus billionths. Integers are as exact
-# as decimals, and much faster in a window.
-MEASURES = ("_count", "_cents", "_nanos")
-NANOS_PER_CENT = 10_000_000
+# What one transaction adds to the totals.
+OWN_MEASURES = ("1L as _count", *amount_parts(*split_amount("transaction_amt")))
 
 
 def feature_types(windows: Mapping[str, int] = WINDOWS) -> dict[str, str]:
@@ -92,22 +92,10 @@ def arrival_features(messages: DataFrame, state: DataFrame | None = None) -> Dat
     return features.withColumns({name: F.expr(f"if(is_late, null, {name})") for name in VELOCITY_FEATURES})
 
 
-def _measures(count: str, amount: str) -> list[str]:
-    cents = f"bigint(floor({amount} * 100 + 0.5))"
-    nanos = f"bigint(floor(({amount} * 100 - {cents}) * {NANOS_PER_CENT} + 0.5))"
-    return [f"{count} as _count", f"{cents} as _cents", f"{nanos} as _nanos"]
-
-
-def _amount(cents: str, nanos: str) -> str:
-    """SQL for a sum as a double that does not depend on how it is divided between its two parts."""
-    rest = f"pmod({nanos}, {NANOS_PER_CENT})"
-    return f"(({cents} + ({nanos} - {rest}) div {NANOS_PER_CENT}) * {NANOS_PER_CENT}d + {rest}) / 1e9"
-
-
 def _as_history(rows: DataFrame) -> DataFrame:
     """Transactions that get features and are history for the rows after them."""
     flags = (f"true as {flag}" for flag in ("_asks", "_lasts", "_timed", "_marks"))
-    return rows.selectExpr("*", *flags, *_measures("1L", "transaction_amt"), "transaction_dt as _last")
+    return rows.selectExpr("*", *flags, *OWN_MEASURES, "transaction_dt as _last")
 
 
 def _state_timeline(state: DataFrame) -> DataFrame:
@@ -117,14 +105,15 @@ def _state_timeline(state: DataFrame) -> DataFrame:
         "transaction_dt as _at",
         "transaction_id as _seq",
         "true as _timed",
-        *_measures("1L", "transaction_amt"),
+        *OWN_MEASURES,
     )
     summary = state.dropna(how="all", subset=["last_dt", "addr1", "device_info"]).selectExpr(
         "card_id",
         f"{BEGINNING} as _at",
         "xxhash64(transaction_id, addr1, device_info) as _seq",
         "true as _lasts",
-        *_measures("lifetime_count", "lifetime_sum"),
+        "lifetime_count as _count",
+        *amount_parts("lifetime_sum", "lifetime_rest"),
         "last_dt as _last",
         "true as _marks",
         "addr1",
@@ -162,13 +151,16 @@ def _sweep(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int])
     """
     if any(seconds <= 0 for seconds in windows.values()):
         raise ValueError(f"window lengths must be positive, got {dict(windows)}")
-    totals = _running_totals(timeline, ages=sorted({1, *(seconds + 1 for seconds in windows.values())}))
+    timeline = stage_if_large(timeline)
+    sums = ExactSums.of(timeline)
+    ages = sorted({1, *(seconds + 1 for seconds in windows.values())})
+    totals = _running_totals(sums.with_digits(timeline), ["_count", *sums.columns], ages)
 
     def in_window(measure, name):
         late = f" + coalesce(_late_{name}{measure}, 0)" if f"_late_{name}" in timeline.columns else ""
         return f"(coalesce(_aged_1{measure}, 0) - coalesce(_aged_{windows[name] + 1}{measure}, 0){late})"
 
-    mean = f"try_divide({_amount('_life_cents', '_life_nanos')}, _life_count)"
+    mean = f"try_divide({sums.total('_life{}'.format)}, _life_count)"
     features = {
         "card_txn_count_prior": "coalesce(_life_count, 0)",
         "time_since_last_txn": "transaction_dt - _last",
@@ -177,14 +169,14 @@ def _sweep(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int])
     }
     for name in windows:
         features[f"card_txn_count_{name}"] = in_window("_count", name)
-        features[f"card_amt_sum_{name}"] = _amount(in_window("_cents", name), in_window("_nanos", name))
+        features[f"card_amt_sum_{name}"] = sums.total(partial(in_window, name=name))
     for name in ("_location", "_device"):
         features[f"new{name}"] = f"if({name} is null, null, if(_seen{name}, 0, 1))"
     kept = (quoted(name) for name in keep if name not in features)
     return totals.where("_asks").selectExpr(*kept, *(f"{sql} as {name}" for name, sql in features.items()))
 
 
-def _running_totals(timeline: DataFrame, ages: Sequence[int]) -> DataFrame:
+def _running_totals(timeline: DataFrame, measures: Sequence[str], ages: Sequence[int]) -> DataFrame:
     """What precedes each row: lifetime totals, totals of the events of at least each age, and seen flags."""
     dtypes = dict(timeline.dtypes)
     sources = {"_location": "addr1", "_device": "device_info"}
@@ -192,12 +184,12 @@ def _running_totals(timeline: DataFrame, ages: Sequence[int]) -> DataFrame:
     timeline = timeline.selectExpr("*", *(f"{present_sql(c, dtypes.get(c))} as {name}" for name, c in sources.items()))
 
     slices = Slices.plan(timeline, ["card_id"], ["_at", "_seq"])
-    balances = {f"_life{measure}": Balance("sum", f"if(_lasts, {measure}, null)") for measure in MEASURES}
+    balances = {f"_life{measure}": Balance("sum", f"if(_lasts, {measure}, null)") for measure in measures}
     balances["_last"] = Balance("max", "if(_lasts, _last, null)")
     for sign in (name for name in dtypes if name.startswith("_late_")):
-        balances |= {f"{sign}{measure}": Balance("sum", f"{sign} * {measure}") for measure in MEASURES}
+        balances |= {f"{sign}{measure}": Balance("sum", f"{sign} * {measure}") for measure in measures}
     frames = dict.fromkeys(balances, slices.over(slices.order, ROWS_BEFORE))
-    for age, measure in product(ages, MEASURES):
+    for age, measure in product(ages, measures):
         name = f"_aged_{age}{measure}"
         balances[name] = Balance("sum", f"if(_timed and _slice = _slice_{age}, {measure}, null)")
         frames[name] = slices.over(["_at"], f"range between unbounded preceding and {age} preceding")
@@ -205,13 +197,13 @@ def _running_totals(timeline: DataFrame, ages: Sequence[int]) -> DataFrame:
     flags = {f"_seen{name}": "false" for name in sources}
     flags |= {f"_seen{name}": f"max(_marks) {slices.over(slices.order, ROWS_BEFORE, name)}" for name in seen}
     totals = {name: f"{slices.aggregate(name, balance)} {frames[name]}" for name, balance in balances.items()}
-    opened = slices.with_openings(_in_slices(timeline, slices, ages), balances, seen)
+    opened = slices.with_openings(_in_slices(timeline, slices, measures, ages), balances, seen)
     # One shuffle serves all windows. The flags come first, while the rows that they sort are still narrow.
     by_slice = opened.repartition("card_id", "_slice") if slices.bounds else opened.repartition("card_id")
     return by_slice.withColumns(expressions(flags)).withColumns(expressions(totals))
 
 
-def _in_slices(timeline: DataFrame, slices: Slices, ages: Sequence[int]) -> DataFrame:
+def _in_slices(timeline: DataFrame, slices: Slices, measures: Sequence[str], ages: Sequence[int]) -> DataFrame:
     """Assign rows to slices, and put each event into ``_slice_<age>``, the slice in which it reaches an age.
 
     For a hot card that can be several slices. Its events are summed by second before they are copied
@@ -222,7 +214,7 @@ def _in_slices(timeline: DataFrame, slices: Slices, ages: Sequence[int]) -> Data
     if not slices.bounds:
         return at_home
     hot_events = timeline.where(f"_timed and {slices.is_cut()}")
-    seconds = stage(hot_events.groupBy("card_id", "_at").agg(*(F.sum(name).alias(name) for name in MEASURES)))
+    seconds = stage(hot_events.groupBy("card_id", "_at").agg(*(F.sum(name).alias(name) for name in measures)))
     copies = slices.numbered(seconds.selectExpr("*", f"{BEGINNING} as _seq", "true as _timed"), **reached)
     copies = copies.withColumn("_slice", F.explode(F.array_distinct(F.array(*reached))))
     without_hot_events = at_home.withColumn("_timed", F.expr(f"_timed and not ({slices.is_cut()})"))
