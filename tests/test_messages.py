@@ -2,12 +2,13 @@ import json
 
 from tests.brute_force import time_order
 from tests.builders import EVENT_SCHEMA, column, frame, random_events, stored, write_tables
-from tests.sql_check import assert_matches_sql
+from tests.sql_check import assert_matches_sql, assert_same_rows, records
 from txnrisk.plans.topic import publish_transactions
 from txnrisk.plans.topic_sql import PUBLISHED_FIELDS
 from txnrisk.schema import MESSAGE_FIELDS
 from txnrisk.sources.kafka import from_kafka_records, to_kafka_records
 from txnrisk.sources.messages import decode_messages, encode_messages
+from txnrisk.sources.workspace import Workspace
 
 CORE = '"transaction_id": 1, "transaction_dt": 2, "transaction_amt": 3'
 
@@ -22,6 +23,7 @@ def test_damaged_payloads_are_invalid(spark):
     payloads = [
         None, "", "null", "7", "not json", f"{{{CORE}", f"{{{CORE}}} more", f"{{{CORE}}}, {{{CORE}}}", f"[{{{CORE}}}]",
         f"{{{CORE},}}", f"{{{CORE}}}]", f"{{{CORE}}}".replace('"', "'"),
+        *(f'{{{CORE}}},{{"_end":{mark}}}] junk' for mark in ("true", '""', "null")),
         *(f"{{{CORE}}}".replace("1", bad) for bad in ('"1"', "1.0", "null", "true", "99999999999999999999")),
         *(f"{{{CORE}}}".replace("3", bad) for bad in ('"3"', '"NaN"', "NaN", "1e999", "[3]", "false")),
     ]
@@ -55,6 +57,16 @@ def test_publishing_twice_writes_each_message_once(spark, data_dir, tmp_path):
     assert_matches_sql(publish_transactions(spark, data_dir, tmp_path).drop("payload"), PUBLISHED_FIELDS, data_dir)
 
 
+def test_publishing_again_adds_the_transactions_that_are_new(spark, tmp_path):
+    events = sorted(random_events(8, 60), key=time_order)
+    for part in (events[:40], events[40:]):
+        data = write_tables(tmp_path / "data", card_transactions=frame(spark, EVENT_SCHEMA, part))
+        published = publish_transactions(spark, data, tmp_path / "work")
+    assert_same_rows(records(published), records(publish_transactions(spark, data)))
+    sent = column(Workspace(spark, tmp_path / "work").table("topic").read(), "payload", "message_id")
+    assert list(map(json.loads, sent)) == events
+
+
 def test_kafka_records_keep_each_card_in_order(spark):
     events = sorted(random_events(8, 60), key=time_order)
     sent = to_kafka_records(encode_messages(stored(spark, EVENT_SCHEMA, events))).collect()

@@ -17,15 +17,16 @@ def with_json_fields(rows: DataFrame, text_column: str, fields: Mapping[str, str
     All fields are null unless the text is exactly one complete object.
     """
     # Spark's parser ignores whatever follows the first value. Reading the text as the first element of
-    # an array, with an end mark as the second, makes trailing garbage a syntax error.
-    enclosed = F.concat(F.lit("["), F.col(text_column), F.lit(',{"_end":true}]'))
+    # an array makes trailing garbage a syntax error. The second is the text's own hash, which it cannot forge.
+    end_mark = f"sha2({quoted(text_column)}, 256)"
+    enclosed = F.concat(F.lit("["), F.col(text_column), F.lit(',{"_end":"'), F.expr(end_mark), F.lit('"}]'))
     # The parser refuses mistyped numbers but turns anything into a string, so text is read as a variant.
     members = ", ".join(f"{quoted(name)} {'variant' if dtype == 'string' else dtype}" for name, dtype in fields.items())
-    parsed = F.from_json(enclosed, f"array<struct<{members}, _end boolean>>", STRICT_JSON)
+    parsed = F.from_json(enclosed, f"array<struct<{members}, _end string>>", STRICT_JSON)
     return (
         # Exploding one element keeps later filters from being pushed down into a second parse.
         rows.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_object", F.expr("if(size(_parsed) = 2 and _parsed[1]._end, _parsed[0], null)"))
+        .withColumn("_object", F.expr(f"if(size(_parsed) = 2 and _parsed[1]._end = {end_mark}, _parsed[0], null)"))
         .selectExpr(
             *map(quoted, rows.columns),
             *(f"{_checked(f'_object.{quoted(name)}', dtype)} as {quoted(name)}" for name, dtype in fields.items()),

@@ -6,13 +6,17 @@ MAX_TOPIC_PARTITIONS = 65_536
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages as the consumers take them. ``message_id`` is unique and keeps each partition's order."""
+    """Messages as the consumers take them. ``message_id`` is unique and keeps each partition's order.
+
+    That is each card's order, which is all that velocity features need. Kafka has no order between partitions,
+    so sharing counts and ring sizes see different cards' messages in the order in which batches bring them.
+    """
     return records.selectExpr(f"offset * {MAX_TOPIC_PARTITIONS} + partition as message_id", "string(value) as payload")
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Encoded messages as Kafka records. Kafka keeps order only per producer, so a partition gets one task."""
-    in_order = messages.repartition("topic_partition").sortWithinPartitions("message_id")
+    """Encoded messages as Kafka records. Kafka keeps order only per producer, so a key gets one task."""
+    in_order = messages.repartition("msg_key").sortWithinPartitions("message_id")
     return in_order.selectExpr("topic_partition as partition", "msg_key as key", "payload as value")
 
 

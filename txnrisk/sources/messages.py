@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import nan_to_null, with_card_id
+from txnrisk.functions.columns import expressions, nan_to_null, with_card_id
 from txnrisk.functions.json_fields import with_json_fields
 from txnrisk.operators.ordered import running
-from txnrisk.operators.skew import stage_if_large
+from txnrisk.operators.skew import lookup_join, stage_if_large
 from txnrisk.schema import MESSAGE_FIELDS, TIME_ORDER
 
 TOPIC_PARTITIONS = 6
@@ -35,6 +35,14 @@ def encode_messages(transactions: DataFrame, partitions: int = TOPIC_PARTITIONS)
     )
 
 
+def numbered_after(messages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Encoded ``messages`` with their ids, and each key's positions, continuing those of the ``earlier`` ones."""
+    ends = stage_if_large(earlier.groupBy("msg_key").agg(F.count("*").alias("sent"), F.max("message_id").alias("last")))
+    [next_id] = ends.selectExpr("coalesce(max(last) + 1, 0)").first()
+    continued = {"message_id": f"message_id + {next_id}", "key_position": "key_position + coalesce(sent, 0)"}
+    return lookup_join(messages, ends, ["msg_key"]).withColumns(expressions(continued)).select(messages.columns)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the payload's fields, and ``is_valid``: whether it has an id, a time and an amount."""
     return with_json_fields(messages, "payload", MESSAGE_FIELDS).selectExpr(
@@ -42,11 +50,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(decoded: DataFrame) -> DataFrame:
-    """``message_id`` and the fields of the first valid message of each transaction."""
+def first_deliveries(decoded: DataFrame, **aggregates: Column) -> DataFrame:
+    """``message_id`` and the fields of each transaction's first valid message, and any ``aggregates`` over all."""
     first = F.min_by(F.struct("message_id", *MESSAGE_FIELDS), "message_id").alias("first")
     others = (f"first.{name}" for name in ("message_id", *MESSAGE_FIELDS) if name != "transaction_id")
-    return decoded.where("is_valid").groupBy("transaction_id").agg(first).select("transaction_id", *others)
+    more = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    grouped = decoded.where("is_valid").groupBy("transaction_id").agg(first, *more)
+    return grouped.select("transaction_id", *others, *aggregates)
 
 
 def decode_requests(requests: DataFrame, fields: Mapping[str, str] = MESSAGE_FIELDS) -> DataFrame:
