@@ -37,8 +37,7 @@ def test_daily_history_matches_brute_force(spark, any_slicing):
 def test_a_merge_that_was_cut_short_is_finished_without_counting_twice(spark, tmp_path, monkeypatch):
     events = in_arrival_order(random_events(7, 90), seed=7)
     store = CardStateStore(Workspace(spark, tmp_path))
-    store.rebuild(frame(spark, EVENT_SCHEMA, events[:30]))
-    store.publish()
+    store.rebuild(frame(spark, EVENT_SCHEMA, events[:30]), publish=True)
 
     def stop(*_):
         raise RuntimeError("stopped")
@@ -59,7 +58,8 @@ def test_rebuilding_leaves_the_same_rows(spark, tiny_data_dir, tmp_path):
         assert_same_rows(records(job(spark, tiny_data_dir, tmp_path)), first)
 
 
-def test_a_later_cutoff_advances_the_served_state(spark, tiny_data_dir, tmp_path):
-    build_card_state_store(spark, tiny_data_dir, tmp_path, cutoff_fraction=0.5)
-    cards = by_key(build_card_state_store(spark, tiny_data_dir, tmp_path, cutoff_fraction=1.0), "card_id")
-    assert sum(card.lifetime_count for card in cards.values()) == 1000
+def test_the_served_state_follows_the_cutoff_both_ways(spark, tiny_data_dir, tmp_path):
+    for fraction, n_transactions in ((0.5, 500), (1.0, 1000), (0.5, 500)):
+        cards = by_key(build_card_state_store(spark, tiny_data_dir, tmp_path, cutoff_fraction=fraction), "card_id")
+        assert sum(card.lifetime_count for card in cards.values()) == n_transactions
+    assert cards == by_key(card_states(CardStateStore(Workspace(spark, tmp_path)).entries.read()), "card_id")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import nan_to_null
 from txnrisk.operators.identity import join_identities
@@ -14,6 +15,8 @@ from txnrisk.sources import files
 from txnrisk.sources.csv_exports import read_clean_csv
 from txnrisk.sources.scratch import stage
 
+FORMATS = ("parquet", "csv")
+
 
 class InputTables:
     """The tables of one data folder, with NaN read as null."""
@@ -23,7 +26,7 @@ class InputTables:
         self.data_dir = str(data_dir).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
-    def has(self, name: str, formats: Sequence[str] = ("parquet", "csv")) -> bool:
+    def has(self, name: str, formats: Sequence[str] = FORMATS) -> bool:
         return any(files.exists(self.spark, f"{self.data_dir}/{name}.{suffix}") for suffix in formats)
 
     def read(self, name: str) -> DataFrame:
@@ -75,6 +78,20 @@ class InputTables:
         fields = (name if name in present else f"cast(null as {t}) as {name}" for name, t in MESSAGE_FIELDS.items())
         return self.joined.selectExpr(*fields, *more_columns)
 
+    def events_until(self, fraction: float) -> DataFrame:
+        """The ``events`` up to that quantile of the history's times."""
+        if not 0 < fraction <= 1:
+            raise ValueError(f"need 0 < cutoff {fraction=} <= 1")
+        [cutoff] = self.times.lower(fraction)
+        return self.events().where(F.col("transaction_dt") <= F.lit(cutoff))
+
+    def fingerprint(self, *more_tables: str) -> str:
+        """A text that changes with any file of the history or of ``more_tables``. Files are listed, not read."""
+        names = ("card_transactions", "txn_identities", *more_tables)
+        paths = [f"{self.data_dir}/{name}.{suffix}" for name in names for suffix in FORMATS if self.has(name, [suffix])]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     def payments(self) -> DataFrame:
         """Id, time, amount and card: enough for all velocity features but the two flags, and no join."""
         return self.transactions.select("transaction_id", "transaction_dt", "transaction_amt", "card1")
