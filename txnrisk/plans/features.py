@@ -4,10 +4,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.functions.literals import records_frame
 from txnrisk.operators import velocity
+from txnrisk.operators.feature_updates import latest_features, new_and_corrected_rows
+from txnrisk.operators.sampling import in_ranges
 from txnrisk.operators.velocity import VELOCITY_FEATURES
 from txnrisk.operators.what_if import AMOUNT_DERIVED_FEATURES, shift_features, surge_amounts
 from txnrisk.schema import DAY, MESSAGE_FIELDS
+from txnrisk.sources.messages import decode_messages, first_deliveries
+from txnrisk.sources.scratch import short_lived_staging
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
@@ -28,6 +33,22 @@ def velocity_feature_table(
     return features.select("transaction_id", "card_id", *VELOCITY_FEATURES)
 
 
+def extend_feature_table(spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 3) -> DataFrame:
+    """Merge the topic's transactions into a stored feature table, correcting the rows that late ones precede.
+
+    Each load writes only the rows that it adds or changes. The table is ``current/features``, apart from the
+    one that models train on, as the new rows have no label. Returns its velocity features.
+    """
+    tables, folder = InputTables(spark, data_dir), Workspace(spark, work_dir).within("current")
+    stored_features(tables, folder)
+    table = folder.table("features", fold=latest_features)
+    for load in in_ranges(tables.read("txn_messages"), "message_id", loads):
+        with short_lived_staging():
+            table.append(new_and_corrected_rows(table.scan(), first_deliveries(decode_messages(load))))
+    shown = ("transaction_id", "transaction_dt", "is_fraud is null as is_new", "card_id", *VELOCITY_FEATURES)
+    return latest_features(table.scan().selectExpr(*shown))
+
+
 def composite_key_velocity(
     spark: SparkSession,
     data_dir: str,
@@ -74,8 +95,18 @@ def stored_features(tables: InputTables, workspace: Workspace, rebuild: bool = F
     table = workspace.table("features")
     if table.exists() and not rebuild:
         return table.read()
+    source = records_frame(tables.spark, [{"fingerprint": tables.fingerprint()}], "fingerprint string")
     # In time order, a split's filter can skip the row groups of the other splits.
-    return table.replace(with_features(tables).sortWithinPartitions("transaction_dt"))
+    features = table.replace(with_features(tables).sortWithinPartitions("transaction_dt"))
+    workspace.table("features_source").append(source, table.next_number() - 1)
+    return features
+
+
+def current_features(tables: InputTables, workspace: Workspace) -> DataFrame:
+    """Like ``stored_features``, but a table that was built from other input files is built again."""
+    source = workspace.table("features_source").added(workspace.table("features").next_number() - 1)
+    is_stale = source is None or source.first().fingerprint != tables.fingerprint()
+    return stored_features(tables, workspace, rebuild=is_stale)
 
 
 def _velocity_columns(tables: InputTables) -> DataFrame:

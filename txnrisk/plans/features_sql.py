@@ -1,6 +1,6 @@
 """The results of the feature jobs in DuckDB SQL."""
 
-from txnrisk.plans.common_sql import EVENTS, FEATURE_LIST, velocity
+from txnrisk.plans.common_sql import EVENTS, FEATURE_LIST, FIRST_MESSAGES, velocity
 
 VELOCITY_FEATURES = f"select transaction_id, card_id, {FEATURE_LIST} from {velocity()}"
 
@@ -30,3 +30,13 @@ AMOUNT_SURGE = f"""
 select transaction_id, is_shifted, transaction_amt, card_amt_mean_prior, amt_vs_card_mean_ratio,
     card_amt_sum_1h, card_amt_sum_24h, card_amt_sum_7d
 from {velocity(_SURGED)}"""
+
+_TIMELINE = "transaction_id, transaction_dt, transaction_amt, card_id, addr1, device_info"
+
+_OLD_AND_NEW = f"""(
+    select {_TIMELINE}, false as is_new from {EVENTS}
+    union all
+    select {_TIMELINE}, true from {FIRST_MESSAGES} m anti join card_transactions using (transaction_id))"""
+
+EXTENDED_FEATURES = f"""
+select transaction_id, transaction_dt, is_new, card_id, {FEATURE_LIST} from {velocity(_OLD_AND_NEW)}"""

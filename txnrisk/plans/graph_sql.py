@@ -1,6 +1,6 @@
 """The results of the graph jobs in DuckDB SQL. Rings are found by plain reachability, on small data only."""
 
-from txnrisk.plans.common_sql import EVENTS, FIRST_MESSAGES, exact_sum, sharing
+from txnrisk.plans.common_sql import EVENTS, FIRST_MESSAGES, USABLE_REQUESTS, cut, exact_sum, sharing
 
 
 def ring_sizes(rows: str, order: str) -> str:
@@ -66,3 +66,18 @@ RING_MEMBERSHIP = f"""
 select card_id, earlier.ring_id as old_ring_id, later.ring_id,
     count(*) over (partition by later.ring_id) as ring_card_count
 from {_ring_ids(_ALL_USES)} later left join {_ring_ids(EVENTS)} earlier using (card_id)"""
+
+_STORED = f"(select * from {EVENTS} where transaction_dt <= {cut(0.8)})"
+
+SERVED_GRAPH_FEATURES = f"""
+with stored as {_STORED}, rings as {_ring_ids(_STORED)}
+select request_id, card_id,
+    if(device_info is null, null, (select count(distinct card_id) from stored where device_info = r.device_info))
+        as device_n_cards,
+    if(device_info is null, null, (select count(*) from stored where device_info = r.device_info)) as device_n_txn,
+    (select count(distinct device_info) from stored where card_id = r.card_id) as card_n_devices,
+    if(addr1 is null, null, (select count(distinct card_id) from stored where addr1 = r.addr1)) as addr_n_cards,
+    1 + (select count(*) from rings where card_id != r.card_id and ring_id in (
+        select ring_id from stored join rings using (card_id) where card_id = r.card_id or device_info = r.device_info))
+        as ring_card_count
+from {USABLE_REQUESTS} r"""
