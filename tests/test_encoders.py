@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tests.builders import column, frame, stored
+from tests.builders import column, frame, shuffled_columns, stored
 from txnrisk.models import categories
 from txnrisk.models.categories import FrequencyEncoder, OneHotEncoder
 from txnrisk.models.inputs import FeatureMatrix
@@ -22,6 +22,7 @@ def texts(spark, values):
         ("aaab", "azA", [0.75, 0, 0]),
         ("aabb", "b" * 100, [0.5] * 100),
         (["a", "a", None, ""], [None, "a", ""], [0.25, 0.5, 0.25]),
+        (["a", None, None, "__nan__"], ["a", None, "__nan__", "__NAN__"], [0.25, 0.75, 0.75, 0]),
     ],
 )
 def test_frequencies_come_from_training_rows_only(spark, train, later, expected):
@@ -38,6 +39,15 @@ def test_joined_columns_are_encoded_like_inlined_ones(spark, tiny_slices, monkey
     assert column(encoder.transform(texts(spark, [*values, "z"])), "c_freq") == [0.75] * 30 + [0.225] * 9 + [0.025, -1]
 
 
+def test_wide_rows_are_shuffled_once_however_many_columns_are_large(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(categories, "MAX_INLINE_CATEGORIES", 1)
+    monkeypatch.setattr(categories, "MAX_BROADCAST_BYTES", 0)
+    rows = texts(spark, "aabc").selectExpr("*", "c as d", "c as e", "sha1(c) as payload")
+    encoded = FrequencyEncoder.fit(rows, ["c", "d", "e"]).transform(rows)
+    assert sum("payload" in columns for columns in shuffled_columns(encoded)) == 1
+    assert column(encoded, "e_freq") == [0.5, 0.5, 0.25, 0.25]
+
+
 def test_frequencies_need_rows(spark):
     with pytest.raises(DataError):
         FrequencyEncoder.fit(texts(spark, []), ["c"])
@@ -52,6 +62,11 @@ def test_matrix_takes_its_inputs_from_the_schema_and_accepts_absent_ones(spark):
     assert column(matrix.transform(train.select("transaction_id"), -1.0), "feature_values") == [[-1, 0.5, 0.5]] * 2
 
 
+def test_matrix_keeps_text_spelled_like_the_missing_category_apart(spark):
+    rows = texts(spark, ["a", None, None, "__nan__"])
+    assert column(FeatureMatrix.fit(rows).transform(rows), "feature_values") == [[0.25], [0.5], [0.5], [0.25]]
+
+
 def test_scaler_fills_with_the_exact_median_and_survives_saving(spark):
     values = [1.0, 2.0, 3.0, 10.0, None, NAN]
     schema = "transaction_id bigint, x double, same double, void double"

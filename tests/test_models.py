@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import by_key, column
 from tests.sql_check import assert_matches_sql, run_sql
-from txnrisk.models.boosted import Boosting
+from txnrisk.models.boosted import Boosting, FraudModel
 from txnrisk.models.registry import ModelRegistry
-from txnrisk.models.retraining import challenge
+from txnrisk.models.retraining import challenge, conclude_retraining
+from txnrisk.models.tuning import boosting_for
 from txnrisk.operators.parity import ParityError
 from txnrisk.plans import feedback, monitoring, monitoring_sql, serving, state, state_sql, topic_sql, training
 from txnrisk.session import concurrently
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
-TREES = 8
+# Far fewer than the default, to keep the tests short.
+CHAMPION_TREES, TREES = 20, 8
 
 
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
     workspace = Workspace(spark, tmp_path_factory.mktemp("work"))
-    return workspace, training.train_calibrated_model(spark, data_dir, workspace.root, training.TRIAL_TREES).toPandas()
+    return workspace, training.train_calibrated_model(spark, data_dir, workspace.root, CHAMPION_TREES).toPandas()
 
 
 @pytest.fixture
@@ -63,10 +65,14 @@ def assert_decided_by_threshold(rows: pd.DataFrame) -> None:
     assert ((rows.decision == "block") == (rows.fraud_probability >= rows.threshold)).all()
 
 
-def test_tree_count():
-    assert training.boosting_for("kept", None).trees == 500
-    assert training.boosting_for(None, None).trees == training.TRIAL_TREES
-    assert training.boosting_for(None, 7).trees == 7
+def test_jobs_grow_500_trees_with_or_without_a_work_folder(spark, tiny_data_dir, tmp_path, monkeypatch):
+    def report(train, calibration, boosting):
+        raise InterruptedError(boosting.trees)
+
+    monkeypatch.setattr(FraudModel, "fit", report)
+    with pytest.raises(InterruptedError, match="500"):
+        training.train_calibrated_model(spark, tiny_data_dir)
+    assert [boosting_for(Workspace(spark, tmp_path), trees).trees for trees in (None, 7)] == [500, 7]
 
 
 def test_baseline(spark, data_dir, tmp_path):
@@ -109,6 +115,20 @@ def test_fit_ignores_validation_labels_and_row_order(spark, data_dir, workspace)
     assert column(first.score(features), "fraud_probability") == column(second.score(features), "fraud_probability")
 
 
+def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(50_000, numPartitions=cores).selectExpr(
+            *("id as transaction_id", "double(pmod(hash(id), 997)) as transaction_amt", "string(id % 7) as kind"),
+            "int(pmod(hash(id, 1), 5000) < transaction_amt) as is_fraud",
+        )
+        model = FraudModel.fit(rows.where("id < 45000"), rows.where("id >= 45000"), Boosting(trees=2))
+        assert model.boosting.partitions == 3
+        return column(model.score(rows.where("id >= 45000")), "raw_score")
+
+    assert scores(2) == scores(5)
+
+
 def test_saved_champion_scores_as_before(spark, data_dir, workspace, scores):
     rows = serving.batch_score_transactions(spark, data_dir, workspace.root).toPandas()
     assert len(rows) == 10_000
@@ -192,6 +212,22 @@ def test_backtest_carries_the_champion(refits, workspace, scores):
     assert registry.folder.table("history").read().count() == 3
 
 
+def test_a_resumed_backtest_logs_each_step_once(spark, data_dir, workspace, monkeypatch):
+    run, finished = partial(feedback.retrain_backtest, spark, data_dir, workspace.root, "resumed", 1), []
+
+    def stop_at_the_second(*arguments, **options):
+        if finished:
+            raise InterruptedError
+        finished.append(conclude_retraining(*arguments, **options))
+        return finished[0]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feedback, "conclude_retraining", stop_at_the_second)
+        run()
+    assert column(run(), "challenger_version", "round_no") == [1, 2, 3]
+    assert workspace.table("models/resumed/history").read().count() == 3
+
+
 def test_graph_experiment_leaves_the_serving_champion(refits, workspace):
     rows = refits["graph"].toPandas()
     for variant in ("base", "graph"):

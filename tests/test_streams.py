@@ -6,16 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import as_message, column, frame, in_arrival_order, random_events, write_tables
+from tests.builders import as_message, column, frame, in_arrival_order, plan_of, random_events, write_tables
 from tests.sql_check import assert_matches_sql
 from txnrisk.operators.parity import ParityError
 from txnrisk.operators.serving_metrics import decision_rates, successful_calls
+from txnrisk.operators.skew import with_key_in
 from txnrisk.plans import serving, serving_sql, topic, topic_sql
 from txnrisk.schema import DAY
 from txnrisk.sources import workspace as workspace_module
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 from txnrisk.streaming.aggregates import Upserter
+from txnrisk.streaming.consumer import STATE_SETTINGS
 from txnrisk.streaming.drift_monitor import DriftMonitor
 from txnrisk.streaming.topic import TopicConsumer, VelocityConsumer
 
@@ -102,11 +104,49 @@ def test_drift_monitor_asks_for_one_retraining_per_alarm_day(spark, tmp_path, re
     schema = "transaction_id bigint, transaction_dt bigint, transaction_amt double, product_cd string"
     reference = frame(spark, schema, [(0, 0, 1.0, "a"), (1, 0, 2.0, "b")])
     current = [(2, DAY, 1.0, "a"), (3, DAY, 2.0, "b"), *((i, 2 * DAY, 9.0, "c") for i in range(4, 10))]
-    monitor = DriftMonitor(Workspace(spark, tmp_path), reference, request_retraining)
+    monitor = DriftMonitor(Workspace(spark, tmp_path), reference, DAY if request_retraining else None)
     monitor.replay(frame(spark, schema, current), "transaction_id", deliveries=1 + request_retraining)
     days = monitor.history.read().select("day_no", "n_rows", "alarm").collect()
     assert sorted(map(tuple, days)) == [(1, 2, False), (2, 6, True)]
     if request_retraining:
-        assert column(monitor.retrain_requests.read(), "day_no", "day_no") == [2]
+        assert monitor.retrain_requests.read().collect() == [(2, DAY)]
     else:
         assert not monitor.retrain_requests.exists()
+
+
+def test_drift_monitor_counts_late_repeated_and_half_delivered_rows_once(spark, tmp_path):
+    def rows(first, last):
+        return spark.range(first, last + 1).selectExpr("id as transaction_id", "id as transaction_dt", "'a' as card4")
+
+    monitor = DriftMonitor(Workspace(spark, tmp_path), rows(0, 9))
+    monitor.replay(rows(20, 29), "transaction_id", deliveries=1)
+    unfinished = rows(5, 14).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{tmp_path}/inbox/00000001-added-0a")
+    monitor.folder.table("inbox").append(rows(20, 24))
+    monitor.replay(rows(10, 29).union(rows(10, 11)), "transaction_id", deliveries=1)
+    assert column(monitor.history.read(), "n_rows", "day_no") == [20]
+
+
+def test_a_huge_amount_does_not_stop_the_stream(spark, tmp_path):
+    events = [{**event, "card1": 1} for event in in_arrival_order(random_events(1, 4), seed=0)]
+    events[0]["transaction_amt"], events[2]["transaction_amt"] = 1e18, 1e300
+    messages = frame(spark, "message_id bigint, payload string", map(as_message, events))
+    [state] = topic.stream_card_state(spark, write_tables(tmp_path, txn_messages=messages)).collect()
+    assert (state.lifetime_count, state.lifetime_sum) == (4, 1e300)
+
+
+def test_repeats_are_recognised_off_the_heap_without_reading_earlier_batches(spark, topic_dir, tmp_path, monkeypatch):
+    consumer = TopicConsumer(Workspace(spark, tmp_path))
+    monkeypatch.setattr(consumer.accepted, "_parts", None)
+    query = consumer.start(InputTables(spark, topic_dir).stream("txn_messages"), availableNow=True)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 160 and "rocksdbPutCount" in state.customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_the_keys_of_a_small_batch_are_pushed_into_the_scan_of_stored_state(spark, tmp_path, tiny_slices):
+    state = Workspace(spark, tmp_path).table("state", order=["id"]).replace(spark.range(5_000))
+    touched = with_key_in(state, spark.range(7, 9), "id")
+    assert column(touched, "id", "id") == [7, 8]
+    assert "PushedFilters: [In(id" in plan_of(touched) and "Exchange" not in plan_of(touched)

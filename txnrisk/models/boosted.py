@@ -1,6 +1,7 @@
 """The fraud model: encoded inputs, boosted trees, isotonic calibration and a block threshold."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import records_frame
 from txnrisk.models.calibration import Calibration, fraud_rate_by_score
-from txnrisk.models.categories import FrequencyEncoder
+from txnrisk.models.categories import ExactFrequencyEncoder
 from txnrisk.models.inputs import FeatureMatrix
-from txnrisk.models.training_rows import class_counts, training_examples
+from txnrisk.models.training_rows import class_counts, partitions_for, training_examples
 from txnrisk.operators.costs import DEFAULT_THRESHOLD, cheapest_threshold, decision, threshold_sweep
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import stage
@@ -25,7 +26,11 @@ class Boosting:
     """How the trees are grown.
 
     MLlib has no penalty on leaf values. ``min_leaf_rows`` takes its place: it keeps one heavily weighted
-    fraud from deciding a leaf.
+    fraud from deciding a leaf. A row adds at most 1/4 to the curvature of the logistic loss, so the default
+    is the fewest rows that can reach the customary leaf weight of 5.
+
+    Rows are sampled per partition, so ``partitions`` is a setting like the seed. Unless it is given, it
+    follows from the number of training rows alone.
     """
 
     trees: int = 500
@@ -33,9 +38,10 @@ class Boosting:
     learning_rate: float = 0.03
     row_share: float = 0.8
     column_share: float = 0.8
-    min_leaf_rows: int = 50
+    min_leaf_rows: int = 20
     bins: int = 32
     seed: int = 42
+    partitions: int | None = None
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -53,38 +59,57 @@ class Boosting:
         )
 
 
+@dataclass
+class TrainingSet:
+    """Encoded rows with class weights, prepared once for any number of fits."""
+
+    matrix: FeatureMatrix
+    examples: DataFrame
+    partitions: int
+
+    @classmethod
+    def of(cls, train: DataFrame, partitions: int | None = None) -> "TrainingSet":
+        matrix, (n_legitimate, n_fraud) = concurrently(
+            train.sparkSession, lambda: FeatureMatrix.fit(train), lambda: class_counts(train)
+        )
+        partitions = partitions or partitions_for(n_legitimate + n_fraud)
+        weight = F.when(F.col("is_fraud") == 1, n_legitimate / n_fraud).otherwise(1.0)
+        return cls(matrix, training_examples(with_vector(train, matrix), weight, partitions), partitions)
+
+
 @dataclass
 class FraudModel:
+    """``boosting`` holds the settings that the trees were really grown with."""
+
     matrix: FeatureMatrix
     trees: GBTClassificationModel
     calibration: Calibration
+    boosting: Boosting
     threshold: float | None = None
 
     SETTINGS_SCHEMA = (
-        "numeric array<string>, categorical array<string>, "
+        "numeric array<string>, categorical array<string>, boosting string, "
         "scores array<double>, probabilities array<double>, threshold double"
     )
 
     @classmethod
     def fit(cls, train: DataFrame, calibration_rows: DataFrame, boosting: Boosting = Boosting()) -> "FraudModel":
         """Encode and boost on ``train``; calibrate and choose the cheapest threshold on the other rows."""
-        matrix, (n_legitimate, n_fraud) = concurrently(
-            train.sparkSession, lambda: FeatureMatrix.fit(train), lambda: class_counts(train)
-        )
-        weight = F.when(F.col("is_fraud") == 1, n_legitimate / n_fraud).otherwise(1.0)
-        trees = boosting.estimator().fit(training_examples(_with_vector(train, matrix), weight, n_legitimate + n_fraud))
+        prepared = TrainingSet.of(train, boosting.partitions)
+        boosting = replace(boosting, partitions=prepared.partitions)
+        trees = boosting.estimator().fit(prepared.examples)
 
-        scored = _with_raw_score(calibration_rows, matrix, trees)
+        scored = with_raw_score(with_vector(calibration_rows, prepared.matrix), trees)
         scored = stage(scored.selectExpr("raw_score as score", "is_fraud", "transaction_amt"))
         calibration = Calibration.fit(fraud_rate_by_score(scored))
         costs = threshold_sweep(scored.withColumn("score", calibration.apply(F.col("score"))))
-        return cls(matrix, trees, calibration, cheapest_threshold(costs).first().threshold)
+        return cls(prepared.matrix, trees, calibration, boosting, cheapest_threshold(costs).first().threshold)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``raw_score``, ``fraud_probability``, ``threshold`` and ``decision``. Absent inputs are null."""
         threshold = DEFAULT_THRESHOLD if self.threshold is None else self.threshold
         return (
-            _with_raw_score(rows, self.matrix, self.trees)
+            with_raw_score(with_vector(rows, self.matrix), self.trees)
             .withColumn("fraud_probability", self.calibration.apply(F.col("raw_score")))
             .withColumn("threshold", F.lit(threshold))
             .select("*", decision("fraud_probability"))
@@ -105,6 +130,7 @@ class FraudModel:
         settings = {
             "numeric": self.matrix.numeric,
             "categorical": self.matrix.encoder.columns,
+            "boosting": json.dumps(asdict(self.boosting)),
             "threshold": self.threshold,
             **self.calibration._asdict(),
         }
@@ -123,14 +149,18 @@ class FraudModel:
             lambda: spark.read.parquet(f"{folder}/frequencies"),
             lambda: spark.read.schema(cls.SETTINGS_SCHEMA).parquet(f"{folder}/settings").first(),
         )
-        matrix = FeatureMatrix(settings.numeric, FrequencyEncoder(frequencies, settings.categorical))
-        return cls(matrix, trees, Calibration(settings.scores, settings.probabilities), settings.threshold)
+        matrix = FeatureMatrix(settings.numeric, ExactFrequencyEncoder(frequencies, settings.categorical))
+        calibration = Calibration(settings.scores, settings.probabilities)
+        return cls(matrix, trees, calibration, Boosting(**json.loads(settings.boosting)), settings.threshold)
 
 
-def _with_vector(rows: DataFrame, matrix: FeatureMatrix) -> DataFrame:
-    return matrix.transform(rows, MISSING_VALUE).withColumn("features", array_to_vector("feature_values"))
+def with_vector(rows: DataFrame, matrix: FeatureMatrix) -> DataFrame:
+    """Add ``features``, the trees' input."""
+    values = matrix.transform(rows, MISSING_VALUE)
+    return values.withColumn("features", array_to_vector("feature_values")).drop("feature_values")
 
 
-def _with_raw_score(rows: DataFrame, matrix: FeatureMatrix, trees: GBTClassificationModel) -> DataFrame:
-    predicted = trees.transform(_with_vector(rows, matrix)).withColumn("raw_score", vector_to_array("probability")[1])
-    return predicted.drop("feature_values", "features", "rawPrediction", "probability")
+def with_raw_score(vectors: DataFrame, trees: GBTClassificationModel) -> DataFrame:
+    """Replace ``features`` by ``raw_score``, the trees' probability."""
+    predicted = trees.transform(vectors).withColumn("raw_score", vector_to_array("probability")[1])
+    return predicted.drop("features", "rawPrediction", "probability")

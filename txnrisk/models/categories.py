@@ -1,6 +1,6 @@
 """Encoders for categorical columns. They learn from training rows only and then apply to any rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +19,10 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 BYTES_PER_CATEGORY = 48
 
 
-def _count_categories(rows: DataFrame, columns: Sequence[str], missing: str = "null") -> DataFrame:
+def _count_categories(rows: DataFrame, columns: Sequence[str], category_sql: Callable = text_sql) -> DataFrame:
     """(``column_name``, ``category``, ``n_rows``) for all columns in one aggregation."""
     dtypes = dict(rows.dtypes)
-    cells = ", ".join(f"coalesce({text_sql(name, dtypes.get(name))}, {missing})" for name in columns)
+    cells = ", ".join(category_sql(name, dtypes.get(name)) for name in columns)
     return (
         rows.selectExpr(f"posexplode(cast(array({cells}) as array<string>)) as (i, category)")
         .groupBy("i", "category")
@@ -50,25 +50,47 @@ class CategoryLookup:
 
     def apply(self, rows: DataFrame, categories: Mapping[str, Column], output: str) -> DataFrame:
         """Add the array ``output``: the number for each of the columns' ``categories``, null if unknown."""
-        # The inlined columns are packed into one array first, which keeps the rows narrow in the joins.
-        inlined = [name for name in categories if name not in self._joined_bytes]
+        sizes = {name: self._joined_bytes[name] for name in categories if name in self._joined_bytes}
+        large = [name for name, size in sizes.items() if size > MAX_BROADCAST_BYTES]
+        broadcast = [name for name in sizes if name not in large]
+        inlined = [name for name in categories if name not in sizes]
         numbers = {name: f"_inlined[{i}]" for i, name in enumerate(inlined)}
+        numbers |= {name: f"_number_{i}" for i, name in enumerate([*large, *broadcast])}
+
+        # The inlined columns are packed into one array first, which keeps the rows narrow in the joins.
         maps = {name: constant(self._inlined.get(name, {}), f"map<string, {self._type}>") for name in inlined}
-        packed = F.array(*(maps[name][categories[name]] for name in inlined))
-        joined = sorted(self._joined_bytes.keys() & categories.keys(), key=self._joined_bytes.get, reverse=True)
-        found = rows.select(
-            "*", packed.alias("_inlined"), *(categories[name].alias(f"_category_{i}") for i, name in enumerate(joined))
+        found = self._with_large(rows, {name: categories[name] for name in large}).select(
+            "*",
+            F.array(*(maps[name][categories[name]] for name in inlined)).alias("_inlined"),
+            *(categories[name].alias(f"_category_{i}") for i, name in enumerate(broadcast)),
         )
-        for i, name in enumerate(joined):
-            key, numbers[name] = f"_category_{i}", f"_number_{i}"
-            part = self._table.where(F.col("column_name") == name).drop("column_name").toDF(key, numbers[name])
-            if self._joined_bytes[name] <= MAX_BROADCAST_BYTES:
-                found = found.join(F.broadcast(part), key, "left")
-            else:
-                found = lookup_join(found, part, [key], salt_by=[c for c in ROW_KEYS if c in rows.columns])
+        for i, name in enumerate(broadcast):
+            part = self._table.where(F.col("column_name") == name).drop("column_name")
+            found = found.join(F.broadcast(part.toDF(f"_category_{i}", numbers[name])), f"_category_{i}", "left")
         in_order = f"cast(array({', '.join(numbers[name] for name in categories)}) as array<{self._type}>)"
         return found.selectExpr(*map(quoted, rows.columns), f"{in_order} as {output}")
 
+    def _with_large(self, rows: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
+        """Add ``_number_<i>`` for columns that are too large to broadcast.
+
+        All are looked up together as narrow (key, column, category) rows, so the wide rows are shuffled only
+        once, by their key. Rows that share a key must have the same categories.
+        """
+        if not categories:
+            return rows
+        key = next((name for name in reversed(ROW_KEYS) if name in rows.columns), None)
+        if key is None:
+            raise DataError(f"rows with this many categories need one of the columns {ROW_KEYS}")
+        cells = F.create_map(*(part for name, category in categories.items() for part in (F.lit(name), category)))
+        asked = stage(rows.select(key, F.explode(cells).alias("column_name", "category")))
+        table = self._table.where(F.col("column_name").isin(list(categories)))
+        answered = lookup_join(asked, table, ["column_name", "category"], "inner", salt_by=[key])
+        numbers = (
+            F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(f"_number_{i}")
+            for i, name in enumerate(categories)
+        )
+        return rows.join(answered.groupBy(key).agg(*numbers), key, "left")
+
 
 class FrequencyEncoder:
     """Replaces a category by its share of the training rows. Missing is a category like any other."""
@@ -79,12 +101,17 @@ class FrequencyEncoder:
         self.unseen_value = unseen_value
 
     @staticmethod
-    def frequencies(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def category_sql(name: str, dtype: str | None) -> str:
+        """SQL for a column's category. Text that is spelled like the missing category belongs to it."""
+        return f"coalesce({text_sql(name, dtype)}, '{MISSING_KEY}')"
+
+    @classmethod
+    def frequencies(cls, train: DataFrame, columns: Sequence[str]) -> DataFrame:
         """(``column_name``, ``category``, ``n_rows``, ``frequency``). Raises ``DataError`` without rows."""
         n_rows = train.count()
         if not n_rows:
             raise DataError("cannot learn frequencies from no rows")
-        counts = _count_categories(train, columns, missing=f"'{MISSING_KEY}'")
+        counts = _count_categories(train, columns, cls.category_sql)
         return counts.withColumn("frequency", F.col("n_rows") / n_rows)
 
     @classmethod
@@ -102,7 +129,7 @@ class FrequencyEncoder:
     def with_array(self, rows: DataFrame) -> DataFrame:
         """Add ``frequencies``, an array with one element per column. An absent column is missing in all rows."""
         dtypes = dict(rows.dtypes)
-        texts = {name: f"coalesce({text_sql(name, dtypes.get(name))}, '{MISSING_KEY}')" for name in self.columns}
+        texts = {name: self.category_sql(name, dtypes.get(name)) for name in self.columns}
         with_unseen = F.expr(f"transform(frequencies, x -> coalesce(x, {self.unseen_value}d))")
         return self._lookup.apply(rows, expressions(texts), "frequencies").withColumn("frequencies", with_unseen)
 
@@ -112,6 +139,14 @@ class FrequencyEncoder:
         return self.with_array(rows).selectExpr("* except (frequencies)", *outputs)
 
 
+class ExactFrequencyEncoder(FrequencyEncoder):
+    """Marks every present value, so that no text can be mistaken for the missing category."""
+
+    @staticmethod
+    def category_sql(name: str, dtype: str | None) -> str:
+        return f"coalesce('=' || {text_sql(name, dtype)}, '{MISSING_KEY}')"
+
+
 class OneHotEncoder:
     """Gives each common level of each column a slot, after filling gaps with the column's mode.
 

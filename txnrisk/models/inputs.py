@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 from txnrisk.functions.columns import present_sql, quoted
-from txnrisk.models.categories import FrequencyEncoder
+from txnrisk.models.categories import ExactFrequencyEncoder
 
 # Never inputs: the key, the label, absolute time (later rows lie outside the trained range), bookkeeping.
 NON_INPUTS = ("transaction_id", "is_fraud", "transaction_dt", "card_id", "split_name")
@@ -29,18 +29,18 @@ def categorical_columns(rows: DataFrame) -> list[str]:
 class FeatureMatrix:
     """Numeric columns as they are, followed by the training frequencies of the categorical ones."""
 
-    def __init__(self, numeric: Sequence[str], encoder: FrequencyEncoder):
+    def __init__(self, numeric: Sequence[str], encoder: ExactFrequencyEncoder):
         self.numeric = list(numeric)
         self.encoder = encoder
 
     @classmethod
-    def of(cls, rows: DataFrame, encoder: FrequencyEncoder) -> "FeatureMatrix":
+    def of(cls, rows: DataFrame, encoder: ExactFrequencyEncoder) -> "FeatureMatrix":
         """The matrix of every numeric column of ``rows`` that the encoder does not take."""
         return cls([name for name in numeric_columns(rows) if name not in encoder.columns], encoder)
 
     @classmethod
     def fit(cls, train: DataFrame) -> "FeatureMatrix":
-        return cls.of(train, FrequencyEncoder.fit(train, categorical_columns(train)))
+        return cls.of(train, ExactFrequencyEncoder.fit(train, categorical_columns(train)))
 
     @property
     def names(self) -> list[str]:

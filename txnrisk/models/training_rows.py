@@ -11,6 +11,7 @@ from txnrisk.sources.scratch import checkpoint
 # Every iteration starts a task for each partition, so small inputs get few; large ones get bounded ones.
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 500_000
+USUAL_PARTITIONS = 64
 
 
 def class_counts(train: DataFrame) -> tuple[int, int]:
@@ -21,13 +22,16 @@ def class_counts(train: DataFrame) -> tuple[int, int]:
     return tuple(counts)
 
 
-def training_examples(vectors: DataFrame, weight: Column, n_rows: int) -> DataFrame:
-    """``is_fraud``, ``weight`` and ``features``, checkpointed in a layout that depends on the ids alone.
+def partitions_for(n_rows: int) -> int:
+    """How many partitions a fit uses. Rows are sampled per partition, so this must not depend on the cluster."""
+    return max(min(USUAL_PARTITIONS, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
+def training_examples(vectors: DataFrame, weight: Column, partitions: int) -> DataFrame:
+    """``is_fraud``, ``weight`` and ``features``, checkpointed in a layout set by the ids and ``partitions`` alone.
 
     Seeded row sampling then picks the same rows whatever the input's order, and a partition that is
     lost with its executor is read back exactly as it was.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
     examples = vectors.select("transaction_id", "is_fraud", weight.alias("weight"), "features")
     return checkpoint(examples.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id"))

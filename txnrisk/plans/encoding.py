@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.literals import records_frame
 from txnrisk.models.baseline import baseline_categoricals
-from txnrisk.models.categories import FrequencyEncoder, OneHotEncoder
+from txnrisk.models.categories import ExactFrequencyEncoder, FrequencyEncoder, OneHotEncoder
 from txnrisk.models.inputs import CODE_COLUMNS, FeatureMatrix, categorical_columns, numeric_columns
 from txnrisk.models.scaling import MedianScaler
 from txnrisk.plans.features import with_features
@@ -40,7 +40,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = No
     tables = InputTables(spark, data_dir)
     features = with_features(tables)
     train = tables.joined.where(~tables.cuts.after_training())
-    matrix = FeatureMatrix.of(features, FrequencyEncoder.fit(train, categorical_columns(train)))
+    matrix = FeatureMatrix.of(features, ExactFrequencyEncoder.fit(train, categorical_columns(train)))
     names = [{"position": position, "input_name": name} for position, name in enumerate(matrix.names)]
     saved_names = Workspace(spark, work_dir).table("encoders/input_names")
     saved_names.replace(records_frame(spark, names, "position int, input_name string"))

@@ -40,18 +40,22 @@ def _cells(columns, values, q: float) -> str:
         from {_JOINED})"""
 
 
+def _text(name: str) -> str:
+    return f"{present(name)}::bigint::varchar" if name in CODE_COLUMNS else name
+
+
 def _category(name: str) -> str:
-    return f"coalesce({f'{present(name)}::bigint::varchar' if name in CODE_COLUMNS else name}, '__nan__')"
+    return f"coalesce({_text(name)}, '__nan__')"
 
 
-def _frequencies(columns) -> str:
+def _frequencies(columns, category=_category) -> str:
     """Each transaction's list of training frequencies."""
     return f"""(
         select transaction_id, list(frequency order by place) as frequencies
         from (
             select *, count(*) filter (is_train) over (partition by place, value)
                 / count(*) filter (is_train) over (partition by place) as frequency
-            from {_cells(columns, map(_category, columns), 0.7)})
+            from {_cells(columns, map(category, columns), 0.7)})
         group by transaction_id)"""
 
 
@@ -71,7 +75,7 @@ FEATURE_MATRIX = f"""
 select transaction_id, is_fraud, [{", ".join(_PASSED_THROUGH)}] || frequencies as feature_values
 from {_JOINED}
     join (select transaction_id, {FEATURE_LIST} from {velocity()}) using (transaction_id)
-    join {_frequencies(_CATEGORICAL)} using (transaction_id)"""
+    join {_frequencies(_CATEGORICAL, _text)} using (transaction_id)"""
 
 SCALED_VALUES = f"""
 with filled as (

@@ -1,31 +1,36 @@
 """Training and comparing models."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import stacked
-from txnrisk.functions.literals import records_frame
+from txnrisk.functions.literals import constant, records_frame
 from txnrisk.models.baseline import LogisticBaseline
 from txnrisk.models.boosted import Boosting, FraudModel
-from txnrisk.models.registry import ModelRegistry
+from txnrisk.models.registry import SERVING_MODEL, ModelRegistry
 from txnrisk.models.retraining import challenge, holdout_scores
+from txnrisk.models.tuning import boosting_for, save_best_settings, trial_scores
 from txnrisk.operators import costs, ranking
 from txnrisk.operators.profile import fraud_rates
+from txnrisk.operators.quantiles import RankIndex
 from txnrisk.operators.splits import TimeCuts
 from txnrisk.operators.validation import require_trainable
-from txnrisk.plans.features import stored_features
+from txnrisk.plans.features import current_features
 from txnrisk.plans.graph import graph_features
 from txnrisk.plans.ingestion import require_valid_history
+from txnrisk.schema import TRAIN_FRACTION
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import stage
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
 GRAPH_MODEL = "graph"
-TRIAL_TREES = 20
+TUNING_GRID = {"depth": (4, 6, 8), "trees": (100, 300, 500)}
 IMPORTANCE_SCHEMA = "importance_rank int, feature_name string, importance double"
 
 # Thresholds that no probability reaches, and that every probability reaches.
@@ -61,31 +66,8 @@ def train_calibrated_model(
     decisions of the calibration and validation transactions.
     """
     tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
-    boosting, registry = boosting_for(work_dir, trees), ModelRegistry(workspace)
-    features = trainable_features(tables, workspace)
-    model = fit_on_splits(features, tables.cuts, boosting)
-    scored = model.score(features.where(tables.cuts.after_training())).select(
-        "transaction_id",
-        tables.cuts.split_name(),
-        *("is_fraud", "transaction_amt", "raw_score", "fraud_probability", "threshold", "decision"),
-    )
-    version, scored = concurrently(spark, lambda: registry.register(model), lambda: stage(scored))
-
-    by = ["split_name", "score_kind"]
-    both = scored.selectExpr("*", "stack(2, 'raw', raw_score, 'calibrated', fraud_probability) as (score_kind, score)")
-    calibrated = both.where("score_kind = 'calibrated'")
-    policies = f"stack(3, 'threshold', threshold, 'block_none', {BLOCK_NONE}d, 'block_all', {BLOCK_ALL}d)"
-    by_policy = calibrated.selectExpr("* except (threshold)", f"{policies} as (policy, threshold)")
-    folder = registry.folder.within(f"reports/{version}")
-    folder.replace_all(
-        **_ranking_reports(both, by),
-        reliability=lambda: ranking.reliability_bins(both, by),
-        cost_curve=lambda: costs.threshold_sweep(calibrated, ["split_name"]),
-        costs=lambda: costs.operating_points(by_policy, ["split_name", "policy"]),
-        parameters=lambda: _run_parameters(tables, tables.cuts, asdict(boosting)),
-    )
-    _write_importances(folder, model)
-    registry.promote(version)
+    version, scored = _train_version(tables, workspace, boosting_for(workspace, trees))
+    ModelRegistry(workspace).promote(version)
     return scored
 
 
@@ -94,7 +76,7 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the champion's inputs by their share of its trees' gain, and write the first ``k`` as CSV."""
     workspace = Workspace(spark, work_dir)
-    _, model = load_champion(InputTables(spark, data_dir), workspace, boosting_for(work_dir, trees))
+    _, model = load_champion(InputTables(spark, data_dir), workspace, boosting_for(workspace, trees))
     return _write_importances(workspace.within("reports"), model, k)
 
 
@@ -107,7 +89,7 @@ def graph_feature_experiment(
     scores of every validation transaction.
     """
     tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
-    boosting, registry = boosting_for(work_dir, trees), ModelRegistry(workspace, GRAPH_MODEL)
+    boosting, registry = boosting_for(workspace, trees), ModelRegistry(workspace, GRAPH_MODEL)
     features = trainable_features(tables, workspace)
     in_validation = tables.cuts.in_validation()
 
@@ -124,7 +106,7 @@ def graph_feature_experiment(
     scored = stacked("variant", base=base_scores, graph=graph_scores)
     used = [entry for entry in model.importances() if entry["feature_name"] in graph.columns]
     reports = registry.folder.within(f"reports/{contest.challenger_version}").replace_all(
-        comparison=lambda: _compare_variants(scored),
+        comparison=lambda: _compare_variants(scored, "base", "graph"),
         graph_importances=lambda: records_frame(spark, used, IMPORTANCE_SCHEMA).selectExpr(
             "*", "importance_rank <= 40 and importance > 0 as in_top_40"
         ),
@@ -139,16 +121,73 @@ def graph_feature_experiment(
     )
 
 
-def boosting_for(work_dir: str | None, trees: int | None) -> Boosting:
-    """The given number of trees; else the full 500, or a few for a trial run that has no ``work_dir``."""
-    if trees is None and work_dir is None:
-        trees = TRIAL_TREES
-    return Boosting() if trees is None else Boosting(trees=trees)
+def gain_over_baseline(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
+    """Train the baseline and the boosted model, and compare them on the same validation transactions.
+
+    The boosted model is saved as a version whose reports include the comparison and the gain. Whatever
+    the outcome, the champion stays as it is. Returns both scores beside the gain.
+    """
+    tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
+    baseline, (version, scored) = concurrently(
+        spark,
+        lambda: train_logistic_baseline(spark, data_dir, workspace.root).drop("pr_auc"),
+        lambda: _train_version(tables, workspace, boosting_for(workspace, trees)),
+    )
+    boosted = scored.where("split_name = 'validation'").withColumn("score", F.col("fraud_probability"))
+    both = stacked("variant", baseline=baseline, model=boosted.select(baseline.columns))
+    folder = ModelRegistry(workspace).folder.within(f"reports/{version}")
+    comparison = folder.table("baseline_comparison").replace(_compare_variants(both, "baseline", "model"))
+    gain = comparison.where("metric = 'pr_auc'").selectExpr(
+        "baseline as baseline_pr_auc",
+        "model as model_pr_auc",
+        "difference as pr_auc_gain",
+        "try_divide(difference, baseline) as relative_gain",
+        "difference > 0 as beats_baseline",
+    )
+    recorded = constant(folder.table("gain_over_baseline").replace(gain).first().asDict(), gain.schema.simpleString())
+    return (
+        baseline.withColumnRenamed("score", "baseline_score")
+        .join(boosted.selectExpr("transaction_id", "score as model_score"), "transaction_id")
+        .select("*", *(recorded[name].alias(name) for name in gain.columns))
+    )
+
+
+def tune_boosted_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, grid: Mapping[str, Sequence] = TUNING_GRID
+) -> DataFrame:
+    """Choose the trees' settings on a time split inside the training rows, for the workspace's later fits to use.
+
+    ``grid`` gives the values to try for any fields of ``Boosting``. The greatest average precision wins, then
+    fewer trees, then less depth. No model is saved. Returns every candidate's scores of the trial rows.
+    """
+    tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
+    candidates = [Boosting(**dict(zip(grid, values))) for values in product(*grid.values())]
+    train = trainable_features(tables, workspace).where(~tables.cuts.after_training())
+    is_trial = TimeCuts.two_way(RankIndex(train), TRAIN_FRACTION).in_validation()
+    scores = trial_scores(train.where(~is_trial), train.where(is_trial), candidates)
+
+    metrics = ranking.ranking_metrics(scores.withColumnRenamed("raw_score", "score"), ["candidate"])
+    pr_aucs = [row.pr_auc for row in sorted(metrics.select("candidate", "pr_auc").collect())]
+    unbeaten = (each for each, pr_auc in zip(candidates, pr_aucs) if not ranking.beats(max(pr_aucs), pr_auc))
+    best = min(unbeaten, key=lambda each: (each.trees, each.depth))
+    outcomes = [
+        {**asdict(each), "boosting": json.dumps(asdict(each)), "pr_auc": pr_auc, "is_best": each is best}
+        for each, pr_auc in zip(candidates, pr_aucs)
+    ]
+    schema = "depth int, trees int, boosting string, pr_auc double, is_best boolean"
+    workspace.table("models/tuning/candidates").replace(records_frame(spark, outcomes, schema))
+    save_best_settings(workspace, best)
+    return scores.withColumn("outcome", constant(outcomes, f"array<struct<{schema}>>")[F.col("candidate")]).selectExpr(
+        *("outcome.depth as max_depth", "outcome.trees as n_trees"),
+        *("transaction_id", "is_fraud", "raw_score", "outcome.pr_auc", "outcome.is_best"),
+    )
 
 
 def trainable_features(tables: InputTables, workspace: Workspace) -> DataFrame:
     """The feature table of the whole timeline, validated. The time cuts are found while it is built."""
-    features, _ = concurrently(tables.spark, lambda: stored_features(tables, workspace), lambda: tables.cuts)
+    features, _ = concurrently(tables.spark, lambda: current_features(tables, workspace), lambda: tables.cuts)
     require_trainable(features)
     return features
 
@@ -159,9 +198,11 @@ def fit_on_splits(features: DataFrame, cuts: TimeCuts, boosting: Boosting) -> Fr
     return FraudModel.fit(features.where(~cuts.after_training()), calibration, boosting)
 
 
-def load_champion(tables: InputTables, workspace: Workspace, boosting: Boosting) -> tuple[int, FraudModel]:
-    """The serving champion and its version, from storage. A workspace that has none gets its first."""
-    registry = ModelRegistry(workspace)
+def load_champion(
+    tables: InputTables, workspace: Workspace, boosting: Boosting, model_name: str = SERVING_MODEL
+) -> tuple[int, FraudModel]:
+    """A model's champion and its version, from storage. A workspace that has none gets its first."""
+    registry = ModelRegistry(workspace, model_name)
     version = registry.champion_version()
     if version is None:
         version = registry.register(fit_on_splits(trainable_features(tables, workspace), tables.cuts, boosting))
@@ -169,6 +210,35 @@ def load_champion(tables: InputTables, workspace: Workspace, boosting: Boosting)
     return version, registry.load(version)
 
 
+def _train_version(tables: InputTables, workspace: Workspace, boosting: Boosting) -> tuple[int, DataFrame]:
+    """Fit and save a version of the serving model with its reports. Also returns its scores after the training rows."""
+    registry = ModelRegistry(workspace)
+    features = trainable_features(tables, workspace)
+    model = fit_on_splits(features, tables.cuts, boosting)
+    scored = model.score(features.where(tables.cuts.after_training())).select(
+        "transaction_id",
+        tables.cuts.split_name(),
+        *("is_fraud", "transaction_amt", "raw_score", "fraud_probability", "threshold", "decision"),
+    )
+    version, scored = concurrently(tables.spark, lambda: registry.register(model), lambda: stage(scored))
+
+    by = ["split_name", "score_kind"]
+    both = scored.selectExpr("*", "stack(2, 'raw', raw_score, 'calibrated', fraud_probability) as (score_kind, score)")
+    calibrated = both.where("score_kind = 'calibrated'")
+    policies = f"stack(3, 'threshold', threshold, 'block_none', {BLOCK_NONE}d, 'block_all', {BLOCK_ALL}d)"
+    by_policy = calibrated.selectExpr("* except (threshold)", f"{policies} as (policy, threshold)")
+    folder = registry.folder.within(f"reports/{version}")
+    folder.replace_all(
+        **_ranking_reports(both, by),
+        reliability=lambda: ranking.reliability_bins(both, by),
+        cost_curve=lambda: costs.threshold_sweep(calibrated, ["split_name"]),
+        costs=lambda: costs.operating_points(by_policy, ["split_name", "policy"]),
+        parameters=lambda: _run_parameters(tables, tables.cuts, asdict(model.boosting)),
+    )
+    _write_importances(folder, model)
+    return version, scored
+
+
 def _ranking_reports(scored: DataFrame, by: list[str]) -> dict[str, Callable[[], DataFrame]]:
     return {
         "metrics": lambda: ranking.ranking_metrics(scored, by),
@@ -188,11 +258,11 @@ def _write_importances(folder: Workspace, model: FraudModel, k: int = 20) -> Dat
     return folder.table("feature_importance", file_format="csv").replace(top)
 
 
-def _compare_variants(scored: DataFrame) -> DataFrame:
-    """One row per metric, with its ``base`` and ``graph`` value and their ``difference``."""
+def _compare_variants(scored: DataFrame, first: str, second: str) -> DataFrame:
+    """One row per metric, with its value for each of two variants and their ``difference``."""
     areas = ranking.ranking_metrics(scored, ["variant"]).unpivot("variant", ["pr_auc", "roc_auc"], "metric", "value")
-    budgets = ranking.precision_at_budgets(scored, ["variant"], (500, 1000, 2000, 5000)).selectExpr(
-        "variant", "'precision_at_' || alert_budget as metric", "precision_value as value"
-    )
-    metrics = areas.unionByName(budgets).groupBy("metric").pivot("variant", ["base", "graph"]).max("value")
-    return metrics.selectExpr("*", "graph - base as difference")
+    rates = ", ".join(f"'{rate}_at_' || alert_budget, {rate}_value" for rate in ("precision", "recall"))
+    budgets = ranking.precision_at_budgets(scored, ["variant"])
+    metrics = areas.union(budgets.selectExpr("variant", f"stack(2, {rates})"))
+    side_by_side = metrics.groupBy("metric").pivot("variant", [first, second]).max("value")
+    return side_by_side.selectExpr("*", f"{second} - {first} as difference")

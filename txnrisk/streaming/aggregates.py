@@ -21,8 +21,7 @@ class Upserter(Consumer):
         self._table = folder.table("rows", fold=lambda rows: newest_per_key(rows, keys, ["batch_no"]))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # A repeated batch is written again, because only running it updates Spark's state. It folds away.
-        self._table.append(batch.withColumn("batch_no", F.lit(number).cast("bigint")))
+        self._table.append(batch.withColumn("batch_no", F.lit(number).cast("bigint")), number)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")

@@ -1,15 +1,28 @@
 """What all consumers share: a checkpoint, and tables that take each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.sampling import in_ranges
-from txnrisk.sources.scratch import short_lived_staging
+from txnrisk.operators.skew import not_yet_in
+from txnrisk.sources.scratch import short_lived_staging, stage
 from txnrisk.sources.workspace import Workspace
 
+# No row may be dropped for lateness, so state never expires. RocksDB keeps it off the heap and uploads only changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 class Consumer(ABC):
     """A streaming query that keeps its checkpoint and its tables in one folder.
@@ -35,31 +48,55 @@ class Consumer(ABC):
         """Start consuming, with the arguments of ``DataStreamWriter.trigger``."""
 
         def process(batch, number):
-            with short_lived_staging():
-                self.process(batch, number)
+            try:
+                # Only a complete run commits Spark's state, even if a repeated batch has nothing left to write.
+                batch.persist().count()
+                with short_lived_staging():
+                    self.process(batch, number)
+            finally:
+                batch.unpersist()
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
-        return writer.option("checkpointLocation", self.folder.path("checkpoint")).trigger(**trigger).start()
+        with _state_off_heap(stream.sparkSession):
+            return writer.option("checkpointLocation", self.folder.path("checkpoint")).trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Consume what is there, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def replay(self, rows: DataFrame, order: str, deliveries: int) -> None:
-        """Consume a table as a stream, in ascending ``order``.
+    def replay(self, rows: DataFrame, key: str, deliveries: int) -> None:
+        """Consume a table as a stream, in ascending order of its ``key``.
 
         A table's files are in no order, so its rows are delivered to an inbox folder in consecutive
-        ranges, and the query resumes from its checkpoint after each. Rows up to the last one that was
-        delivered before are skipped.
+        ranges, and the query resumes from its checkpoint after each. Only complete deliveries are read.
+        Rows whose key was delivered before are skipped; all others are taken, however low their key.
         """
         inbox = self.folder.table("inbox")
-        stream = self.folder.spark.readStream.schema(rows.schema).parquet(f"{inbox.path}/*")
+        reader = self.folder.spark.readStream.schema(rows.schema)
+
+        def consume_newest():
+            # Named by a glob, the folder may differ from the one that the checkpoint was last used with.
+            self.drain(reader.parquet(f"{inbox.newest_folder()}*"))
+
         if inbox.exists():
-            self.drain(stream)
-            [last] = inbox.read().agg(F.max(order)).first()
-            rows = rows if last is None else rows.where(F.col(order) > last)
+            consume_newest()
+            rows = stage(not_yet_in(rows, inbox.read(), [key]))
             if rows.isEmpty():
                 return
-        for delivery in in_ranges(rows, order, deliveries):
+        for delivery in in_ranges(rows, key, deliveries):
             inbox.append(delivery)
-            self.drain(stream)
+            consume_newest()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those ``STATE_SETTINGS`` that it lacks. A query that starts meanwhile keeps a copy."""
+    with _starting:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
