@@ -1,13 +1,13 @@
 """What the text classifiers share: a held-out fold, a bounded training sample and an optimiser."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.literals import constant
 from txnrisk.llm.batches import whole_text
-from txnrisk.operators.ordered import top_per_group
 
 FOLDS = 5
 
@@ -19,17 +19,22 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, strata: Sequence[str] = ()) -> DataFrame:
-    """(``doc_id``, ``label``, ``text``) of at most ``max_documents`` documents, spread evenly over the ``strata``.
+def sampled_ids(rows: DataFrame, key: str, size: int, stratum: str | None = None) -> DataFrame:
+    """At most ``size`` distinct rows of a narrow table, spread evenly over the few values of ``stratum``.
 
-    ``labels`` has ``doc_id`` and ``label``; null labels are ignored, and the least of conflicting ones counts.
-    Hashes of the ids make the choice, so it is the same on any cluster and no other text is shuffled.
+    The lowest hashes of ``key`` are taken, so the choice is the same on any cluster. Hashes are uniform, so
+    only those low enough to have a chance are shuffled: about twice as many as are needed.
     """
-    known = labels.dropna(subset="label").groupBy("doc_id").agg(F.min("label").alias("label"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    ranked = top_per_group(present, strata, [F.xxhash64("doc_id"), "doc_id"], max_documents, "rank")
-    chosen = ranked.orderBy("rank", "doc_id").limit(max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    group, ticket = F.col(stratum).cast("string") if stratum else F.lit(""), F.xxhash64(key)
+    shares = {name: (2 * size + 1_000) / count for name, count in rows.groupBy(group).count().collect()}
+    likely = rows.where(ticket / 2.0**64 + 0.5 <= constant(shares, "map<string, double>")[group]).distinct()
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(ticket, *rows.columns)))
+    return ranked.orderBy("rank", *rows.columns).limit(size).drop("rank")
+
+
+def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add ``text`` to ``sampled_ids`` (``doc_id``, ``label``), without shuffling any other document."""
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max(whole_text("text")).alias("text"))
 
 

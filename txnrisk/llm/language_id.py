@@ -23,7 +23,7 @@ from txnrisk.llm.batches import (
     split_words,
     with_fields,
 )
-from txnrisk.llm.fitting import Parameters, labelled_sample, minimise
+from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids
 
 UNDETERMINED = "und"
 
@@ -89,13 +89,14 @@ def fit_language_model(
     penalty: float = 10.0,
     seed: int = 0,
 ) -> LanguageModel | None:
-    """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) that have a language; None if none has words.
+    """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) without a null; None if none has a letter.
 
     The fit sees at most ``max_documents`` documents, shared evenly among the languages, and of each one
     excerpt of ``excerpt_chars`` from anywhere in it. Words take their document's label. Runs of them are
     shuffled into code-switched chains, whose conditional likelihood is maximised with an L2 ``penalty``.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_documents, ["label"])
+    labels = docs.select("doc_id", F.col("lang").alias("label")).dropna()
+    sample = labelled_texts(docs, sampled_ids(labels, "doc_id", max_documents, stratum="label"))
     start = f"1 + pmod(hash(text), greatest(length(text) - {excerpt_chars} + 1, 1))"
     excerpts = sample.selectExpr("label", f"substring(text, {start}, {excerpt_chars}) as text")
     rows = sorted(excerpts.where(F.col("text").rlike(r"\p{L}")).collect())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.llm.batches import as_bytes, byte_view, map_texts, offsets_of, positions_within, split_words, with_fields
-from txnrisk.llm.fitting import Parameters, labelled_sample, minimise
+from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids
 
 # Kinds of ASCII characters whose shares describe a passage. All other bytes count as lower-case letters.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "|/\\<>", "#*$%&@^~=+_", "\"'`()[]{}-")
@@ -68,7 +68,7 @@ def fit_quality_model(
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 for good, else 0).
 
     The fit sees at most ``max_documents`` labelled documents, and of each at most ``max_passages`` passages,
-    spread over its whole length. Without any labelled document, the model scores everything 0.5.
+    spread over its whole length. Null labels and ids are ignored. With no label left, every score is 0.5.
     """
 
     def bags(texts: pa.Array) -> pa.Array:
@@ -76,7 +76,8 @@ def fit_quality_model(
         whole = np.split(features.astype(np.float32), np.cumsum(sizes)[:-1])
         return pa.array([bag[:: -(-len(bag) // max_passages)].tobytes() for bag in whole])
 
-    sample = labelled_sample(docs, labels, max_documents)
+    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = labelled_texts(docs, sampled_ids(known, "doc_id", max_documents))
     rows = sorted(sample.select("doc_id", "label", map_texts("text", bags, "binary").alias("bag")).collect())
     parameters = initial_parameters(seed)
     if not rows:
