@@ -2,11 +2,12 @@
 
 Words score positive and tags negative, so the best contiguous run of tokens is the densest stretch of text.
 The size of each weight is learned from labelled pages: a word gains more, and a tag costs less, the more
-often tokens of its kind lie inside the article.
+often tokens like it lie inside the article. Tokens are told apart by their kind, their block element, and
+whether they are in the page's core, the element with the most text. That keeps long unmarked comments out.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from txnrisk.llm.batches import map_texts
-from txnrisk.llm.html_tokens import ARTICLES, LISTS, PROSE, Token, tokenize
+from txnrisk.llm.fitting import sampled_ids
+from txnrisk.llm.html_tokens import LISTS, PROSE, Page, Token, tokenize
 
 # What a tag that is never inside an article costs, in words that always are.
 FULL_TAG_COST = 6.5
@@ -26,11 +28,11 @@ PRIOR_TOKENS = 20
 
 WORD_KINDS = ("word", "link word")
 
-# A token's kind, its place, and for tags whether the page puts it inside an article element.
+# A token's kind, its place, and whether it is in the page's core.
 Feature = tuple[str, str, bool]
 
 TALLIES = pa.list_(
-    pa.struct({"kind": "string", "place": "string", "in_article": "bool", "n_inside": "int64", "n_tokens": "int64"})
+    pa.struct({"kind": "string", "place": "string", "in_core": "bool", "n_inside": "int64", "n_tokens": "int64"})
 )
 
 
@@ -40,14 +42,15 @@ class ContentModel:
 
     inside_shares: Mapping[Feature, float] = field(default_factory=dict)
 
-    def score(self, token: Token) -> float:
-        feature = _feature(token)
+    def score(self, token: Token, in_core: bool) -> float:
+        feature = token.kind, token.place, in_core
         share = self.inside_shares.get(feature) or _prior(*feature)
         return share * token.n_words if token.kind in WORD_KINDS else (share - 1) * FULL_TAG_COST
 
     def main_text(self, html: str) -> str:
-        tokens = tokenize(html)
-        start, stop = best_region(map(self.score, tokens))
+        page = tokenize(html)
+        tokens, wordiest = page.tokens, page.wordiest_container()
+        start, stop = best_region(map(self.score, tokens, page.core(page.article_around(wordiest) or wordiest)))
         if start == stop:
             return ""
         while start > 0 and not tokens[start - 1].ends_block:
@@ -77,18 +80,18 @@ def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html")
 def fit_content_model(pages: DataFrame, max_pages: int = 2_000) -> ContentModel:
     """Learn the weights from the ``pages`` (``page_id``, ``html``) that label their own content.
 
-    The fit sees at most ``max_pages`` pages, chosen by a hash of their ids, and uses those that have an
-    ``article`` or ``main`` element. To learn from hand-labelled pages, wrap their content in such an element.
+    The fit sees at most ``max_pages`` pages, chosen by a hash of their ids, and uses those whose core is in
+    an ``article`` element. To learn from hand-labelled pages, wrap their content in such an element.
     The weights carry over to pages without one. Without any labelled page, the model is its prior.
     """
 
     def tally(documents: pa.Array) -> pa.Array:
         return pa.array([_tallies(tokenize(page)) for page in documents.to_pylist()], TALLIES)
 
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    chosen = sampled_ids(pages.select("page_id").dropna(), "page_id", max_pages)
     sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi").distinct()
     counts = sample.select(map_texts("html", tally, from_arrow_type(TALLIES)).alias("all")).select(F.inline("all"))
-    totals = counts.groupBy("kind", "place", "in_article").sum("n_inside", "n_tokens").collect()
+    totals = counts.groupBy("kind", "place", "in_core").sum("n_inside", "n_tokens").collect()
     return ContentModel(
         {
             tuple(feature): (n_inside + PRIOR_TOKENS * _prior(*feature)) / (n_tokens + PRIOR_TOKENS)
@@ -109,43 +112,35 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _feature(token: Token) -> Feature:
-    return token.kind, token.place, token.article > 0 and token.kind not in (*WORD_KINDS, "link")
-
-
-def _prior(kind: str, place: str, in_article: bool) -> float:
+def _prior(kind: str, place: str, in_core: bool) -> float:
     """How likely a token is to be inside the article, before any labelled page has been seen."""
-    if in_article or kind == "inline":
+    if kind == "link word":
+        return 0.5 if in_core and place in PROSE else 0.05
+    if kind == "link":
+        return 0.95 if place in PROSE else 0.7
+    if in_core or kind == "inline":
         return 0.97
+    if kind == "word":
+        return 0.15
     if kind == "furniture":
         return 0.5
-    if kind == "link word":
-        return 0.5 if place == "p" else 0.05
-    if place in PROSE:
-        return 0.95
-    if kind == "link":
-        return 0.7
-    if kind == "block" and place in ARTICLES:
-        return 0.05
-    return 0.9 if place in LISTS else 0.6
-
-
-def _tallies(tokens: Sequence[Token]) -> list[tuple]:
-    """Each feature's tokens inside the page's labelled region, and in all. The region is its wordiest article."""
-    words = Counter()
-    for token in tokens:
-        if token.article and token.kind == "word":
-            words[token.article] += token.n_words
-    if not words.total():
+    return 0.95 if place in PROSE else 0.9 if place in LISTS else 0.5
+
+
+def _tallies(page: Page) -> list[tuple]:
+    """Each feature's tokens inside the page's article element, and in all. Links at its edges count as outside."""
+    wordiest = page.wordiest_container()
+    if not (article := page.article_around(wordiest)):
         return []
-    article = max(words, key=words.get)
-    own = [at for at, token in enumerate(tokens) if token.article == article and token.kind == "word" and token.n_words]
+    # The features must not give the label away, so here the core is not widened to the article.
+    core, content = page.core(wordiest), page.within(article)
+    words = (at for at, token in enumerate(page.tokens) if token.kind == "word" and token.n_words)
+    own = [at for at in words if page.tokens[at].container in content]
     inside, everywhere = Counter(), Counter()
-    for position, token in enumerate(tokens):
+    for position, token in enumerate(page.tokens):
+        feature = token.kind, token.place, core[position]
         count = token.n_words if token.kind in WORD_KINDS else 1
-        wraps_own_text = token.article == article and token.kind in ("block", "inline")
-        # A tag also counts as if the page had no article element, which is how unlabelled pages will show it.
-        for feature in {_feature(token), (token.kind, token.place, False)}:
-            everywhere[feature] += count
-            inside[feature] += count * (wraps_own_text or own[0] <= position <= own[-1])
+        is_edge_link = token.kind in ("link", "link word") and not own[0] <= position <= own[-1]
+        everywhere[feature] += count
+        inside[feature] += count * (token.container in content and not is_edge_link)
     return [(*feature, inside[feature], count) for feature, count in everywhere.items()]

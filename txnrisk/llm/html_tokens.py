@@ -3,17 +3,18 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 # HTML elements by their part in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-ARTICLES = frozenset("article main".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 LISTS = frozenset("caption dd dl dt figcaption figure li ol table tbody td tfoot th thead tr ul".split())
-SECTIONS = frozenset("address body center details div fieldset head hgroup hr html section summary".split())
-BLOCKS = FURNITURE | ARTICLES | PROSE | LISTS | SECTIONS
+CONTAINERS = frozenset("article div main section td".split())
+OTHER_BLOCKS = frozenset("address body center details fieldset head hgroup hr html summary".split())
+BLOCKS = FURNITURE | PROSE | LISTS | CONTAINERS | OTHER_BLOCKS
 
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {
@@ -42,21 +43,63 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 class Token(NamedTuple):
     """``kind`` is word, link word, block, inline, link or furniture; ``place`` is the nearest block element.
 
-    ``article`` numbers the enclosing ``article`` or ``main`` element, from 1; it is 0 outside any.
+    ``container`` numbers the nearest of the ``CONTAINERS`` around the token, from 1; it is 0 outside any.
     """
 
     kind: str
     place: str
-    article: int
+    container: int
     text: str = ""
     n_words: int = 0
     ends_block: bool = False
 
 
+class Container(NamedTuple):
+    tag: str
+    parent: int
+
+
+class Page(NamedTuple):
+    tokens: list[Token]
+    containers: list[Container]
+
+    def wordiest_container(self) -> int:
+        """The first container with the most words of its own outside links."""
+        words = [0] * len(self.containers)
+        for token in self.tokens:
+            words[token.container] += token.n_words * (token.kind == "word")
+        return words.index(max(words))
+
+    def article_around(self, container: int) -> int:
+        """The nearest ``article`` element that is or holds the container; 0 if there is none."""
+        while container and self.containers[container].tag != "article":
+            container = self.containers[container].parent
+        return container
+
+    def within(self, outer: int) -> set[int]:
+        """A container and all inside it. The page itself, 0, stands only for what is outside every container."""
+        inside = {outer}
+        for number, container in enumerate(self.containers):
+            if outer and container.parent in inside:
+                inside.add(number)
+        return inside
+
+    def core(self, outer: int) -> list[bool]:
+        """Whether each token is ``within`` a container. If that has no headline, one just before it joins in."""
+        inside = self.within(outer)
+        flags = [token.container in inside for token in self.tokens]
+        if any(flags) and all(token.place != "h1" for token in compress(self.tokens, flags)):
+            first = flags.index(True)
+            before = next((at for at in reversed(range(first)) if self.tokens[at].n_words), first)
+            if self.tokens[before].place == "h1":
+                flags[before:first] = [True] * (first - before)
+        return flags
+
+
 class _Element(NamedTuple):
     tag: str
     place: str = "body"
-    article: int = 0
+    container: int = 0
     in_link: bool = False
     is_muted: bool = False
 
@@ -65,9 +108,9 @@ class _Tokenizer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tokens: list[Token] = []
+        self.containers = [Container("", 0)]
         self._open = [_Element("")]
         self._n_open = Counter()
-        self._n_articles = 0
 
     def handle_starttag(self, tag, attrs):
         while tag in ENDED_BY.get(self._open[-1].place, ()):
@@ -79,12 +122,12 @@ class _Tokenizer(HTMLParser):
         if not is_muted:
             is_muted = _is_furniture(tag, attrs, in_article=self._n_open["article"] > 0)
             kind = "furniture" if is_muted else _kind(tag)
-            article = 0 if tag in ARTICLES else parent.article
-            self.tokens.append(Token(kind, place, article, " " if tag == "br" else "", 0, is_block))
+            self.tokens.append(Token(kind, place, parent.container, " " if tag == "br" else "", 0, is_block))
+        if tag in CONTAINERS:
+            self.containers.append(Container(tag, parent.container))
         if tag not in VOID:
-            self._n_articles += tag in ARTICLES
-            article = self._n_articles if tag in ARTICLES else parent.article
-            self._open.append(_Element(tag, place, article, parent.in_link or tag == "a", is_muted))
+            container = len(self.containers) - 1 if tag in CONTAINERS else parent.container
+            self._open.append(_Element(tag, place, container, parent.in_link or tag == "a", is_muted))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -93,22 +136,21 @@ class _Tokenizer(HTMLParser):
             self._n_open[closed.tag] -= 1
             if closed.tag == tag:
                 if not closed.is_muted:
-                    article = 0 if tag in ARTICLES else closed.article
-                    self.tokens.append(Token(_kind(tag), closed.place, article, ends_block=tag in BLOCKS))
+                    self.tokens.append(Token(_kind(tag), closed.place, self._open[-1].container, "", 0, tag in BLOCKS))
                 return
 
     def handle_data(self, data):
         parent = self._open[-1]
         if not parent.is_muted:
             kind = "link word" if parent.in_link else "word"
-            self.tokens.append(Token(kind, parent.place, parent.article, data, _count_words(data)))
+            self.tokens.append(Token(kind, parent.place, parent.container, data, _count_words(data)))
 
     def parse_marked_section(self, i, report=True):
         """Browsers read ``<![...>`` as a comment, whatever it holds."""
         return self.parse_bogus_comment(i, report)
 
 
-def tokenize(html: str) -> list[Token]:
+def tokenize(html: str) -> Page:
     """The tokens of a page, however broken its markup is.
 
     Scripts, styles and comments leave no token. An element that declares itself page furniture, such as a
@@ -117,7 +159,7 @@ def tokenize(html: str) -> list[Token]:
     tokenizer = _Tokenizer()
     tokenizer.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     tokenizer.close()
-    return tokenizer.tokens
+    return Page(tokenizer.tokens, tokenizer.containers)
 
 
 def _kind(tag: str) -> str:
