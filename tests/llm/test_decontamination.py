@@ -83,11 +83,11 @@ def test_recall_and_similarity_of_edited_copies(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    item = prose(1, 30)
-    docs = table(spark, [(1, f"{item} {item}"), (1, f"{item} {item}"), (2, None)]).withColumn("n_items", F.lit(9))
-    benchmark = table(spark, [(7, item), (7, item), (None, item.upper())], BENCHMARK).withColumn("words", F.lit(1))
-    flags = [tuple(row) for row in in_order(flag_contaminated(docs, benchmark))]
-    assert flags == [(1, True, 2, 1.0), (1, True, 2, 1.0), (2, False, 0, 0.0)]
+    item, other = prose(1, 30), prose(2, 30)
+    rows = [*[(1, f"{item} {item} {other}")] * 2, (2, None), (None, other)]
+    benchmark = table(spark, [(7, item), (7, item), (8, item.upper()), (None, other)], BENCHMARK)
+    flags = flag_contaminated(table(spark, rows).withColumn("hit", F.lit(9)), benchmark.withColumn("words", F.lit(1)))
+    assert Counter(flags.collect()) == {(1, True, 2, 1.0): 2, (2, False, 0, 0.0): 1, (None, True, 1, 1.0): 1}
 
 
 def test_job_flags_what_brute_force_flags(spark, tiny_data_dir):

@@ -66,7 +66,7 @@ def test_components_of_chains_and_stars(spark):
 
 def test_one_row_of_a_hot_group_stays_with_all_its_columns(spark, tiny_slices):
     rows = [*((doc_id, prose(1, 30)) for doc_id in [5, 5, *range(6, 90)]), (1, prose(2, 30)), (2, None), (3, "")]
-    docs = table(spark, rows).withColumns({"component_id": F.lit("mine"), "row": F.lit(7)})
+    docs = table(spark, [*rows, (None, "no id")]).withColumns({"component_id": F.lit("mine"), "row": F.lit(7)})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [(row.doc_id, row.component_id) for row in in_order(kept)] == [(1, "mine"), (2, "mine"), (5, "mine")]

@@ -74,7 +74,7 @@ def find_benchmark_items(
     that the best passage holds, where a shingle weighs the less the more items have it, as a question template
     does. ``first_word`` is the position, from 0, of that passage's first shared shingle; the earliest wins a tie.
     An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing, and
-    repeated rows change nothing.
+    repeated rows change nothing. Items of equal words count once, under their least id. Null is an id like others.
     """
     items = stage(_weighted_items(benchmark, matching.shingle_words))
     stretches = dict(items.groupBy("size").agg(F.expr("sum(n_words - size + 1)")).collect()) or {1: 1}
@@ -97,7 +97,6 @@ def find_benchmark_items(
         .selectExpr("*", f"explode(array({similarity})) as similarity")
         .where(F.col("similarity") >= matching.min_similarity)
         .withColumn("place", F.expr("place + array_position(found, array_intersect(found, shingles.shingle)[0]) - 1"))
-        .withColumn("item_id", F.explode("item_ids"))
     )
     first_word = F.expr("min_by(place, struct(-similarity, place)) as first_word")
     return verified.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), first_word)
@@ -107,14 +106,15 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """(``doc_id``, ``contaminated``, ``n_items``, ``similarity``) for each row; a clean one has 0 for the last two."""
     matches = find_benchmark_items(docs, benchmark, matching)
     found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
-    flagged = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items", "similarity"])
-    return flagged.selectExpr("doc_id", "n_items > 0 as contaminated", "n_items", "similarity")
+    flagged = docs.select("doc_id").join(found.withColumnRenamed("doc_id", "hit"), F.expr("doc_id <=> hit"), "left")
+    counted = flagged.fillna(0, ["n_items", "similarity"])
+    return counted.selectExpr("doc_id", "n_items > 0 as contaminated", "n_items", "similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` in which ``find_benchmark_items`` finds nothing, with all their columns."""
     contaminated = stage(find_benchmark_items(docs, benchmark, matching).select("doc_id").distinct())
-    return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")
+    return docs.join(contaminated, docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
 
 
 def window_fingerprint(hashes: str, max_size: int) -> Column:
@@ -152,13 +152,13 @@ def _shingles(words: str, length: int) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """(``item``, ``item_ids``, ``words``, ``size``, ``shingles``) for each distinct sequence of words."""
+    """(``item``, ``item_id``, ``words``, ``size``, ``shingles``) for each distinct sequence of words."""
     fitting = " ".join(f"when size(words) >= {size + STRIDES[size] - 1} then {size}" for size in reversed(STRIDES))
     items = (
         benchmark.groupBy(_words().alias("words"))
-        .agg(F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids"))
+        .agg(F.min("item_id").alias("item_id"))
         .where("size(words) > 0")
-        .selectExpr("xxhash64(words) as item", "item_ids", "words", f"case {fitting} end as size")
+        .selectExpr("xxhash64(words) as item", "item_id", "words", f"case {fitting} end as size")
         .withColumn("n_words", F.size("words"))
     )
     uses = items.select("item", F.explode(_shingles("words", shingle_words)).alias("shingle"))

@@ -42,9 +42,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest ``doc_id`` that links lead to. Equal fingerprints are reduced to one before the search,
     so copies are never paired. Texts that are null or have no word share the fingerprint 0. Rows of equal
-    id are taken to be copies and are all returned. Other columns are ignored.
+    id are taken to be copies and are all returned, and rows without an id are left out. Other columns are ignored.
     """
-    fingerprints = stage(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    named = docs.where("doc_id is not null")
+    fingerprints = stage(named.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = stage(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = smallest_reachable(close_pairs(distinct, max_distance))
     components = distinct.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) as component_id")

@@ -19,17 +19,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     library release. One document of each missing digest is encoded, and its count is appended to the cache
     in a single commit. Texts move by id, never by digest, so a huge group of copies makes no huge task.
 
-    A null text counts as empty. Repeated rows are returned as often as they come; other columns are ignored.
+    A null text counts as empty. Every row is returned, also a repeated one or one without an id. Other
+    columns are ignored.
     """
     tokenizer = LibraryTokenizer(tokenizer_path)
     cache = Table(docs.sparkSession, cache_dir, schema=CACHE_SCHEMA)
-    texts = docs.select("doc_id", "text", content_digest(tokenizer).alias("content_digest"))
+    # In a struct, a null id joins like any other.
+    texts = docs.select(F.struct("doc_id").alias("key"), "text", content_digest(tokenizer).alias("content_digest"))
     digests = stage(
-        texts.select("doc_id", "content_digest", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"))
+        texts.select("key", "content_digest", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"))
     )
     contents = _with_stored_counts(digests, cache, tokenizer.version)
 
-    misses = stage(contents.where("n_tokens is null").select("doc_id", "content_digest"))
+    misses = stage(contents.where("n_tokens is null").select("key", "content_digest"))
     counts = contents.where("n_tokens is not null").selectExpr("content_digest", "n_tokens", "true as was_cached")
     if not misses.isEmpty():
         length = map_texts("text", lambda chunk: tokenizer.encode(chunk).value_lengths(), "int")
@@ -38,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
         )
         added = cache.append(encoded.distinct())
         counts = counts.union(added.selectExpr("content_digest", "n_tokens", "false"))
-    return lookup_join(digests, counts, ["content_digest"]).select("doc_id", "n_bytes", "n_tokens", "was_cached")
+    return lookup_join(digests, counts, ["content_digest"]).select("key.doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
 def content_digest(tokenizer: LibraryTokenizer, text: str = "text") -> Column:
@@ -50,8 +52,8 @@ def content_digest(tokenizer: LibraryTokenizer, text: str = "text") -> Column:
 
 
 def _with_stored_counts(digests: DataFrame, cache: Table, version: str) -> DataFrame:
-    """Each distinct digest with its first ``doc_id`` and its stored ``n_tokens``, null for a miss."""
-    contents = digests.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id"))
+    """Each distinct digest with its first document's ``key`` and its stored ``n_tokens``, null for a miss."""
+    contents = digests.groupBy("content_digest").agg(F.struct(F.min("key.doc_id").alias("doc_id")).alias("key"))
     if not cache.exists():
         return contents.withColumn("n_tokens", F.lit(None).cast("long"))
     stored = cache.read().where(F.col("tokenizer_digest") == version)
