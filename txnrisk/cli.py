@@ -7,26 +7,27 @@ import json
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from txnrisk import plans
 from txnrisk.session import build_session
 
 
-def jobs() -> dict[str, Callable]:
-    """The functions in ``txnrisk.plans`` that take a session and a data folder, by name."""
+def jobs(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that take a session and a data folder, by name: of ``modules``, or else of ``txnrisk.plans``."""
     names = (info.name for info in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."))
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in modules or map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="txnrisk", description="Card-payment fraud jobs on Apache Spark.")
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="txnrisk", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -54,10 +55,10 @@ def _reading(annotation) -> dict:
     return {"type": next(iter(typing.get_args(annotation)), annotation)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    arguments = vars(_parser(offered or jobs()).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
-    result = job(build_session(), **arguments)
+    result = job(build_session(), arguments.pop("data_dir"), **arguments)
     if output:
         result.write.parquet(output)
     else:
