@@ -8,6 +8,7 @@ ones included, whatever their names. A null text is treated as empty, and an emp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk import cli
 from txnrisk.llm.decontamination import drop_contaminated
 from txnrisk.llm.jobs import MIN_QUALITY_SCORE, quality_model, read_table, tokenised
 from txnrisk.llm.near_duplicates import drop_near_duplicates
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame) -> DataFrame:
     """All columns inside one, ``row``, where an operator's new columns cannot replace them."""
     return docs.select(F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
