@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import by_key, column
 from tests.sql_check import assert_matches_sql, run_sql
-from txnrisk.models.boosted import Boosting, FraudModel
+from txnrisk.models.boosted import Boosting, FraudModel, TrainingSet, recent_fits
 from txnrisk.models.registry import ModelRegistry
 from txnrisk.models.retraining import challenge, conclude_retraining
 from txnrisk.models.tuning import boosting_for
@@ -111,12 +111,14 @@ def test_fit_ignores_validation_labels_and_row_order(spark, data_dir, workspace)
     cuts, features = InputTables(spark, data_dir).cuts, workspace.table("features").read()
     flipped = features.withColumn("is_fraud", F.when(cuts.in_validation(), 1).otherwise(F.col("is_fraud")))
     first = training.fit_on_splits(features, cuts, Boosting(trees=2))
+    recent_fits.clear()
     second = training.fit_on_splits(flipped.repartition(5), cuts, Boosting(trees=2))
     assert column(first.score(features), "fraud_probability") == column(second.score(features), "fraud_probability")
 
 
 def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     def scores(cores):
+        recent_fits.clear()
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         rows = spark.range(50_000, numPartitions=cores).selectExpr(
             *("id as transaction_id", "double(pmod(hash(id), 997)) as transaction_amt", "string(id % 7) as kind"),
@@ -129,6 +131,15 @@ def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert scores(2) == scores(5)
 
 
+def test_only_an_identical_fit_is_reused(spark):
+    def grow(n_frauds, **settings):
+        rows = spark.range(99).selectExpr("id as transaction_id", f"int(id < {n_frauds}) as is_fraud", "id as c1")
+        return TrainingSet.of(rows).grow(Boosting(trees=1, **settings))
+
+    first = grow(30)
+    assert grow(30) is first and grow(31) is not first and grow(30, seed=1) is not first
+
+
 def test_saved_champion_scores_as_before(spark, data_dir, workspace, scores):
     rows = serving.batch_score_transactions(spark, data_dir, workspace.root).toPandas()
     assert len(rows) == 10_000

@@ -1,6 +1,7 @@
 """The fraud model: encoded inputs, boosted trees, isotonic calibration and a block threshold."""
 
 import json
+from collections import deque
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -20,6 +21,9 @@ from txnrisk.sources.scratch import stage
 # MLlib's trees reject nulls. A value below every real one lets a single split set missing rows apart.
 MISSING_VALUE = -1e30
 
+# The last few ensembles, each with what it was grown from.
+recent_fits: deque[tuple[tuple, GBTClassificationModel]] = deque(maxlen=4)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -76,6 +80,16 @@ class TrainingSet:
         weight = F.when(F.col("is_fraud") == 1, n_legitimate / n_fraud).otherwise(1.0)
         return cls(matrix, training_examples(with_vector(train, matrix), weight, partitions), partitions)
 
+    def grow(self, boosting: Boosting) -> GBTClassificationModel:
+        """Fit the trees. That takes thousands of Spark jobs and is deterministic, so a recent equal fit is reused."""
+        content = self.examples.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+        origin = self.examples.sparkSession.sparkContext.applicationId, content, self.partitions, boosting
+        trees = dict(recent_fits.copy()).get(origin)
+        if trees is None:
+            trees = boosting.estimator().fit(self.examples)
+            recent_fits.append((origin, trees))
+        return trees
+
 
 @dataclass
 class FraudModel:
@@ -97,7 +111,7 @@ class FraudModel:
         """Encode and boost on ``train``; calibrate and choose the cheapest threshold on the other rows."""
         prepared = TrainingSet.of(train, boosting.partitions)
         boosting = replace(boosting, partitions=prepared.partitions)
-        trees = boosting.estimator().fit(prepared.examples)
+        trees = prepared.grow(boosting)
 
         scored = with_raw_score(with_vector(calibration_rows, prepared.matrix), trees)
         scored = stage(scored.selectExpr("raw_score as score", "is_fraud", "transaction_amt"))

@@ -36,7 +36,7 @@ def trial_scores(fitting: DataFrame, trial: DataFrame, candidates: Sequence[Boos
     vectors = stage(with_vector(trial, matrix).select("transaction_id", "is_fraud", "features"))
 
     def score(family: Boosting, tree_counts: dict[int, int]) -> DataFrame:
-        longest = replace(family, trees=max(tree_counts.values())).estimator().fit(sets[family.partitions].examples)
+        longest = sets[family.partitions].grow(replace(family, trees=max(tree_counts.values())))
         scored = (
             with_raw_score(vectors, first_trees(longest, count)).select(F.lit(position).alias("candidate"), "*")
             for position, count in tree_counts.items()
