@@ -102,13 +102,13 @@ def test_a_full_piece_cache_starts_afresh():
 
     def encode(pieces):
         asked.extend(pieces)
-        return pa.array([list(piece) for piece in pieces], pa.list_(pa.int32()))
+        return pa.array([list(piece) for piece in pieces.to_pylist()], pa.list_(pa.int32()))
 
     data, offsets = byte_view(pa.array(["abab"]))
     for max_bytes, n_asked in ((10_000, 1), (1, 3)):
-        pieces = PieceCache(encode, max_bytes)
+        pieces = PieceCache(max_bytes)
         for _ in range(2):
-            assert pieces.encode(data, offsets, np.array([0, 2])).to_pylist() == [list(b"abab")]
+            assert pieces.encode(data, offsets, np.array([0, 2]), encode).to_pylist() == [list(b"abab")]
         assert len(asked) == n_asked
 
 
@@ -217,3 +217,8 @@ def test_only_distinct_misses_are_added_to_the_cache(spark, tmp_path, tiny_slice
     assert count(later, WORDS) == ([True, False], 2)
     assert count([(0, "one two"), *later], BYTES) == ([False] * 3, 5)
     assert count(later, WORDS) == ([True, True], 5)
+
+
+def test_a_row_without_an_id_is_counted(spark, tmp_path):
+    counted = count_tokens(table(spark, [(None, "one two")]), vocabulary_path(PIECES), str(tmp_path))
+    assert counted.collect() == [(None, 7, len(library_ids(PIECES, "one two")), False)]

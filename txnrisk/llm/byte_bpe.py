@@ -1,7 +1,6 @@
 """Byte-level BPE by a file of ranks: texts to ids with their byte offsets, and ids back to bytes."""
 
 import base64
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -53,6 +52,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pretokenizer: Pretokenizer):
         self._merger = PairMerger(ranks)
+        self._merged = PieceCache()
         self._pretokenizer = pretokenizer
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
@@ -60,7 +60,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         data, text_offsets = byte_view(texts)
-        ids = self._merged.encode(data, text_offsets, self._pretokenizer.piece_starts(data, text_offsets))
+        piece_starts = self._pretokenizer.piece_starts(data, text_offsets)
+        ids = self._merged.encode(data, text_offsets, piece_starts, self._merger.encode)
         starts = offsets_of(self._token_lengths.take(ids.values.to_numpy()))[:-1]
         starts -= np.repeat(text_offsets[:-1], ids.value_lengths().to_numpy())
         offsets = pa.ListArray.from_arrays(ids.offsets, starts.astype(np.int32))
@@ -75,10 +76,6 @@ class Codec:
         is_whole[np.searchsorted(bounds, np.flatnonzero(tokens.is_null()), "right") - 1] = False
         return pc.if_else(is_whole, binary_array(data, token_offsets[bounds]).cast(pa.binary()), None)
 
-    @cached_property
-    def _merged(self) -> PieceCache:
-        return PieceCache(self._merger.encode)
-
 
 def load_codec(ranks_path: str) -> Codec:
     """Read a file whose lines are a token in base 64 and its rank."""

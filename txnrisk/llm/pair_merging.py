@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from txnrisk.llm.batches import byte_view, offsets_of
+from txnrisk.llm.batches import as_bytes, byte_view, offsets_of
 
 # Pieces up to this length are merged side by side, one pair each per pass. Longer ones would need too many passes.
 MAX_SHORT_BYTES = 32
@@ -29,11 +29,11 @@ class PairMerger:
         self._pairs = pd.Index(list(pairs), np.int64)
         self._pair_ranks = np.array([*pairs.values(), NO_RANK])
 
-    def encode(self, pieces: list[bytes]) -> pa.ListArray:
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
         ranks = self._ranks
-        alone = np.array([len(piece) > MAX_SHORT_BYTES or piece in ranks for piece in pieces], bool)
-        together = self._merge_side_by_side(pa.array(pieces, pa.large_binary()).filter(~alone))
-        singly = pa.array([merge_pairs(pieces[at], ranks) for at in np.flatnonzero(alone)], together.type)
+        alone = np.array([len(piece) > MAX_SHORT_BYTES or piece in ranks for piece in as_bytes(pieces)], bool)
+        together = self._merge_side_by_side(pieces.filter(~alone))
+        singly = pa.array([merge_pairs(piece, ranks) for piece in as_bytes(pieces.filter(alone))], together.type)
         return pa.concat_arrays([together, singly]).take(np.argsort(np.argsort(alone, kind="stable")))
 
     def _merge_side_by_side(self, pieces: pa.Array) -> pa.ListArray:

@@ -4,40 +4,51 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from txnrisk.llm.batches import as_bytes, binary_array, byte_view
+from txnrisk.llm.batches import binary_array
 
-MAX_CACHE_BYTES = 128 << 20
-
-# What a dictionary entry of two byte strings takes beyond their contents.
-ENTRY_BYTES = 130
+# About 800,000 words.
+MAX_CACHE_BYTES = 32 << 20
 
 
 class PieceCache:
-    """A task's memory of the ids of the pieces that it has met. It starts afresh when it outgrows ``max_bytes``."""
+    """A task's memory of the ids of the pieces that it has met. It starts afresh when it outgrows ``max_bytes``.
 
-    def __init__(self, encode: Callable[[list[bytes]], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
-        self._encode = encode
-        self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+    Pieces and ids are kept in two flat arrays, which take a fifth of the memory of a dictionary.
+    """
 
-    def encode(self, data: np.ndarray, text_offsets: np.ndarray, piece_starts: np.ndarray) -> pa.ListArray:
+    def __init__(self, max_bytes: int = MAX_CACHE_BYTES):
+        self._max_bytes = max_bytes
+        self._forget()
+
+    def encode(
+        self,
+        data: np.ndarray,
+        text_offsets: np.ndarray,
+        piece_starts: np.ndarray,
+        encode_pieces: Callable[[pa.Array], pa.ListArray],
+    ) -> pa.ListArray:
         """The ids of each text. ``piece_starts`` are ascending offsets that include every text's first byte."""
         cuts = np.append(piece_starts, len(data))
         pieces = binary_array(data, cuts).dictionary_encode()
-        packed, offsets = byte_view(self._packed_ids(as_bytes(pieces.dictionary)).take(pieces.indices))
-        ids = packed.view(np.int32)
-        return pa.ListArray.from_arrays(offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize, ids)
-
-    def _packed_ids(self, distinct: list[bytes]) -> pa.Array:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        missing = [piece for piece in distinct if piece not in known]
-        if missing:
-            encoded = self._encode(missing)
-            ids = encoded.values.to_numpy()
-            known.update(zip(missing, as_bytes(binary_array(ids, encoded.offsets.to_numpy() * ids.itemsize))))
-            self._bytes += sum(map(len, missing)) + ids.nbytes + ENTRY_BYTES * len(missing)
-        return pa.array([known[piece] for piece in distinct], pa.large_binary())
+        entries = self._entries_of(pieces.dictionary, encode_pieces)
+        ids = self._ids.take(entries).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+
+    def _entries_of(self, distinct: pa.Array, encode_pieces: Callable[[pa.Array], pa.ListArray]) -> np.ndarray:
+        """Where each piece is in the cache, after adding those that were not."""
+        if self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
+        matches = pc.index_in(self._pieces, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        missing = distinct.filter(entries < 0)
+        if len(missing):
+            entries[entries < 0] = len(self._pieces) + np.arange(len(missing))
+            self._ids = pa.concat_arrays([self._ids, encode_pieces(missing)])
+            self._pieces = pa.concat_arrays([self._pieces, missing])
+        return entries
+
+    def _forget(self) -> None:
+        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))

@@ -3,8 +3,7 @@
 import hashlib
 import json
 import os
-from functools import cached_property, partial
-from itertools import batched
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from txnrisk.llm.batches import byte_view
+from txnrisk.llm.batches import binary_array, byte_view, offsets_of
 from txnrisk.llm.piece_cache import PieceCache
 
 # The first UTF-8 bytes of all non-ASCII white space: of two-byte characters, and the range for three-byte ones.
@@ -37,7 +36,8 @@ WORD_LOCAL_NORMALIZERS = (
 # Marks that begin a new piece when they follow a lower-case letter.
 CLAUSE_MARKS = ".,;:!?"
 
-PIECES_PER_CALL = 128
+# The library takes this many texts in a call, and short words are joined to texts of this many.
+TEXTS_PER_CALL = WORDS_PER_TEXT = 128
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -66,13 +66,15 @@ class LibraryTokenizer:
         self.version = hashlib.sha256(f"{suffix} {release} ".encode() + self._content).hexdigest()
         self.encodes_words_alone = _encodes_words_alone(settings)
         self.ignores_spacing = self.encodes_words_alone and WORD_SPLIT in _steps(settings, "pre_tokenizer")
+        self._keeps_bytes = self.encodes_words_alone and _keeps_bytes(settings)
+        self._words = PieceCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text. Where the tokenizer's settings allow it, each distinct word is encoded once."""
         if not self.encodes_words_alone:
-            return self._encode_each(texts.to_pylist())
+            return self._encode_each(texts)
         data, offsets = byte_view(texts)
-        return self._words.encode(data, offsets, _word_starts(data, offsets))
+        return self._words.encode(data, offsets, _word_starts(data, offsets), self._encode_words)
 
     @cached_property
     def _library(self):
@@ -86,16 +88,30 @@ class LibraryTokenizer:
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
     @cached_property
-    def _words(self) -> PieceCache:
-        return PieceCache(lambda words: self._encode_each([word.decode() for word in words]))
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+    def _token_bytes(self) -> np.ndarray:
+        lengths = {token_id: len(token) for token, token_id in self._library.get_vocab().items()}
+        return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library is twice as fast on long texts. Where tokens show their lengths, words are encoded joined."""
+        if not self._keeps_bytes:
+            return self._encode_each(words)
+        data, offsets = byte_view(words)
+        can_join = np.isin(offsets, _word_starts(data, offsets[:1]))
+        can_join[::WORDS_PER_TEXT] = False
+        ids = self._encode_each(binary_array(data, offsets[~can_join])).flatten()
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        strings, list_type = texts.cast(pa.large_string()), pa.list_(pa.int32())
+        calls = (strings[first : first + TEXTS_PER_CALL] for first in range(0, len(texts), TEXTS_PER_CALL))
+        ids = [pa.array(self._call_library(some.to_pylist()), list_type) for some in calls]
+        return pa.chunked_array(ids, list_type).combine_chunks()
+
+    def _call_library(self, texts: list[str]) -> list[list[int]]:
         if self._is_json:
-            encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
-            ids = [encoding.ids for some in batched(texts, PIECES_PER_CALL) for encoding in encode(some)]
-        else:
-            ids = self._library.encode(texts, num_threads=1)
-        return pa.array(ids, pa.list_(pa.int32()))
+            return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._library.encode(texts, num_threads=1)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -132,3 +148,14 @@ def _encodes_words_alone(settings: dict) -> bool:
         and all(set(token["content"]).isdisjoint(" " + CLAUSE_MARKS) for token in added)
         and not settings["model"].get("dropout")
     )
+
+
+def _keeps_bytes(settings: dict) -> bool:
+    """Whether each byte of a text becomes one character of one token."""
+    model = settings["model"]
+    return (
+        settings["pre_tokenizer"]["type"] == "ByteLevel"
+        and not (settings["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(character in model["vocab"] for character in tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and all(token["content"].isascii() and not token["lstrip"] for token in settings["added_tokens"])
+    )
