@@ -1,6 +1,10 @@
-"""Dashboard figures of the scoring service, from its call log. The windowed ones also run on streams."""
+"""Dashboard figures of the scoring service, from its call log.
 
-from pyspark.sql import DataFrame
+Calls are summed in five-second cells before they are spread over the sliding windows. The figures of two sets
+of calls can be merged, so a stream only has to summarise each micro-batch.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import constant
@@ -17,12 +21,13 @@ BUCKET_EDGES = {
     "score": (0.0, 0.01, 0.02, 0.05, 0.08, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0),
     "latency_ms": (2.0, 5.0, 10.0, 20.0, 30.0, 50.0, 75.0, 100.0, 250.0, 500.0),
 }
+MOST_EDGES = max(map(len, BUCKET_EDGES.values()))
 
 
 def successful_calls(log: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Each answered call once.
 
-    On a stream, ``max_lateness`` (such as ``"1 day"``) lets Spark forget older calls and windows, at the
+    On a stream, ``max_lateness`` (such as ``"1 day"``) lets Spark forget older calls, at the
     price of dropping rows that come later than that. By default nothing is dropped.
     """
     calls = log.where("http_status = 200").select("call_id", "logged_at", "outcome", *BUCKET_EDGES)
@@ -31,17 +36,25 @@ def successful_calls(log: DataFrame, max_lateness: str | None = None) -> DataFra
     return calls.dropDuplicates(["call_id", "logged_at"])
 
 
-def _by_window(calls: DataFrame, *more_keys: str):
-    return calls.groupBy(F.window("logged_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"), *more_keys)
+def _cells_in_windows(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
+    """The ``sums`` of each cell of time, once for every ``window_start`` whose window holds the cell."""
+    cells = rows.groupBy(F.window("logged_at", f"{SLIDE_SECONDS} seconds").start.alias("cell"), *keys).agg(*sums)
+    windows = F.window("cell", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    return cells.withColumn("window_start", windows.start)
 
 
 def decision_rates(calls: DataFrame) -> DataFrame:
     """Requests per second and the blocked share, in sliding windows."""
+    sums = F.expr("count(*) as n_requests"), F.expr("count_if(outcome = 'block') as n_blocked")
+    return merge_decision_rates(_cells_in_windows(calls, [], *sums))
+
+
+def merge_decision_rates(parts: DataFrame) -> DataFrame:
     return (
-        _by_window(calls)
-        .agg(F.expr("count(*) as n_requests"), F.expr("count_if(outcome = 'block') as n_blocked"))
+        parts.groupBy("window_start")
+        .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_blocked").alias("n_blocked"))
         .selectExpr(
-            "window.start as window_start",
+            "window_start",
             "n_requests",
             f"n_requests / {WINDOW_SECONDS} as requests_per_second",
             "n_blocked",
@@ -52,21 +65,26 @@ def decision_rates(calls: DataFrame) -> DataFrame:
 
 def histograms(calls: DataFrame) -> DataFrame:
     """For each sliding window and metric, how many values are at or below each bucket edge."""
-    n_edges = max(map(len, BUCKET_EDGES.values()))
     values = (
         calls.unpivot("logged_at", list(BUCKET_EDGES), "metric_name", "value")
         .dropna(subset="value")
         .withColumn("bucket", F.size(F.filter(_edges(), lambda edge: edge < F.col("value"))))
     )
+    counts = F.array(*(F.count_if(F.col("bucket") <= i) for i in range(MOST_EDGES))).alias("cumulative_counts")
+    sums = F.count("*").alias("n_values"), F.sum("value").alias("value_sum"), counts
+    return merge_histograms(_cells_in_windows(values, ["metric_name"], *sums))
+
+
+def merge_histograms(parts: DataFrame) -> DataFrame:
     return (
-        _by_window(values, "metric_name")
+        parts.groupBy("window_start", "metric_name")
         .agg(
-            F.count("*").alias("n_values"),
-            F.sum("value").alias("value_sum"),
-            F.array(*(F.count_if(F.col("bucket") <= i) for i in range(n_edges))).alias("counts"),
+            F.sum("n_values").alias("n_values"),
+            F.sum("value_sum").alias("value_sum"),
+            F.array(*(F.sum(F.get("cumulative_counts", i)) for i in range(MOST_EDGES))).alias("counts"),
         )
         .select(
-            F.col("window.start").alias("window_start"),
+            "window_start",
             "metric_name",
             "n_values",
             "value_sum",
@@ -76,7 +94,7 @@ def histograms(calls: DataFrame) -> DataFrame:
 
 
 def histogram_quantiles(windows: DataFrame) -> DataFrame:
-    """Quantiles from ``histograms``: linear inside a bucket, and the last edge for values beyond it."""
+    """Add quantiles to ``histograms``: linear inside a bucket, and the last edge for values beyond it."""
 
     def quantile(q: float) -> str:
         rank = f"{q}d * n_values"
@@ -86,7 +104,7 @@ def histogram_quantiles(windows: DataFrame) -> DataFrame:
         return f"coalesce({low} + ({high} - {low}) * ({rank} - {below}) / ({through} - {below}), array_max(edges))"
 
     return windows.withColumn("edges", _edges()).selectExpr(
-        "window_start", "metric_name", "n_values", *(f"{quantile(q)} as {name}" for name, q in QUANTILES.items())
+        *windows.columns, *(f"{quantile(q)} as {name}" for name, q in QUANTILES.items())
     )
 
 

@@ -1,13 +1,13 @@
-"""Streams whose result does not depend on the order of rows, aggregated in Spark's state store."""
+"""Streams whose result does not depend on the order of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordered import newest_per_key
 from txnrisk.sources.messages import decode_messages
-from txnrisk.sources.workspace import Workspace
+from txnrisk.sources.workspace import Fold, Workspace
 from txnrisk.streaming.consumer import Consumer
 
 
@@ -27,6 +27,18 @@ class Upserter(Consumer):
         return self._table.read().drop("batch_no")
 
 
+class Accumulator(Consumer):
+    """Keeps a ``table`` of figures that add up: each micro-batch appends its summary, and ``merge`` combines them."""
+
+    def __init__(self, folder: Workspace, summarise: Callable[[DataFrame], DataFrame], merge: Fold):
+        super().__init__(folder)
+        self.table = folder.table("rows", fold=merge)
+        self._summarise = summarise
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.table.append(self._summarise(batch), number)
+
+
 def labelled_messages(messages: DataFrame, labels: DataFrame) -> DataFrame:
     """Each transaction's first message with its latest label, whichever of them arrives first.
 
