@@ -39,6 +39,9 @@ FURNITURE_WORDS = frozenset(
 QUALIFIERS = frozenset("category has no tag with without".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# How many times the words of an article element, or of a container with a headline, count.
+MARKED_BONUS = 3
+
 
 class Token(NamedTuple):
     """``kind`` is word, link word, block, inline, link or furniture; ``place`` is the nearest block element.
@@ -64,10 +67,13 @@ class Page(NamedTuple):
     containers: list[Container]
 
     def wordiest_container(self) -> int:
-        """The first container with the most words of its own outside links."""
+        """The first container with the most words of its own outside links. Articles and headlines get a bonus."""
+        marked = {token.container for token in self.tokens if token.place == "h1"}
+        marked.update(number for number, container in enumerate(self.containers) if container.tag == "article")
         words = [0] * len(self.containers)
         for token in self.tokens:
-            words[token.container] += token.n_words * (token.kind == "word")
+            if token.kind == "word":
+                words[token.container] += token.n_words * (MARKED_BONUS if token.container in marked else 1)
         return words.index(max(words))
 
     def article_around(self, container: int) -> int:
