@@ -106,3 +106,11 @@ def test_reports_when_the_champion_has_scored_nothing(spark, tiny_data_dir, tmp_
     assert_matches_sql(contests, evaluation_sql.CHAMPION_CHALLENGER, data)
     assert {row.promoted for row in by_key(contests, "model_version").values()} == {champion is None}
     assert evaluation.daily_alert_queue(spark, data).isEmpty()
+
+
+def test_costs_take_amounts_of_any_size(spark):
+    schema = "score double, is_fraud int, transaction_amt double, threshold double"
+    rows = frame(spark, schema, [(0.1, 1, 4e-10, 0.5), (0.9, 1, 1e300, 0.5)])
+    assert column(costs.threshold_sweep(rows, n_steps=2), "total_cost", "grid_no") == [0, 4e-10, 1e300]
+    point = costs.operating_points(rows).first()
+    assert (point.total_cost, point.fraud_amount_recall) == (4e-10, 1)

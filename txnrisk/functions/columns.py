@@ -60,11 +60,6 @@ def with_card_id(rows: DataFrame, card_columns: Sequence[str] = ("card1",)) -> D
     return rows.withColumn("card_id", F.expr(f"concat_ws('|', {', '.join(parts)})"))
 
 
-def money(amount: Column | str) -> Column:
-    """An amount in the type that sums are kept in."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
-
-
 def split_amount(amount: str) -> tuple[str, str]:
     """SQL for an amount if it is plain, else 0; and for the amount if it is not, else null.
 
@@ -75,9 +70,17 @@ def split_amount(amount: str) -> tuple[str, str]:
     return f"if({is_plain}, {amount}, 0d)", f"if({is_plain}, null, double({amount}))"
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of a group's amounts as a double; 0 if it has none."""
-    return F.coalesce(F.sum(money(amount)).cast("double"), F.lit(0.0))
+def amount_sums(amount: str) -> tuple[Column, Column]:
+    """A group's total of an SQL amount, in parts that can be summed further: the exact ``amount``, and the ``rest``."""
+    plain, other = map(F.expr, split_amount(amount))
+    exact = F.coalesce(F.sum(plain.cast(MONEY)), F.lit(0)).cast(MONEY)
+    return exact.alias("amount"), F.coalesce(F.sum(other), F.lit(0.0)).alias("rest")
+
+
+def money_sum(amount: str) -> Column:
+    """A group's total of an SQL amount as a double; 0 if it has none."""
+    exact, rest = amount_sums(amount)
+    return exact.cast("double") + rest
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

@@ -14,7 +14,7 @@ key-value store is loaded with, gathers a card's week into lists.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import MONEY, as_timestamp, money, period_no, split_amount, text_sql, with_card_id
+from txnrisk.functions.columns import MONEY, amount_sums, as_timestamp, period_no, split_amount, text_sql, with_card_id
 from txnrisk.operators.ordered import newest_per_key
 from txnrisk.operators.skew import lookup_join, stage_if_large, with_key_in
 from txnrisk.operators.velocity import WINDOWS
@@ -23,17 +23,16 @@ from txnrisk.schema import DAY
 # Events older than this, counted from the card's last one, can no longer fall in any window.
 HORIZON = max(WINDOWS.values())
 
-PLAIN_AMOUNT, OTHER_AMOUNT = split_amount("transaction_amt")
-
 
 def as_entries(transactions: DataFrame) -> DataFrame:
     """One state entry for each transaction."""
+    plain, other = split_amount("transaction_amt")
     return with_card_id(transactions).selectExpr(
         "card_id",
         "transaction_dt as last_dt",
         "1L as lifetime_count",
-        f"cast({PLAIN_AMOUNT} as {MONEY}) as lifetime_sum",
-        f"{OTHER_AMOUNT} as lifetime_rest",
+        f"cast({plain} as {MONEY}) as lifetime_sum",
+        f"{other} as lifetime_rest",
         "transaction_dt",
         "transaction_id",
         "transaction_amt",
@@ -185,8 +184,7 @@ def _per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("card_id", "day_no").agg(
         F.max("transaction_dt").alias("last_dt"),
         F.count("*").alias("n_rows"),
-        money(F.sum(money(F.expr(PLAIN_AMOUNT)))).alias("amount"),
-        F.expr(f"coalesce(sum({OTHER_AMOUNT}), 0) as rest"),
+        *amount_sums("transaction_amt"),
     )
 
 

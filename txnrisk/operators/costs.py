@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import money, money_sum, share
+from txnrisk.functions.columns import amount_sums, money_sum, share
 from txnrisk.operators.ordered import fill_bins
 from txnrisk.operators.ranking import grid_cell_sql
 
@@ -30,7 +30,7 @@ def threshold_sweep(
     ``cost_block_none``, the same on all rows of a group, is its whole fraud amount.
     """
     cells = scored.groupBy(*by, F.expr(f"{grid_cell_sql(n_steps)} as grid_no")).agg(
-        money(F.sum(money(F.expr("if(is_fraud = 1, transaction_amt, null)")))).alias("fraud_amount"),
+        *amount_sums("if(is_fraud = 1, transaction_amt, 0)"),
         F.expr("count_if(is_fraud = 0) as n_legitimate"),
     )
     grid = Window.partitionBy(*by).orderBy("grid_no")
@@ -38,8 +38,11 @@ def threshold_sweep(
     def total(name, first, last):
         return F.coalesce(F.sum(name).over(grid.rowsBetween(first, last)), F.lit(0))
 
+    def fraud_amount(first, last):
+        return total("amount", first, last).cast("double") + total("rest", first, last)
+
     below, everything = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.unboundedFollowing)
-    missed = total("fraud_amount", *below).cast("double")
+    missed = fraud_amount(*below)
     false_blocks = total("n_legitimate", *everything) - total("n_legitimate", *below)
     return fill_bins(cells, by, "grid_no", n_steps + 1).select(
         *by,
@@ -48,7 +51,7 @@ def threshold_sweep(
         missed.alias("missed_fraud_amount"),
         false_blocks.alias("n_false_blocks"),
         (missed + false_blocks * false_block_cost).alias("total_cost"),
-        total("fraud_amount", *everything).cast("double").alias("cost_block_none"),
+        fraud_amount(*everything).alias("cost_block_none"),
     )
 
 
@@ -70,7 +73,9 @@ def operating_points(
 ) -> DataFrame:
     """Blocks, catches, misses and cost at the rows' own ``threshold``."""
     blocked, fraud = F.col("score") >= F.col("threshold"), F.col("is_fraud") == 1
-    caught, missed = (money_sum(F.when(fraud & side, F.col("transaction_amt"))) for side in (blocked, ~blocked))
+    caught, missed = (
+        money_sum(f"if(is_fraud = 1 and score {side} threshold, transaction_amt, 0)") for side in (">=", "<")
+    )
     tp, fp, fn = F.count_if(blocked & fraud), F.count_if(blocked & ~fraud), F.count_if(~blocked & fraud)
     return scored.groupBy(*by, "threshold").agg(
         F.count_if(blocked).alias("n_blocked"),
