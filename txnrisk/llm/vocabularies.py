@@ -84,6 +84,9 @@ class LibraryTokenizer:
             tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
+            if hasattr(tokenizer.model, "_resize_cache"):
+                # The library's own word cache outlives its tokenizer, so a worker would grow with every task.
+                tokenizer.model._resize_cache(0)
             return tokenizer
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
