@@ -45,11 +45,11 @@ class Shard(NamedTuple):
 
     @classmethod
     def of(cls, number: int, doc_ids: Sequence[int], documents: Sequence[np.ndarray]) -> Self:
-        ids = np.concatenate(documents)
+        is_narrow = all(document.max(initial=0) < 1 << 16 for document in documents)
+        ids = np.concatenate(documents, dtype="<u2" if is_narrow else "<u4", casting="unsafe")
         keys = np.array(doc_ids, np.int64).view(np.uint64)
         boundaries = EliasFano.encode(offsets_of([len(document) for document in documents]))
-        narrow = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
-        return cls(number, doc_ids[0], narrow, boundaries, EliasFano.encode(keys - keys[0]))
+        return cls(number, doc_ids[0], ids, boundaries, EliasFano.encode(keys - keys[0]))
 
     @classmethod
     def from_buffer(cls, buffer) -> Self:
@@ -94,7 +94,8 @@ def write_token_files(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = _filled_groups(_encoded(batches, tokenizer, end_id), shard_tokens)
         for number, group in enumerate(groups, TaskContext.get().partitionId() << 32):
-            yield pa.record_batch({"content": [Shard.of(number, *zip(*group)).to_bytes()]})
+            content = np.frombuffer(Shard.of(number, *zip(*group)).to_bytes(), np.uint8)
+            yield pa.record_batch({"content": binary_array(content, offsets_of([len(content)])).cast(pa.binary())})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna(subset="doc_id")
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -132,6 +133,9 @@ def _encoded(
             encoded = tokenizer.encode(batch["text"][rows])
             lengths = encoded.value_lengths().to_numpy()
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
+            ids = ids.astype(np.min_scalar_type(ids.max()))
+            # Arrow would keep the chunk's freed buffers, although the shard that grows next cannot use them.
+            pa.default_memory_pool().release_unused()
             yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ids, np.cumsum(lengths + 1)))
 
 
