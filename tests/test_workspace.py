@@ -6,7 +6,7 @@ from txnrisk.plans.features import velocity_feature_table
 from txnrisk.session import concurrently
 from txnrisk.sources import files
 from txnrisk.sources import workspace as workspace_module
-from txnrisk.sources.scratch import shared_folder, short_lived_staging, stage
+from txnrisk.sources.scratch import shared_folder, short_lived_staging, stage, stage_and_test
 from txnrisk.sources.workspace import Workspace
 
 
@@ -67,6 +67,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in Workspace(spark).root
 
 
+@pytest.mark.parametrize(
+    ("kept", "condition", "expected"),
+    [("true", "id = 2", True), ("true", "id > 2", False), ("id > 2", "true", False), ("false", "true", False)],
+)
+def test_a_write_tells_whether_any_row_meets_a_condition(spark, kept, condition, expected):
+    rows = spark.range(3).where(kept).join(spark.range(3).repartition(2), "id")
+    staged, is_met = stage_and_test(rows, condition)
+    assert (ids(staged), is_met) == (ids(rows), expected)
+
+
 def test_short_lived_staging_removes_only_its_own_files(spark):
     kept = stage(spark.range(3))
     with short_lived_staging():

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.sources import files
 
@@ -47,6 +48,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_test(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, bool]:
+    """``stage``, and whether any row meets the SQL ``condition``. The write itself tells, so a loop saves a job."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.expr(f"count_if({condition}) as n_rows")))
+    return staged, observation.get["n_rows"] > 0
+
+
 @contextmanager
 def short_lived_staging() -> Iterator[None]:
     """Remove what is staged inside the block when it ends, so that a long-running stream does not pile it up."""
