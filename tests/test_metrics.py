@@ -30,6 +30,14 @@ def test_known_ranking_and_costs(spark):
     assert (point.tp, point.fp, point.fn, point.total_cost) == (1, 0, 1, 100)
 
 
+def test_metrics_and_curve_come_from_one_ordering_of_the_scores(spark):
+    rows = scored(spark, [0, 0, 1, 1, None], [0.1, 0.4, 0.4, 0.8, 0.3])
+    metrics, curve = ranking.metrics_and_curve(rows, ["model"])
+    assert metrics.collect() == ranking.ranking_metrics(rows, ["model"]).collect()
+    assert sorted(curve.collect()) == sorted(ranking.precision_recall_curve(rows, ["model"]).collect())
+    assert set(metrics.inputFiles()) == set(curve.inputFiles()) != set(rows.inputFiles())
+
+
 def test_metrics_match_brute_force_with_ties(spark, any_slicing):
     rng = random.Random(1)
     scores = [round(rng.random(), 2) for _ in range(300)]

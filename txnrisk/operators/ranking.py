@@ -45,7 +45,25 @@ def _score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall at every distinct score."""
-    return _from_the_top(_score_counts(scored, by), by, all_frauds="frauds").select(
+    return _curve(_from_the_top(_score_counts(scored, by), by, all_frauds="frauds"), by)
+
+
+def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact average precision, ROC-AUC, lift, Brier score and saturation.
+
+    Rows without a label count in ``n_scored`` and in nothing else.
+    """
+    return _metrics(_from_the_top(_score_counts(scored, by), by), by)
+
+
+def metrics_and_curve(scored: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``ranking_metrics`` and ``precision_recall_curve``, for which the scores are counted and ordered only once."""
+    ranked = stage(_from_the_top(_score_counts(scored, by), by, all_frauds="frauds"))
+    return _metrics(ranked, by), _curve(ranked, by)
+
+
+def _curve(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    return ranked.select(
         *by,
         "score",
         "n_flagged",
@@ -55,14 +73,9 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact average precision, ROC-AUC, lift, Brier score and saturation.
-
-    Rows without a label count in ``n_scored`` and in nothing else.
-    """
+def _metrics(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
-        _from_the_top(_score_counts(scored, by), by)
-        .groupBy(*by)
+        ranked.groupBy(*by)
         .agg(
             F.expr("sum(n_scored) as n_scored"),
             F.expr("sum(n) as n_rows"),

@@ -240,10 +240,11 @@ def _train_version(tables: InputTables, workspace: Workspace, boosting: Boosting
 
 
 def _ranking_reports(scored: DataFrame, by: list[str]) -> dict[str, Callable[[], DataFrame]]:
+    metrics, curve = ranking.metrics_and_curve(scored, by)
     return {
-        "metrics": lambda: ranking.ranking_metrics(scored, by),
+        "metrics": lambda: metrics,
         "precision_at_k": lambda: ranking.precision_at_budgets(scored, by),
-        "pr_curve": lambda: ranking.precision_recall_curve(scored, by),
+        "pr_curve": lambda: curve,
     }
 
 
