@@ -26,3 +26,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes with any file at or below these paths. Files are listed, not read."""
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

@@ -89,8 +89,7 @@ class InputTables:
         """A text that changes with any file of the history or of ``more_tables``. Files are listed, not read."""
         names = ("card_transactions", "txn_identities", *more_tables)
         paths = [f"{self.data_dir}/{name}.{suffix}" for name in names for suffix in FORMATS if self.has(name, [suffix])]
-        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        return files.fingerprint(self.spark, paths)
 
     def payments(self) -> DataFrame:
         """Id, time, amount and card: enough for all velocity features but the two flags, and no join."""
