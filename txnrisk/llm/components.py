@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.skew import lookup_join
-from txnrisk.sources.scratch import stage
+from txnrisk.sources.scratch import stage_and_test
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -13,9 +13,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Links are moved towards smaller nodes until every component is a star. The number of steps grows with the
     logarithm of a component's size, even for chains, and the centres of large stars are salted.
     """
-    edges = stage(links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root", "true as moved"))
-    while not edges.where("moved").isEmpty():
-        edges = stage(_small_star(_large_star(edges)))
+    edges, may_move = stage_and_test(links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root"))
+    while may_move:
+        edges, may_move = stage_and_test(_small_star(_large_star(edges)), "moved")
     return edges.drop("moved")
 
 
