@@ -219,6 +219,16 @@ def test_only_distinct_misses_are_added_to_the_cache(spark, tmp_path, tiny_slice
     assert count(later, WORDS) == ([True, True], 5)
 
 
+def test_the_additions_of_many_runs_are_merged_without_losing_a_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txnrisk.sources.workspace.MAX_PARTS", 2)
+    texts = ["one", "one two", "one two three"]
+    for text in texts:
+        count_tokens(documents(spark, [text]), vocabulary_path(PIECES), str(tmp_path))
+    assert len({Path(path).parent for path in Table(spark, str(tmp_path)).scan().inputFiles()}) <= 2
+    counted = in_order(count_tokens(documents(spark, texts), vocabulary_path(PIECES), str(tmp_path)))
+    assert [(row.n_tokens, row.was_cached) for row in counted] == [(len(library_ids(PIECES, t)), True) for t in texts]
+
+
 def test_a_row_without_an_id_is_counted(spark, tmp_path):
     counted = count_tokens(table(spark, [(None, "one two")]), vocabulary_path(PIECES), str(tmp_path))
     assert counted.collect() == [(None, 7, len(library_ids(PIECES, "one two")), False)]

@@ -18,12 +18,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     The digests of the texts are joined to the counts stored in ``cache_dir`` for this tokenizer file and
     library release. One document of each missing digest is encoded, and its count is appended to the cache
     in a single commit. Texts move by id, never by digest, so a huge group of copies makes no huge task.
+    The additions of many runs are merged, so a run reads only a few folders however old the cache is.
 
     A null text counts as empty. Every row is returned, also a repeated one or one without an id. Other
     columns are ignored.
     """
     tokenizer = LibraryTokenizer(tokenizer_path)
-    cache = Table(docs.sparkSession, cache_dir, schema=CACHE_SCHEMA)
+    cache = Table(docs.sparkSession, cache_dir, fold=lambda rows: rows.distinct(), schema=CACHE_SCHEMA)
     # In a struct, a null id joins like any other.
     texts = docs.select(F.struct("doc_id").alias("key"), "text", content_digest(tokenizer).alias("content_digest"))
     digests = stage(
@@ -56,6 +57,6 @@ def _with_stored_counts(digests: DataFrame, cache: Table, version: str) -> DataF
     contents = digests.groupBy("content_digest").agg(F.struct(F.min("key.doc_id").alias("doc_id")).alias("key"))
     if not cache.exists():
         return contents.withColumn("n_tokens", F.lit(None).cast("long"))
-    stored = cache.read().where(F.col("tokenizer_digest") == version)
+    stored = cache.scan().where(F.col("tokenizer_digest") == version)
     counts = stored.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
     return stage(contents.join(counts, "content_digest", "left"))
