@@ -10,7 +10,9 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from txnrisk.llm.batches import map_texts
 from txnrisk.llm.fitting import sampled_ids
 from txnrisk.llm.html_tokens import LISTS, PROSE, Page, Token, tokenize
+from txnrisk.llm.saved_models import Arrays
 
 # What a tag that is never inside an article costs, in words that always are.
 FULL_TAG_COST = 6.5
@@ -61,6 +64,18 @@ class ContentModel:
         blocks = (" ".join("".join(token.text for token in run).split()) for _, run in runs)
         return "\n\n".join(filter(None, blocks))
 
+    def to_arrays(self) -> Arrays:
+        return {
+            "tokens": np.array([(kind, place) for kind, place, _ in self.inside_shares]),
+            "in_core": np.array([in_core for _, _, in_core in self.inside_shares]),
+            "shares": np.array(list(self.inside_shares.values())),
+        }
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> Self:
+        rows = zip(*(arrays[name].tolist() for name in ("tokens", "in_core", "shares")))
+        return cls({(*token, in_core): share for token, in_core, share in rows})
+
 
 def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html") -> DataFrame:
     """Add ``text``, the blocks that the best region touches, joined by blank lines, and ``n_chars``, its length.

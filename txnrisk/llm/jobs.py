@@ -2,6 +2,8 @@
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``pages`` (``page_id``, ``url``, ``html``),
 ``labels`` (``doc_id``, ``quality``) and ``benchmark`` (``item_id``, ``text``), each named ``<table>.parquet``.
+
+A job that is given a ``model_dir`` uses the model stored there. If there is none, it fits one and stores it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from txnrisk.llm.byte_bpe import encode_and_decode
 from txnrisk.llm.decontamination import flag_contaminated
 from txnrisk.llm.fitting import is_held_out
-from txnrisk.llm.html_extraction import extract_main_text, fit_content_model
-from txnrisk.llm.language_id import fit_language_model, identify_languages
+from txnrisk.llm.html_extraction import ContentModel, extract_main_text, fit_content_model
+from txnrisk.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from txnrisk.llm.near_duplicates import near_duplicate_groups
 from txnrisk.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from txnrisk.llm.quality_rules import apply_quality_rules
+from txnrisk.llm.saved_models import load_or_fit
 from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.token_files import read_token_files, write_token_files
 from txnrisk.llm.url_filter import Rule, filter_urls, looks_like_junk
@@ -32,10 +35,11 @@ URL_RULES = (
 )
 
 
-def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Extract the article of every web page, with weights learned from the pages that mark theirs."""
     pages = read_table(spark, data_dir, "pages")
-    return extract_main_text(pages, fit_content_model(pages)).select("page_id", "url", "text", "n_chars")
+    model = load_or_fit(spark, ContentModel, model_dir, lambda: fit_content_model(pages))
+    return extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +47,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(_texts(spark, data_dir)).drop("text", "clean_text")
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict the main language of every document. The ``held_out`` fifth is never learned from."""
     docs = read_table(spark, data_dir, "documents")
-    predicted = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    model = load_or_fit(spark, LanguageModel, model_dir, lambda: fit_language_model(docs.where(~is_held_out())))
+    predicted = identify_languages(docs, model)
     n_spans = F.size("spans").alias("n_spans")
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", n_spans)
 
@@ -67,10 +72,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document with the quality classifier. The labels of the ``held_out`` fifth are never learned."""
     docs = _texts(spark, data_dir)
-    scored = score_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
+    model = load_or_fit(
+        spark, QualityModel, model_dir, lambda: quality_model(docs, read_table(spark, data_dir, "labels"))
+    )
+    scored = score_quality(docs, model)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -99,8 +107,12 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:

@@ -7,6 +7,7 @@ it while a real switch of language is still found. Forward-backward gives each w
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from txnrisk.llm.batches import (
     with_fields,
 )
 from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids
+from txnrisk.llm.saved_models import Arrays
 
 UNDETERMINED = "und"
 
@@ -65,6 +67,19 @@ class LanguageModel:
         spans = _spans(marginals.argmax(axis=1), lengths, names)
         return pa.StructArray.from_arrays([best, shares, spans], ["lang_pred", "score", "spans"])
 
+    def to_arrays(self) -> Arrays:
+        return {
+            "languages": np.array(self.languages, str),
+            "lexicon": np.array(self.lexicon.to_pylist(), str),
+            "emissions": self.emissions,
+            "transitions": self.transitions,
+        }
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> Self:
+        lexicon = pa.array(arrays["lexicon"].tolist(), pa.string())
+        return cls(arrays["languages"].tolist(), lexicon, arrays["emissions"], arrays["transitions"])
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the language of most words, ``score``, its expected share of them, and ``spans``.

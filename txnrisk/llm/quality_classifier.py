@@ -7,7 +7,7 @@ much attention each deserves, and the score is read from the attention-weighted
 import string
 import zlib
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from txnrisk.llm.batches import as_bytes, byte_view, map_texts, offsets_of, positions_within, split_words, with_fields
 from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids
+from txnrisk.llm.saved_models import Arrays
 
 # Kinds of ASCII characters whose shares describe a passage. All other bytes count as lower-case letters.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "|/\\<>", "#*$%&@^~=+_", "\"'`()[]{}-")
@@ -45,6 +46,15 @@ class QualityModel:
         attention = pa.ListArray.from_arrays(offsets_of(bag_sizes), result.attention.astype(np.float32))
         return pa.StructArray.from_arrays([result.scores.round(9), attention], ["score", "attention"])
 
+    def to_arrays(self) -> Arrays:
+        return {**self.parameters, "feature_means": self.feature_means, "passage_words": np.array(self.passage_words)}
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> Self:
+        parameters = dict(arrays)
+        means, passage_words = parameters.pop("feature_means"), parameters.pop("passage_words")
+        return cls(parameters, means, int(passage_words))
+
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of good quality, and ``attention``, the weight of each passage in order.
