@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import cli
+from txnrisk.functions.literals import records_frame
 from txnrisk.llm.decontamination import drop_contaminated
-from txnrisk.llm.jobs import MIN_QUALITY_SCORE, quality_model, read_table, tokenised
+from txnrisk.llm.jobs import MIN_QUALITY_SCORE, quality_model, read_table, table_path, tokenised
 from txnrisk.llm.near_duplicates import drop_near_duplicates
 from txnrisk.llm.quality_classifier import score_quality
 from txnrisk.llm.quality_rules import apply_quality_rules
-from txnrisk.sources.scratch import stage
+from txnrisk.sources import files
+from txnrisk.sources.scratch import short_lived_staging, stage
+from txnrisk.sources.workspace import Workspace
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+FUNNEL_SCHEMA = "stage_no int, stage_name string, n_in bigint, n_out bigint"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +70,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Like ``run``, but keep each stage's result, so that a stopped run goes on after its last complete stage.
+
+    Results lie in a subfolder of ``work_dir`` that is named after the input files, so changed inputs start
+    afresh; changed code needs a new ``work_dir``. Beside them, ``funnel`` counts what each stage took and kept.
+    """
+    inputs = files.fingerprint(spark, [table_path(sf_dir, name) for name in INPUT_TABLES])
+    folder = Workspace(spark, work_dir).within(f"corpus-{inputs}")
+    docs, funnel = read_table(spark, sf_dir, "documents"), []
+    for number, (name, apply) in enumerate(STAGES, start=1):
+        result = folder.table(f"{number}-{name}")
+        if not result.exists():
+            with short_lived_staging():
+                result.replace(apply(spark, docs, sf_dir))
+        n_in, docs = docs.count(), result.read()
+        funnel.append({"stage_no": number, "stage_name": name, "n_in": n_in, "n_out": docs.count()})
+    folder.table("funnel").replace(records_frame(spark, funnel, FUNNEL_SCHEMA))
+    return docs
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """All columns inside one, ``row``, where an operator's new columns cannot replace them."""
     return docs.select(F.struct("*").alias("row"))
 
 
 if __name__ == "__main__":
-    cli.main(offered={"run": run})
+    cli.main(offered={"run": run, "run_resumably": run_resumably})

@@ -2,12 +2,14 @@
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import write_tables
 from tests.llm.corpus import documents, in_order, junk, prose, table
 from txnrisk.sources.scratch import stage
+from txnrisk.sources.workspace import Workspace
 
 LABELS = "doc_id long, quality int"
 BENCHMARK = "item_id long, text string"
@@ -51,3 +53,30 @@ def test_without_labels_or_benchmark_only_rules_and_copies_remove_documents(spar
 def test_no_documents(spark, tmp_path):
     others = {"labels": table(spark, [(1, 1)], LABELS), "benchmark": table(spark, [(1, prose(1, 20))], BENCHMARK)}
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=documents(spark, []), **others)).isEmpty()
+
+
+def test_a_stopped_run_resumes_unless_its_inputs_have_changed(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def stopping_at(*numbers):
+        chosen = [(name, stop if number in numbers else apply) for number, (name, apply) in enumerate(stages, start=1)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", chosen)
+
+    stages, item, work = corpus_pipeline.STAGES, prose(9, 30), tmp_path / "work"
+    docs = documents(spark, [prose(1, 50), prose(1, 50), None, f"{prose(2, 40)} {item}", prose(3, 50)])
+    others = {"labels": table(spark, [], LABELS), "benchmark": table(spark, [(1, item)], BENCHMARK)}
+    data = write_tables(tmp_path, documents=docs, **others)
+
+    stopping_at(4)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, data, work)
+    stopping_at(1, 2, 3)
+    assert [row.doc_id for row in in_order(corpus_pipeline.run_resumably(spark, data, work))] == [0, 4]
+    [folder] = work.iterdir()
+    funnel = in_order(Workspace(spark, folder).table("funnel").read(), "stage_no")
+    assert [(row.n_in, row.n_out) for row in funnel] == [(5, 5), (5, 4), (4, 3), (3, 2), (2, 2)]
+
+    docs.write.mode("append").parquet(f"{data}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, data, work)
