@@ -51,7 +51,7 @@ class ContentModel:
         return share * token.n_words if token.kind in WORD_KINDS else (share - 1) * FULL_TAG_COST
 
     def main_text(self, html: str) -> str:
-        page = tokenize(html)
+        page = tokenize(html).main_part()
         tokens, wordiest = page.tokens, page.wordiest_container()
         start, stop = best_region(map(self.score, tokens, page.core(page.article_around(wordiest) or wordiest)))
         if start == stop:
@@ -133,6 +133,8 @@ def _prior(kind: str, place: str, in_core: bool) -> float:
         return 0.5 if in_core and place in PROSE else 0.05
     if kind == "link":
         return 0.95 if place in PROSE else 0.7
+    if in_core and kind == "block" and place in LISTS:
+        return 0.995
     if in_core or kind == "inline":
         return 0.97
     if kind == "word":

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import compress
 from typing import NamedTuple
@@ -14,6 +16,7 @@ PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 LISTS = frozenset("caption dd dl dt figcaption figure li ol table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("article div main section td".split())
 OTHER_BLOCKS = frozenset("address body center details fieldset head hgroup hr html summary".split())
+FRAMES = frozenset("body html main".split())
 BLOCKS = FURNITURE | PROSE | LISTS | CONTAINERS | OTHER_BLOCKS
 
 # Elements whose end tag may be left out, and the start tags that end them.
@@ -29,10 +32,10 @@ ENDED_BY = {
 
 # Words in a class, id or role by which an element declares that it is not part of the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe"
-    " widget".split()
+    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo related replies reply share sidebar signup social"
+    " sponsor sponsored subscribe widget".split()
 )
 
 # Words of class names that describe the layout around an element, or its topic, rather than the element.
@@ -42,6 +45,11 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 # How many times the words of an article element, or of a container with a headline, count.
 MARKED_BONUS = 3
 
+# With fewer words than this, a headline and what follows it are a site's name and motto rather than an article.
+MIN_WRAPPED_WORDS = 25
+
+Attributes = list[tuple[str, str | None]]
+
 
 class Token(NamedTuple):
     """``kind`` is word, link word, block, inline, link or furniture; ``place`` is the nearest block element.
@@ -76,6 +84,14 @@ class Page(NamedTuple):
                 words[token.container] += token.n_words * (MARKED_BONUS if token.container in marked else 1)
         return words.index(max(words))
 
+    def main_part(self) -> "Page":
+        """The page without what lies outside its ``main`` element, if it has one and there are words in it."""
+        for number, container in enumerate(self.containers):
+            if container.tag == "main":
+                tokens = list(compress(self.tokens, self.core(number)))
+                return self._replace(tokens=tokens) if _plain_words(tokens) else self
+        return self
+
     def article_around(self, container: int) -> int:
         """The nearest ``article`` element that is or holds the container; 0 if there is none."""
         while container and self.containers[container].tag != "article":
@@ -102,74 +118,130 @@ class Page(NamedTuple):
         return flags
 
 
+class _Progress(NamedTuple):
+    """How much of the page has been read, furniture included. Words in links are not counted."""
+
+    n_tags: int
+    n_headlines: int
+    n_words: int
+
+
 class _Element(NamedTuple):
+    """An open element. Only furniture has an ``opened_at``."""
+
     tag: str
     place: str = "body"
     container: int = 0
     in_link: bool = False
     is_muted: bool = False
+    is_invisible: bool = False
+    opened_at: _Progress | None = None
 
 
 class _Tokenizer(HTMLParser):
-    def __init__(self):
+    """``wrappers`` are the numbers of the start tags whose claim to be furniture is not believed."""
+
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__(convert_charrefs=True)
         self.tokens: list[Token] = []
         self.containers = [Container("", 0)]
         self._open = [_Element("")]
         self._n_open = Counter()
+        self._wrappers = wrappers
+        self._n_tags = self._n_headlines = self._n_words = 0
+        self._headlined_furniture: dict[int, int] = {}
+        self.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+        self.close()
+        for unclosed in self._open:
+            self._weigh(unclosed)
+
+    def likely_wrappers(self) -> set[int]:
+        """The furniture that holds the page's only headlines, and more words than were found outside furniture."""
+        if not self._headlined_furniture or any(token.place == "h1" for token in self.tokens):
+            return set()
+        least = max(MIN_WRAPPED_WORDS, _plain_words(self.tokens) + 1)
+        return {number for number, n_words in self._headlined_furniture.items() if n_words >= least}
 
     def handle_starttag(self, tag, attrs):
         while tag in ENDED_BY.get(self._open[-1].place, ()):
             self.handle_endtag(self._open[-1].place)
         parent, is_block = self._open[-1], tag in BLOCKS
         place = tag if is_block else parent.place
+        self._n_tags += 1
+        opened_at = _Progress(self._n_tags, self._n_headlines, self._n_words) if self._is_aside(tag, attrs) else None
+        self._n_headlines += tag == "h1"
         # A page's main element is content, even inside a form or a wrapper with a misleading name.
         is_muted = tag in INVISIBLE or (parent.is_muted and tag != "main")
+        is_invisible = tag not in FRAMES and (parent.is_invisible or tag in INVISIBLE or _is_hidden(attrs))
         if not is_muted:
-            is_muted = _is_furniture(tag, attrs, in_article=self._n_open["article"] > 0)
-            kind = "furniture" if is_muted else _kind(tag)
+            is_muted = is_invisible or opened_at is not None
+            kind = "furniture" if is_muted else _kind(tag, place)
             self.tokens.append(Token(kind, place, parent.container, " " if tag == "br" else "", 0, is_block))
         if tag in CONTAINERS:
             self.containers.append(Container(tag, parent.container))
         if tag not in VOID:
             container = len(self.containers) - 1 if tag in CONTAINERS else parent.container
-            self._open.append(_Element(tag, place, container, parent.in_link or tag == "a", is_muted))
+            in_link = parent.in_link or _kind(tag, place) == "link"
+            self._open.append(_Element(tag, place, container, in_link, is_muted, is_invisible, opened_at))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
+        if tag == "br":
+            self.handle_starttag(tag, [])
         while self._n_open[tag]:
             closed = self._open.pop()
+            self._weigh(closed)
             self._n_open[closed.tag] -= 1
             if closed.tag == tag:
                 if not closed.is_muted:
-                    self.tokens.append(Token(_kind(tag), closed.place, self._open[-1].container, "", 0, tag in BLOCKS))
+                    kind = _kind(tag, closed.place)
+                    self.tokens.append(Token(kind, closed.place, self._open[-1].container, "", 0, tag in BLOCKS))
                 return
 
     def handle_data(self, data):
         parent = self._open[-1]
+        n_words = 0 if parent.is_invisible else _count_words(data)
+        self._n_words += 0 if parent.in_link else n_words
         if not parent.is_muted:
             kind = "link word" if parent.in_link else "word"
-            self.tokens.append(Token(kind, parent.place, parent.container, data, _count_words(data)))
+            self.tokens.append(Token(kind, parent.place, parent.container, data, n_words))
 
     def parse_marked_section(self, i, report=True):
         """Browsers read ``<![...>`` as a comment, whatever it holds."""
         return self.parse_bogus_comment(i, report)
 
+    def _is_aside(self, tag: str, attrs: Attributes) -> bool:
+        # In a listing, a class such as "comment" only colours the code.
+        if tag in FRAMES or self._n_tags in self._wrappers or (tag not in BLOCKS and self._open[-1].place == "pre"):
+            return False
+        return _is_furniture(tag, attrs, in_article=self._n_open["article"] > 0)
+
+    def _weigh(self, element: _Element) -> None:
+        if (start := element.opened_at) and self._n_headlines > start.n_headlines:
+            self._headlined_furniture[start.n_tags] = self._n_words - start.n_words
+
 
 def tokenize(html: str) -> Page:
     """The tokens of a page, however broken its markup is.
 
     Scripts, styles and comments leave no token. An element that declares itself page furniture, such as a
-    menu or an advert, is markup as a whole: it leaves a single tag.
+    menu or an advert, is markup as a whole: it leaves a single tag. If such an element turns out to hold the
+    article, as a page-wide form or a menu without its end tag does, the page is read again with it as content.
     """
-    tokenizer = _Tokenizer()
-    tokenizer.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    tokenizer.close()
+    tokenizer = _Tokenizer(html)
+    if wrappers := tokenizer.likely_wrappers():
+        tokenizer = _Tokenizer(html, wrappers)
     return Page(tokenizer.tokens, tokenizer.containers)
 
 
-def _kind(tag: str) -> str:
-    return "block" if tag in BLOCKS else "link" if tag == "a" else "inline"
+def _kind(tag: str, place: str) -> str:
+    """A headline often links to its own page, which does not make it navigation."""
+    return "block" if tag in BLOCKS else "link" if tag == "a" and place != "h1" else "inline"
+
+
+def _plain_words(tokens: list[Token]) -> int:
+    """The words outside links and headlines."""
+    return sum(token.n_words for token in tokens if token.kind == "word" and token.place != "h1")
 
 
 def _count_words(text: str) -> int:
@@ -178,16 +250,26 @@ def _count_words(text: str) -> int:
     return max(len(words), sum(map(len, words)) // 10)
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
+def _is_hidden(attrs: Attributes) -> bool:
+    return any(
+        name == "hidden" or (name == "style" and "display:none" in (value or "").lower().replace(" ", ""))
+        for name, value in attrs
+    )
+
+
+@lru_cache(maxsize=4_096)
+def _label_words(label: str) -> tuple[str, ...]:
+    """The words of a name like ``ad-slot``, ``adSlot`` or ``AD_SLOT``; ``sideBar`` also gives ``sidebar``."""
+    return tuple(map(str.lower, re.findall("[A-Z]?[a-z]+", label) + re.findall("[A-Za-z]+", label)))
+
+
+def _is_furniture(tag: str, attrs: Attributes, in_article: bool) -> bool:
     hints = {tag} & FURNITURE
     for name, value in attrs:
-        value = (value or "").lower()
-        if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
+        if (name, value) == ("aria-hidden", "true") and tag in BLOCKS:
             return True
         if name in ("class", "role") or (name == "id" and tag not in PROSE):
-            for words in (re.findall("[a-z]+", label) for label in value.split()):
+            for words in map(_label_words, (value or "").split()):
                 if QUALIFIERS.isdisjoint(words):
                     hints |= FURNITURE_WORDS.intersection(words)
                     in_article |= not ARTICLE_WORDS.isdisjoint(words)
