@@ -56,6 +56,22 @@ def test_a_large_part_is_not_rewritten_for_small_additions(spark, tmp_path, monk
     assert ids(table.read(before=5).where("id < 11")) == [*range(4), 10]
 
 
+def test_a_long_history_is_not_listed_but_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace_module, "COMMITS_PER_FOLDER", 2)
+    monkeypatch.setattr(workspace_module, "MAX_PARTS", 2)
+    table = Workspace(spark, tmp_path).table("total", fold=lambda rows: rows.agg(F.sum("id").alias("id")))
+    for number in range(8):
+        table.append(spark.range(10, 11), number)
+    # Made up for the test: a write that was cut short, alone in its subfolder.
+    (tmp_path / "total" / "00000008" / "00000008-added-0a").mkdir(parents=True)
+
+    listed, child_names = [], files.child_names
+    monkeypatch.setattr(files, "child_names", lambda spark, folder: listed.append(folder) or child_names(spark, folder))
+    assert (ids(table.read()), table.next_number(), ids(table.added(7))) == ([80], 8, [10])
+    assert {folder.removeprefix(table.path) for folder in listed} == {"", "/00000006", "/00000008"}
+    assert [ids(table.read(before=number)) for number in (1, 2, 4)] == [[10], [20], [40]]
+
+
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Workspace(spark, tmp_path).table("nothing").read()

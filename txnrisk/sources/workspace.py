@@ -9,7 +9,7 @@ has one writer at a time.
 import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,6 +24,9 @@ COMMIT_NAME = re.compile(r"(\d+)-(full|added|folded(\d+))-[0-9a-f]+")
 # When a table that has a fold has more parts than this, its newest parts are rewritten as one.
 MAX_PARTS = 8
 
+# Later commits go to subfolders of this many, so that a long stream's history need not be listed.
+COMMITS_PER_FOLDER = 100
+
 FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -37,6 +40,14 @@ class _Commit(NamedTuple):
     path: str
 
 
+def _newest_first(folder: str, names: list[str]) -> list[_Commit]:
+    commits = (
+        _Commit(int(match[1]), math.inf if match[2] == "full" else int(match[3] or 0), f"{folder}/{match[0]}")
+        for match in filter(None, map(COMMIT_NAME.fullmatch, names))
+    )
+    return sorted(commits, reverse=True)
+
+
 class Table:
     """A folder of commits, each either the full contents or rows added to them.
 
@@ -65,11 +76,11 @@ class Table:
         return self.next_number() > 0
 
     def next_number(self) -> int:
-        return next((commit.number + 1 for commit in self._newest_first() if self._is_complete(commit)), 0)
+        return next((part.number + 1 for part in self._parts()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents, or those before commit ``before``."""
-        parts = self._parts(before)
+        parts = list(self._parts(before))
         if not parts:
             raise FileNotFoundError(f"no complete table at {self.path}")
         rows = self._load(parts)
@@ -77,17 +88,19 @@ class Table:
 
     def scan(self, before: int | None = None) -> DataFrame | None:
         """Like ``read``, but without folding, and None if nothing was written."""
-        parts = self._parts(before)
+        parts = list(self._parts(before))
         return self._load(parts) if parts else None
 
     def added(self, number: int) -> DataFrame | None:
         """The rows that were appended as commit ``number``, if there is one."""
-        attempts = (commit for commit in self._newest_first() if (commit.number, commit.span) == (number, 0))
+        folder = self._folder_of(number)
+        commits = _newest_first(folder, files.child_names(self.spark, folder))
+        attempts = (commit for commit in commits if (commit.number, commit.span) == (number, 0))
         return next((self._load([commit]) for commit in attempts if self._is_complete(commit)), None)
 
     def newest_folder(self) -> str:
         """Where the last complete commit is."""
-        return next(filter(self._is_complete, self._newest_first())).path
+        return next(self._parts()).path
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole contents, and return them as read back."""
@@ -99,7 +112,7 @@ class Table:
         written = self.added(number)
         if written is None:
             written = self._write(rows, number, "added")
-            if self._fold and len(parts := self._parts()) > MAX_PARTS:
+            if self._fold and len(parts := list(self._parts())) > MAX_PARTS:
                 self._fold_newest(parts)
         return written
 
@@ -112,26 +125,28 @@ class Table:
         kind = "full" if last == len(parts) - 1 else f"folded{span}"
         self._write(rows.repartitionByRange(*self._order) if self._order else rows, parts[0].number, kind)
 
-    def _newest_first(self) -> list[_Commit]:
-        commits = (
-            _Commit(int(match[1]), math.inf if match[2] == "full" else int(match[3] or 0), f"{self.path}/{match[0]}")
-            for match in filter(None, map(COMMIT_NAME.fullmatch, files.child_names(self.spark, self.path)))
-        )
-        return sorted(commits, reverse=True)
+    def _folder_of(self, number: int) -> str:
+        first = number - number % COMMITS_PER_FOLDER
+        return f"{self.path}/{first:08d}" if first else self.path
 
     def _is_complete(self, commit: _Commit) -> bool:
         return files.exists(self.spark, f"{commit.path}/_SUCCESS")
 
-    def _parts(self, before: float | None = None) -> list[_Commit]:
-        parts = []
-        for commit in self._newest_first():
-            if (before is None or commit.number < before) and self._is_complete(commit):
-                parts.append(commit)
-                before = commit.number - commit.span
-        return parts
+    def _parts(self, before: float | None = None) -> Iterator[_Commit]:
+        """The commits that make up the contents, newest first. Subfolders that a fold stands for are skipped."""
+        before = math.inf if before is None else before
+        names = files.child_names(self.spark, self.path)
+        for first in sorted({0, *map(int, filter(str.isdecimal, names))}, reverse=True):
+            if first >= before:
+                continue
+            folder = self._folder_of(first)
+            for commit in _newest_first(folder, files.child_names(self.spark, folder) if first else names):
+                if commit.number < before and self._is_complete(commit):
+                    yield commit
+                    before = commit.number - commit.span
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._folder_of(number)}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
         writer = in_order.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(path, self._format, **FORMAT_OPTIONS[self._format])
