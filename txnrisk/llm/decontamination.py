@@ -31,7 +31,7 @@ STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
 # Words on each side of a candidate passage. An edited copy may be longer, or be hit a word off its true place.
 MARGIN = 2
 
-# The index is broadcast in parts of at most about this many rows of five numbers; each part costs one scan.
+# The index is broadcast in parts of about this many rows of five numbers, one at a time; each costs one scan.
 MAX_BROADCAST_ROWS = 4_000_000
 
 # A one in every four-bit lane of a long, and in every byte.
@@ -84,8 +84,8 @@ def find_benchmark_items(
 
     probes = _probes(docs, sizes, matching)
     parts = (index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_parts)) == part) for part in range(n_parts))
-    hits = reduce(DataFrame.union, (_passages(probes, part, matching.radius) for part in parts))
-    candidates = stage(hits.groupBy("doc_id", "item", "passage").agg(F.min("place").alias("place")))
+    # Each part is a job of its own. In one plan, all parts would be in memory together.
+    candidates = reduce(DataFrame.union, (stage(_passages(probes, part, matching.radius)) for part in parts))
 
     paired = lookup_join(candidates, items.drop("words", "size"), ["item"], "inner")
     shared = "aggregate(shingles, 0D, (total, s) -> total + if(array_contains(found, s.shingle), s.weight, 0D))"
@@ -212,8 +212,9 @@ def _probes(docs: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
 
 
 def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """(``doc_id``, ``item``, ``place``, ``passage``) for each window within ``radius`` of one of an item's."""
+    """(``doc_id``, ``item``, ``passage``) and its first ``place`` for the windows within ``radius`` of an item's."""
     hits = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
     placed = hits.withColumn("place", F.expr(f"greatest(start - offset - {MARGIN}, 0)"))
     passage = f"slice(words, place + 1, start - offset + n_words + {MARGIN} - place) as passage"
-    return placed.selectExpr("doc_id", "item", "place", passage)
+    passages = placed.selectExpr("doc_id", "item", "place", passage)
+    return passages.groupBy("doc_id", "item", "passage").agg(F.min("place").alias("place"))
