@@ -2,7 +2,7 @@ import pytest
 
 from tests.builders import EVENT_SCHEMA, by_key, frame, in_arrival_order, random_events, stored
 from tests.sql_check import assert_same_rows, records
-from txnrisk.operators.card_state import as_entries, card_states, compact, daily_history
+from txnrisk.operators.card_state import as_entries, card_states, compact, daily_history, entries_for
 from txnrisk.plans.state import build_card_state_store, card_state_history
 from txnrisk.schema import DAY, WEEK
 from txnrisk.sources.state_store import CardStateStore
@@ -21,6 +21,13 @@ def test_old_events_are_evicted_but_still_count(spark):
     assert (state.seen_loc, state.seen_dev) == ([7], ["", "B", "b"])
 
 
+def test_entries_taken_from_a_large_store_do_not_scan_it_again(spark, tiny_slices):
+    events = stored(spark, EVENT_SCHEMA, [(number, number, 1.0, number % 4) for number in range(200)])
+    entries = entries_for(events.where("card1 = 3"), as_entries(events))
+    assert set(entries.inputFiles()).isdisjoint(events.inputFiles())
+    assert sorted(by_key(entries)) == list(range(3, 200, 4))
+
+
 def test_daily_history_matches_brute_force(spark, any_slicing):
     events = random_events(6, 250)
     history = daily_history(stored(spark, EVENT_SCHEMA, events)).collect()

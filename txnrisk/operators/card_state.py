@@ -42,10 +42,10 @@ def as_entries(transactions: DataFrame) -> DataFrame:
 
 
 def entries_for(rows: DataFrame, entries: DataFrame | None) -> DataFrame | None:
-    """The entries of the cards that occur in ``rows``."""
+    """The entries of the cards that occur in ``rows``. A large store is scanned once, however often they are used."""
     if entries is None:
         return None
-    return with_key_in(entries, with_card_id(rows), "card_id")
+    return stage_if_large(with_key_in(entries, with_card_id(rows), "card_id"))
 
 
 def compact(entries: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def arrival_features(messages: DataFrame, state: DataFrame | None = None) -> Dat
     true history can no longer be told, but it is part of the history of the messages that follow it.
     """
     rows = with_card_id(messages)
-    arrivals = _as_history(rows)
+    arrivals = amounts = _as_history(rows)
     if state is not None:
         clocks = state.groupBy("card_id").agg(F.max("last_dt").alias("_last"))
         arrivals = arrivals.unionByName(clocks, allowMissingColumns=True)
@@ -87,8 +87,9 @@ def arrival_features(messages: DataFrame, state: DataFrame | None = None) -> Dat
         arrivals.withColumns({"_seq": F.col("message_id"), "is_late": F.expr("transaction_dt < _at")})
     )
     if state is not None:
-        timeline = timeline.unionByName(_state_timeline(state), allowMissingColumns=True)
-    features = _sweep(timeline, [*rows.columns, "is_late"], WINDOWS)
+        earlier = _state_timeline(state)
+        timeline, amounts = (part.unionByName(earlier, allowMissingColumns=True) for part in (timeline, amounts))
+    features = _sweep(timeline, [*rows.columns, "is_late"], WINDOWS, ExactSums.of(amounts))
     return features.withColumns({name: F.expr(f"if(is_late, null, {name})") for name in VELOCITY_FEATURES})
 
 
@@ -143,16 +144,19 @@ def _with_late_corrections(arrivals: DataFrame) -> DataFrame:
     return with_exits.withColumns(expressions(columns))
 
 
-def _sweep(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int]) -> DataFrame:
+def _sweep(
+    timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int], sums: ExactSums | None = None
+) -> DataFrame:
     """The ``keep`` columns and the features of the rows that ask.
 
     A trailing window is the difference of two running totals, of the events at least one second old and
     of those more than W seconds old. That is linear in a card's rows, where a sliding frame is quadratic.
+    Pass ``sums`` if the amounts can be read more cheaply than by computing the timeline.
     """
     if any(seconds <= 0 for seconds in windows.values()):
         raise ValueError(f"window lengths must be positive, got {dict(windows)}")
     timeline = stage_if_large(timeline)
-    sums = ExactSums.of(timeline)
+    sums = ExactSums.of(timeline) if sums is None else sums
     ages = sorted({1, *(seconds + 1 for seconds in windows.values())})
     totals = _running_totals(sums.with_digits(timeline), ["_count", *sums.columns], ages)
 
