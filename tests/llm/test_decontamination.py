@@ -22,7 +22,7 @@ def shingles_of(words: list[str]) -> list[tuple]:
     return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
 
 
-def brute_force(texts: list, items: list[str]) -> dict[tuple[int, int], float]:
+def brute_force(texts: list, items: list[str], extra_words: int = 0) -> dict[tuple[int, int], float]:
     n_items_with = Counter(shingle for item in items for shingle in set(shingles_of(words_of(item))))
     found = {}
     for doc_id, words in enumerate(map(words_of, texts)):
@@ -31,7 +31,8 @@ def brute_force(texts: list, items: list[str]) -> dict[tuple[int, int], float]:
             weights = [(shingle, 1 / n_items_with[shingle]) for shingle in shingles_of(item)]
             if len(item) >= 5 and everywhere.isdisjoint(shingles_of(item)):
                 continue
-            passages = (set(shingles_of(words[max(at, 0) : at + len(item)])) for at in range(-len(item), len(words)))
+            length = len(item) + extra_words
+            passages = (set(shingles_of(words[max(at, 0) : at + length])) for at in range(-length, len(words)))
             best = max(sum(weight for shingle, weight in weights if shingle in passage) for passage in passages)
             if (similarity := best / sum(weight for _, weight in weights)) >= 0.8:
                 found[doc_id, item_id] = similarity
@@ -78,10 +79,33 @@ def test_recall_and_similarity_of_edited_copies(spark):
         edited = [[*words[:at], "changed", *words[at + 1 :]], words[3:], words[:-3], words[: len(words) // 2]]
         texts.append(f"{prose(1_000 + seed, seed % 23)} {' '.join(rng.choice(edited))} {prose(2_000 + seed, 9)}")
     expected, found = brute_force(texts, items), matches(spark, texts, items)
-    assert len(expected) > 120 and found.keys() <= expected.keys() and len(found) >= 0.9 * len(expected)
+    assert len(expected) > 120 and found.keys() == expected.keys()
     assert [row.similarity for row in found.values()] == pytest.approx([expected[key] for key in found])
 
 
+@pytest.mark.parametrize("radius", [Matching().radius, 0])
+def test_no_copy_that_is_edited_in_the_middle_is_missed(spark, radius):
+    rng, texts = random.Random(2), []
+    items = [prose(length, length) for length in range(15, 90)]
+    for words in map(str.split, items):
+        for n in (2, 3, 4):
+            at = rng.randint(len(words) // 3, 2 * len(words) // 3 - n)
+            head, tail, new = words[:at], words[at:], prose(rng.random(), n).split()
+            for copy in (head + new + tail[n:], head + new + tail, head + tail[n:], tail + head):
+                texts.append(f"{prose(rng.random(), rng.randrange(100))} {' '.join(copy)} {prose(rng.random(), 9)}")
+    expected = brute_force(texts, items, extra_words=4)
+    found = matches(spark, texts, items, matching=Matching(radius=radius))
+    assert 600 < len(expected) < len(texts) and len(found) == len(expected)
+    assert {key: row.similarity for key, row in found.items()} == pytest.approx(expected)
+
+
+def test_an_item_is_found_without_its_long_template(spark):
+    questions = [prose(seed, 20) for seed in range(40)]
+    items = [f"{prose(99, 60)} {question}" for question in questions]
+    texts = [" ".join(item.split()[-24:]) for item in items]
+    assert matches(spark, texts, items).keys() == brute_force(texts, items).keys() == {(at, at) for at in range(40)}
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     item, other = prose(1, 30), prose(2, 30)
     rows = [*[(1, f"{item} {item} {other}")] * 2, (2, None), (None, other)]

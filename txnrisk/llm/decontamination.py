@@ -1,13 +1,14 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. Windows of about an item's length slide over each document, and each gets the SimHash of its words. Item
-   lengths are rounded down to a ladder of sizes, leaving room for the window's stride. Every stretch of that
-   size in the item is indexed, so a verbatim copy always holds a window with an indexed fingerprint.
+1. A window of a shingle's length starts at every word of each document, and gets the SimHash of its words.
+   An item's heaviest shingles, its anchors, are indexed: so many that the others together weigh too little for
+   a match. However a matching copy was edited, it therefore holds a window with an indexed fingerprint.
 2. Fingerprints are cut into blocks (Norouzi, Punjani and Fleet, 2012). With ``radius // 2 + 1`` blocks, two
    fingerprints within the radius have a block that differs in at most one bit. The index lists each block
    with each bit flipped, so an equi-join finds every such pair.
-3. A hit says where the item would begin. The passage of the item's length at that place, with a small
-   margin, is compared with the item by their weighted shingles.
+3. A hit counts if its window has the anchor's words in order. Every passage around it that has the item's
+   length, with a small margin, is then compared with the item by their weighted shingles. The result is that
+   of comparing every passage of the corpus with every item.
 
 The corpus is scanned in place and never shuffled; only the candidate passages are.
 """
@@ -25,12 +26,12 @@ from txnrisk.sources.scratch import stage
 
 BITS = 64
 
-# Window sizes in words, and their strides. The sizes are odd, so that no bit's vote is tied.
-STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
-
-# Words on each side of a candidate passage. An edited copy may be longer, or be hit a word off its true place.
+# Words that a passage has on each side beyond its item's length, since an edited copy may be longer.
 MARGIN = 2
 
+# More than rounding can add to a share of weight, so that no item gets an anchor too few.
+SHARE_TOLERANCE = 1e-9
+
 # The index is broadcast in parts of about this many rows of five numbers, one at a time; each costs one scan.
 MAX_BROADCAST_ROWS = 4_000_000
 
@@ -42,7 +43,7 @@ SIGN = -(2**63)
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a copy of an item. A smaller ``radius`` is faster on large benchmarks but forgives fewer edits."""
+    """What counts as a copy of an item. A smaller ``radius`` gives a smaller search and finds the same copies."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
@@ -72,32 +73,26 @@ def find_benchmark_items(
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     Words are runs of letters and digits, in any case. ``similarity`` is the share of the item's shingle weight
     that the best passage holds, where a shingle weighs the less the more items have it, as a question template
-    does. ``first_word`` is the position, from 0, of that passage's first shared shingle; the earliest wins a tie.
+    does. A passage is any run of words up to ``2 * MARGIN`` longer than the item, and none that matches is missed.
+    ``first_word`` is the position, from 0, of the best passage's first shared shingle; the earliest wins a tie.
     An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing, and
     repeated rows change nothing. Items of equal words count once, under their least id. Null is an id like others.
     """
     items = stage(_weighted_items(benchmark, matching.shingle_words))
-    stretches = dict(items.groupBy("size").agg(F.expr("sum(n_words - size + 1)")).collect()) or {1: 1}
-    sizes = sorted(stretches)
-    index = stage(_index(items, sizes[-1], matching))
-    n_parts = math.ceil(sum(stretches.values()) * (BITS + len(matching.blocks)) / max_broadcast_rows)
+    anchors = stage(_anchors(items, matching.min_similarity))
+    n_anchors = dict(anchors.groupBy("size").count().collect()) or {1: 1}
+    sizes = sorted(n_anchors)
+    index = stage(_index(anchors, sizes[-1], matching))
+    n_parts = math.ceil(sum(n_anchors.values()) * (BITS + len(matching.blocks)) / max_broadcast_rows)
 
     probes = _probes(docs, sizes, matching)
-    parts = (index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_parts)) == part) for part in range(n_parts))
+    part_of = F.pmod(F.xxhash64("item", "anchor"), F.lit(n_parts))
+    parts = (index.where(part_of == part) for part in range(n_parts))
     # Each part is a job of its own. In one plan, all parts would be in memory together.
-    candidates = reduce(DataFrame.union, (stage(_passages(probes, part, matching.radius)) for part in parts))
+    candidates = reduce(DataFrame.union, (stage(_regions(probes, part, matching.radius)) for part in parts))
 
     paired = lookup_join(candidates, items.drop("words", "size"), ["item"], "inner")
-    shared = "aggregate(shingles, 0D, (total, s) -> total + if(array_contains(found, s.shingle), s.weight, 0D))"
-    whole = "aggregate(shingles, 0D, (total, s) -> total + s.weight)"
-    similarity = f"round({shared} / {whole}, 12)"
-    verified = (
-        paired.withColumn("found", _shingles("passage", matching.shingle_words))
-        # As a generator the similarity is computed once; a filter would repeat ``found`` for every shingle.
-        .selectExpr("*", f"explode(array({similarity})) as similarity")
-        .where(F.col("similarity") >= matching.min_similarity)
-        .withColumn("place", F.expr("place + array_position(found, array_intersect(found, shingles.shingle)[0]) - 1"))
-    )
+    verified = _passages(paired, matching.shingle_words).where(F.col("similarity") >= matching.min_similarity)
     first_word = F.expr("min_by(place, struct(-similarity, place)) as first_word")
     return verified.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), first_word)
 
@@ -153,12 +148,11 @@ def _shingles(words: str, length: int) -> Column:
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """(``item``, ``item_id``, ``words``, ``size``, ``shingles``) for each distinct sequence of words."""
-    fitting = " ".join(f"when size(words) >= {size + STRIDES[size] - 1} then {size}" for size in reversed(STRIDES))
     items = (
         benchmark.groupBy(_words().alias("words"))
         .agg(F.min("item_id").alias("item_id"))
         .where("size(words) > 0")
-        .selectExpr("xxhash64(words) as item", "item_id", "words", f"case {fitting} end as size")
+        .selectExpr("xxhash64(words) as item", "item_id", "words", f"least(size(words), {shingle_words}) as size")
         .withColumn("n_words", F.size("words"))
     )
     uses = items.select("item", F.explode(_shingles("words", shingle_words)).alias("shingle"))
@@ -169,11 +163,23 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.join(shingles.toDF("item", "shingles"), "item")
 
 
+def _anchors(items: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``words`` of each item's heaviest shingles: a passage that has none of them is below ``min_similarity``."""
+    # Of equal weights the longest are taken, since short words are the common ones.
+    with_lighter = "sum(weight) over (partition by item order by weight, length(shingle), shingle)"
+    return (
+        items.selectExpr("item", "size", "n_words", "inline(shingles)")
+        .withColumn("share", F.expr(f"{with_lighter} / sum(weight) over (partition by item)"))
+        .where(F.col("share") >= min_similarity - SHARE_TOLERANCE)
+        .select("item", "size", "n_words", F.split("shingle", " ").alias("words"))
+    )
+
+
 def _windows(rows: DataFrame, max_size: int) -> DataFrame:
-    """Add ``start`` and ``fingerprint`` for each window of ``size`` of the ``hashes``, ``stride`` apart."""
+    """Add ``start`` and ``fingerprint`` for each window of ``size`` of the ``hashes``."""
     return (
         rows.where("size(hashes) >= size")
-        .withColumn("start", F.expr("explode(sequence(0, size(hashes) - size, stride))"))
+        .withColumn("start", F.expr("explode(sequence(0, size(hashes) - size))"))
         .withColumn("window", F.expr("slice(hashes, start + 1, size)"))
         .withColumn("fingerprint", window_fingerprint("window", max_size))
     )
@@ -191,30 +197,57 @@ def _block_keys(matching: Matching) -> list[str]:
     ]
 
 
-def _index(items: DataFrame, max_size: int, matching: Matching) -> DataFrame:
+def _index(anchors: DataFrame, max_size: int, matching: Matching) -> DataFrame:
     neighbours = (
         f"transform(array({', '.join(f'{(1 << bit) >> 1}L' for bit in range(width + 1))}), flip -> ({key}) ^ flip)"
         for key, (_, width) in zip(_block_keys(matching), matching.blocks)
     )
-    return _windows(_hashed(items).withColumn("stride", F.lit(1)), max_size).selectExpr(
+    return _windows(_hashed(anchors), max_size).selectExpr(
         f"explode(concat({', '.join(neighbours)})) as key",
         "fingerprint as item_fingerprint",
+        "xxhash64(window) as anchor",
         "item",
-        "start as offset",
         "n_words",
     )
 
 
 def _probes(docs: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    ladder = ", ".join(f"named_struct('size', {size}, 'stride', {STRIDES[size]})" for size in sizes)
-    sized = _hashed(docs.select("doc_id", _words().alias("words"))).selectExpr("*", f"inline(array({ladder}))")
+    sized = _hashed(docs.select("doc_id", _words().alias("words"))).withColumn("size", F.explode(F.lit(sizes)))
     return _windows(sized, sizes[-1]).withColumn("key", F.expr(f"explode(array({', '.join(_block_keys(matching))}))"))
 
 
-def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """(``doc_id``, ``item``, ``passage``) and its first ``place`` for the windows within ``radius`` of an item's."""
+def _regions(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """(``doc_id``, ``item``, ``region``) and its first ``place`` for the windows that are an anchor of the item.
+
+    A document is divided into tiles of a passage's length. A region is the words of a hit's tile and of its two
+    neighbours, so it holds every passage with that hit, and the many hits of one copy share a region or two.
+    """
     hits = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-    placed = hits.withColumn("place", F.expr(f"greatest(start - offset - {MARGIN}, 0)"))
-    passage = f"slice(words, place + 1, start - offset + n_words + {MARGIN} - place) as passage"
-    passages = placed.selectExpr("doc_id", "item", "place", passage)
-    return passages.groupBy("doc_id", "item", "passage").agg(F.min("place").alias("place"))
+    hits = hits.where("xxhash64(window) = anchor")
+    length = f"(n_words + {2 * MARGIN})"
+    tile = f"(start - start % {length})"
+    placed = hits.withColumn("place", F.expr(f"greatest({tile} - {length}, 0)"))
+    region = f"slice(words, place + 1, {tile} + 2 * {length} - place) as region"
+    regions = placed.selectExpr("doc_id", "item", "place", region)
+    return regions.groupBy("doc_id", "item", "region").agg(F.min("place").alias("place"))
+
+
+def _passages(regions: DataFrame, shingle_words: int) -> DataFrame:
+    """(``doc_id``, ``item_id``, ``place``, ``similarity``) for each passage that begins with a shingle of its item."""
+
+    def weight(numbers: str) -> str:
+        return f"aggregate({numbers}, 0D, (total, number) -> total + shingles[number - 1].weight)"
+
+    # A region's shingles by their number in the item, from 1; those that the item lacks are 0.
+    numbered = "transform(found, shingle -> int(array_position(known, shingle)))"
+    n_shingles = f"n_words + {2 * MARGIN} - least({shingle_words}, n_words) + 1"
+    shared = weight(f"sort_array(array_distinct(array_remove(slice(numbers, at + 1, {n_shingles}), 0)))")
+    return (
+        regions.withColumn("found", _shingles("region", shingle_words))
+        # As generators these are computed once; a plain column could be repeated for every shingle.
+        .selectExpr("*", "explode(array(shingles.shingle)) as known")
+        .selectExpr("*", f"inline(array(({numbered} as numbers, {weight('sequence(1, size(shingles))')} as whole)))")
+        .selectExpr("*", "posexplode(numbers) as (at, first_number)")
+        .where("first_number > 0")
+        .selectExpr("doc_id", "item_id", "place + at as place", f"round({shared} / whole, 12) as similarity")
+    )
