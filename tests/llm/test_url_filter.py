@@ -57,6 +57,23 @@ def test_templates_generalise_to_unlabelled_urls(spark):
     assert [(row.template, row.verdict) for row in judged[: len(expected)]] == list(expected.values())
 
 
+def test_branches_stand_apart_at_any_depth(spark, any_slicing):
+    deep, abyss = "/x" * 8, "/y" * 2_000
+    cases = [("rare.test" + "/z" * depth, None, "/*" * 9, "allow") for depth in (9, 12, 5_000)]
+    for slug in "ghijklmnopqrstuvwxyz":
+        for name, bad, verdict in (("spam", True, "block"), ("news", False, "allow")):
+            cases += [
+                (f"ninth.test{deep}/{name}/{slug}", bad, f"{deep}/{name}/*", verdict),
+                (f"pooled.test{deep}/{slug}/{name}", bad, f"{deep}/*/{name}", verdict),
+                (f"abyss.test{abyss}/{name}{deep}/7", bad, f"{abyss}/{name}{deep}/{{n}}", verdict),
+            ]
+    cases.append((f"abyss.test{abyss[:60]}", None, abyss[:60], "allow"))
+    numbered = ((page_id, f"https://{url}", bad) for page_id, (url, bad, *_) in enumerate(cases))
+    pages = table(spark, numbered, "page_id long, url string, bad boolean")
+    judged = in_order(filter_urls(pages, F.col("bad")), "page_id")
+    assert [(row.template, row.verdict) for row in judged] == [case[2:] for case in cases]
+
+
 def test_junk_pages_are_labelled_bad(spark):
     styled = "<style>#a{} #b{}</style>" * 50 + prose(2, 20)
     bodies = [prose(1, 100), styled, *(junk(seed, 100) for seed in range(4)), "", None]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.skew import lookup_join
-from txnrisk.sources.scratch import stage
+from txnrisk.sources.scratch import stage, stage_and_test
 
 # Variable parts of a path and their wildcards, in the order of replacement: hexadecimal ids and UUIDs, numbers.
 VARIABLE_PARTS = ((r"(?<![0-9a-z])(?=[a-f-]{0,32}[0-9])[0-9a-f][0-9a-f-]{11,}(?![0-9a-z])", "{id}"), (r"[0-9]+", "{n}"))
@@ -35,10 +35,11 @@ class Rule(NamedTuple):
 class TemplateSettings:
     """How templates are formed and judged.
 
-    Segments below ``max_depth`` form one tail, ``**``. A branch stays apart only with ``min_urls`` URLs and a
-    share of bad pages ``min_z`` standard errors from its siblings'. A template's share is smoothed towards its
-    host's, and that towards the corpus's, with the weight of ``smoothing`` labelled pages; above
-    ``max_bad_share`` the template is rejected.
+    A branch stays apart, at any depth, only with ``min_urls`` URLs and a share of bad pages ``min_z`` standard
+    errors from its siblings'. Where fewer URLs than that go on from a template, none can stand apart any more;
+    ``max_depth`` is how far such rare paths are followed before their tail becomes one last ``*``. A template's
+    share is smoothed towards its host's, and that towards the corpus's, with the weight of ``smoothing`` labelled
+    pages; above ``max_bad_share`` the template is rejected.
     """
 
     max_depth: int = 8
@@ -63,7 +64,7 @@ def filter_urls(
     parts = [F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2)]
     host = F.translate(parts[0], string.ascii_uppercase, string.ascii_lowercase)
     urls = pages.select("page_id", host.alias("host"), parts[1].alias("path"), is_bad.alias("is_bad"))
-    urls = stage(urls.withColumn("shape", _shape(F.col("path"), settings.max_depth)))
+    urls = stage(urls.withColumn("shape", _shape(F.col("path"))))
 
     judged = lookup_join(urls, stage(_judged_shapes(urls, settings)), ["host", "shape"])
     rule = _longest_rule(rules)
@@ -83,13 +84,12 @@ def looks_like_junk(html: str = "html", min_words: int = 10, max_marks_per_word:
     return F.when(words >= min_words, marks > max_marks_per_word * words)
 
 
-def _shape(path: Column, max_depth: int) -> Column:
-    """The path with its variable parts replaced and its deep tail folded."""
-    head = F.substring_index(path, "/", max_depth + 1)
-    shape = F.lower(head)
+def _shape(path: Column) -> Column:
+    """The path with its variable parts replaced."""
+    shape = F.lower(path)
     for pattern, wildcard in VARIABLE_PARTS:
         shape = F.regexp_replace(shape, pattern, wildcard)
-    return F.concat(F.rtrim(shape, F.lit("/")), F.when(head != path, "/**").otherwise(""))
+    return F.rtrim(shape, F.lit("/"))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -115,10 +115,11 @@ def _judged_shapes(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     """(``host``, ``shape``, ``template``, ``bad_share``) for each distinct shape."""
     counts = F.count("*").alias("n_urls"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad")
     shapes = urls.groupBy("host", "shape").agg(*counts)
-    shapes = stage(shapes.withColumns({"segments": F.split("shape", "/"), "template": F.lit("")}))
-    depth, overall = shapes.selectExpr("max(size(segments))", "try_divide(sum(n_bad), sum(n_labelled))").first()
-    for level in range(1, depth or 0):
-        shapes = stage(_extend_templates(shapes, level, settings))
+    segments = F.filter(F.split("shape", "/"), lambda _, at: at > 0)
+    shapes = stage(shapes.withColumns({"rest": segments, "template": F.lit("")}))
+    unfinished, overall = shapes.selectExpr("any(size(rest) > 0)", "try_divide(sum(n_bad), sum(n_labelled))").first()
+    while unfinished:
+        shapes, unfinished = stage_and_test(_extend_templates(shapes, settings), "size(rest) > 0")
 
     def smoothed(prior: Column) -> Column:
         return F.try_divide(F.col("n_bad") + settings.smoothing * prior, F.col("n_labelled") + settings.smoothing)
@@ -130,13 +131,43 @@ def _judged_shapes(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     return lookup_join(shapes.select("host", "shape", "template"), templates, ["host", "template"])
 
 
-def _extend_templates(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Add to each template the segment at ``level`` if its branch stands out from its siblings, or else ``*``."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = shapes.withColumn("segment", F.get("segments", level))
-    going_on = shapes.dropna(subset="segment")
-    frequent = _totals(going_on, branch).where(F.col("n_urls") >= settings.min_urls)
-    compared = lookup_join(frequent, _totals(going_on, parent, "all_"), parent)
+def _extend_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move segments from each shape's ``rest`` to its template, up to and including the template's next fork.
+
+    Until they fork, the shapes of a template all take the same steps, its trunk. So all levels are judged at once,
+    and the number of passes follows the forks along a path, however many segments it has.
+    """
+    # A digest stands for the template, which would be too long to repeat for every segment of a deep path.
+    nodes = shapes.withColumn("node", F.unhex(F.sha2(F.concat("host", "template"), 256)))
+    steps = stage(_steps(nodes, settings))
+    levels = steps.groupBy("node", "level").agg(F.expr("min(step) as step"), F.expr("min(step) < max(step) as forks"))
+    trunks = (
+        levels.groupBy("node")
+        .agg(F.expr("min(if(forks, level, null)) as fork"), F.expr("sort_array(collect_list((level, step))) as steps"))
+        .selectExpr("node", "fork as level", "slice(steps.step, 1, coalesce(fork, size(steps))) as trunk")
+    )
+    at_fork = lookup_join(nodes, trunks, ["node"]).withColumns(
+        {
+            "template": F.expr("concat_ws('/', template, slice(trunk, 1, size(rest)))"),
+            "segment": F.expr("get(rest, coalesce(array_size(trunk), 0))"),
+            "rest": F.expr("if(level is null, array(), slice(rest, level + 2, size(rest)))"),
+        }
+    )
+    extended = lookup_join(at_fork.drop("trunk"), steps.where("step != '*'"), ["node", "level", "segment"])
+    step = F.when(F.col("segment").isNotNull(), F.coalesce("step", F.lit("*")))
+    return extended.withColumn("template", F.concat_ws("/", "template", step)).select(*shapes.columns)
+
+
+def _steps(nodes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """(``node``, ``level``, ``segment``, ``step``): the segment if it stands out from its level's others, or ``*``.
+
+    ``level`` counts from 0 below the node. The levels of a tail that is to be folded are left out.
+    """
+    parent = ["node", "depth", "level"]
+    depth = "regexp_count(template, '/') as depth"
+    going_on = nodes.selectExpr("node", depth, "rest", *COUNTS).selectExpr("*", "posexplode(rest) as (level, segment)")
+    compared = lookup_join(_totals(going_on, [*parent, "segment"]), _totals(going_on, parent, "all_"), parent)
+    compared = compared.where(f"depth + level < {settings.max_depth} or all_n_urls >= {settings.min_urls}")
 
     own, bad, everyone, all_bad = map(F.col, ("n_labelled", "n_bad", "all_n_labelled", "all_n_bad"))
     pooled = F.try_divide(all_bad, everyone)
@@ -144,8 +175,5 @@ def _extend_templates(shapes: DataFrame, level: int, settings: TemplateSettings)
     variance = pooled * (1 - pooled) * F.try_divide(everyone, own.cast("double") * (everyone - own))
     stands_out = F.abs(gap) > settings.min_z * F.sqrt(variance)
     has_no_siblings = F.col("n_urls") == F.col("all_n_urls")
-    apart = compared.where(stands_out | has_no_siblings).select(*branch, F.col("segment").alias("own_name"))
-
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("own_name", F.lit("*")))
-    extended = lookup_join(shapes, apart, branch).withColumn("template", F.concat_ws("/", "template", step))
-    return extended.drop("segment", "own_name")
+    apart = (F.col("n_urls") >= settings.min_urls) & (stands_out | has_no_siblings)
+    return compared.select("node", "level", "segment", F.when(apart, F.col("segment")).otherwise("*").alias("step"))
