@@ -13,8 +13,11 @@ from txnrisk.llm.byte_bpe import encode_and_decode
 from txnrisk.llm.decontamination import flag_contaminated
 from txnrisk.llm.fitting import is_held_out
 from txnrisk.llm.html_extraction import ContentModel, extract_main_text, fit_content_model
+from txnrisk.llm.jaccard_join import JaccardJoin, Similarity
 from txnrisk.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from txnrisk.llm.merkle_manifest import Manifest
 from txnrisk.llm.near_duplicates import near_duplicate_groups
+from txnrisk.llm.periodic_runs import MIN_RUN_WORDS, find_periodic_runs
 from txnrisk.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from txnrisk.llm.quality_rules import apply_quality_rules
 from txnrisk.llm.saved_models import load_or_fit
@@ -107,6 +110,22 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 3, min_percent: int = 90) -> DataFrame:
+    """Give every document the first of those that a chain of similar shingle sets connects it with."""
+    return JaccardJoin(_texts(spark, data_dir), Similarity(shingle_words, min_percent)).components()
+
+
+def check_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Verify the documents against the Merkle manifest in ``manifest_dir``, which the first run writes."""
+    docs, folder = read_table(spark, data_dir, "documents"), manifest_dir or new_folder(spark, "manifest")
+    return (Manifest(spark, folder) if Manifest.exists(spark, folder) else Manifest.write(docs, folder)).verify(docs)
+
+
+def collapsed_loops(spark: SparkSession, data_dir: str, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """List the periodic runs of every document, and give its text with each of them said only once."""
+    return find_periodic_runs(_texts(spark, data_dir), min_words).drop("text")
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
