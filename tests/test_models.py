@@ -1,24 +1,43 @@
 """The jobs that fit or apply a model, checked by held-out quality and by recomputing what they report."""
 
+import csv
+import subprocess
+import sys
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import by_key, column
-from tests.sql_check import assert_matches_sql, run_sql
+from tests.builders import by_key, column, frame
+from tests.sql_check import assert_matches_sql, assert_same_rows, records, run_sql
+from tests.test_regularised import audit
 from txnrisk.models.boosted import Boosting, FraudModel, TrainingSet, recent_fits
 from txnrisk.models.registry import ModelRegistry
-from txnrisk.models.retraining import challenge, conclude_retraining
+from txnrisk.models.retraining import challenge, conclude_retraining, finished_round
 from txnrisk.models.tuning import boosting_for
+from txnrisk.operators.labels import TrainingWindow
 from txnrisk.operators.parity import ParityError
-from txnrisk.plans import feedback, monitoring, monitoring_sql, serving, state, state_sql, topic_sql, training
+from txnrisk.plans import (
+    deliveries,
+    deliveries_sql,
+    feedback,
+    monitoring,
+    monitoring_sql,
+    serving,
+    state,
+    state_sql,
+    topic_sql,
+    training,
+)
 from txnrisk.session import concurrently
+from txnrisk.sources.scratch import stage_and_test
 from txnrisk.sources.tables import InputTables
-from txnrisk.sources.workspace import Workspace
+from txnrisk.sources.workspace import Table, Workspace
 
 # Far fewer than the default, to keep the tests short.
 CHAMPION_TREES, TREES = 20, 8
@@ -66,7 +85,7 @@ def assert_decided_by_threshold(rows: pd.DataFrame) -> None:
 
 
 def test_jobs_grow_500_trees_with_or_without_a_work_folder(spark, tiny_data_dir, tmp_path, monkeypatch):
-    def report(train, calibration, boosting):
+    def report(train, calibration, boosting, method):
         raise InterruptedError(boosting.trees)
 
     monkeypatch.setattr(FraudModel, "fit", report)
@@ -75,7 +94,8 @@ def test_jobs_grow_500_trees_with_or_without_a_work_folder(spark, tiny_data_dir,
     assert [boosting_for(Workspace(spark, tmp_path), trees).trees for trees in (None, 7)] == [500, 7]
 
 
-def test_baseline(spark, data_dir, tmp_path):
+def test_baseline_even_in_a_session_that_has_observed_a_write(spark, data_dir, tmp_path):
+    stage_and_test(spark.range(1))
     rows = training.train_logistic_baseline(spark, data_dir, tmp_path).toPandas()
     pr_auc, roc_auc = quality(rows, "score")
     assert roc_auc > 0.65
@@ -268,3 +288,98 @@ def test_drift_recovery(data_dir, refits, workspace, scores):
         assert scenarios[name].amount_distance == pytest.approx(distances["transaction_amt"])
         assert scenarios[name].pr_auc > 1.5 * scores.is_fraud.mean()
     assert ModelRegistry(workspace).champion_version() == 1
+
+
+@pytest.mark.parametrize("stopped_write", ["versions", "champion", "history"])
+def test_a_stop_at_any_write_leaves_the_outcome_of_retraining_unchanged(spark, tmp_path, monkeypatch, stopped_write):
+    rows = spark.range(20).selectExpr(
+        "id as transaction_id", "id as transaction_dt", "int(id % 2) as is_fraud", "id / 20 as fraud_probability"
+    )
+    model, registry = FraudModel(PipelineModel([])), ModelRegistry(Workspace(spark, tmp_path))
+    window, write = TrainingWindow.at_clock(rows, 16, 16, delay=0), Table._write
+
+    def retrain():
+        return finished_round(registry, "key") or conclude_retraining(registry, model, rows, window, key="key")[0]
+
+    def write_or_stop(table, *arguments):
+        if table.path.endswith(stopped_write):
+            raise InterruptedError
+        return write(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_write", write_or_stop)
+        retrain()
+    record = retrain()
+    assert (record["challenger_version"], record["champion_version"], record["promoted"]) == (1, None, True)
+    assert (registry.newest_version(), registry.champion_version(), retrain()) == (1, 1, record)
+    assert registry.folder.table("history").read().count() == 1
+
+
+def test_regularised_trees_hold_up_to_an_audit_and_leave_the_champion(spark, data_dir, workspace, scores):
+    listed = training.train_regularised_trees(spark, data_dir, workspace.root, trees=12).collect()
+    cuts, model = InputTables(spark, data_dir).cuts, ModelRegistry(workspace, "regularised").load(1)
+    train, _, validation = cuts.splits(workspace.table("features").read())
+    matrix = model.encoder.matrix
+    encoded = matrix.transform(train).select("is_fraud", "feature_values").collect()
+    rows = [{"is_fraud": label, **dict(zip(matrix.names, values))} for label, values in encoded]
+    audit({(node.tree_no, node.node_no): node for node in listed}, rows)
+    assert {node.missing_left for node in listed} == {None, True, False}
+
+    pr_auc, roc_auc = quality(model.score(validation).toPandas(), "fraud_probability")
+    recorded = by_key(workspace.table("models/regularised/reports/1/comparison").read(), "metric")["pr_auc"]
+    plain, _ = quality(scores[scores.split_name == "validation"], "fraud_probability")
+    assert roc_auc > 0.65 and (recorded.regularised, recorded.plain) == pytest.approx((pr_auc, plain))
+    assert ModelRegistry(workspace).champion_version() == 1
+
+
+def test_delivered_files_get_the_scores_of_the_champion(spark, data_dir, workspace):
+    decided = deliveries.score_delivered_files(spark, data_dir, workspace.root)
+    shown = ["transaction_id", "file_name", "card_id", *serving.SHOWN_FEATURES]
+    expected = run_sql(deliveries_sql.DELIVERED_FEATURES, data_dir)
+    assert_same_rows(records(decided.select(shown)), [{name: row[name] for name in shown} for row in expected])
+
+    def typed(text, dtype):
+        with suppress(ValueError):
+            return {"bigint": int, "double": float, "string": str}[dtype](text) if text else None
+
+    champion, lines = ModelRegistry(workspace).load(1), run_sql("from txn_file_lines", data_dir)
+    types = champion.encoder.input_types
+    texts = {(line["file_name"], line["line_no"]): line["line_text"] for line in lines}
+    for row in expected:
+        fields = zip(*csv.reader(texts[row["file_name"], number] for number in (1, row["line_no"])))
+        row |= {name: typed(text, types[name]) for name, text in fields if name in types} | {"has_identity": 0}
+    inputs = frame(spark, ", ".join(["transaction_id bigint", *map(" ".join, types.items())]), expected)
+    assert column(decided, "fraud_probability") == pytest.approx(column(champion.score(inputs), "fraud_probability"))
+    assert_decided_by_threshold(decided.toPandas())
+
+
+def test_an_export_scores_a_folder_once_without_the_model_store(spark, tiny_data_dir, workspace, tmp_path):
+    export = ModelRegistry(workspace).export(1, f"{tmp_path}/model")
+    (tmp_path / "csv").mkdir()
+    # Made up for the test: a mistyped input, a repeated id, a missing amount and a line that is too short.
+    lines = "transaction_id,transaction_dt,transaction_amt,card1,dist1\n1,5,2,-7,far\n1,6,9,-7,\n2,7,6,-7,\n3,8,,-7,\n4"
+    (tmp_path / "csv" / "a.csv").write_text(lines)
+    for _ in range(2):
+        decided = deliveries.score_delivered_files(spark, tiny_data_dir, tmp_path / "work", export, f"{tmp_path}/csv")
+    assert column(decided, "amt_vs_card_mean_ratio") == [None, 3]
+    folder = Workspace(spark, tmp_path / "work" / "deliveries")
+    assert column(folder.table("decisions").read(), "model_version") == [1, 1]
+    assert column(folder.table("quarantine").read(), "reason", "line_no") == ["incomplete", "malformed"]
+    assert not (tmp_path / "work" / "models").exists()
+
+
+def test_another_process_loads_the_export_as_a_standard_pipeline(spark, workspace, tmp_path):
+    registry, rows = ModelRegistry(workspace), workspace.table("features").read()
+    Path(registry.export(1, f"{tmp_path}/written")).rename(tmp_path / "model")
+    rows.drop("is_fraud").write.parquet(f"{tmp_path}/rows")
+    script = f"""
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+scored = PipelineModel.load("{tmp_path}/model").transform(spark.read.parquet("{tmp_path}/rows"))
+scored.select("transaction_id", "fraud_probability").write.parquet("{tmp_path}/scores")
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[1])
+    found = column(spark.read.parquet(f"{tmp_path}/scores"), "fraud_probability")
+    assert found == column(registry.load(1).score(rows), "fraud_probability")

@@ -1,26 +1,19 @@
-"""The fraud model: encoded inputs, boosted trees, isotonic calibration and a block threshold."""
+"""The fraud model: encoded inputs, boosted trees, calibration and a block threshold, as one MLlib pipeline."""
 
-import json
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from txnrisk.functions.literals import records_frame
-from txnrisk.models.calibration import Calibration, fraud_rate_by_score
-from txnrisk.models.categories import ExactFrequencyEncoder
-from txnrisk.models.inputs import FeatureMatrix
-from txnrisk.models.training_rows import class_counts, partitions_for, training_examples
-from txnrisk.operators.costs import DEFAULT_THRESHOLD, cheapest_threshold, decision, threshold_sweep
+from pyspark.sql import DataFrame
+
+from txnrisk.models.calibration import calibration_method
+from txnrisk.models.stages import Calibrator, CostThreshold, InputEncoder, InputEncoderModel, RawScore
+from txnrisk.models.training_rows import class_counts, fraud_weight, partitions_for, training_examples
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import stage
 
-# MLlib's trees reject nulls. A value below every real one lets a single split set missing rows apart.
-MISSING_VALUE = -1e30
-
 # The last few ensembles, each with what it was grown from.
 recent_fits: deque[tuple[tuple, GBTClassificationModel]] = deque(maxlen=4)
 
@@ -67,18 +60,16 @@ class Boosting:
 class TrainingSet:
     """Encoded rows with class weights, prepared once for any number of fits."""
 
-    matrix: FeatureMatrix
+    encoder: InputEncoderModel
     examples: DataFrame
     partitions: int
 
     @classmethod
     def of(cls, train: DataFrame, partitions: int | None = None) -> "TrainingSet":
-        matrix, (n_legitimate, n_fraud) = concurrently(
-            train.sparkSession, lambda: FeatureMatrix.fit(train), lambda: class_counts(train)
-        )
-        partitions = partitions or partitions_for(n_legitimate + n_fraud)
-        weight = F.when(F.col("is_fraud") == 1, n_legitimate / n_fraud).otherwise(1.0)
-        return cls(matrix, training_examples(with_vector(train, matrix), weight, partitions), partitions)
+        spark = train.sparkSession
+        encoder, classes = concurrently(spark, lambda: InputEncoder().fit(train), lambda: class_counts(train))
+        partitions = partitions or partitions_for(sum(classes))
+        return cls(encoder, training_examples(encoder.transform(train), fraud_weight(*classes), partitions), partitions)
 
     def grow(self, boosting: Boosting) -> GBTClassificationModel:
         """Fit the trees. That takes thousands of Spark jobs and is deterministic, so a recent equal fit is reused."""
@@ -93,88 +84,49 @@ class TrainingSet:
 
 @dataclass
 class FraudModel:
-    """``boosting`` holds the settings that the trees were really grown with."""
+    """A ``pipeline`` that begins with the input encoder and the trees, and ends with calibration and threshold."""
 
-    matrix: FeatureMatrix
-    trees: GBTClassificationModel
-    calibration: Calibration
-    boosting: Boosting
-    threshold: float | None = None
-
-    SETTINGS_SCHEMA = (
-        "numeric array<string>, categorical array<string>, boosting string, "
-        "scores array<double>, probabilities array<double>, threshold double"
-    )
+    pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, train: DataFrame, calibration_rows: DataFrame, boosting: Boosting = Boosting()) -> "FraudModel":
-        """Encode and boost on ``train``; calibrate and choose the cheapest threshold on the other rows."""
+    def fit(
+        cls, train: DataFrame, calibration_rows: DataFrame, boosting: Boosting = Boosting(), method: str = "isotonic"
+    ) -> "FraudModel":
+        """Encode and boost on ``train``; calibrate by ``method`` and choose the cheapest threshold on the others."""
+        calibration_method(method)
         prepared = TrainingSet.of(train, boosting.partitions)
         boosting = replace(boosting, partitions=prepared.partitions)
-        trees = prepared.grow(boosting)
+        scoring = [prepared.encoder, prepared.grow(boosting), RawScore(trainedWith=asdict(boosting))]
+        return cls.calibrated(scoring, calibration_rows, method)
 
-        scored = with_raw_score(with_vector(calibration_rows, prepared.matrix), trees)
-        scored = stage(scored.selectExpr("raw_score as score", "is_fraud", "transaction_amt"))
-        calibration = Calibration.fit(fraud_rate_by_score(scored))
-        costs = threshold_sweep(scored.withColumn("score", calibration.apply(F.col("score"))))
-        return cls(prepared.matrix, trees, calibration, boosting, cheapest_threshold(costs).first().threshold)
+    @classmethod
+    def calibrated(cls, scoring: Sequence[Transformer], rows: DataFrame, method: str = "isotonic") -> "FraudModel":
+        """Complete the fitted stages that give a ``raw_score``, on ``rows`` that they have not learned from."""
+        scored = stage(PipelineModel(list(scoring)).transform(rows).select("raw_score", "is_fraud", "transaction_amt"))
+        deciding = Pipeline(stages=[Calibrator(method=method), CostThreshold()]).fit(scored)
+        return cls(PipelineModel([*scoring, *deciding.stages]))
+
+    @property
+    def encoder(self) -> InputEncoderModel:
+        return self.pipeline.stages[0]
+
+    @property
+    def trees(self) -> Transformer:
+        return self.pipeline.stages[1]
+
+    @property
+    def boosting(self) -> Boosting:
+        """The settings that MLlib's boosted trees were really grown with."""
+        return Boosting(**self.pipeline.stages[2].getOrDefault("trainedWith"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``raw_score``, ``fraud_probability``, ``threshold`` and ``decision``. Absent inputs are null."""
-        threshold = DEFAULT_THRESHOLD if self.threshold is None else self.threshold
-        return (
-            with_raw_score(with_vector(rows, self.matrix), self.trees)
-            .withColumn("fraud_probability", self.calibration.apply(F.col("raw_score")))
-            .withColumn("threshold", F.lit(threshold))
-            .select("*", decision("fraud_probability"))
-        )
+        return self.pipeline.transform(rows)
 
     def importances(self) -> list[dict]:
-        """Each input's share of the trees' total gain, with its rank from 1."""
-        gains = sorted(zip(self.matrix.names, self.trees.featureImportances.toArray()), key=lambda pair: -pair[1])
+        """Each input's share of the total gain of MLlib's boosted trees, with its rank from 1."""
+        shares = zip(self.encoder.matrix.names, self.trees.featureImportances.toArray())
         return [
             {"importance_rank": rank, "feature_name": name, "importance": float(gain)}
-            for rank, (name, gain) in enumerate(gains, start=1)
+            for rank, (name, gain) in enumerate(sorted(shares, key=lambda pair: -pair[1]), start=1)
         ]
-
-    def save(self, folder: str) -> None:
-        """Write the model to a folder that does not exist yet."""
-        frequencies = self.matrix.encoder.table
-        spark = frequencies.sparkSession
-        settings = {
-            "numeric": self.matrix.numeric,
-            "categorical": self.matrix.encoder.columns,
-            "boosting": json.dumps(asdict(self.boosting)),
-            "threshold": self.threshold,
-            **self.calibration._asdict(),
-        }
-        concurrently(
-            spark,
-            lambda: self.trees.save(f"{folder}/trees"),
-            lambda: frequencies.write.parquet(f"{folder}/frequencies"),
-            lambda: records_frame(spark, [settings], self.SETTINGS_SCHEMA).write.parquet(f"{folder}/settings"),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
-        trees, frequencies, settings = concurrently(
-            spark,
-            lambda: GBTClassificationModel.load(f"{folder}/trees"),
-            lambda: spark.read.parquet(f"{folder}/frequencies"),
-            lambda: spark.read.schema(cls.SETTINGS_SCHEMA).parquet(f"{folder}/settings").first(),
-        )
-        matrix = FeatureMatrix(settings.numeric, ExactFrequencyEncoder(frequencies, settings.categorical))
-        calibration = Calibration(settings.scores, settings.probabilities)
-        return cls(matrix, trees, calibration, Boosting(**json.loads(settings.boosting)), settings.threshold)
-
-
-def with_vector(rows: DataFrame, matrix: FeatureMatrix) -> DataFrame:
-    """Add ``features``, the trees' input."""
-    values = matrix.transform(rows, MISSING_VALUE)
-    return values.withColumn("features", array_to_vector("feature_values")).drop("feature_values")
-
-
-def with_raw_score(vectors: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    """Replace ``features`` by ``raw_score``, the trees' probability."""
-    predicted = trees.transform(vectors).withColumn("raw_score", vector_to_array("probability")[1])
-    return predicted.drop("features", "rawPrediction", "probability")

@@ -1,12 +1,20 @@
-"""Isotonic calibration: turning a model's scores into probabilities without changing their order."""
+"""Calibration: turning a model's scores into probabilities, by an isotonic map or by a sigmoid."""
 
+import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import constant, count_at_or_below
+from txnrisk.schema import DataError
+from txnrisk.sources.scratch import short_lived_staging, stage
+
+# Newton's method ends at a step this small against the coefficients; a loss this much greater counts as equal.
+STEP_TOLERANCE = 1e-9
+LOSS_TOLERANCE = 1e-12
 
 
 def fraud_rate_by_score(scored: DataFrame, *by: str) -> DataFrame:
@@ -43,3 +51,74 @@ class Calibration(NamedTuple):
         piece = F.array(pieces[count_at_or_below(constant(scores, "array<double>"), len(scores), score)])
         on_piece = F.transform(piece, lambda p: F.least(p.y0 + (p.y1 - p.y0) * ((score - p.x0) / (p.x1 - p.x0)), p.y1))
         return F.when(score.isNotNull(), on_piece[0])
+
+
+class SigmoidCalibration(NamedTuple):
+    """The probability is the logistic function of ``slope * score + intercept`` (Platt, 1999)."""
+
+    slope: float
+    intercept: float
+
+    @classmethod
+    def fit(cls, rates: DataFrame) -> "SigmoidCalibration":
+        """The most likely fit to the result of ``fraud_rate_by_score``. Each Newton step is one aggregation of it.
+
+        Of F frauds each counts as (F + 1) / (F + 2), and of L other rows each as 1 / (L + 2), so the fit is finite
+        even if the scores separate the classes. With a single score or a single class, the slope is 0.
+        """
+        with short_lived_staging():
+            counts = stage(rates.selectExpr("score", "n_rows", "rint(fraud_rate * n_rows) as n_fraud"))
+            summary = "sum(n_rows)", "sum(n_fraud)", "sum(score * n_rows) / sum(n_rows)", "max(score) - min(score)"
+            n_rows, n_fraud, centre, width = counts.selectExpr(*summary).first()
+            if not n_rows:
+                raise DataError("cannot calibrate on no rows")
+            high, low = (n_fraud + 1) / (n_fraud + 2), 1 / (n_rows - n_fraud + 2)
+            mean = low + (high - low) * n_fraud / n_rows
+            flat = cls(0.0, math.log(mean / (1 - mean)))
+            if not width or n_fraud in (0, n_rows):
+                return flat
+            target = F.col("n_rows") * low + F.col("n_fraud") * (high - low)
+            points = counts.withColumns({"x": (F.col("score") - centre) / width, "target": target})
+            slope, intercept = _logistic_fit(points, np.array(flat)).tolist()
+        return cls(slope / width, intercept - slope / width * centre)
+
+    def apply(self, score: Column) -> Column:
+        """The probability that a score stands for."""
+        return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
+
+
+CalibrationMap = Calibration | SigmoidCalibration
+
+METHODS = {"isotonic": Calibration, "sigmoid": SigmoidCalibration}
+
+
+def calibration_method(name: str) -> type[CalibrationMap]:
+    if name not in METHODS:
+        raise ValueError(f"the calibration method must be one of {list(METHODS)}, not {name!r}")
+    return METHODS[name]
+
+
+def _logistic_fit(points: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The slope and intercept of least loss, starting from ``weights``. A step that overshoots is halved."""
+    loss, step = _loss_and_step(points, weights)
+    while np.abs(step).max() > STEP_TOLERANCE * (1 + np.abs(weights).max()):
+        next_loss, next_step = _loss_and_step(points, weights + step)
+        if next_loss <= loss * (1 + LOSS_TOLERANCE):
+            weights, loss, step = weights + step, next_loss, next_step
+        else:
+            step = step / 2
+    return weights + step
+
+
+def _loss_and_step(points: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The cross-entropy of ``points`` (``x``, ``n_rows``, their summed ``target``), and the Newton step from there."""
+    line = constant(weights.tolist(), "array<double>")
+    terms = points.withColumn("z", line[0] * F.col("x") + line[1]).selectExpr(
+        "x",
+        "n_rows * (greatest(z, 0) + log1p(exp(-abs(z)))) - target * z as loss",
+        "n_rows / (1 + exp(-z)) - target as g",
+        "n_rows / (2 + exp(z) + exp(-z)) as h",
+    )
+    sums = (f"sum({term})" for term in ("loss", "g * x", "g", "h * x * x", "h * x", "h"))
+    loss, gx, g, hxx, hx, h = terms.selectExpr(*sums).first()
+    return loss, np.linalg.lstsq([[hxx, hx], [hx, h]], [-gx, -g], rcond=None)[0]

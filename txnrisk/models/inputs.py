@@ -9,7 +9,7 @@ from txnrisk.functions.columns import present_sql, quoted
 from txnrisk.models.categories import ExactFrequencyEncoder
 
 # Never inputs: the key, the label, absolute time (later rows lie outside the trained range), bookkeeping.
-NON_INPUTS = ("transaction_id", "is_fraud", "transaction_dt", "card_id", "split_name")
+NON_INPUTS = ("transaction_id", "is_fraud", "transaction_dt", "card_id", "split_name", "period_no", "is_new")
 
 # Numbers that are codes, without an order: the card, its issuer, and the region and country.
 CODE_COLUMNS = ("card1", "card2", "card3", "card5", "addr1", "addr2")
@@ -51,6 +51,6 @@ class FeatureMatrix:
         dtypes = dict(rows.dtypes)
         values = [f"double({present_sql(name, dtypes.get(name))})" for name in self.numeric]
         if missing is not None:
-            values = [f"coalesce({value}, {missing!r}d)" for value in values]
+            values = [f"coalesce({value}, double('{missing}'))" for value in values]
         encoded = self.encoder.with_array(rows.selectExpr("*", f"array({', '.join(values)}) as feature_values"))
         return encoded.selectExpr(*map(quoted, rows.columns), "concat(feature_values, frequencies) as feature_values")

@@ -1,14 +1,19 @@
 """Saved versions of a named model, and which of them is the champion."""
 
+import json
 import uuid
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Row
+
 from txnrisk.functions.literals import records_frame
 from txnrisk.models.boosted import FraudModel
 from txnrisk.sources.workspace import Workspace
 
 SERVING_MODEL = "serving"
-VERSION_SCHEMA = "model_version int, saved_as string, registered_at timestamp"
+VERSION_SCHEMA = "model_version int, saved_as string, registered_at timestamp, record string"
 
 
 class ModelRegistry:
@@ -17,18 +22,24 @@ class ModelRegistry:
     def __init__(self, workspace: Workspace, name: str = SERVING_MODEL):
         self._spark = workspace.spark
         self.folder = workspace.within(f"models/{name}")
-        self._versions = self.folder.table("versions")
+        self._versions = self.folder.table("versions", schema=VERSION_SCHEMA)
         self._champion = self.folder.table("champion")
 
-    def register(self, model: FraudModel) -> int:
-        """Save the model as the next version, counted from 1."""
-        saved_as = f"saved/{uuid.uuid4().hex}"
-        model.save(self.folder.path(saved_as))
-        version = self._versions.next_number() + 1
+    def register(self, model: FraudModel, record: dict | None = None) -> int:
+        """Save the model as the next version, counted from 1. It is listed in one write with any ``record``."""
+        saved_as, version = f"saved/{uuid.uuid4().hex}", self.newest_version() + 1
+        model.pipeline.save(self.folder.path(saved_as))
         entry = {"model_version": version, "saved_as": saved_as, "registered_at": datetime.now(UTC).isoformat()}
-        self._versions.append(records_frame(self._spark, [entry], VERSION_SCHEMA))
+        self._versions.append(records_frame(self._spark, [entry | {"record": json.dumps(record)}], VERSION_SCHEMA))
         return version
 
+    def newest_version(self) -> int:
+        """0 if there is none."""
+        return self._versions.next_number()
+
+    def record(self, version: int) -> dict | None:
+        return json.loads(self._entry(version).record)
+
     def promote(self, version: int) -> None:
         self._champion.replace(records_frame(self._spark, [{"model_version": version}], "model_version int"))
 
@@ -36,7 +47,17 @@ class ModelRegistry:
         return self._champion.read().first().model_version if self._champion.exists() else None
 
     def load(self, version: int) -> FraudModel:
+        return FraudModel(PipelineModel.load(self.folder.path(self._entry(version).saved_as)))
+
+    def export(self, version: int, folder: str | None = None) -> str:
+        """Write a version to a new folder, as a pipeline that needs nothing else and also adds ``model_version``."""
+        folder = folder or self.folder.path(f"exports/{version}-{uuid.uuid4().hex}")
+        stamp = SQLTransformer(statement=f"select *, {version} as model_version from __THIS__")
+        PipelineModel([*self.load(version).pipeline.stages, stamp]).save(folder)
+        return folder
+
+    def _entry(self, version: int) -> Row:
         entry = self._versions.added(version - 1)
         if entry is None:
             raise LookupError(f"no version {version} in {self.folder.root}")
-        return FraudModel.load(self._spark, self.folder.path(entry.first().saved_as))
+        return entry.first()

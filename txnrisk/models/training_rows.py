@@ -22,6 +22,11 @@ def class_counts(train: DataFrame) -> tuple[int, int]:
     return tuple(counts)
 
 
+def fraud_weight(n_legitimate: int, n_fraud: int) -> Column:
+    """A row's weight: 1, or for a fraud so much that both classes weigh the same."""
+    return F.when(F.col("is_fraud") == 1, n_legitimate / n_fraud).otherwise(1.0)
+
+
 def partitions_for(n_rows: int) -> int:
     """How many partitions a fit uses. Rows are sampled per partition, so this must not depend on the cluster."""
     return max(min(USUAL_PARTITIONS, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import records_frame
-from txnrisk.models.boosted import Boosting, TrainingSet, with_raw_score, with_vector
+from txnrisk.models.boosted import Boosting, TrainingSet
+from txnrisk.models.stages import RawScore
 from txnrisk.models.training_rows import class_counts
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import stage
@@ -32,16 +33,16 @@ def trial_scores(fitting: DataFrame, trial: DataFrame, candidates: Sequence[Boos
     for position, candidate in enumerate(candidates):
         families[replace(candidate, trees=0)][position] = candidate.trees
     sets = {count: TrainingSet.of(fitting, count) for count in {family.partitions for family in families}}
-    matrix = sets[candidates[0].partitions].matrix
-    vectors = stage(with_vector(trial, matrix).select("transaction_id", "is_fraud", "features"))
+    encoder = sets[candidates[0].partitions].encoder
+    vectors = stage(encoder.transform(trial).select("transaction_id", "is_fraud", "features"))
 
     def score(family: Boosting, tree_counts: dict[int, int]) -> DataFrame:
         longest = sets[family.partitions].grow(replace(family, trees=max(tree_counts.values())))
         scored = (
-            with_raw_score(vectors, first_trees(longest, count)).select(F.lit(position).alias("candidate"), "*")
+            first_trees(longest, count).transform(vectors).select(F.lit(position).alias("candidate"), "*")
             for position, count in tree_counts.items()
         )
-        return stage(reduce(DataFrame.union, scored))
+        return stage(RawScore().transform(reduce(DataFrame.union, scored)))
 
     return reduce(DataFrame.union, concurrently(trial.sparkSession, *(partial(score, *f) for f in families.items())))
 

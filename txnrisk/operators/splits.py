@@ -1,12 +1,23 @@
 """Splitting by time, so that a model is never judged on rows older than those it learned from."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.quantiles import RankIndex
-from txnrisk.schema import HISTORY_FRACTION, TRAIN_FRACTION, DataError
+from txnrisk.schema import HISTORY_FRACTION, PERIOD, TRAIN_FRACTION, DataError
+
+
+def during(rows: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
+    """The rows with ``after < transaction_dt <= until``. Of a table stored by period, no other period is opened."""
+    by_period = "period_no" in rows.columns
+    if after is not None:
+        rows = rows.where(f"transaction_dt > {after}" + by_period * f" and period_no >= {(after + 1) // PERIOD}")
+    if until is not None:
+        rows = rows.where(f"transaction_dt <= {until}" + by_period * f" and period_no <= {until // PERIOD}")
+    return rows
 
 
 class TimeCuts(NamedTuple):
@@ -43,6 +54,10 @@ class TimeCuts(NamedTuple):
             raise DataError(f"a split is empty: {self}")
         return self
 
+    def splits(self, rows: DataFrame) -> list[DataFrame]:
+        """The training, calibration and validation rows."""
+        return [during(rows, *ends) for ends in pairwise([None, self.train_end, self.history_end, None])]
+
     def split_name(self) -> Column:
         time = F.col("transaction_dt")
         return (

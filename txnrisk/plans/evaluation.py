@@ -1,5 +1,7 @@
 """Judging models, and acting on them, from the scores that they logged."""
 
+import json
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import labelled, period_no, with_card_id
 from txnrisk.functions.literals import records_frame
-from txnrisk.models.calibration import Calibration, fraud_rate_by_score
+from txnrisk.models.calibration import METHODS, CalibrationMap, fraud_rate_by_score
 from txnrisk.operators import costs, ranking
 from txnrisk.operators.labels import with_matured_labels
 from txnrisk.operators.ordered import top_per_group
@@ -104,19 +106,13 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, work_dir: str | Non
     The calibration maps and the Brier scores before and after are written too.
     """
     tables, folder = InputTables(spark, data_dir), Workspace(spark, work_dir).within("calibration")
-    in_calibration = tables.cuts.after_training() & ~tables.cuts.in_validation()
-    rates = stage(fraud_rate_by_score(_scores(tables, in_calibration), *BY_VERSION))
-    version = F.col("model_version")
-    versions = [row.model_version for row in rates.select(version).distinct().collect()]
-    fits = concurrently(spark, *(partial(Calibration.fit, rates.where(version == number)) for number in versions))
-
-    knots, calibrated_score = [], F.lit(None).cast("double")
-    for number, fit in zip(versions, fits):
-        knots += [{"model_version": number, "score": x, "calibrated_score": y} for x, y in zip(*fit)]
-        calibrated_score = F.when(version == number, fit.apply(F.col("score"))).otherwise(calibrated_score)
-    validation = _validation_scores(tables).where(version.isin(versions))
+    version, fits = F.col("model_version"), _fit_each_version(_calibration_rates(tables), "isotonic")
+    knots = [
+        {"model_version": number, "score": x, "calibrated_score": y} for number in fits for x, y in zip(*fits[number])
+    ]
+    validation = _validation_scores(tables).where(version.isin(list(fits)))
     calibrated = folder.replace_all(
-        scores=lambda: validation.withColumn("calibrated_score", calibrated_score),
+        scores=lambda: validation.withColumn("calibrated_score", _calibrated(fits)),
         maps=lambda: records_frame(spark, knots, "model_version bigint, score double, calibrated_score double"),
     )["scores"]
     folder.table("brier").replace(
@@ -128,6 +124,38 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, work_dir: str | Non
     return calibrated.select(version, "transaction_id", "score", "calibrated_score")
 
 
+def compare_calibration_methods(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Calibrate each model's logged scores isotonically and by a sigmoid, and compare their Brier scores on validation.
+
+    Both maps of every version are written, as the ``method`` and ``fitted`` JSON that a ``CalibratorModel`` takes.
+    """
+    tables, folder = InputTables(spark, data_dir), Workspace(spark, work_dir).within("calibration/methods")
+    rates = _calibration_rates(tables)
+    fits = dict(zip(METHODS, concurrently(spark, *(partial(_fit_each_version, rates, method) for method in METHODS))))
+    maps = [
+        {"model_version": number, "method": method, "fitted": json.dumps(fit._asdict())}
+        for method in METHODS
+        for number, fit in fits[method].items()
+    ]
+    scores = {"raw": F.col("score")} | {method: _calibrated(fits[method]) for method in METHODS}
+    errors = (F.avg((score - F.col("is_fraud")) ** 2).alias(f"brier_{name}") for name, score in scores.items())
+    judged = _validation_scores(tables).groupBy(*BY_VERSION).agg(F.count("*").alias("n_validation"), *errors)
+
+    lines = [{"model_version": number, **fit._asdict()} for number, fit in fits["sigmoid"].items()]
+    comparison = (
+        rates.groupBy(*BY_VERSION)
+        .agg(F.sum("n_rows").alias("n_calibration"))
+        .join(records_frame(spark, lines, "model_version bigint, slope double, intercept double"), "model_version")
+        .join(judged, "model_version", "left")
+        .fillna(0, "n_validation")
+        .select("model_version", "n_calibration", "n_validation", "slope", "intercept", *(f"brier_{s}" for s in scores))
+    )
+    return folder.replace_all(
+        comparison=lambda: comparison,
+        maps=lambda: records_frame(spark, maps, "model_version bigint, method string, fitted string"),
+    )["comparison"]
+
+
 def champion_challenger(spark: SparkSession, data_dir: str, margin: float = 0.0) -> DataFrame:
     """Decide which versions would beat the champion, on the holdout transactions that both have scored."""
     tables = InputTables(spark, data_dir)
@@ -207,3 +235,20 @@ def _scores(tables: InputTables, in_period: Column) -> DataFrame:
 
 def _validation_scores(tables: InputTables) -> DataFrame:
     return _scores(tables, tables.cuts.in_validation())
+
+
+def _calibration_rates(tables: InputTables) -> DataFrame:
+    in_calibration = tables.cuts.after_training() & ~tables.cuts.in_validation()
+    return stage(fraud_rate_by_score(_scores(tables, in_calibration), *BY_VERSION))
+
+
+def _fit_each_version(rates: DataFrame, method: str) -> dict[int, CalibrationMap]:
+    versions = [row.model_version for row in rates.select(*BY_VERSION).distinct().collect()]
+    fits = (partial(METHODS[method].fit, rates.where(F.col("model_version") == number)) for number in versions)
+    return dict(zip(versions, concurrently(rates.sparkSession, *fits)))
+
+
+def _calibrated(fits: Mapping[int, CalibrationMap]) -> Column:
+    """The ``score`` through the map of the row's version; null for a version without one."""
+    branches = (F.when(F.col("model_version") == number, fit.apply(F.col("score"))) for number, fit in fits.items())
+    return F.coalesce(*branches, F.lit(None).cast("double"))

@@ -13,12 +13,13 @@ from txnrisk.functions.literals import constant, records_frame
 from txnrisk.models.baseline import LogisticBaseline
 from txnrisk.models.boosted import Boosting, FraudModel
 from txnrisk.models.registry import SERVING_MODEL, ModelRegistry
+from txnrisk.models.regularised import L2_PENALTY, MIN_CHILD_WEIGHT, RegularisedTrees, fit_regularised
 from txnrisk.models.retraining import challenge, holdout_scores
 from txnrisk.models.tuning import boosting_for, save_best_settings, trial_scores
 from txnrisk.operators import costs, ranking
 from txnrisk.operators.profile import fraud_rates
 from txnrisk.operators.quantiles import RankIndex
-from txnrisk.operators.splits import TimeCuts
+from txnrisk.operators.splits import TimeCuts, during
 from txnrisk.operators.validation import require_trainable
 from txnrisk.plans.features import current_features
 from txnrisk.plans.graph import graph_features
@@ -29,7 +30,7 @@ from txnrisk.sources.scratch import stage
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
-GRAPH_MODEL = "graph"
+GRAPH_MODEL, REGULARISED_MODEL = "graph", "regularised"
 TUNING_GRID = {"depth": (4, 6, 8), "trees": (100, 300, 500)}
 IMPORTANCE_SCHEMA = "importance_rank int, feature_name string, importance double"
 
@@ -58,19 +59,55 @@ def train_logistic_baseline(
 
 
 def train_calibrated_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: int | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: int | None = None, method: str = "isotonic"
 ) -> DataFrame:
     """Train the boosted model, calibrate it, choose its block threshold, and make it the champion.
 
-    Metrics, curves and the top inputs are written beside the model version. Returns the scores and
-    decisions of the calibration and validation transactions.
+    The calibration ``method`` is isotonic or sigmoid. Metrics, curves and the top inputs are written beside the
+    model version. Returns the scores and decisions of the calibration and validation transactions.
     """
     tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
-    version, scored = _train_version(tables, workspace, boosting_for(workspace, trees))
+    version, scored = _train_version(tables, workspace, boosting_for(workspace, trees), method)
     ModelRegistry(workspace).promote(version)
     return scored
 
 
+def train_regularised_trees(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trees: int | None = None,
+    l2: float = L2_PENALTY,
+    min_child_weight: float = MIN_CHILD_WEIGHT,
+) -> DataFrame:
+    """Train boosted trees with regularised leaves and a learned side for missing values, and list their nodes.
+
+    The model is calibrated, given a threshold and saved under its own name. Its validation metrics are recorded
+    beside the serving champion's, or a plain model's if there is none. The serving champion stays as it is.
+    """
+    tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
+    boosting, features = boosting_for(workspace, trees), trainable_features(tables, workspace)
+    registry, serving = ModelRegistry(workspace, REGULARISED_MODEL), ModelRegistry(workspace)
+    train, calibration, validation = tables.cuts.require_three_splits().splits(features)
+
+    def regularised():
+        estimator = RegularisedTrees(boosting=asdict(boosting), l2=l2, minChildWeight=min_child_weight)
+        settings = {**asdict(boosting), "l2": l2, "min_child_weight": min_child_weight}
+        return registry.register(fit_regularised(train, calibration, estimator), settings)
+
+    def plain():
+        champion = serving.champion_version()
+        return FraudModel.fit(train, calibration, boosting) if champion is None else serving.load(champion)
+
+    version, other = concurrently(spark, regularised, plain)
+    model = registry.load(version)
+    scored = stacked("variant", plain=holdout_scores(other, validation), regularised=holdout_scores(model, validation))
+    comparison = _compare_variants(stage(scored), "plain", "regularised")
+    registry.folder.table(f"reports/{version}/comparison").replace(comparison)
+    registry.promote(version)
+    return model.trees.table
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: int | None = None, k: int = 20
 ) -> DataFrame:
@@ -192,30 +229,39 @@ def trainable_features(tables: InputTables, workspace: Workspace) -> DataFrame:
     return features
 
 
-def fit_on_splits(features: DataFrame, cuts: TimeCuts, boosting: Boosting) -> FraudModel:
-    cuts.require_three_splits()
-    calibration = features.where(cuts.after_training() & ~cuts.in_validation())
-    return FraudModel.fit(features.where(~cuts.after_training()), calibration, boosting)
+def fit_on_splits(features: DataFrame, cuts: TimeCuts, boosting: Boosting, method: str = "isotonic") -> FraudModel:
+    train, calibration, _ = cuts.require_three_splits().splits(features)
+    return FraudModel.fit(train, calibration, boosting, method)
 
 
-def load_champion(
+def champion_version(
     tables: InputTables, workspace: Workspace, boosting: Boosting, model_name: str = SERVING_MODEL
-) -> tuple[int, FraudModel]:
-    """A model's champion and its version, from storage. A workspace that has none gets its first."""
+) -> int:
+    """The version of a model's champion. A workspace that has none gets its first."""
     registry = ModelRegistry(workspace, model_name)
     version = registry.champion_version()
     if version is None:
         version = registry.register(fit_on_splits(trainable_features(tables, workspace), tables.cuts, boosting))
         registry.promote(version)
-    return version, registry.load(version)
+    return version
+
+
+def load_champion(
+    tables: InputTables, workspace: Workspace, boosting: Boosting, model_name: str = SERVING_MODEL
+) -> tuple[int, FraudModel]:
+    """The ``champion_version``, and that model from storage."""
+    version = champion_version(tables, workspace, boosting, model_name)
+    return version, ModelRegistry(workspace, model_name).load(version)
 
 
-def _train_version(tables: InputTables, workspace: Workspace, boosting: Boosting) -> tuple[int, DataFrame]:
+def _train_version(
+    tables: InputTables, workspace: Workspace, boosting: Boosting, method: str = "isotonic"
+) -> tuple[int, DataFrame]:
     """Fit and save a version of the serving model with its reports. Also returns its scores after the training rows."""
     registry = ModelRegistry(workspace)
     features = trainable_features(tables, workspace)
-    model = fit_on_splits(features, tables.cuts, boosting)
-    scored = model.score(features.where(tables.cuts.after_training())).select(
+    model = fit_on_splits(features, tables.cuts, boosting, method)
+    scored = model.score(during(features, after=tables.cuts.train_end)).select(
         "transaction_id",
         tables.cuts.split_name(),
         *("is_fraud", "transaction_amt", "raw_score", "fraud_probability", "threshold", "decision"),

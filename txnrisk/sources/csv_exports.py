@@ -1,6 +1,7 @@
 """Reading CSV exports of transactions."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,30 +57,32 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").select("file_name", names.alias("header"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, more_columns: Mapping[str, str] | None = None) -> DataFrame:
     """Type every non-empty line by its own file's header.
 
     ``line_status`` is ``malformed``, and all values are null, if the file has no header, a quote stays
-    open, the number of fields is wrong, or a numeric field is no number of its type.
+    open, the number of fields is wrong, or a numeric field is no number of its type. Any ``more_columns``
+    (name to type) are just null where they are mistyped.
     """
-    positions = {f"_position_{name}": F.array_position("header", name).cast("int") - 1 for name in EXPORT_COLUMNS}
+    columns = {**(more_columns or {}), **EXPORT_COLUMNS}
+    positions = {f"_position_{name}": F.array_position("header", name).cast("int") - 1 for name in columns}
     layouts = file_headers(lines).withColumns({"_n_fields": F.size("header"), **positions}).drop("header")
     records = lines.where("line_no != 1 and line_text != ''")
     texts = (
         lookup_join(records, stage_if_large(layouts), ["file_name"])
         # Exploding one element keeps later filters from being pushed down into a second split.
         .withColumn("_fields", F.explode(F.array(raw_fields(F.col("line_text")))))
-        .withColumns({f"_text_{name}": field_text(F.get("_fields", f"_position_{name}")) for name in EXPORT_COLUMNS})
+        .withColumns({f"_text_{name}": field_text(F.get("_fields", f"_position_{name}")) for name in columns})
     )
-    values = texts.withColumns({name: field_value(F.col(f"_text_{name}"), t) for name, t in EXPORT_COLUMNS.items()})
+    values = texts.withColumns({name: field_value(F.col(f"_text_{name}"), t) for name, t in columns.items()})
     all_typed = " and ".join(f"(_text_{name} is null or {name} is not null)" for name in EXPORT_COLUMNS)
     is_ok = covers_line(F.col("_fields"), F.col("line_text")) & F.expr(f"size(_fields) = _n_fields and {all_typed}")
     return values.withColumn("_ok", is_ok).selectExpr(
         "file_name",
         "line_no",
         "if(_ok, 'ok', 'malformed') as line_status",
-        *(f"if(_ok, {name}, null) as {name}" for name in EXPORT_COLUMNS),
-        "if(_ok, null, line_text) as line_text",
+        *(f"if(_ok, {name}, null) as {name}" for name in columns),
+        "line_text",
     )
 
 

@@ -63,6 +63,15 @@ def short_lived_staging() -> Iterator[None]:
         yield
 
 
+class Relay(ExitStack):
+    """Stages the results of a loop. Each is removed once the next is written, and the last when the block ends."""
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        with self.pop_all() as earlier:
+            earlier.callback(_staging_scope.reset, _staging_scope.set(self))
+            return stage(rows)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for rows whose partitions and order must stay exactly as they are."""
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
