@@ -1,10 +1,14 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import EVENT_SCHEMA, by_key, frame, in_arrival_order, random_events, stored
 from tests.sql_check import assert_same_rows, records
 from txnrisk.operators.card_state import as_entries, card_states, compact, daily_history, entries_for
 from txnrisk.plans.state import build_card_state_store, card_state_history
 from txnrisk.schema import DAY, WEEK
+from txnrisk.sources import state_store
 from txnrisk.sources.state_store import CardStateStore
 from txnrisk.sources.workspace import Workspace
 
@@ -44,19 +48,39 @@ def test_daily_history_matches_brute_force(spark, any_slicing):
 def test_a_merge_that_was_cut_short_is_finished_without_counting_twice(spark, tmp_path, monkeypatch):
     events = in_arrival_order(random_events(7, 90), seed=7)
     store = CardStateStore(Workspace(spark, tmp_path))
-    store.rebuild(frame(spark, EVENT_SCHEMA, events[:30]), publish=True)
+    store.rebuild(frame(spark, EVENT_SCHEMA, events[:30]))
 
     def stop(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(store.serving, "append", stop)
+        patch.setattr(store.table, "append", stop)
         store.merge(frame(spark, EVENT_SCHEMA, events[30:60]))
-    assert_same_rows(records(store.serving.read()), records(states_of(spark, events[:30])))
+    assert_same_rows(records(store.cards()), records(states_of(spark, events[:30])))
 
     for _ in range(2):
         store.merge(frame(spark, EVENT_SCHEMA, events[50:]))
-        assert_same_rows(records(store.serving.read()), records(states_of(spark, events)))
+        assert_same_rows(records(store.cards()), records(states_of(spark, events)))
+
+
+def test_a_lookup_and_an_upsert_touch_only_their_own_buckets(spark, tmp_path, monkeypatch):
+    def buckets(paths):
+        return {re.search(r"bucket=(\d+)", path)[1] for path in paths}
+
+    events, new = [(number, number, 1.0, number % 50) for number in range(200)], (999, 999, 2.0, 7)
+    store = CardStateStore(Workspace(spark, tmp_path))
+    store.rebuild(frame(spark, EVENT_SCHEMA, events))
+    before, looked_up = set(store.table.read().inputFiles()), store.lookup(frame(spark, EVENT_SCHEMA, [new]))
+    assert len(buckets(before)) > 1 == len(own := buckets(looked_up.inputFiles()))
+    assert card_states(looked_up).select("card_id", "lifetime_count").collect() == [("7", 4)]
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(state_store, "compact", lambda rows: rows.withColumn("last_dt", F.raise_error("stopped")))
+        store.merge(frame(spark, EVENT_SCHEMA, [new]))
+    assert_same_rows(records(store.cards()), records(states_of(spark, [*events, new])))
+    store.compact()
+    assert buckets(before ^ set(store.table.read().inputFiles())) == own and not store.table.folders("added")
+    assert_same_rows(records(store.cards()), records(states_of(spark, [*events, new])))
 
 
 def test_rebuilding_leaves_the_same_rows(spark, tiny_data_dir, tmp_path):
@@ -69,4 +93,4 @@ def test_the_served_state_follows_the_cutoff_both_ways(spark, tiny_data_dir, tmp
     for fraction, n_transactions in ((0.5, 500), (1.0, 1000), (0.5, 500)):
         cards = by_key(build_card_state_store(spark, tiny_data_dir, tmp_path, cutoff_fraction=fraction), "card_id")
         assert sum(card.lifetime_count for card in cards.values()) == n_transactions
-    assert cards == by_key(card_states(CardStateStore(Workspace(spark, tmp_path)).entries.read()), "card_id")
+    assert cards == by_key(card_states(CardStateStore(Workspace(spark, tmp_path)).table.read()), "card_id")

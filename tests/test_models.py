@@ -35,6 +35,7 @@ from txnrisk.plans import (
     training,
 )
 from txnrisk.session import concurrently
+from txnrisk.sources.feature_table import FeatureTable
 from txnrisk.sources.scratch import stage_and_test
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Table, Workspace
@@ -128,7 +129,7 @@ def test_training_reports(workspace, scores):
 
 
 def test_fit_ignores_validation_labels_and_row_order(spark, data_dir, workspace):
-    cuts, features = InputTables(spark, data_dir).cuts, workspace.table("features").read()
+    cuts, features = InputTables(spark, data_dir).cuts, FeatureTable(workspace).read()
     flipped = features.withColumn("is_fraud", F.when(cuts.in_validation(), 1).otherwise(F.col("is_fraud")))
     first = training.fit_on_splits(features, cuts, Boosting(trees=2))
     recent_fits.clear()
@@ -210,7 +211,7 @@ def test_serving_parity_holds_for_fresh_state_and_fails_for_stale_state(spark, d
 
 
 def test_an_equal_challenger_is_saved_but_not_promoted(workspace, tmp_path):
-    model, holdout = ModelRegistry(workspace).load(1), workspace.table("features").read()
+    model, holdout = ModelRegistry(workspace).load(1), FeatureTable(workspace).read()
     registry = ModelRegistry(Workspace(workspace.spark, tmp_path))
     (first, _), (second, _) = challenge(registry, model, holdout), challenge(registry, model, holdout)
     assert (first.challenger_version, first.champion_version, first.promoted) == (1, None, True)
@@ -318,7 +319,7 @@ def test_a_stop_at_any_write_leaves_the_outcome_of_retraining_unchanged(spark, t
 def test_regularised_trees_hold_up_to_an_audit_and_leave_the_champion(spark, data_dir, workspace, scores):
     listed = training.train_regularised_trees(spark, data_dir, workspace.root, trees=12).collect()
     cuts, model = InputTables(spark, data_dir).cuts, ModelRegistry(workspace, "regularised").load(1)
-    train, _, validation = cuts.splits(workspace.table("features").read())
+    train, _, validation = cuts.splits(FeatureTable(workspace).read())
     matrix = model.encoder.matrix
     encoded = matrix.transform(train).select("is_fraud", "feature_values").collect()
     rows = [{"is_fraud": label, **dict(zip(matrix.names, values))} for label, values in encoded]
@@ -369,7 +370,7 @@ def test_an_export_scores_a_folder_once_without_the_model_store(spark, tiny_data
 
 
 def test_another_process_loads_the_export_as_a_standard_pipeline(spark, workspace, tmp_path):
-    registry, rows = ModelRegistry(workspace), workspace.table("features").read()
+    registry, rows = ModelRegistry(workspace), FeatureTable(workspace).read()
     Path(registry.export(1, f"{tmp_path}/written")).rename(tmp_path / "model")
     rows.drop("is_fraud").write.parquet(f"{tmp_path}/rows")
     script = f"""

@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import as_message, column, frame, in_arrival_order, plan_of, random_events, write_tables
 from tests.sql_check import assert_matches_sql
 from txnrisk.operators.parity import ParityError
-from txnrisk.operators.serving_metrics import decision_rates, merge_decision_rates, successful_calls
+from txnrisk.operators.serving_metrics import decision_rates, successful_calls
 from txnrisk.operators.skew import with_key_in
 from txnrisk.plans import serving, serving_sql, topic, topic_sql
 from txnrisk.schema import DAY
 from txnrisk.sources import workspace as workspace_module
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
-from txnrisk.streaming.aggregates import Accumulator
+from txnrisk.streaming.aggregates import Upserter
 from txnrisk.streaming.consumer import STATE_SETTINGS
 from txnrisk.streaming.drift_monitor import DriftMonitor
 from txnrisk.streaming.topic import TopicConsumer, VelocityConsumer
@@ -62,7 +62,7 @@ def test_features_are_json_lines_and_damage_is_quarantined(spark, topic_dir, tmp
     for _ in range(2):
         topic.stream_velocity_features(spark, topic_dir, tmp_path, deliveries=1)
     consumer = VelocityConsumer(Workspace(spark, tmp_path / "streams" / "velocity"))
-    lines = [line for path in Path(consumer.features.path).glob("*/*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in Path(consumer.features.path).glob("*.json") for line in path.read_text().splitlines()]
     assert len(lines) == 160
     assert {len(json.loads(line)) for line in lines} == {15}
     assert column(consumer.quarantine.read(), "message_id", "message_id") == [3, 803, 1403]
@@ -94,9 +94,9 @@ def test_aggregates_take_rows_in_any_order_across_restarts(spark, tiny_data_dir,
 
 def test_a_lateness_bound_that_no_row_exceeds_changes_nothing(spark, tiny_data_dir, tmp_path):
     calls = successful_calls(InputTables(spark, tiny_data_dir).stream("serving_log"), max_lateness="1 day")
-    rates = Accumulator(Workspace(spark, tmp_path), decision_rates, merge_decision_rates)
-    rates.drain(calls)
-    assert_matches_sql(rates.table.read(), serving_sql.DECISION_RATES, tiny_data_dir)
+    rates = Upserter(Workspace(spark, tmp_path), ["window_start"])
+    rates.drain(decision_rates(calls))
+    assert_matches_sql(rates.read(), serving_sql.DECISION_RATES, tiny_data_dir)
 
 
 @pytest.mark.parametrize("request_retraining", [True, False])
@@ -141,7 +141,7 @@ def test_repeats_are_recognised_off_the_heap_without_reading_earlier_batches(spa
     query = consumer.start(InputTables(spark, topic_dir).stream("txn_messages"), availableNow=True)
     query.awaitTermination()
     [state] = query.lastProgress.stateOperators
-    assert state.numRowsTotal == 160 and "rocksdbPutCount" in state.customMetrics
+    assert state.numRowsTotal == 160 + 3 and "rocksdbPutCount" in state.customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 

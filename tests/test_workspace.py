@@ -6,7 +6,8 @@ from txnrisk.plans.features import velocity_feature_table
 from txnrisk.session import concurrently
 from txnrisk.sources import files
 from txnrisk.sources import workspace as workspace_module
-from txnrisk.sources.scratch import shared_folder, short_lived_staging, stage, stage_and_test
+from txnrisk.sources.feature_table import FeatureTable
+from txnrisk.sources.scratch import Relay, shared_folder, short_lived_staging, stage, stage_and_test
 from txnrisk.sources.workspace import Workspace
 
 
@@ -40,38 +41,10 @@ def test_many_parts_are_folded_into_one(spark, tmp_path, monkeypatch):
         table.append(spark.range(10, 11), number)
     assert ids(table.scan()) == [10, 30]
     assert ids(table.read()) == [40]
-    assert ids(table.read(before=2)) == [20]
+    assert ids(table.scan(before=2)) == [10, 10]
     assert ids(table.added(2)) == [10]
 
 
-def test_a_large_part_is_not_rewritten_for_small_additions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(workspace_module, "MAX_PARTS", 3)
-    table = Workspace(spark, tmp_path).table("numbers", fold=lambda rows: rows, order=["id"])
-    base = set(table.replace(spark.range(10, 50_000)).inputFiles())
-    for number in range(7):
-        table.append(spark.range(number, number + 1))
-        assert base <= set(paths := table.scan().inputFiles())
-        assert len({path.rpartition("/")[0] for path in paths}) <= 3
-    assert ids(table.read().where("id < 11")) == [*range(7), 10]
-    assert ids(table.read(before=5).where("id < 11")) == [*range(4), 10]
-
-
-def test_a_long_history_is_not_listed_but_stays_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(workspace_module, "COMMITS_PER_FOLDER", 2)
-    monkeypatch.setattr(workspace_module, "MAX_PARTS", 2)
-    table = Workspace(spark, tmp_path).table("total", fold=lambda rows: rows.agg(F.sum("id").alias("id")))
-    for number in range(8):
-        table.append(spark.range(10, 11), number)
-    # Made up for the test: a write that was cut short, alone in its subfolder.
-    (tmp_path / "total" / "00000008" / "00000008-added-0a").mkdir(parents=True)
-
-    listed, child_names = [], files.child_names
-    monkeypatch.setattr(files, "child_names", lambda spark, folder: listed.append(folder) or child_names(spark, folder))
-    assert (ids(table.read()), table.next_number(), ids(table.added(7))) == ([80], 8, [10])
-    assert {folder.removeprefix(table.path) for folder in listed} == {"", "/00000006", "/00000008"}
-    assert [ids(table.read(before=number)) for number in (1, 2, 4)] == [[10], [20], [40]]
-
-
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Workspace(spark, tmp_path).table("nothing").read()
@@ -101,6 +74,14 @@ def test_short_lived_staging_removes_only_its_own_files(spark):
     assert ids(kept) == [0, 1, 2]
 
 
+def test_a_relay_keeps_only_its_newest_result(spark):
+    with Relay() as relay:
+        first = relay.stage(spark.range(3))
+        paths = [first.inputFiles()[0], (second := relay.stage(first)).inputFiles()[0]]
+        assert ids(second) == [0, 1, 2] and [files.exists(spark, path) for path in paths] == [False, True]
+    assert not files.exists(spark, paths[1])
+
+
 def test_feature_table_is_reused_only_when_complete(spark, tiny_data_dir, tmp_path):
     half_written = tmp_path / "features" / "00000000-full-0a"
     half_written.mkdir(parents=True)
@@ -113,6 +94,6 @@ def test_feature_table_is_reused_only_when_complete(spark, tiny_data_dir, tmp_pa
     first = table_files()
     assert table_files() == first
     assert table_files(rebuild=True).isdisjoint(first)
-    table = Workspace(spark, tmp_path).table("features").read()
+    table = FeatureTable(Workspace(spark, tmp_path)).read()
     assert table.count() == 1000
     assert {"is_fraud", "v1", "id_38", "has_identity", "new_device"} <= set(table.columns)

@@ -23,9 +23,14 @@ from txnrisk.schema import DAY
 # Events older than this, counted from the card's last one, can no longer fall in any window.
 HORIZON = max(WINDOWS.values())
 
+ENTRY_SCHEMA = (
+    f"card_id string, last_dt bigint, lifetime_count bigint, lifetime_sum {MONEY}, lifetime_rest double, "
+    "transaction_dt bigint, transaction_id bigint, transaction_amt double, addr1 double, device_info string"
+)
 
-def as_entries(transactions: DataFrame) -> DataFrame:
-    """One state entry for each transaction."""
+
+def as_entries(transactions: DataFrame, *kept: str) -> DataFrame:
+    """One state entry for each transaction, with its ``kept`` columns."""
     plain, other = split_amount("transaction_amt")
     return with_card_id(transactions).selectExpr(
         "card_id",
@@ -38,13 +43,12 @@ def as_entries(transactions: DataFrame) -> DataFrame:
         "transaction_amt",
         "nanvl(addr1, null) as addr1",
         "device_info",
+        *kept,
     )
 
 
-def entries_for(rows: DataFrame, entries: DataFrame | None) -> DataFrame | None:
+def entries_for(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries of the cards that occur in ``rows``. A large store is scanned once, however often they are used."""
-    if entries is None:
-        return None
     return stage_if_large(with_key_in(entries, with_card_id(rows), "card_id"))
 
 

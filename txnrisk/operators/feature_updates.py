@@ -4,35 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import with_card_id
-from txnrisk.operators.ordered import newest_per_key
 from txnrisk.operators.skew import not_yet_in, with_key_in
+from txnrisk.operators.splits import during
 from txnrisk.operators.velocity import VELOCITY_FEATURES, velocity_features
 from txnrisk.schema import MESSAGE_FIELDS
 from txnrisk.sources.scratch import stage
 
 
-def latest_features(versions: DataFrame) -> DataFrame:
-    """The current row of each transaction. A correction always has more earlier transactions than what it corrects."""
-    return newest_per_key(versions, ["transaction_id"], ["card_txn_count_prior"])
-
-
-def new_and_corrected_rows(versions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The rows to add to the ``versions`` of a feature table so that it includes these ``transactions``.
+def new_and_corrected_rows(features: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The rows to upsert into a table of ``features`` so that it includes these ``transactions``.
 
     Transactions that the table has are ignored. For the others, features are computed on the narrow timelines
     of their cards alone. A stored row is rewritten, with all its columns, only if a new one precedes it.
     """
-    new = stage(not_yet_in(transactions.select(*MESSAGE_FIELDS), versions, ["transaction_id"]))
-    touched = with_key_in(versions, with_card_id(new), "card_id")
-    fields = [name for name in MESSAGE_FIELDS if name in versions.columns]
-    stored = touched.groupBy(*fields).agg(F.max("card_txn_count_prior").alias("_stored_prior"))
+    new = stage(not_yet_in(transactions.select(*MESSAGE_FIELDS), features, ["transaction_id"]))
+    fields = [name for name in MESSAGE_FIELDS if name in features.columns]
+    narrow = features.selectExpr(*fields, "card_id", "card_txn_count_prior as _stored_prior")
+    stored = with_key_in(narrow, with_card_id(new), "card_id")
     recomputed = velocity_features(stored.unionByName(new, allowMissingColumns=True))
     changed = stage(recomputed.where("_stored_prior is distinct from card_txn_count_prior"))
 
-    version = ["transaction_id", "_stored_prior"]
-    corrections = changed.where("_stored_prior is not null").select(*version, *VELOCITY_FEATURES)
-    outdated = touched.withColumnRenamed("card_txn_count_prior", "_stored_prior").drop(*VELOCITY_FEATURES)
-    rows = outdated.join(corrections, version).unionByName(
-        changed.where("_stored_prior is null"), allowMissingColumns=True
-    )
-    return rows.to(versions.schema)
+    corrections = changed.where("_stored_prior is not null")
+    added = changed.where("_stored_prior is null").withColumn("is_new", F.lit(True))
+    first, last = corrections.selectExpr("min(transaction_dt)", "max(transaction_dt)").first()
+    outdated = (features.limit(0) if first is None else during(features, first - 1, last)).drop(*VELOCITY_FEATURES)
+    corrected = outdated.join(corrections.select("transaction_id", *VELOCITY_FEATURES), "transaction_id")
+    return corrected.unionByName(added, allowMissingColumns=True).to(features.schema)

@@ -1,7 +1,6 @@
 """Dashboard figures of the scoring service, from its call log.
 
-Calls are summed in five-second cells before they are spread over the sliding windows. The figures of two sets
-of calls can be merged, so a stream only has to summarise each micro-batch.
+They are windowed aggregations, which work alike on a table and on a stream.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,25 +35,13 @@ def successful_calls(log: DataFrame, max_lateness: str | None = None) -> DataFra
     return calls.dropDuplicates(["call_id", "logged_at"])
 
 
-def _cells_in_windows(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
-    """The ``sums`` of each cell of time, once for every ``window_start`` whose window holds the cell."""
-    cells = rows.groupBy(F.window("logged_at", f"{SLIDE_SECONDS} seconds").start.alias("cell"), *keys).agg(*sums)
-    windows = F.window("cell", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    return cells.withColumn("window_start", windows.start)
-
-
 def decision_rates(calls: DataFrame) -> DataFrame:
     """Requests per second and the blocked share, in sliding windows."""
-    sums = F.expr("count(*) as n_requests"), F.expr("count_if(outcome = 'block') as n_blocked")
-    return merge_decision_rates(_cells_in_windows(calls, [], *sums))
-
-
-def merge_decision_rates(parts: DataFrame) -> DataFrame:
     return (
-        parts.groupBy("window_start")
-        .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_blocked").alias("n_blocked"))
+        calls.groupBy(_sliding_window())
+        .agg(F.expr("count(*) as n_requests"), F.expr("count_if(outcome = 'block') as n_blocked"))
         .selectExpr(
-            "window_start",
+            "window.start as window_start",
             "n_requests",
             f"n_requests / {WINDOW_SECONDS} as requests_per_second",
             "n_blocked",
@@ -65,29 +52,16 @@ def merge_decision_rates(parts: DataFrame) -> DataFrame:
 
 def histograms(calls: DataFrame) -> DataFrame:
     """For each sliding window and metric, how many values are at or below each bucket edge."""
-    values = (
+    counts = F.array(*(F.count_if(F.col("bucket") <= i) for i in range(MOST_EDGES)))
+    return (
         calls.unpivot("logged_at", list(BUCKET_EDGES), "metric_name", "value")
         .dropna(subset="value")
         .withColumn("bucket", F.size(F.filter(_edges(), lambda edge: edge < F.col("value"))))
-    )
-    counts = F.array(*(F.count_if(F.col("bucket") <= i) for i in range(MOST_EDGES))).alias("cumulative_counts")
-    sums = F.count("*").alias("n_values"), F.sum("value").alias("value_sum"), counts
-    return merge_histograms(_cells_in_windows(values, ["metric_name"], *sums))
-
-
-def merge_histograms(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("window_start", "metric_name")
-        .agg(
-            F.sum("n_values").alias("n_values"),
-            F.sum("value_sum").alias("value_sum"),
-            F.array(*(F.sum(F.get("cumulative_counts", i)) for i in range(MOST_EDGES))).alias("counts"),
-        )
+        .groupBy(_sliding_window(), "metric_name")
+        .agg(F.count("*").alias("n_values"), F.sum("value").alias("value_sum"), counts.alias("counts"))
         .select(
-            "window_start",
-            "metric_name",
-            "n_values",
-            "value_sum",
+            F.col("window.start").alias("window_start"),
+            *("metric_name", "n_values", "value_sum"),
             F.slice("counts", 1, F.size(_edges())).alias("cumulative_counts"),
         )
     )
@@ -108,7 +82,11 @@ def histogram_quantiles(windows: DataFrame) -> DataFrame:
     )
 
 
-def _edges():
+def _sliding_window() -> Column:
+    return F.window("logged_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+
+
+def _edges() -> Column:
     return constant(BUCKET_EDGES, "map<string, array<double>>")[F.col("metric_name")]
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import constant
@@ -74,6 +74,20 @@ def _hot_keys(sample: DataFrame) -> tuple[dict[int, int], float]:
     return {key: count for key, count in hot.items() if count > per_slice}, per_slice
 
 
+def hot_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces each hot key should be cut, by the key's hash."""
+    hot, per_slice = _hot_keys(_sample(rows, keys))
+    return {key: math.ceil(count / per_slice) for key, count in hot.items()}
+
+
+def n_pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The ``hot_pieces`` of a row's key; 1 for any other key."""
+    if not hot:
+        return F.lit(1)
+    pieces = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
+    return F.when(F.expr(_is_among(keys, hot)), pieces[F.expr(_key_hash(keys))]).otherwise(1)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -87,14 +101,9 @@ def lookup_join(
         return rows.join(table, list(keys), how)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot, per_slice = _hot_keys(_sample(rows, keys))
-    if not hot:
+    if not (hot := hot_pieces(rows, keys)):
         return rows.join(table, list(keys), how)
-    pieces = F.map_from_arrays(
-        constant(list(hot), "array<bigint>"),
-        constant([math.ceil(count / per_slice) for count in hot.values()], "array<int>"),
-    )
-    salts = F.when(F.expr(_is_among(keys, hot)), pieces[F.expr(_key_hash(keys))]).otherwise(1)
+    salts = n_pieces(keys, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_by or ["*"])), salts))
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

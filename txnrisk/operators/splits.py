@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.quantiles import RankIndex
-from txnrisk.schema import HISTORY_FRACTION, PERIOD, TRAIN_FRACTION, DataError
+from txnrisk.schema import HISTORY_FRACTION, LAST_PERIOD, PERIOD, TRAIN_FRACTION, DataError
+
+
+def stored_period(time: Column) -> Column:
+    """The ``period_no`` under which a time is stored."""
+    return F.least(F.greatest(F.floor(time / PERIOD), F.lit(0)), F.lit(LAST_PERIOD)).cast("int")
 
 
 def during(rows: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
     """The rows with ``after < transaction_dt <= until``. Of a table stored by period, no other period is opened."""
-    by_period = "period_no" in rows.columns
-    if after is not None:
-        rows = rows.where(f"transaction_dt > {after}" + by_period * f" and period_no >= {(after + 1) // PERIOD}")
-    if until is not None:
-        rows = rows.where(f"transaction_dt <= {until}" + by_period * f" and period_no <= {until // PERIOD}")
-    return rows
+    first, last = F.lit(-(2**63) if after is None else after + 1), F.lit(2**63 - 1 if until is None else until)
+    if "period_no" in rows.columns:
+        rows = rows.where(F.col("period_no").between(stored_period(first), stored_period(last)))
+    return rows.where(F.col("transaction_dt").between(first, last))
 
 
 class TimeCuts(NamedTuple):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import expressions, present_sql, quoted, split_amount, with_card_id
 from txnrisk.operators.exact_sums import ExactSums, amount_parts
 from txnrisk.operators.ordered import running
-from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices, stage_if_large
+from txnrisk.operators.skew import ROWS_BEFORE, Balance, Slices, lookup_join, stage_if_large
 from txnrisk.schema import BEGINNING, DAY, HOUR, WEEK
 from txnrisk.sources.scratch import stage
 
@@ -89,7 +89,7 @@ def arrival_features(messages: DataFrame, state: DataFrame | None = None) -> Dat
     if state is not None:
         earlier = _state_timeline(state)
         timeline, amounts = (part.unionByName(earlier, allowMissingColumns=True) for part in (timeline, amounts))
-    features = _sweep(timeline, [*rows.columns, "is_late"], WINDOWS, ExactSums.of(amounts))
+    features = _sweep(timeline, [*rows.columns, "is_late"], WINDOWS, amounts)
     return features.withColumns({name: F.expr(f"if(is_late, null, {name})") for name in VELOCITY_FEATURES})
 
 
@@ -145,18 +145,31 @@ def _with_late_corrections(arrivals: DataFrame) -> DataFrame:
 
 
 def _sweep(
-    timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int], sums: ExactSums | None = None
+    timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int], amounts: DataFrame | None = None
 ) -> DataFrame:
     """The ``keep`` columns and the features of the rows that ask.
 
-    A trailing window is the difference of two running totals, of the events at least one second old and
-    of those more than W seconds old. That is linear in a card's rows, where a sliding frame is quadratic.
-    Pass ``sums`` if the amounts can be read more cheaply than by computing the timeline.
+    An unusual amount needs more columns to be summed exactly, so the cards that have one are swept apart from the
+    others. Pass ``amounts`` if they can be read more cheaply than by computing the timeline.
     """
     if any(seconds <= 0 for seconds in windows.values()):
         raise ValueError(f"window lengths must be positive, got {dict(windows)}")
     timeline = stage_if_large(timeline)
-    sums = ExactSums.of(timeline) if sums is None else sums
+    unusual = (timeline if amounts is None else amounts).dropna(subset="_other")
+    sums = ExactSums.of(unusual)
+    if not sums.places:
+        return _features(timeline, keep, windows, sums)
+    cards = stage(unusual.select("card_id").distinct())
+    narrow, wide = (lookup_join(timeline, cards, ["card_id"], how) for how in ("left_anti", "left_semi"))
+    return _features(narrow, keep, windows, ExactSums([])).unionByName(_features(wide, keep, windows, sums))
+
+
+def _features(timeline: DataFrame, keep: Sequence[str], windows: Mapping[str, int], sums: ExactSums) -> DataFrame:
+    """One sweep over whole cards.
+
+    A trailing window is the difference of two running totals, of the events at least one second old and
+    of those more than W seconds old. That is linear in a card's rows, where a sliding frame is quadratic.
+    """
     ages = sorted({1, *(seconds + 1 for seconds in windows.values())})
     totals = _running_totals(sums.with_digits(timeline), ["_count", *sums.columns], ages)
 

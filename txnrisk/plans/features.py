@@ -3,14 +3,16 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import records_frame
 from txnrisk.operators import velocity
-from txnrisk.operators.feature_updates import latest_features, new_and_corrected_rows
+from txnrisk.operators.feature_updates import new_and_corrected_rows
 from txnrisk.operators.sampling import in_ranges
 from txnrisk.operators.velocity import VELOCITY_FEATURES
 from txnrisk.operators.what_if import AMOUNT_DERIVED_FEATURES, shift_features, surge_amounts
 from txnrisk.schema import DAY, MESSAGE_FIELDS
+from txnrisk.sources.feature_table import FeatureTable
 from txnrisk.sources.messages import decode_messages, first_deliveries
 from txnrisk.sources.scratch import short_lived_staging
 from txnrisk.sources.tables import InputTables
@@ -34,19 +36,17 @@ def velocity_feature_table(
 
 
 def extend_feature_table(spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 3) -> DataFrame:
-    """Merge the topic's transactions into a stored feature table, correcting the rows that late ones precede.
+    """Merge the topic's transactions into the stored feature table, correcting the rows that late ones precede.
 
-    Each load writes only the rows that it adds or changes. The table is ``current/features``, apart from the
-    one that models train on, as the new rows have no label. Returns its velocity features.
+    Each load rewrites only the periods in which it adds or changes a row. The new rows have no label: scoring
+    and monitoring take them in, and training leaves them out. Returns the table's velocity features.
     """
-    tables, folder = InputTables(spark, data_dir), Workspace(spark, work_dir).within("current")
-    stored_features(tables, folder)
-    table = folder.table("features", fold=latest_features)
+    tables, workspace = InputTables(spark, data_dir), Workspace(spark, work_dir)
+    table, features = FeatureTable(workspace), stored_features(tables, workspace)
     for load in in_ranges(tables.read("txn_messages"), "message_id", loads):
         with short_lived_staging():
-            table.append(new_and_corrected_rows(table.scan(), first_deliveries(decode_messages(load))))
-    shown = ("transaction_id", "transaction_dt", "is_fraud is null as is_new", "card_id", *VELOCITY_FEATURES)
-    return latest_features(table.scan().selectExpr(*shown))
+            features = table.upsert(new_and_corrected_rows(features, first_deliveries(decode_messages(load))))
+    return features.select("transaction_id", "transaction_dt", "is_new", "card_id", *VELOCITY_FEATURES)
 
 
 def composite_key_velocity(
@@ -92,19 +92,17 @@ def with_features(tables: InputTables) -> DataFrame:
 
 def stored_features(tables: InputTables, workspace: Workspace, rebuild: bool = False) -> DataFrame:
     """The workspace's feature table, built first if there is no complete one."""
-    table = workspace.table("features")
-    if table.exists() and not rebuild:
-        return table.read()
-    source = records_frame(tables.spark, [{"fingerprint": tables.fingerprint()}], "fingerprint string")
-    # In time order, a split's filter can skip the row groups of the other splits.
-    features = table.replace(with_features(tables).sortWithinPartitions("transaction_dt"))
-    workspace.table("features_source").append(source, table.next_number() - 1)
-    return features
+    table = FeatureTable(workspace)
+    if rebuild or not table.exists():
+        source = records_frame(tables.spark, [{"fingerprint": tables.fingerprint()}], "fingerprint string")
+        table.replace(with_features(tables).withColumn("is_new", F.lit(False)))
+        workspace.table("features_source").replace(source)
+    return table.read()
 
 
 def current_features(tables: InputTables, workspace: Workspace) -> DataFrame:
     """Like ``stored_features``, but a table that was built from other input files is built again."""
-    source = workspace.table("features_source").added(workspace.table("features").next_number() - 1)
+    source = workspace.table("features_source").scan()
     is_stale = source is None or source.first().fingerprint != tables.fingerprint()
     return stored_features(tables, workspace, rebuild=is_stale)
 

@@ -37,20 +37,31 @@ def _trailing(name: str, seconds: int) -> str:
     return f"count(*) filter ({inside}) as card_txn_count_{name}, {amounts} as card_amt_sum_{name}"
 
 
-ARRIVAL_FEATURES = f"""
-with messages as {FIRST_MESSAGES}
-select transaction_id, card_id, is_late, {", ".join(f"if(is_late, null, {c}) as {c}" for c in VELOCITY_FEATURES)}
-from (
-    select m.transaction_id, m.card_id, coalesce(max(h.transaction_dt) > m.transaction_dt, false) as is_late,
-        count(h.message_id) as card_txn_count_prior,
-        m.transaction_dt - max(h.transaction_dt) as time_since_last_txn,
-        {exact_sum("h.transaction_amt")} / nullif(card_txn_count_prior, 0) as card_amt_mean_prior,
-        m.transaction_amt / nullif(card_amt_mean_prior, 0) as amt_vs_card_mean_ratio,
-        {_trailing("1h", 3600)}, {_trailing("24h", 86400)}, {_trailing("7d", 604800)},
-        if(m.addr1 is null, null, (count(*) filter (h.addr1 = m.addr1) = 0)::int) as new_location,
-        if(m.device_info is null, null, (count(*) filter (h.device_info = m.device_info) = 0)::int) as new_device
-    from messages m left join messages h on h.card_id = m.card_id and h.message_id < m.message_id
-    group by m.transaction_id, m.card_id, m.transaction_dt, m.transaction_amt, m.addr1, m.device_info)"""
+def _arrival_features(messages: str) -> str:
+    """Rows without a ``message_id`` get no features, and count as having arrived before all others."""
+    features = ", ".join(f"if(is_late, null, {name}) as {name}" for name in VELOCITY_FEATURES)
+    return f"""
+    with messages as {messages}
+    select transaction_id, card_id, is_late, {features}
+    from (
+        select m.transaction_id, m.card_id, coalesce(max(h.transaction_dt) > m.transaction_dt, false) as is_late,
+            count(h.transaction_id) as card_txn_count_prior,
+            m.transaction_dt - max(h.transaction_dt) as time_since_last_txn,
+            {exact_sum("h.transaction_amt")} / nullif(card_txn_count_prior, 0) as card_amt_mean_prior,
+            m.transaction_amt / nullif(card_amt_mean_prior, 0) as amt_vs_card_mean_ratio,
+            {_trailing("1h", 3600)}, {_trailing("24h", 86400)}, {_trailing("7d", 604800)},
+            if(m.addr1 is null, null, (count(*) filter (h.addr1 = m.addr1) = 0)::int) as new_location,
+            if(m.device_info is null, null, (count(*) filter (h.device_info = m.device_info) = 0)::int) as new_device
+        from messages m left join messages h on h.card_id = m.card_id and coalesce(h.message_id < m.message_id, true)
+        where m.message_id is not null
+        group by m.transaction_id, m.card_id, m.transaction_dt, m.transaction_amt, m.addr1, m.device_info)"""
+
+
+ARRIVAL_FEATURES = _arrival_features(FIRST_MESSAGES)
+
+ARRIVAL_FEATURES_AFTER_HISTORY = _arrival_features(
+    f"(from {EVENTS} union all by name from {FIRST_MESSAGES} anti join card_transactions using (transaction_id))"
+)
 
 STREAMED_STATE = f"select * from {card_states(FIRST_MESSAGES)}"
 

@@ -223,8 +223,9 @@ def tune_boosted_model(
 
 
 def trainable_features(tables: InputTables, workspace: Workspace) -> DataFrame:
-    """The feature table of the whole timeline, validated. The time cuts are found while it is built."""
-    features, _ = concurrently(tables.spark, lambda: current_features(tables, workspace), lambda: tables.cuts)
+    """The history's rows of the feature table, validated. The time cuts are found while it is built."""
+    stored, _ = concurrently(tables.spark, lambda: current_features(tables, workspace), lambda: tables.cuts)
+    features = stored.where("not is_new")
     require_trainable(features)
     return features
 

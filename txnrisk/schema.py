@@ -9,8 +9,9 @@ HOUR = 3_600
 DAY = 86_400
 WEEK = 604_800
 
-# The feature table is stored in periods of this length, numbered by ``period_no``.
+# The feature table is stored in periods of this length, numbered by ``period_no``. The first and last are open-ended.
 PERIOD = 4 * WEEK
+LAST_PERIOD = 1_000
 
 # 2017-12-01 00:00 UTC in epoch seconds: the zero of every ``*_dt`` column.
 TIME_ORIGIN = 1_512_086_400

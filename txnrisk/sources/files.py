@@ -1,5 +1,7 @@
 """Handling folders through Hadoop, so that any file system Spark can write to works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder does not exist."""
     file_system, location = resolve(spark, folder)
@@ -32,3 +28,21 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A text that changes with any file at or below these paths. Files are listed, not read."""
     listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)

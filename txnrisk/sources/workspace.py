@@ -1,9 +1,8 @@
-"""The tables that jobs keep between runs.
+"""The tables that jobs keep between runs: ordinary Spark outputs in numbered subfolders.
 
-Every write goes to a new numbered subfolder and counts only once Spark has left its ``_SUCCESS`` mark
-there. So a stop in mid-write leaves the earlier contents readable, a table can be rebuilt from itself,
-and a repeated micro-batch is recognised by its number. Nothing is ever deleted or overwritten. A table
-has one writer at a time.
+A subfolder counts only once Spark has left its ``_SUCCESS`` mark there. So a stop in mid-write leaves the
+earlier contents readable, a table can be rebuilt from itself, and a repeated micro-batch is recognised by its
+number. Nothing is ever deleted or overwritten. A table has one writer at a time.
 """
 
 import math
@@ -19,41 +18,28 @@ from txnrisk.session import concurrently
 from txnrisk.sources import files
 from txnrisk.sources.scratch import new_folder
 
-COMMIT_NAME = re.compile(r"(\d+)-(full|added|folded(\d+))-[0-9a-f]+")
+PART_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+")
 
-# When a table that has a fold has more parts than this, its newest parts are rewritten as one.
-MAX_PARTS = 8
+# A table that has a fold is compacted once it has more parts than this.
+MAX_PARTS = 32
 
-# Later commits go to subfolders of this many, so that a long stream's history need not be listed.
-COMMITS_PER_FOLDER = 100
-
-FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
-class _Commit(NamedTuple):
-    """``span`` is how many of the commit numbers before its own it stands for."""
-
+class Part(NamedTuple):
     number: int
-    span: float
+    kind: str
     path: str
 
 
-def _newest_first(folder: str, names: list[str]) -> list[_Commit]:
-    commits = (
-        _Commit(int(match[1]), math.inf if match[2] == "full" else int(match[3] or 0), f"{folder}/{match[0]}")
-        for match in filter(None, map(COMMIT_NAME.fullmatch, names))
-    )
-    return sorted(commits, reverse=True)
-
-
 class Table:
-    """A folder of commits, each either the full contents or rows added to them.
+    """A folder of parts, each either the ``full`` contents or rows ``added`` to them.
 
-    ``fold`` reduces the rows of several commits to the current ones, for example to the newest row of
-    each key. With it, ``append`` is an upsert that writes only the rows that changed. Files are stored in
-    ``order``, so that a filter on its first column skips most of them.
+    ``fold`` reduces the rows of several parts to the current ones, for example to the newest row of each key.
+    Files are stored in ``order``, so that a filter on its first column skips most of them.
     """
 
     def __init__(
@@ -78,29 +64,28 @@ class Table:
     def next_number(self) -> int:
         return next((part.number + 1 for part in self._parts()), 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current contents, or those before commit ``before``."""
-        parts = list(self._parts(before))
-        if not parts:
+    def read(self) -> DataFrame:
+        """The current contents."""
+        paths = [part.path for part in self._parts()]
+        if not paths:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        rows = self._load(parts)
-        return self._fold(rows) if self._fold and len(parts) > 1 else rows
+        rows = self._load(paths)
+        return self._fold(rows) if self._fold and len(paths) > 1 else rows
 
-    def scan(self, before: int | None = None) -> DataFrame | None:
-        """Like ``read``, but without folding, and None if nothing was written."""
-        parts = list(self._parts(before))
-        return self._load(parts) if parts else None
+    def scan(self, before: float = math.inf) -> DataFrame | None:
+        """The rows of the parts numbered below ``before``, not folded; None if there is no such part."""
+        paths = [part.path for part in self._parts(before)]
+        return self._load(paths) if paths else None
 
-    def added(self, number: int) -> DataFrame | None:
-        """The rows that were appended as commit ``number``, if there is one."""
-        folder = self._folder_of(number)
-        commits = _newest_first(folder, files.child_names(self.spark, folder))
-        attempts = (commit for commit in commits if (commit.number, commit.span) == (number, 0))
-        return next((self._load([commit]) for commit in attempts if self._is_complete(commit)), None)
+    def folder_of(self, number: int, kind: str = "added") -> str | None:
+        """Where a part is, if it is complete."""
+        attempts = (part for part in self._attempts() if (part.number, part.kind) == (number, kind))
+        return next((part.path for part in attempts if self._is_complete(part)), None)
 
-    def newest_folder(self) -> str:
-        """Where the last complete commit is."""
-        return next(self._parts()).path
+    def added(self, number: int) -> DataFrame | None:
+        """The rows that were appended as part ``number``, if there is one."""
+        folder = self.folder_of(number)
+        return None if folder is None else self._load([folder])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole contents, and return them as read back."""
@@ -112,50 +97,39 @@ class Table:
         written = self.added(number)
         if written is None:
             written = self._write(rows, number, "added")
-            if self._fold and len(parts := list(self._parts())) > MAX_PARTS:
-                self._fold_newest(parts)
+            if self._fold and len(list(self._parts())) > MAX_PARTS:
+                folded = self.read()
+                self._write(folded.repartitionByRange(*self._order) if self._order else folded, number, "full")
         return written
 
-    def _fold_newest(self, parts: list[_Commit]) -> None:
-        """Fold back to the oldest part that the newer ones outweigh, so that large parts are seldom rewritten."""
-        sizes = [files.size(self.spark, part.path) for part in parts]
-        last = max((index for index, size in enumerate(sizes) if index and size <= sum(sizes[:index])), default=1)
-        rows = self._fold(self._load(parts[: last + 1]))
-        span = parts[0].number - parts[last].number + parts[last].span
-        kind = "full" if last == len(parts) - 1 else f"folded{span}"
-        self._write(rows.repartitionByRange(*self._order) if self._order else rows, parts[0].number, kind)
-
-    def _folder_of(self, number: int) -> str:
-        first = number - number % COMMITS_PER_FOLDER
-        return f"{self.path}/{first:08d}" if first else self.path
-
-    def _is_complete(self, commit: _Commit) -> bool:
-        return files.exists(self.spark, f"{commit.path}/_SUCCESS")
-
-    def _parts(self, before: float | None = None) -> Iterator[_Commit]:
-        """The commits that make up the contents, newest first. Subfolders that a fold stands for are skipped."""
-        before = math.inf if before is None else before
-        names = files.child_names(self.spark, self.path)
-        for first in sorted({0, *map(int, filter(str.isdecimal, names))}, reverse=True):
-            if first >= before:
-                continue
-            folder = self._folder_of(first)
-            for commit in _newest_first(folder, files.child_names(self.spark, folder) if first else names):
-                if commit.number < before and self._is_complete(commit):
-                    yield commit
-                    before = commit.number - commit.span
+    def _attempts(self) -> list[Part]:
+        """All parts, complete or not, newest first. One that compacts its number comes before the one added."""
+        matches = filter(None, map(PART_NAME.fullmatch, files.child_names(self.spark, self.path)))
+        return sorted((Part(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches), reverse=True)
+
+    def _is_complete(self, part: Part) -> bool:
+        return files.exists(self.spark, f"{part.path}/_SUCCESS")
+
+    def _parts(self, before: float = math.inf) -> Iterator[Part]:
+        """The parts that make up the contents, newest first."""
+        for part in self._attempts():
+            if part.number < before and self._is_complete(part):
+                yield part
+                before = 0 if part.kind == "full" else part.number
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        path = f"{self._folder_of(number)}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        self._save(rows, path)
+        return self._load([path])
+
+    def _save(self, rows: DataFrame, path: str) -> None:
         in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
-        writer = in_order.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self._format, **FORMAT_OPTIONS[self._format])
+        in_order.write.options(**MARK_SUCCESS).save(path, self._format, **FORMAT_OPTIONS[self._format])
         self._schema = rows.schema
-        return self._load([_Commit(number, 0, path)])
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        paths = [commit.path for commit in commits]
-        return self.spark.read.load(paths, self._format, self._schema, **FORMAT_OPTIONS[self._format])
+    def _load(self, paths: list[str]) -> DataFrame:
+        options = FORMAT_OPTIONS[self._format]
+        return self.spark.read.load(paths, self._format, self._schema, recursiveFileLookup=True, **options)
 
 
 class Workspace:

@@ -48,13 +48,9 @@ class Consumer(ABC):
         """Start consuming, with the arguments of ``DataStreamWriter.trigger``."""
 
         def process(batch, number):
-            try:
-                # Only a complete run commits Spark's state, even if a repeated batch has nothing left to write.
-                batch.persist().count()
-                with short_lived_staging():
-                    self.process(batch, number)
-            finally:
-                batch.unpersist()
+            # Only a complete run commits Spark's state, even if a repeated batch has nothing left to write.
+            with short_lived_staging():
+                self.process(stage(batch), number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
         with _state_off_heap(stream.sparkSession):
@@ -76,7 +72,7 @@ class Consumer(ABC):
 
         def consume_newest():
             # Named by a glob, the folder may differ from the one that the checkpoint was last used with.
-            self.drain(reader.parquet(f"{inbox.newest_folder()}*"))
+            self.drain(reader.parquet(f"{inbox.folder_of(inbox.next_number() - 1)}*"))
 
         if inbox.exists():
             consume_newest()
