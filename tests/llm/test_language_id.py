@@ -1,8 +1,10 @@
 """Forward-backward against enumeration, and language identification on text that was not learned from."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,19 @@ def test_job_is_accurate_without_the_held_out_labels(spark, data_dir, tmp_path):
     hidden = docs.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 5 = 0, 'hidden', lang)"))
     rows = jobs.languages(spark, write_tables(tmp_path, documents=hidden)).join(docs, "doc_id").where("held_out")
     assert np.mean([row.lang_pred == row.lang for row in rows.collect()]) > 0.97
+
+
+def test_every_word_of_a_training_text_is_learned_from(spark):
+    def text(word):
+        return f"{word} " * 300 + "mo " * 9_000 + f"{word[::-1]} " * 300
+
+    fitted = fit_language_model(table(spark, [(1, text("kati"), "aa"), (2, text("berung"), "bb")], LABELLED), steps=20)
+    assert sorted(fitted.lexicon.to_pylist()) == ["berung", "gnureb", "itak", "kati", "mo"]
+    predicted = fitted.predict(pa.array(["kati", "itak", "berung", "gnureb"])).field("lang_pred")
+    assert predicted.to_pylist() == ["aa", "aa", "bb", "bb"]
+
+
+def test_a_tie_goes_to_the_first_language_in_every_repeated_row(spark, model):
+    indifferent = replace(model, emissions=0 * model.emissions, transitions=0 * model.transitions)
+    rows = identify_languages(table(spark, [(1, "жило наве")] * 2), indifferent).collect()
+    assert [(row.lang_pred, row.score) for row in rows] == [("aa", pytest.approx(1 / 3))] * 2

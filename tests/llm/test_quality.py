@@ -124,3 +124,21 @@ def test_classifier_job_is_accurate_and_blind_to_held_out_labels(spark, data_dir
     flipped = labels.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)"))
     again = jobs.quality_scores(spark, write_tables(tmp_path, documents=docs.repartition(3), labels=flipped))
     assert [row.score for row in in_order(again)] == pytest.approx([row.score for row in rows], abs=1e-8)
+
+
+def test_one_bad_passage_anywhere_in_a_long_document_is_learned_from(spark):
+    def text(seed):
+        words, start = prose(seed, 128 * 16).split(), 16 * (2 * (seed % 64) + 1)
+        return " ".join(word + "$$$" * (seed % 2 and start <= at < start + 16) for at, word in enumerate(words))
+
+    docs = documents(spark, map(text, range(80)))
+    labels = [(doc_id, 1 - doc_id % 2) for doc_id in range(60)] * 2 + [(0, 0)]
+    model = fit_quality_model(docs.union(docs), table(spark, labels, "doc_id long, label int"), 100, passage_words=16)
+    unseen = score_quality(docs.union(docs).where("doc_id >= 60"), model)
+    assert [row.score < 0.3 for row in in_order(unseen)] == [False, False, True, True] * 10
+    assert score_quality(docs.limit(0), model).isEmpty()
+
+
+def test_rows_of_one_id_are_judged_each_on_its_own(spark):
+    rows = apply_quality_rules(table(spark, [(1, prose(1, 200)), (1, prose(1, 200)), (1, "short")])).collect()
+    assert sorted(row.kept for row in rows) == [False, True, True]

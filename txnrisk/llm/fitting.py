@@ -1,15 +1,21 @@
 """What the text classifiers share: a held-out fold, a bounded training sample and an optimiser."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.literals import constant
-from txnrisk.llm.batches import whole_text
+from txnrisk.llm.batches import chunks, whole_text
+from txnrisk.sources.scratch import short_lived_staging, stage
 
 FOLDS = 5
+DOCUMENTS_PER_TASK = 500
 
 Parameters = dict[str, np.ndarray]
 
@@ -38,6 +44,38 @@ def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return texts.groupBy("doc_id", "label").agg(F.max(whole_text("text")).alias("text"))
 
 
+@contextmanager
+def training_chunks[T](sample: DataFrame, size: int, prepare: Callable[[pa.Array, list], T]) -> Iterator[RDD[T]]:
+    """What ``prepare`` makes of the whole texts and labels of at most ``size`` ``labelled_texts``, chunk by chunk.
+
+    The chunks stay on the executors, and can be read again from the shared folder. They are an RDD because a fit
+    passes over the same arrays hundreds of times, and planning a query for each pass would cost more than the pass.
+    """
+
+    def prepared(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        texts, labels = ordered["text"].combine_chunks(), ordered["label"].to_pylist()
+        return pa.table({"chunk": [cloudpickle.dumps(prepare(texts[rows], labels[rows])) for rows in chunks(texts)]})
+
+    n_tasks = math.ceil(size / DOCUMENTS_PER_TASK)
+    with short_lived_staging():
+        stored = stage(sample.groupBy(F.pmod(F.hash("doc_id"), F.lit(n_tasks))).applyInArrow(prepared, "chunk binary"))
+        loaded = stored.repartition(n_tasks).rdd.map(lambda row: cloudpickle.loads(row.chunk))
+        try:
+            yield loaded.persist(StorageLevel.MEMORY_AND_DISK)
+        finally:
+            loaded.unpersist()
+
+
+def summed[T](prepared: RDD[T], function: Callable[[T], Parameters]) -> Parameters:
+    """The sums, by name, of the arrays that ``function`` gives for each chunk; empty without any."""
+
+    def add(one: Parameters, other: Parameters) -> Parameters:
+        return {name: one.get(name, 0) + other.get(name, 0) for name in one | other}
+
+    return prepared.map(function).fold({}, add)
+
+
 def minimise(gradient: Callable[[Parameters], Parameters], start: Parameters, steps: int, rate: float) -> Parameters:
     """Full-batch Adam (Kingma and Ba, 2015) with a step size that falls linearly to zero."""
     parameters = dict(start)

@@ -6,8 +6,9 @@ it while a real switch of language is still found. Forward-backward gives each w
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from txnrisk.llm.batches import (
     split_words,
     with_fields,
 )
-from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids
+from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids, summed, training_chunks
 from txnrisk.llm.saved_models import Arrays
+from txnrisk.sources.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -87,7 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     ``spans`` are the runs of one language, counted in words between ASCII white space, from 0. Only the text
     is read, and all of it. A text that is null or has no letter is ``und`` with score 0, and so is every text
     if there is no model. Ties go to the first language by name. Every row is kept, repeated or not, and so is
-    every column that does not have the name of a new one.
+    every column that does not have the name of a new one. An empty table gives an empty one.
     """
     if model is None:
         unknown = F.lit(f'{{"lang_pred": "{UNDETERMINED}", "score": 0, "spans": []}}')
@@ -98,7 +100,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
 def fit_language_model(
     docs: DataFrame,
     max_documents: int = 1_000,
-    excerpt_chars: int = 1_000,
     lexicon_size: int = 2_000,
     steps: int = 40,
     penalty: float = 10.0,
@@ -106,27 +107,28 @@ def fit_language_model(
 ) -> LanguageModel | None:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) without a null; None if none has a letter.
 
-    The fit sees at most ``max_documents`` documents, shared evenly among the languages, and of each one
-    excerpt of ``excerpt_chars`` from anywhere in it. Words take their document's label. Runs of them are
-    shuffled into code-switched chains, whose conditional likelihood is maximised with an L2 ``penalty``.
+    The fit sees the whole texts of at most ``max_documents`` documents, shared evenly among the languages. Words
+    take their document's label. Runs of them are shuffled into code-switched chains, whose conditional likelihood
+    is maximised with an L2 ``penalty``.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label")).dropna()
     sample = labelled_texts(docs, sampled_ids(labels, "doc_id", max_documents, stratum="label"))
-    start = f"1 + pmod(hash(text), greatest(length(text) - {excerpt_chars} + 1, 1))"
-    excerpts = sample.selectExpr("label", f"substring(text, {start}, {excerpt_chars}) as text")
-    rows = sorted(excerpts.where(F.col("text").rlike(r"\p{L}")).collect())
-    if not rows:
+    sample = stage(sample.where(F.col("text").rlike(r"\p{L}")))
+    languages = sorted(row.label for row in sample.select("label").distinct().collect())
+    if not languages:
         return None
-    languages, labels = np.unique([row.label for row in rows], return_inverse=True)
-    vocabulary, words, lengths = split_words(pa.array([row.text for row in rows]))
-    letters = _letters(vocabulary)
-    lexicon = _most_frequent(letters.take(words), lexicon_size)
-    order = _shuffled_runs(len(words), np.random.default_rng(seed))
-    chain_lengths = np.bincount(np.arange(len(words)) // CHAIN_WORDS)
-    features = _WordFeatures(letters, lexicon)
-    truth = np.eye(len(languages))[np.repeat(labels, lengths)[order]]
-    weights = _train(features, words[order], truth, Chains(chain_lengths), steps, penalty)
-    return LanguageModel(languages.tolist(), lexicon, weights["emissions"], weights["transitions"])
+    lexicon = _most_frequent_words(sample, lexicon_size)
+    splice = partial(_LabelledChains.of, languages=languages, lexicon=lexicon, seed=seed)
+    with training_chunks(sample, max_documents, splice) as chains:
+
+        def gradient(at: Parameters) -> Parameters:
+            slopes = summed(chains, lambda chunk: chunk.gradient(at))
+            return {name: slopes[name] + size * at[name] for name, size in (("emissions", penalty), ("transitions", 1))}
+
+        moves = summed(chains, lambda chunk: {"moves": chunk.true_moves()})["moves"]
+        emissions = np.zeros((len(languages), 2**HASH_BITS + len(lexicon)))
+        start = {"emissions": emissions, "transitions": np.log(_normalised(moves + 1))}
+        return LanguageModel(languages, lexicon, **minimise(gradient, start, steps, rate=0.1))
 
 
 class Chains:
@@ -198,24 +200,31 @@ class _WordFeatures:
         return np.array([np.bincount(self._columns, column[self._rows], self.n_features) for column in by_word])
 
 
-def _train(
-    features: _WordFeatures, words: np.ndarray, truth: np.ndarray, chains: Chains, steps: int, penalty: float
-) -> Parameters:
-    true_moves = truth[chains.followers - 1].T @ truth[chains.followers]
+class _LabelledChains(NamedTuple):
+    """The words of some documents, spliced into chains. ``truth`` has a row for each, with a 1 at its language."""
 
-    def gradient(at: Parameters) -> Parameters:
-        potentials = _potentials(features.scores(at["emissions"]))[words]
-        marginals, moves = chains.expectations(potentials, np.exp(at["transitions"]))
-        return {
-            "emissions": features.totals(words, marginals - truth) + penalty * at["emissions"],
-            "transitions": moves - true_moves + at["transitions"],
-        }
+    features: _WordFeatures
+    words: np.ndarray
+    truth: np.ndarray
+    chains: Chains
+
+    @classmethod
+    def of(cls, texts: pa.Array, labels: list[str], languages: list[str], lexicon: pa.Array, seed: int) -> Self:
+        vocabulary, words, lengths = split_words(texts)
+        order = _shuffled_runs(len(words), np.random.default_rng(seed))
+        truth = np.eye(len(languages), dtype=np.int8)[np.repeat(list(map(languages.index, labels)), lengths)[order]]
+        chains = Chains(np.bincount(np.arange(len(words)) // CHAIN_WORDS))
+        return cls(_WordFeatures(_letters(vocabulary), lexicon), words[order], truth, chains)
+
+    def true_moves(self) -> np.ndarray:
+        return self.truth[self.chains.followers - 1].T.astype(float) @ self.truth[self.chains.followers]
 
-    start = {
-        "emissions": np.zeros((truth.shape[1], features.n_features)),
-        "transitions": np.log(_normalised(true_moves + 1)),
-    }
-    return minimise(gradient, start, steps, rate=0.1)
+    def gradient(self, at: Parameters) -> Parameters:
+        """The gradient of the chains' negative log-likelihood."""
+        potentials = _potentials(self.features.scores(at["emissions"]))[self.words]
+        marginals, moves = self.chains.expectations(potentials, np.exp(at["transitions"]))
+        emissions = self.features.totals(self.words, marginals - self.truth)
+        return {"emissions": emissions, "transitions": moves - self.true_moves()}
 
 
 def _letters(words: pa.Array) -> pa.Array:
@@ -230,9 +239,14 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.einsum("ij->i", rows)[:, None]
 
 
-def _most_frequent(words: pa.Array, count: int) -> pa.Array:
-    counted = pa.Table.from_struct_array(words.filter(pc.not_equal(words, "")).value_counts())
-    return pa.array(counted.sort_by([("counts", "descending"), ("values", "ascending")])["values"][:count].to_pylist())
+def _most_frequent_words(sample: DataFrame, count: int) -> pa.Array:
+    def plain_words(texts: pa.Array) -> pa.Array:
+        vocabulary, words, lengths = split_words(texts)
+        return pa.ListArray.from_arrays(offsets_of(lengths), _letters(vocabulary).take(words))
+
+    listed = sample.select(map_texts("text", plain_words, "array<string>").alias("words"))
+    counted = listed.select(F.explode("words").alias("word")).where("word != ''").groupBy("word").count()
+    return pa.array([row.word for row in counted.orderBy(F.desc("count"), "word").limit(count).collect()], pa.string())
 
 
 def _shuffled_runs(n_words: int, random: np.random.Generator) -> np.ndarray:

@@ -7,6 +7,7 @@ much attention each deserves, and the score is read from the attention-weighted
 import string
 import zlib
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.llm.batches import as_bytes, byte_view, map_texts, offsets_of, positions_within, split_words, with_fields
-from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids
+from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids, summed, training_chunks
 from txnrisk.llm.saved_models import Arrays
 
 # Kinds of ASCII characters whose shares describe a passage. All other bytes count as lower-case letters.
@@ -61,6 +62,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
     Every passage of the text is read, and nothing but the text. A null or empty text is one empty passage.
     Every row is kept, repeated or not, and so is every column that does not have the name of a new one.
+    An empty table gives an empty one.
     """
     return with_fields(docs, map_texts(text, model.score, "score double, attention array<float>"))
 
@@ -69,7 +71,6 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 4_000,
-    max_passages: int = 64,
     passage_words: int = 64,
     steps: int = 200,
     weight_decay: float = 2e-3,
@@ -77,31 +78,43 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 for good, else 0).
 
-    The fit sees at most ``max_documents`` labelled documents, and of each at most ``max_passages`` passages,
-    spread over its whole length. Null labels and ids are ignored. With no label left, every score is 0.5.
+    The fit sees every passage of at most ``max_documents`` labelled documents. Null labels and ids are ignored.
+    A repeated row counts once, and a document with both labels once for each. With no label, every score is 0.5.
     """
+    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = labelled_texts(docs, sampled_ids(known, "doc_id", max_documents))
+    with training_chunks(sample, max_documents, partial(_Bags.of, passage_words=passage_words)) as bags:
+        if not (totals := summed(bags, _Bags.totals)):
+            return QualityModel(initial_parameters(seed), np.zeros(N_FEATURES), passage_words)
+        means, n_bags = totals["features"] / totals["n_passages"], totals["n_bags"]
+
+        def gradient(at: Parameters) -> Parameters:
+            slopes = summed(bags, lambda chunk: chunk.gradient_share(at, means, n_bags))
+            return slopes | {name: slopes[name] + weight_decay * at[name] for name in ("encoder", "output")}
+
+        return QualityModel(minimise(gradient, initial_parameters(seed), steps, rate=0.03), means, passage_words)
+
+
+class _Bags(NamedTuple):
+    """The passages of some labelled documents."""
 
-    def bags(texts: pa.Array) -> pa.Array:
+    features: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, labels: list[int], passage_words: int) -> Self:
         features, sizes = passage_features(texts, passage_words)
-        whole = np.split(features.astype(np.float32), np.cumsum(sizes)[:-1])
-        return pa.array([bag[:: -(-len(bag) // max_passages)].tobytes() for bag in whole])
+        return cls(features.astype(np.float32), sizes, np.array(labels, float))
 
-    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = labelled_texts(docs, sampled_ids(known, "doc_id", max_documents))
-    rows = sorted(sample.select("doc_id", "label", map_texts("text", bags, "binary").alias("bag")).collect())
-    parameters = initial_parameters(seed)
-    if not rows:
-        return QualityModel(parameters, np.zeros(N_FEATURES), passage_words)
-    passages = [np.frombuffer(row.bag, np.float32).reshape(-1, N_FEATURES) for row in rows]
-    features, bag_sizes = np.concatenate(passages, dtype=float), np.array([len(bag) for bag in passages])
-    means, targets = features.mean(axis=0), np.array([row.label for row in rows], float)
-    features -= means
-
-    def gradient(at: Parameters) -> Parameters:
-        slopes = loss_gradient(at, features, bag_sizes, targets)
-        return slopes | {name: slopes[name] + weight_decay * at[name] for name in ("encoder", "output")}
-
-    return QualityModel(minimise(gradient, parameters, steps, rate=0.03), means, passage_words)
+    def totals(self) -> Parameters:
+        sums = self.features.sum(axis=0, dtype=float)
+        return {"features": sums, "n_passages": self.sizes.sum(), "n_bags": len(self.sizes)}
+
+    def gradient_share(self, at: Parameters, means: np.ndarray, n_bags: int) -> Parameters:
+        """What these bags add to the gradient of the mean loss of ``n_bags``."""
+        slopes = loss_gradient(at, self.features - means, self.sizes, self.labels)
+        return {name: slope * (len(self.sizes) / n_bags) for name, slope in slopes.items()}
 
 
 def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
