@@ -4,12 +4,13 @@ Words score positive and tags negative, so the best contiguous run of tokens is
 The size of each weight is learned from labelled pages: a word gains more, and a tag costs less, the more
 often tokens like it lie inside the article. Tokens are told apart by their kind, their block element, and
 whether they are in the page's core, the element with the most text. That keeps long unmarked comments out.
+Inside the best run, a list of links or an element with a suspicious name is left out if its own score is negative.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Self
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from txnrisk.llm.batches import map_texts
 from txnrisk.llm.fitting import sampled_ids
-from txnrisk.llm.html_tokens import LISTS, PROSE, Page, Token, tokenize
+from txnrisk.llm.html_tokens import CORE_WEIGHTS, LISTS, PROSE, Page, Token, tokenize
 from txnrisk.llm.saved_models import Arrays
 
 # What a tag that is never inside an article costs, in words that always are.
@@ -29,7 +30,7 @@ FULL_TAG_COST = 6.5
 # The weight of the prior, in labelled tokens.
 PRIOR_TOKENS = 20
 
-WORD_KINDS = ("word", "link word")
+WORD_KINDS = ("word", "link word", "hinted word")
 
 # A token's kind, its place, and whether it is in the page's core.
 Feature = tuple[str, str, bool]
@@ -53,9 +54,11 @@ class ContentModel:
     def main_text(self, html: str) -> str:
         page = tokenize(html).main_part()
         tokens, wordiest = page.tokens, page.wordiest_container()
-        start, stop = best_region(map(self.score, tokens, page.core(page.article_around(wordiest) or wordiest)))
+        scores = list(map(self.score, tokens, page.core(page.article_around(wordiest) or wordiest)))
+        start, stop = best_region(scores)
         if start == stop:
             return ""
+        tokens = _without_losing_elements(page, scores, start, stop)
         while start > 0 and not tokens[start - 1].ends_block:
             start -= 1
         while stop < len(tokens) and not tokens[stop].ends_block:
@@ -82,7 +85,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html")
 
     Character references are decoded, and white space inside a block becomes one space. Of equally good regions
     the first is taken. A page that is null or has no words gives an empty text. Every row is kept, repeated or
-    not, and so is every column that does not have the name of a new one.
+    not, and so is every column that does not have the name of a new one. A page of any length is read whole, and
+    an empty table gives an empty one.
     """
 
     def extract(documents: pa.Array) -> pa.Array:
@@ -127,8 +131,21 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
+def _without_losing_elements(page: Page, scores: list[float], start: int, stop: int) -> list[Token]:
+    """The page's tokens, without the text of the region's doubtful elements whose scores add up to less than 0."""
+    tokens, totals, done = list(page.tokens), [0, *accumulate(scores)], start
+    for first, end in sorted(page.doubtful):
+        if done <= first and end <= stop and totals[end] < totals[first]:
+            tokens[first:end], done = [token._replace(text="") for token in tokens[first:end]], end
+    return tokens
+
+
 def _prior(kind: str, place: str, in_core: bool) -> float:
     """How likely a token is to be inside the article, before any labelled page has been seen."""
+    if kind == "hinted word":
+        return 0.6 if in_core and place in PROSE else 0.1
+    if kind == "hinted":
+        return 0.1
     if kind == "link word":
         return 0.5 if in_core and place in PROSE else 0.05
     if kind == "link":
@@ -151,7 +168,7 @@ def _tallies(page: Page) -> list[tuple]:
         return []
     # The features must not give the label away, so here the core is not widened to the article.
     core, content = page.core(wordiest), page.within(article)
-    words = (at for at, token in enumerate(page.tokens) if token.kind == "word" and token.n_words)
+    words = (at for at, token in enumerate(page.tokens) if token.kind in CORE_WEIGHTS and token.n_words)
     own = [at for at in words if page.tokens[at].container in content]
     inside, everywhere = Counter(), Counter()
     for position, token in enumerate(page.tokens):

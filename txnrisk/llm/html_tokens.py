@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from collections.abc import Collection
+from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import compress
+from itertools import chain, compress
 from typing import NamedTuple
 
 # HTML elements by their part in a page.
@@ -41,19 +42,30 @@ FURNITURE_WORDS = frozenset(
 # Words of class names that describe the layout around an element, or its topic, rather than the element.
 QUALIFIERS = frozenset("category has no tag with without".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
+MASTHEAD_WORDS = frozenset("banner header masthead".split())
+
+# Words that can end a name without changing what it is about, as in "comment-list".
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content icons inner item items left"
+    " link links list main outer panel posts right row section slot text top unit wrap wrapper".split()
+)
+
+# Elements that are a menu if most of their words are links.
+LINK_HOLDERS = frozenset("div dl ol section ul".split())
 
 # How many times the words of an article element, or of a container with a headline, count.
 MARKED_BONUS = 3
 
-# With fewer words than this, a headline and what follows it are a site's name and motto rather than an article.
-MIN_WRAPPED_WORDS = 25
+# How much a word counts towards the page's core.
+CORE_WEIGHTS = {"word": 1, "hinted word": 0.25}
 
 Attributes = list[tuple[str, str | None]]
 
 
 class Token(NamedTuple):
-    """``kind`` is word, link word, block, inline, link or furniture; ``place`` is the nearest block element.
+    """``kind`` is word, link word or hinted word, or for a tag block, inline, link, hinted or furniture.
 
+    A hinted element has a name that merely suggests furniture. ``place`` is the nearest block element.
     ``container`` numbers the nearest of the ``CONTAINERS`` around the token, from 1; it is 0 outside any.
     """
 
@@ -71,8 +83,11 @@ class Container(NamedTuple):
 
 
 class Page(NamedTuple):
+    """``doubtful`` has the start and stop of the elements that are hinted, or consist mostly of links."""
+
     tokens: list[Token]
     containers: list[Container]
+    doubtful: list[tuple[int, int]]
 
     def wordiest_container(self) -> int:
         """The first container with the most words of its own outside links. Articles and headlines get a bonus."""
@@ -80,16 +95,19 @@ class Page(NamedTuple):
         marked.update(number for number, container in enumerate(self.containers) if container.tag == "article")
         words = [0] * len(self.containers)
         for token in self.tokens:
-            if token.kind == "word":
-                words[token.container] += token.n_words * (MARKED_BONUS if token.container in marked else 1)
+            if weight := CORE_WEIGHTS.get(token.kind):
+                words[token.container] += token.n_words * weight * (MARKED_BONUS if token.container in marked else 1)
         return words.index(max(words))
 
     def main_part(self) -> "Page":
         """The page without what lies outside its ``main`` element, if it has one and there are words in it."""
         for number, container in enumerate(self.containers):
             if container.tag == "main":
-                tokens = list(compress(self.tokens, self.core(number)))
-                return self._replace(tokens=tokens) if _plain_words(tokens) else self
+                flags = self.core(number)
+                if not _plain_words(tokens := list(compress(self.tokens, flags))):
+                    return self
+                first = flags.index(True)
+                return Page(tokens, self.containers, [(start - first, stop - first) for start, stop in self.doubtful])
         return self
 
     def article_around(self, container: int) -> int:
@@ -118,16 +136,26 @@ class Page(NamedTuple):
         return flags
 
 
+class _Claim(IntEnum):
+    """How clearly an element says that it is not the article."""
+
+    NONE = 0
+    HINTED = 1
+    NAMED = 2
+    CERTAIN = 3
+
+
 class _Progress(NamedTuple):
     """How much of the page has been read, furniture included. Words in links are not counted."""
 
     n_tags: int
     n_headlines: int
+    n_articles: int
     n_words: int
 
 
 class _Element(NamedTuple):
-    """An open element. Only furniture has an ``opened_at``."""
+    """An open element. Only furniture has an ``opened_at``. ``link_surplus`` is the page's at its start tag."""
 
     tag: str
     place: str = "body"
@@ -136,6 +164,10 @@ class _Element(NamedTuple):
     is_muted: bool = False
     is_invisible: bool = False
     opened_at: _Progress | None = None
+    claim: _Claim = _Claim.NONE
+    in_hinted: bool = False
+    first_token: int = 0
+    link_surplus: int = 0
 
 
 class _Tokenizer(HTMLParser):
@@ -145,22 +177,23 @@ class _Tokenizer(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tokens: list[Token] = []
         self.containers = [Container("", 0)]
+        self.doubtful: list[tuple[int, int]] = []
         self._open = [_Element("")]
         self._n_open = Counter()
         self._wrappers = wrappers
-        self._n_tags = self._n_headlines = self._n_words = 0
-        self._headlined_furniture: dict[int, int] = {}
+        self._n_tags = self._n_headlines = self._n_articles = self._n_words = self._link_surplus = 0
+        self._possible_wrappers: dict[int, int] = {}
         self.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         self.close()
         for unclosed in self._open:
-            self._weigh(unclosed)
+            self._weigh(unclosed, is_closed=False)
 
     def likely_wrappers(self) -> set[int]:
-        """The furniture that holds the page's only headlines, and more words than were found outside furniture."""
-        if not self._headlined_furniture or any(token.place == "h1" for token in self.tokens):
+        """The furniture that may hold the article, if the rest of the page has no headline and fewer words."""
+        if not self._possible_wrappers or any(token.place == "h1" for token in self.tokens):
             return set()
-        least = max(MIN_WRAPPED_WORDS, _plain_words(self.tokens) + 1)
-        return {number for number, n_words in self._headlined_furniture.items() if n_words >= least}
+        n_outside = _plain_words(self.tokens)
+        return {number for number, n_words in self._possible_wrappers.items() if n_words > n_outside}
 
     def handle_starttag(self, tag, attrs):
         while tag in ENDED_BY.get(self._open[-1].place, ()):
@@ -168,21 +201,26 @@ class _Tokenizer(HTMLParser):
         parent, is_block = self._open[-1], tag in BLOCKS
         place = tag if is_block else parent.place
         self._n_tags += 1
-        opened_at = _Progress(self._n_tags, self._n_headlines, self._n_words) if self._is_aside(tag, attrs) else None
+        claim, first_token, opened_at = self._claim(tag, attrs), len(self.tokens), None
+        if claim >= _Claim.NAMED:
+            opened_at = _Progress(self._n_tags, self._n_headlines, self._n_articles, self._n_words)
         self._n_headlines += tag == "h1"
+        self._n_articles += tag == "article"
         # A page's main element is content, even inside a form or a wrapper with a misleading name.
         is_muted = tag in INVISIBLE or (parent.is_muted and tag != "main")
         is_invisible = tag not in FRAMES and (parent.is_invisible or tag in INVISIBLE or _is_hidden(attrs))
         if not is_muted:
             is_muted = is_invisible or opened_at is not None
-            kind = "furniture" if is_muted else _kind(tag, place)
+            kind = "furniture" if is_muted else "hinted" if claim else _kind(tag, place)
             self.tokens.append(Token(kind, place, parent.container, " " if tag == "br" else "", 0, is_block))
         if tag in CONTAINERS:
             self.containers.append(Container(tag, parent.container))
         if tag not in VOID:
             container = len(self.containers) - 1 if tag in CONTAINERS else parent.container
             in_link = parent.in_link or _kind(tag, place) == "link"
-            self._open.append(_Element(tag, place, container, in_link, is_muted, is_invisible, opened_at))
+            in_hinted = claim == _Claim.HINTED or (parent.in_hinted and tag not in ("article", "main"))
+            doubts = claim, in_hinted, first_token, self._link_surplus
+            self._open.append(_Element(tag, place, container, in_link, is_muted, is_invisible, opened_at, *doubts))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -190,7 +228,7 @@ class _Tokenizer(HTMLParser):
             self.handle_starttag(tag, [])
         while self._n_open[tag]:
             closed = self._open.pop()
-            self._weigh(closed)
+            self._weigh(closed, is_closed=closed.tag == tag)
             self._n_open[closed.tag] -= 1
             if closed.tag == tag:
                 if not closed.is_muted:
@@ -203,22 +241,32 @@ class _Tokenizer(HTMLParser):
         n_words = 0 if parent.is_invisible else _count_words(data)
         self._n_words += 0 if parent.in_link else n_words
         if not parent.is_muted:
-            kind = "link word" if parent.in_link else "word"
+            kind = "link word" if parent.in_link else "hinted word" if parent.in_hinted else "word"
+            self._link_surplus += n_words if parent.in_link else -n_words
             self.tokens.append(Token(kind, parent.place, parent.container, data, n_words))
 
     def parse_marked_section(self, i, report=True):
         """Browsers read ``<![...>`` as a comment, whatever it holds."""
         return self.parse_bogus_comment(i, report)
 
-    def _is_aside(self, tag: str, attrs: Attributes) -> bool:
+    def _claim(self, tag: str, attrs: Attributes) -> _Claim:
         # In a listing, a class such as "comment" only colours the code.
         if tag in FRAMES or self._n_tags in self._wrappers or (tag not in BLOCKS and self._open[-1].place == "pre"):
-            return False
-        return _is_furniture(tag, attrs, in_article=self._n_open["article"] > 0)
-
-    def _weigh(self, element: _Element) -> None:
-        if (start := element.opened_at) and self._n_headlines > start.n_headlines:
-            self._headlined_furniture[start.n_tags] = self._n_words - start.n_words
+            return _Claim.NONE
+        return _claim_of(tag, attrs, in_article=self._n_open["article"] > 0)
+
+    def _weigh(self, element: _Element, is_closed: bool) -> None:
+        """Note an element that has ended, if it is furniture that may hold the article, or content that may not."""
+        if start := element.opened_at:
+            has_headline, has_article = self._n_headlines > start.n_headlines, self._n_articles > start.n_articles
+            if element.tag == "form" or not is_closed:
+                may_wrap = has_headline or has_article
+            else:
+                may_wrap = has_headline and (has_article or element.claim == _Claim.NAMED)
+            if may_wrap:
+                self._possible_wrappers[start.n_tags] = self._n_words - start.n_words
+        elif element.claim or (element.tag in LINK_HOLDERS and self._link_surplus > element.link_surplus):
+            self.doubtful.append((element.first_token, len(self.tokens)))
 
 
 def tokenize(html: str) -> Page:
@@ -227,11 +275,12 @@ def tokenize(html: str) -> Page:
     Scripts, styles and comments leave no token. An element that declares itself page furniture, such as a
     menu or an advert, is markup as a whole: it leaves a single tag. If such an element turns out to hold the
     article, as a page-wide form or a menu without its end tag does, the page is read again with it as content.
+    A name that only contains such a word, as ``social-history`` does, just changes the kinds of the tokens.
     """
     tokenizer = _Tokenizer(html)
     if wrappers := tokenizer.likely_wrappers():
         tokenizer = _Tokenizer(html, wrappers)
-    return Page(tokenizer.tokens, tokenizer.containers)
+    return Page(tokenizer.tokens, tokenizer.containers, tokenizer.doubtful)
 
 
 def _kind(tag: str, place: str) -> str:
@@ -241,7 +290,7 @@ def _kind(tag: str, place: str) -> str:
 
 def _plain_words(tokens: list[Token]) -> int:
     """The words outside links and headlines."""
-    return sum(token.n_words for token in tokens if token.kind == "word" and token.place != "h1")
+    return sum(token.n_words for token in tokens if token.kind in CORE_WEIGHTS and token.place != "h1")
 
 
 def _count_words(text: str) -> int:
@@ -258,20 +307,30 @@ def _is_hidden(attrs: Attributes) -> bool:
 
 
 @lru_cache(maxsize=4_096)
-def _label_words(label: str) -> tuple[str, ...]:
-    """The words of a name like ``ad-slot``, ``adSlot`` or ``AD_SLOT``; ``sideBar`` also gives ``sidebar``."""
-    return tuple(map(str.lower, re.findall("[A-Z]?[a-z]+", label) + re.findall("[A-Za-z]+", label)))
+def _read_name(name: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The words of a name like ``ad-slot``, ``adSlot`` or ``AD_SLOT``, and the last one that says what it is about.
+
+    Both ways of dividing it count, so ``sideBar`` also gives ``sidebar``.
+    """
+    readings = [list(map(str.lower, re.findall(pattern, name))) for pattern in ("[A-Z]?[a-z]+", "[A-Za-z]+")]
+    telling = ([word for word in words if len(word) > 1 and word not in PART_WORDS] for words in readings)
+    return frozenset(chain(*readings)), frozenset(words[-1] for words in telling if words)
 
 
-def _is_furniture(tag: str, attrs: Attributes, in_article: bool) -> bool:
-    hints = {tag} & FURNITURE
+def _claim_of(tag: str, attrs: Attributes, in_article: bool) -> _Claim:
+    firm, loose, is_article = {tag} & FURNITURE, set(), tag == "article"
     for name, value in attrs:
         if (name, value) == ("aria-hidden", "true") and tag in BLOCKS:
-            return True
+            return _Claim.CERTAIN
         if name in ("class", "role") or (name == "id" and tag not in PROSE):
-            for words in map(_label_words, (value or "").split()):
+            for words, subjects in map(_read_name, (value or "").split()):
                 if QUALIFIERS.isdisjoint(words):
-                    hints |= FURNITURE_WORDS.intersection(words)
+                    firm |= FURNITURE_WORDS & subjects
+                    loose |= FURNITURE_WORDS & words
                     in_article |= not ARTICLE_WORDS.isdisjoint(words)
+                    is_article |= not ARTICLE_WORDS.isdisjoint(subjects) and FURNITURE_WORDS.isdisjoint(words)
     # An article's own header holds its title.
-    return bool(hints - {"header"} if in_article else hints)
+    own = {"header"} if in_article else set()
+    if firm := firm - own:
+        return _Claim.CERTAIN if tag in FURNITURE or firm & MASTHEAD_WORDS else _Claim.NAMED
+    return _Claim.HINTED if loose - own and not is_article else _Claim.NONE
