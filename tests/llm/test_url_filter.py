@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import write_tables
 from tests.llm.corpus import in_order, junk, prose, table
 from txnrisk.llm import jobs
-from txnrisk.llm.url_filter import Rule, TemplateSettings, filter_urls, looks_like_junk
+from txnrisk.llm.url_filter import Rule, filter_urls, looks_like_junk
 
 PARSED = {
     "http://A.Example.NET/en/Page?q=/de/#x": ("a.example.net", "/en/Page", "example.net/en/", "allow"),
@@ -46,20 +46,20 @@ def test_templates_generalise_to_unlabelled_urls(spark):
         "shop.test/blog/other": ("/*/*", "allow"),
         "spam.test/123e4567-e89b-12d3-a456-426614174000/": ("/{id}", "block"),
         "tiny.test/other": ("/*", "allow"),
-        "unknown.test" + "/tag" * 5_000: ("/*/*/*", "allow"),
+        "unknown.test" + "/tag" * 5_000: ("/*", "allow"),
     }
     rows = [*((url, None) for url in expected), *labelled]
     numbered = ((page_id, f"https://{url}", bad) for page_id, (url, bad) in enumerate(rows))
     pages = table(spark, numbered, "page_id long, url string, bad boolean")
     rules = [Rule("allow", "shop.test", "/tag/pardoned")]
-    judged = in_order(filter_urls(pages, F.col("bad"), rules, TemplateSettings(max_depth=2)), "page_id")
+    judged = in_order(filter_urls(pages, F.col("bad"), rules), "page_id")
     assert len(judged) == len(rows)
     assert [(row.template, row.verdict) for row in judged[: len(expected)]] == list(expected.values())
 
 
 def test_branches_stand_apart_at_any_depth(spark, any_slicing):
     deep, abyss = "/x" * 8, "/y" * 2_000
-    cases = [("rare.test" + "/z" * depth, None, "/*" * 9, "allow") for depth in (9, 12, 5_000)]
+    cases = [("rare.test" + "/z" * depth, None, "/*", "allow") for depth in (9, 12, 5_000)]
     for slug in "ghijklmnopqrstuvwxyz":
         for name, bad, verdict in (("spam", True, "block"), ("news", False, "allow")):
             cases += [
@@ -74,6 +74,28 @@ def test_branches_stand_apart_at_any_depth(spark, any_slicing):
     assert [(row.template, row.verdict) for row in judged] == [case[2:] for case in cases]
 
 
+def test_job_learns_from_a_label_table_by_smoothed_shares(spark, tmp_path):
+    urls = [f"http://a.test/{section}/{n}" for section in ("ads", "news") for n in range(20)] + ["http://b.test/"] * 4
+    labels = [(n, n < 18 or n == 40) for n in range(44) if n != 39] + [(0, False), (99, True), (39, None)]
+    pages = table(spark, [*enumerate(urls), (43, urls[43])], "page_id long, url string")
+    data = write_tables(tmp_path, pages=pages, judged=table(spark, labels, "page_id long, is_bad boolean"))
+    rows = in_order(jobs.url_verdicts(spark, data, "judged"), "page_id")
+
+    def smoothed(n_bad, n_labelled, prior):
+        return (n_bad + 5 * prior) / (n_labelled + 5)
+
+    a, b = smoothed(18, 39, 19 / 44), smoothed(1, 5, 19 / 44)
+    shares = [smoothed(18, 20, a)] * 20 + [smoothed(0, 19, a)] * 20 + [smoothed(1, 5, b)] * 5
+    assert [row.bad_share for row in rows] == pytest.approx(shares)
+    assert [row.verdict for row in rows] == ["block"] * 20 + ["allow"] * 25
+
+
+def test_a_block_wins_among_rules_of_equal_length(spark):
+    pages = table(spark, [(1, "http://a.test/x/")], "page_id long, url string")
+    rules = [Rule("allow", "a.test", "/"), Rule("block", "test", "/x/")]
+    assert filter_urls(pages, F.lit(False), rules).select("rule", "verdict").collect() == [("test/x/", "block")]
+
+
 def test_junk_pages_are_labelled_bad(spark):
     styled = "<style>#a{} #b{}</style>" * 50 + prose(2, 20)
     bodies = [prose(1, 100), styled, *(junk(seed, 100) for seed in range(4)), "", None]

@@ -96,9 +96,17 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the rules or else by how much junk its path template has served."""
-    return filter_urls(read_table(spark, data_dir, "pages"), looks_like_junk(), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str, label_table: str | None = None) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by how many bad pages its path template has served.
+
+    ``label_table`` names a table of judged pages (``page_id``, ``is_bad``); a page is bad if any of its rows says
+    so. Without one, a page is bad if its own text looks like junk.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    if label_table is None:
+        return filter_urls(pages, looks_like_junk(), URL_RULES)
+    labels = read_table(spark, data_dir, label_table).groupBy("page_id").agg(F.expr("any(boolean(is_bad)) as is_bad"))
+    return filter_urls(pages.select("page_id", "url").join(labels, "page_id", "left"), F.col("is_bad"), URL_RULES)
 
 
 def token_counts(

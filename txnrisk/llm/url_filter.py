@@ -36,13 +36,11 @@ class TemplateSettings:
     """How templates are formed and judged.
 
     A branch stays apart, at any depth, only with ``min_urls`` URLs and a share of bad pages ``min_z`` standard
-    errors from its siblings'. Where fewer URLs than that go on from a template, none can stand apart any more;
-    ``max_depth`` is how far such rare paths are followed before their tail becomes one last ``*``. A template's
-    share is smoothed towards its host's, and that towards the corpus's, with the weight of ``smoothing`` labelled
-    pages; above ``max_bad_share`` the template is rejected.
+    errors from its siblings'. Where fewer URLs than that go on from a template, none can stand apart any more, and
+    their tails become one last ``*``. A template's share is smoothed towards its host's, and that towards the
+    corpus's, with the weight of ``smoothing`` labelled pages; above ``max_bad_share`` the template is rejected.
     """
 
-    max_depth: int = 8
     min_urls: int = 5
     min_z: float = 3.0
     smoothing: float = 5.0
@@ -59,7 +57,7 @@ def filter_urls(
 
     The host follows the first ``://``, with A-Z in lower case, and the path ends before ``?`` or ``#``. A URL that
     is null or lacks ``://`` has both empty. A host without any label is allowed. Repeated rows are counted and
-    returned as often as they come, and other columns are ignored.
+    returned as often as they come, and other columns are ignored. An empty table gives an empty one.
     """
     parts = [F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2)]
     host = F.translate(parts[0], string.ascii_uppercase, string.ascii_lowercase)
@@ -163,11 +161,10 @@ def _steps(nodes: DataFrame, settings: TemplateSettings) -> DataFrame:
 
     ``level`` counts from 0 below the node. The levels of a tail that is to be folded are left out.
     """
-    parent = ["node", "depth", "level"]
-    depth = "regexp_count(template, '/') as depth"
-    going_on = nodes.selectExpr("node", depth, "rest", *COUNTS).selectExpr("*", "posexplode(rest) as (level, segment)")
+    parent = ["node", "level"]
+    going_on = nodes.selectExpr("node", *COUNTS, "posexplode(rest) as (level, segment)")
     compared = lookup_join(_totals(going_on, [*parent, "segment"]), _totals(going_on, parent, "all_"), parent)
-    compared = compared.where(f"depth + level < {settings.max_depth} or all_n_urls >= {settings.min_urls}")
+    compared = compared.where(f"all_n_urls >= {settings.min_urls}")
 
     own, bad, everyone, all_bad = map(F.col, ("n_labelled", "n_bad", "all_n_labelled", "all_n_bad"))
     pooled = F.try_divide(all_bad, everyone)
