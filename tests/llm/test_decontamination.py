@@ -120,3 +120,11 @@ def test_job_flags_what_brute_force_flags(spark, tiny_data_dir):
     expected = {at for at, _ in brute_force(texts, items)}
     flags = [row.contaminated for row in in_order(jobs.contamination(spark, tiny_data_dir))]
     assert expected and flags == [at in expected for at in range(len(texts))]
+
+
+def test_the_first_of_equal_passages_is_named_and_empty_tables_match_nothing(spark):
+    item = prose(7, 20)
+    docs, benchmark = documents(spark, [f"one two {item} {prose(8, 90)} {item}"]), table(spark, [(4, item)], BENCHMARK)
+    assert find_benchmark_items(docs, benchmark).collect() == [(0, 4, 1, 2)]
+    assert flag_contaminated(docs, benchmark.limit(0)).collect() == [(0, False, 0, 0)]
+    assert flag_contaminated(docs.limit(0), benchmark).isEmpty()

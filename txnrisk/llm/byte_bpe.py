@@ -21,7 +21,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
     """Add ``ids``, the tokens of the whole text, and ``offsets``, the UTF-8 byte at which each begins.
 
     There are no special tokens. A null or empty text has no tokens. Every row is kept, repeated or not, and
-    so is every column that does not have the name of a new one.
+    so is every column that does not have the name of a new one. An empty table gives an empty one.
     """
     return with_fields(docs, map_texts(text, load_codec(ranks_path).encode, ENCODED))
 

@@ -77,6 +77,7 @@ def find_benchmark_items(
     ``first_word`` is the position, from 0, of the best passage's first shared shingle; the earliest wins a tie.
     An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing, and
     repeated rows change nothing. Items of equal words count once, under their least id. Null is an id like others.
+    A text of any length is searched whole, and nothing is found if either table is empty.
     """
     items = stage(_weighted_items(benchmark, matching.shingle_words))
     anchors = stage(_anchors(items, matching.min_similarity))

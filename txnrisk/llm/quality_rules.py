@@ -138,7 +138,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     document is kept if it passes the base rules and ``lost_share``, the removed part of ``word_chars``, is small.
 
     A null text is empty: its counts are 0 and it is not kept. Every row is returned, repeated or not, and so
-    is every column that does not have the name of a new one.
+    is every column that does not have the name of a new one. A text of any length is judged whole, and an empty
+    table gives an empty one.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

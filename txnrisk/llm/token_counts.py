@@ -21,7 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     The additions of many runs are merged, so a run reads only a few folders however old the cache is.
 
     A null text counts as empty. Every row is returned, also a repeated one or one without an id. Other
-    columns are ignored.
+    columns are ignored. A text of any length is counted whole, and an empty table gives an empty one.
     """
     tokenizer = LibraryTokenizer(tokenizer_path)
     cache = Table(docs.sparkSession, cache_dir, fold=lambda rows: rows.distinct(), schema=CACHE_SCHEMA)
