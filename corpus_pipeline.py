@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given, extra
-ones included, whatever their names. A null text is treated as empty, and an empty table gives an empty one.
+ones included, whatever their names. A null text is treated as empty, a text of any length is read whole, and
+an empty table gives an empty one. Repeated rows share their fate, until one of them stays as a near copy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from txnrisk.llm.near_duplicates import drop_near_duplicates
 from txnrisk.llm.quality_classifier import score_quality
 from txnrisk.llm.quality_rules import apply_quality_rules
 from txnrisk.sources import files
-from txnrisk.sources.scratch import short_lived_staging, stage
+from txnrisk.sources.scratch import Relay, short_lived_staging, stage
 from txnrisk.sources.workspace import Workspace
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
@@ -63,11 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet, read back, and removed once the next one is written.
+    """
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Relay() as relay:
+        for _, apply in filters:
+            docs = relay.stage(apply(spark, docs, sf_dir))
+        return stage(last(spark, docs, sf_dir))
 
 
 def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
