@@ -70,3 +70,9 @@ def test_one_row_of_a_hot_group_stays_with_all_its_columns(spark, tiny_slices):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [(row.doc_id, row.component_id) for row in in_order(kept)] == [(1, "mine"), (2, "mine"), (5, "mine")]
+
+
+def test_the_least_of_rows_with_equal_id_and_text_stays_and_none_of_an_empty_table(spark):
+    docs = table(spark, [(1, "same", source) for source in "cab"], "doc_id long, text string, source string")
+    assert drop_near_duplicates(docs).collect() == [(1, "same", "a")]
+    assert drop_near_duplicates(docs.limit(0)).isEmpty()

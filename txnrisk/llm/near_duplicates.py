@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -43,6 +43,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     is the smallest ``doc_id`` that links lead to. Equal fingerprints are reduced to one before the search,
     so copies are never paired. Texts that are null or have no word share the fingerprint 0. Rows of equal
     id are taken to be copies and are all returned, and rows without an id are left out. Other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty one.
     """
     named = docs.where("doc_id is not null")
     fingerprints = stage(named.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
@@ -53,11 +54,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``: that of the smallest ``doc_id``, with all its columns."""
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(firsts.select("doc_id"), "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    """One row of each group of ``near_duplicate_groups``: that of the smallest ``doc_id``, with all its columns.
+
+    If several rows have that id, the least text stays, and of equal texts the row that is least as JSON.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    ids = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) as is_first"), F.expr("count(*) as n_rows"))
+    exceptions = stage(ids.where("n_rows > 1 or not is_first"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id is not null")
+    kept = rows.join(exceptions, "doc_id", "left_anti")
+    if not (repeated := exceptions.where("is_first")).isEmpty():
+        least = F.expr("min_by(row, struct(row.text, to_json(row))) as row")
+        kept = kept.union(lookup_join(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(least))
+    return kept.select("row.*")
 
 
 def simhash(text: str, shingle_words: int = 3) -> Column:
