@@ -3,6 +3,8 @@
 import hashlib
 from itertools import batched, combinations, groupby
 
+import numpy as np
+
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
@@ -13,14 +15,12 @@ def words_of(text: str | None) -> list[str]:
 
 
 def runs(words, min_words: int) -> list[tuple[int, int, int]]:
-    smallest = {}
+    smallest, codes = {}, np.array(list(map(hash, words)))
     for period in range(1, len(words) // 2 + 1):
-        start = 0
-        for is_same, same in groupby(a == b for a, b in zip(words, words[period:])):
-            count = len(list(same))
-            if is_same and count + period >= max(min_words, 2 * period):
-                smallest.setdefault((start, count + period), period)
-            start += count
+        edges = np.flatnonzero(np.diff(codes[:-period] == codes[period:], prepend=False, append=False))
+        spans = np.column_stack([edges[::2], edges[1::2] - edges[::2] + period])
+        for start, length in spans[spans[:, 1] >= max(min_words, 2 * period)].tolist():
+            smallest.setdefault((start, length), period)
     return sorted(((*span, period) for span, period in smallest.items()), key=lambda run: (run[0], run[2]))
 
 

@@ -80,5 +80,4 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
 
 def test_job_covers_the_whole_table(spark, tiny_data_dir):
     texts = [row.text for row in in_order(jobs.read_table(spark, tiny_data_dir, "documents"))]
-    pairs = zip(in_order(jobs.collapsed_loops(spark, tiny_data_dir)), texts, strict=True)
-    assert_as_defined(*zip(*((row, text) for row, text in pairs if row.n_words < 1_500)), 12)
+    assert_as_defined(in_order(jobs.collapsed_loops(spark, tiny_data_dir)), texts, 12)
