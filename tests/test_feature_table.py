@@ -38,10 +38,9 @@ def test_a_split_opens_only_its_periods_and_labels_join_without_moving_wide_rows
 
 def test_extending_rewrites_only_what_changes_even_if_stopped_or_repeated(spark, tmp_path, monkeypatch):
     history = [(1, 0, 10.0, 7, 0, 0.5), (2, LATER + 100, 30.0, 7, 1, 1.5), (3, LATER + 100, 5.0, 8, 0, 2.5)]
-    late, known, fresh, repeat = (1, 4, LATER + 40, 20.0, 7), (2, 1, 9, 9.0, 7), (3, 5, 10**15, 6.0, 7), (4, 4, 0, 1.0, 7)
-    data = write_tables(
-        tmp_path, card_transactions=frame(spark, HISTORY, history), txn_messages=messages(spark, late, known, fresh, repeat)
-    )
+    late, known, far_ahead = (1, 4, LATER + 40, 20.0, 7), (2, 1, 9, 9.0, 7), (3, 5, 10**15, 6.0, 7)
+    topic = messages(spark, late, known, far_ahead, (4, 4, 0, 1.0, 7))
+    data = write_tables(tmp_path, card_transactions=frame(spark, HISTORY, history), txn_messages=topic)
     workspace = Workspace(spark, tmp_path / "work")
     built = set(features.velocity_feature_table(spark, data, workspace.root).inputFiles())
     monkeypatch.setattr(features, "with_features", None)

@@ -5,7 +5,7 @@ import pytest
 from tests import brute_force
 from tests.builders import EVENT_SCHEMA, by_key, column, frame, in_arrival_order, plan_of, random_events, stored
 from tests.sql_check import assert_same_rows, records
-from txnrisk.operators import skew
+from txnrisk.operators import skew, velocity
 from txnrisk.operators.card_state import HORIZON, as_entries, compact
 from txnrisk.operators.velocity import VELOCITY_FEATURES, arrival_features, lookup_features, velocity_features
 from txnrisk.plans import features as feature_jobs
@@ -151,3 +151,16 @@ def test_a_total_beyond_the_largest_double_is_infinite(spark):
     request = frame(spark, EVENT_SCHEMA, [(4, 5_001, 1.0, 1)])
     answer = lookup_features(request, stage(compact(as_entries(rows))), "transaction_id").first()
     assert (answer.card_amt_mean_prior, answer.card_amt_sum_24h, answer.card_amt_sum_1h) == (math.inf, math.inf, 2)
+
+
+def test_an_unusual_amount_widens_only_its_own_card(spark, monkeypatch):
+    sweep, widths = velocity._features, {}
+
+    def recording(timeline, keep, windows, sums):
+        widths.update(dict.fromkeys(column(timeline, "card_id"), len(sums.columns)))
+        return sweep(timeline, keep, windows, sums)
+
+    monkeypatch.setattr(velocity, "_features", recording)
+    rows = [(1, 0, 1e300, 1), (2, 5, 1.0, 1), (3, 0, 2.0, 2), (4, 5, 1.0, 2)]
+    assert column(velocity_features(frame(spark, EVENT_SCHEMA, rows)), "card_amt_sum_1h") == [0, 1e300, 0, 2]
+    assert widths["2"] == 2 < widths["1"]

@@ -1 +1 @@
-"""Structured Streaming consumers. Each resumes from its checkpoint and stops when no input is left."""
+"""Structured Streaming consumers. Each resumes from its checkpoint and can stop when no input is left."""

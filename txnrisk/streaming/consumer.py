@@ -60,8 +60,8 @@ class Consumer(ABC):
         """Consume what is there, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def replay(self, rows: DataFrame, key: str, deliveries: int) -> None:
-        """Consume a table as a stream, in ascending order of its ``key``.
+    def replay(self, rows: DataFrame, key: str, deliveries: int) -> int:
+        """Consume a table as a stream, in ascending order of its ``key``, and return the number of new rows.
 
         A table's files are in no order, so its rows are delivered to an inbox folder in consecutive
         ranges, and the query resumes from its checkpoint after each. Only complete deliveries are read.
@@ -78,10 +78,11 @@ class Consumer(ABC):
             consume_newest()
             rows = stage(not_yet_in(rows, inbox.read(), [key]))
             if rows.isEmpty():
-                return
+                return 0
         for delivery in in_ranges(rows, key, deliveries):
             inbox.append(delivery)
             consume_newest()
+        return rows.count()
 
 
 @contextmanager
