@@ -1,12 +1,15 @@
 """What the text classifiers share: a held-out fold, a bounded training sample and an optimiser."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from txnrisk.sources.scratch import short_lived_staging, stage
 
 FOLDS = 5
 DOCUMENTS_PER_TASK = 500
+STEPS_PER_PASS = 20
 
 Parameters = dict[str, np.ndarray]
 
@@ -45,11 +49,10 @@ def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def training_chunks[T](sample: DataFrame, size: int, prepare: Callable[[pa.Array, list], T]) -> Iterator[RDD[T]]:
+def training_chunks(sample: DataFrame, size: int, prepare: Callable[[pa.Array, list], Any]) -> Iterator[DataFrame]:
     """What ``prepare`` makes of the whole texts and labels of at most ``size`` ``labelled_texts``, chunk by chunk.
 
-    The chunks stay on the executors, and can be read again from the shared folder. They are an RDD because a fit
-    passes over the same arrays hundreds of times, and planning a query for each pass would cost more than the pass.
+    The chunks are cached on the executors for ``summed``, and can be read again from the shared folder.
     """
 
     def prepared(group: pa.Table) -> pa.Table:
@@ -60,30 +63,74 @@ def training_chunks[T](sample: DataFrame, size: int, prepare: Callable[[pa.Array
     n_tasks = math.ceil(size / DOCUMENTS_PER_TASK)
     with short_lived_staging():
         stored = stage(sample.groupBy(F.pmod(F.hash("doc_id"), F.lit(n_tasks))).applyInArrow(prepared, "chunk binary"))
-        loaded = stored.repartition(n_tasks).rdd.map(lambda row: cloudpickle.loads(row.chunk))
+        cached = stored.repartition(n_tasks).persist()
         try:
-            yield loaded.persist(StorageLevel.MEMORY_AND_DISK)
+            yield cached
         finally:
-            loaded.unpersist()
+            cached.unpersist()
 
 
-def summed[T](prepared: RDD[T], function: Callable[[T], Parameters]) -> Parameters:
-    """The sums, by name, of the arrays that ``function`` gives for each chunk; empty without any."""
+def summed(prepared: DataFrame, function: Callable[[Any], Parameters]) -> Parameters:
+    """The sums, by name, of the arrays that ``function`` gives for each of the ``training_chunks``, if any."""
 
-    def add(one: Parameters, other: Parameters) -> Parameters:
-        return {name: one.get(name, 0) + other.get(name, 0) for name in one | other}
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (cloudpickle.loads(chunk.as_buffer()) for batch in batches for chunk in batch["chunk"])
+        yield pa.record_batch({"total": [cloudpickle.dumps(_added(map(function, own)))]})
 
-    return prepared.map(function).fold({}, add)
+    return _added(cloudpickle.loads(row.total) for row in prepared.mapInArrow(of_task, "total binary").collect())
+
+
+def _added(parts: Iterable[Parameters]) -> Parameters:
+    total = {}
+    for part in parts:
+        total |= {name: total.get(name, 0) + value for name, value in part.items()}
+    return total
 
 
 def minimise(gradient: Callable[[Parameters], Parameters], start: Parameters, steps: int, rate: float) -> Parameters:
     """Full-batch Adam (Kingma and Ba, 2015) with a step size that falls linearly to zero."""
-    parameters = dict(start)
-    mean, square = dict.fromkeys(start, 0.0), dict.fromkeys(start, 0.0)
-    for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for name, slope in gradient(parameters).items():
-            mean[name] = 0.9 * mean[name] + 0.1 * slope
-            square[name] = 0.999 * square[name] + 0.001 * slope**2
-            parameters[name] = parameters[name] - size * mean[name] / (np.sqrt(square[name]) + 1e-8)
-    return parameters
+    state = _descend(gradient, _at_rest(start), _step_sizes(steps, rate))
+    return {name: value for name, (value, _, _) in state.items()}
+
+
+def minimise_by_averaging(
+    prepared: DataFrame,
+    gradient: Callable[[Any, Parameters], Parameters],
+    share: Callable[[Any], float],
+    start: Parameters,
+    steps: int,
+    rate: float,
+) -> Parameters:
+    """``minimise`` in few passes (McMahan et al., 2017), for ``training_chunks`` that are alike.
+
+    In a pass, each chunk takes several steps by its own ``gradient``. Where they arrive is averaged by ``share``.
+    """
+
+    def contribution(state: Parameters, sizes: Iterable[float], chunk: Any) -> Parameters:
+        return {name: share(chunk) * end for name, end in _descend(partial(gradient, chunk), state, sizes).items()}
+
+    state = _at_rest(start)
+    for sizes in batched(_step_sizes(steps, rate), STEPS_PER_PASS):
+        state = summed(prepared, partial(contribution, state, sizes))
+    return {name: value for name, (value, _, _) in state.items()}
+
+
+def _at_rest(start: Parameters) -> Parameters:
+    """Adam's state: each parameter stacked on the running means of its gradient and of that one's square."""
+    return {name: np.stack([value, np.zeros_like(value), np.zeros_like(value)]) for name, value in start.items()}
+
+
+def _step_sizes(steps: int, rate: float) -> np.ndarray:
+    step = np.arange(1, steps + 1)
+    return rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+
+
+def _descend(gradient: Callable[[Parameters], Parameters], state: Parameters, sizes: Iterable[float]) -> Parameters:
+    state = {name: stacked.copy() for name, stacked in state.items()}
+    for size in sizes:
+        for name, slope in gradient({name: stacked[0] for name, stacked in state.items()}).items():
+            value, mean, square = state[name]
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope**2 - square)
+            value -= size * mean / (np.sqrt(square) + 1e-8)
+    return state

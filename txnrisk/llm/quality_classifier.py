@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.llm.batches import as_bytes, byte_view, map_texts, offsets_of, positions_within, split_words, with_fields
-from txnrisk.llm.fitting import Parameters, labelled_texts, minimise, sampled_ids, summed, training_chunks
+from txnrisk.llm.fitting import Parameters, labelled_texts, minimise_by_averaging, sampled_ids, summed, training_chunks
 from txnrisk.llm.saved_models import Arrays
 
 # Kinds of ASCII characters whose shares describe a passage. All other bytes count as lower-case letters.
@@ -83,16 +83,18 @@ def fit_quality_model(
     """
     known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = labelled_texts(docs, sampled_ids(known, "doc_id", max_documents))
+    start = initial_parameters(seed)
     with training_chunks(sample, max_documents, partial(_Bags.of, passage_words=passage_words)) as bags:
         if not (totals := summed(bags, _Bags.totals)):
-            return QualityModel(initial_parameters(seed), np.zeros(N_FEATURES), passage_words)
+            return QualityModel(start, np.zeros(N_FEATURES), passage_words)
         means, n_bags = totals["features"] / totals["n_passages"], totals["n_bags"]
 
-        def gradient(at: Parameters) -> Parameters:
-            slopes = summed(bags, lambda chunk: chunk.gradient_share(at, means, n_bags))
+        def gradient(chunk: _Bags, at: Parameters) -> Parameters:
+            slopes = loss_gradient(at, chunk.features - means, chunk.sizes, chunk.labels)
             return slopes | {name: slopes[name] + weight_decay * at[name] for name in ("encoder", "output")}
 
-        return QualityModel(minimise(gradient, initial_parameters(seed), steps, rate=0.03), means, passage_words)
+        fitted = minimise_by_averaging(bags, gradient, lambda chunk: len(chunk.sizes) / n_bags, start, steps, rate=0.03)
+    return QualityModel(fitted, means, passage_words)
 
 
 class _Bags(NamedTuple):
@@ -111,11 +113,6 @@ class _Bags(NamedTuple):
         sums = self.features.sum(axis=0, dtype=float)
         return {"features": sums, "n_passages": self.sizes.sum(), "n_bags": len(self.sizes)}
 
-    def gradient_share(self, at: Parameters, means: np.ndarray, n_bags: int) -> Parameters:
-        """What these bags add to the gradient of the mean loss of ``n_bags``."""
-        slopes = loss_gradient(at, self.features - means, self.sizes, self.labels)
-        return {name: slope * (len(self.sizes) / n_bags) for name, slope in slopes.items()}
-
 
 def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut each text into equal passages of up to ``passage_words`` words: their features, and each text's count."""
