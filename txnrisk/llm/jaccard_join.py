@@ -29,7 +29,7 @@ from txnrisk.operators.skew import lookup_join
 from txnrisk.sources.scratch import stage
 
 # About how many shingles and coordinates a tile has.
-TILE_WEIGHT = 1_000_000
+TILE_WEIGHT = 250_000
 
 LINK_FIELDS = ("a", "b", "n_shared", "n_union")
 
@@ -59,6 +59,7 @@ class JaccardJoin:
         self._texts = docs.where("doc_id is not null").select("doc_id", "text")
         self._similarity = similarity
         self._tile_weight = tile_weight
+        self._partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def membership(self) -> DataFrame:
         """(``doc_id``, ``n_shingles``, ``representative``) for each row: the least id of those with the same set."""
@@ -115,7 +116,8 @@ class JaccardJoin:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Place the sets so that each one that ``is_sought`` meets each of its neighbours in exactly one tile."""
         [small_weight] = members.where("n_blocks = 1").selectExpr("coalesce(sum(weight), 1)").first()
-        shared_tile = f"pmod(xxhash64(neighbourhood), {math.ceil(small_weight / self._tile_weight)})"
+        n_shared_tiles = max(math.ceil(small_weight / self._tile_weight), self._partitions)
+        shared_tile = f"pmod(xxhash64(neighbourhood), {n_shared_tiles})"
         packed = members.where("n_blocks = 1").selectExpr("*", f"{shared_tile} tile", "true is_indexed", "true asks")
 
         crowds = members.where("n_blocks > 1")
@@ -134,9 +136,8 @@ class JaccardJoin:
         rows = tiles.select("tile", "node", "label", "is_sought", "is_indexed", "asks").join(self._member_texts, "node")
         similarity = self._similarity
         # A tile costs far more than its bytes suggest, so the partitions must not be merged by their size.
-        partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            rows.repartition(partitions, "tile")
+            rows.repartition(self._partitions, "tile")
             .groupBy("tile")
             .applyInArrow(lambda tile: _links(tile, similarity, spanning), " long, ".join(LINK_FIELDS) + " long")
         )
