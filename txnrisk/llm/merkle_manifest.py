@@ -173,8 +173,13 @@ def proof_digest(proof: str = "proof") -> Column:
 
 
 def _in_order(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 0, and ``n_nodes``, the width of the ``tree``. A large tree is numbered in slices."""
-    return running(nodes, ["tree"], order, sums={"position": "1L"}, totals={"n_nodes": "1L"}, inclusive=False)
+    """Add ``position``, from 0, and ``n_nodes``, the width of the ``tree``. Each range of a tree is numbered apart."""
+    ranged = nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    placed = stage(ranged.selectExpr("*", "spark_partition_id() as range_no", "monotonically_increasing_id() as place"))
+    ranges = placed.groupBy("tree", "range_no").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    starts = running(ranges, ["tree"], ["range_no"], sums={"start": "n"}, totals={"n_nodes": "n"}, inclusive=False)
+    numbered = placed.join(stage(starts), ["tree", "range_no"])
+    return numbered.selectExpr(*nodes.columns, "start + place - first as position", "n_nodes")
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
