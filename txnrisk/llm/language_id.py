@@ -41,7 +41,7 @@ CHAIN_WORDS = 100
 RUN_WORDS = (1, 40)
 
 # A chunk of texts needs several numbers per word and language, so its size is this divided by the languages.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 
 PREDICTION = "lang_pred string, score double, spans array<struct<first_word: long, n_words: long, lang: string>>"
 
@@ -187,7 +187,7 @@ class _WordFeatures:
             for template, chosen in enumerate(map(np.flatnonzero, (prefixes, suffixes, ngrams))):
                 rows.append(owner[chosen])
                 columns.append((((gram[chosen] + template) * HASH_MULTIPLIER) >> (64 - HASH_BITS)).astype(np.int64))
-        self._rows, self._columns = np.concatenate(rows), np.concatenate(columns)
+        self._rows, self._columns = (np.concatenate(parts, dtype=np.int32) for parts in (rows, columns))
         self.n_words, self.n_features = len(words), 2**HASH_BITS + len(lexicon)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
