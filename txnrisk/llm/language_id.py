@@ -122,7 +122,9 @@ def fit_language_model(
     with training_chunks(sample, max_documents, splice) as chains:
 
         def gradient(at: Parameters) -> Parameters:
-            slopes = summed(chains, lambda chunk: chunk.gradient(at))
+            # Every step sends the weights to all tasks, and a gradient needs them only in half precision.
+            sent = at | {"emissions": at["emissions"].astype(np.float16)}
+            slopes = summed(chains, lambda chunk: chunk.gradient(sent))
             return {name: slopes[name] + size * at[name] for name, size in (("emissions", penalty), ("transitions", 1))}
 
         moves = summed(chains, lambda chunk: {"moves": chunk.true_moves()})["moves"]
@@ -221,7 +223,7 @@ class _LabelledChains(NamedTuple):
 
     def gradient(self, at: Parameters) -> Parameters:
         """The gradient of the chains' negative log-likelihood."""
-        potentials = _potentials(self.features.scores(at["emissions"]))[self.words]
+        potentials = _potentials(self.features.scores(at["emissions"].astype(float)))[self.words]
         marginals, moves = self.chains.expectations(potentials, np.exp(at["transitions"]))
         emissions = self.features.totals(self.words, marginals - self.truth)
         return {"emissions": emissions, "transitions": moves - self.true_moves()}
