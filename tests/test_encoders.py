@@ -53,6 +53,11 @@ def test_frequencies_need_rows(spark):
         FrequencyEncoder.fit(texts(spark, []), ["c"])
 
 
+def test_matrix_counts_text_that_is_spelled_like_the_missing_category_as_missing(spark):
+    rows = texts(spark, ["a", None, None, "__nan__"])
+    assert column(FeatureMatrix.fit(rows).transform(rows), "feature_values") == [[0.25], [0.75], [0.75], [0.75]]
+
+
 def test_matrix_takes_its_inputs_from_the_schema_and_accepts_absent_ones(spark):
     schema = "transaction_id bigint, is_fraud int, transaction_dt bigint, kind string, addr1 double, v339 double"
     train = frame(spark, schema, [(1, 0, 5, "a", 204.0, 1.5), (2, 1, 6, None, NAN, NAN)])
@@ -62,11 +67,6 @@ def test_matrix_takes_its_inputs_from_the_schema_and_accepts_absent_ones(spark):
     assert column(matrix.transform(train.select("transaction_id"), -1.0), "feature_values") == [[-1, 0.5, 0.5]] * 2
 
 
-def test_matrix_keeps_text_spelled_like_the_missing_category_apart(spark):
-    rows = texts(spark, ["a", None, None, "__nan__"])
-    assert column(FeatureMatrix.fit(rows).transform(rows), "feature_values") == [[0.25], [0.5], [0.5], [0.25]]
-
-
 def test_scaler_fills_with_the_exact_median_and_survives_saving(spark):
     values = [1.0, 2.0, 3.0, 10.0, None, NAN]
     schema = "transaction_id bigint, x double, same double, void double"

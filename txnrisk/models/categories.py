@@ -139,14 +139,6 @@ class FrequencyEncoder:
         return self.with_array(rows).selectExpr("* except (frequencies)", *outputs)
 
 
-class ExactFrequencyEncoder(FrequencyEncoder):
-    """Marks every present value, so that no text can be mistaken for the missing category."""
-
-    @staticmethod
-    def category_sql(name: str, dtype: str | None) -> str:
-        return f"coalesce('=' || {text_sql(name, dtype)}, '{MISSING_KEY}')"
-
-
 class OneHotEncoder:
     """Gives each common level of each column a slot, after filling gaps with the column's mode.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.models.calibration import CalibrationMap, calibration_method, fraud_rate_by_score
-from txnrisk.models.categories import ExactFrequencyEncoder
+from txnrisk.models.categories import FrequencyEncoder
 from txnrisk.models.inputs import FeatureMatrix
 from txnrisk.operators.costs import DEFAULT_THRESHOLD, FALSE_BLOCK_COST, cheapest_threshold, decision, threshold_sweep
 
@@ -94,7 +94,7 @@ class InputEncoderModel(StageWithTable, Model, _EncodingParams):
     @property
     def matrix(self) -> FeatureMatrix:
         if self._matrix is None:
-            encoder = ExactFrequencyEncoder(self.table, self.getOrDefault("categoricalCols"))
+            encoder = FrequencyEncoder(self.table, self.getOrDefault("categoricalCols"))
             self._matrix = FeatureMatrix([name for name in self.input_types if name not in encoder.columns], encoder)
         return self._matrix
 
