@@ -1,4 +1,4 @@
-"""Benchmark items are found wherever a search of every position finds them."""
+"""Both searches for benchmark items, held against a comparison of every passage with every item."""
 
 import random
 import re
@@ -12,6 +12,9 @@ from txnrisk.llm import jobs
 from txnrisk.llm.decontamination import Matching, find_benchmark_items, flag_contaminated, window_fingerprint
 
 BENCHMARK = "item_id long, text string"
+EXACT = Matching(exact=True)
+
+both_searches = pytest.mark.parametrize("matching", [Matching(), EXACT], ids=["windows", "exact"])
 
 
 def words_of(text: str | None) -> list[str]:
@@ -59,17 +62,21 @@ def test_blocks_leave_no_way_to_hide_within_the_radius(radius):
     assert 2 * len(blocks) > radius and max(width for _, width in blocks) <= 32
 
 
-def test_verbatim_items_of_every_length_are_found_at_every_alignment(spark):
+@both_searches
+def test_verbatim_items_of_every_length_are_found_at_every_alignment(spark, matching):
     items = [f"item{length} {prose(length, length)}" for length in [*range(1, 82), 400]]
     leads = [at % 17 for at in range(len(items))]
     texts = [f"{prose(900 + at, leads[at])} {item.upper()} {prose(at, at % 3)}" for at, item in enumerate(items)]
-    found = matches(spark, [*texts, *ODD_TEXTS, prose(1_000, 50_000)], [*items, None, "?!"], max_broadcast_rows=60_000)
+    texts += [*ODD_TEXTS, prose(1_000, 50_000)]
+    in_parts = 500 if matching.exact else 60_000
+    found = matches(spark, texts, [*items, None, "?!"], matching=matching, max_broadcast_rows=in_parts)
     assert {key: (row.similarity, row.first_word) for key, row in found.items()} == {
         (at, at): (1, lead) for at, lead in enumerate(leads)
     }
 
 
-def test_recall_and_similarity_of_edited_copies(spark):
+@both_searches
+def test_recall_and_similarity_of_edited_copies(spark, matching):
     rng, template = random.Random(1), "which one of the following statements about it is true"
     items = [f"{template} " * (seed % 2) + prose(seed, rng.randint(25, 70)) for seed in range(40)]
     texts = [f"{template} {prose(99, 80)}"]
@@ -78,32 +85,47 @@ def test_recall_and_similarity_of_edited_copies(spark):
         at = rng.randrange(len(words))
         edited = [[*words[:at], "changed", *words[at + 1 :]], words[3:], words[:-3], words[: len(words) // 2]]
         texts.append(f"{prose(1_000 + seed, seed % 23)} {' '.join(rng.choice(edited))} {prose(2_000 + seed, 9)}")
-    expected, found = brute_force(texts, items), matches(spark, texts, items)
+    expected, found = brute_force(texts, items), matches(spark, texts, items, matching=matching)
     assert len(expected) > 120 and found.keys() == expected.keys()
     assert [row.similarity for row in found.values()] == pytest.approx([expected[key] for key in found])
 
 
-@pytest.mark.parametrize("radius", [Matching().radius, 0])
-def test_no_copy_that_is_edited_in_the_middle_is_missed(spark, radius):
+def edited_copies(items: list[str]) -> list[str]:
+    """Each item with 2, 3 and 4 words of its middle replaced, inserted and deleted, and with its halves swapped."""
     rng, texts = random.Random(2), []
-    items = [prose(length, length) for length in range(15, 90)]
     for words in map(str.split, items):
         for n in (2, 3, 4):
             at = rng.randint(len(words) // 3, 2 * len(words) // 3 - n)
             head, tail, new = words[:at], words[at:], prose(rng.random(), n).split()
             for copy in (head + new + tail[n:], head + new + tail, head + tail[n:], tail + head):
                 texts.append(f"{prose(rng.random(), rng.randrange(100))} {' '.join(copy)} {prose(rng.random(), 9)}")
+    return texts
+
+
+def test_windows_find_most_edited_copies_of_the_benchmark(spark, data_dir):
+    items = sorted({row.text for row in jobs.read_table(spark, data_dir, "benchmark").collect()})
+    texts = edited_copies(items)
+    expected, found = brute_force(texts, items, extra_words=4), matches(spark, texts, items)
+    assert {key: row.similarity for key, row in found.items()} == pytest.approx({key: expected[key] for key in found})
+    not_swapped = {key for key in expected if key[0] % 4 < 3}
+    assert len(found) >= 0.9 * len(expected) and len(not_swapped & found.keys()) >= 0.97 * len(not_swapped) > 100
+
+
+def test_exact_search_misses_no_copy_that_is_edited_in_the_middle(spark):
+    items = [prose(length, length) for length in range(15, 90)]
+    texts = edited_copies(items)
     expected = brute_force(texts, items, extra_words=4)
-    found = matches(spark, texts, items, matching=Matching(radius=radius))
+    found = matches(spark, texts, items, matching=EXACT)
     assert 600 < len(expected) < len(texts) and len(found) == len(expected)
     assert {key: row.similarity for key, row in found.items()} == pytest.approx(expected)
 
 
-def test_an_item_is_found_without_its_long_template(spark):
+def test_exact_search_finds_an_item_without_its_long_template(spark):
     questions = [prose(seed, 20) for seed in range(40)]
     items = [f"{prose(99, 60)} {question}" for question in questions]
     texts = [" ".join(item.split()[-24:]) for item in items]
-    assert matches(spark, texts, items).keys() == brute_force(texts, items).keys() == {(at, at) for at in range(40)}
+    found = matches(spark, texts, items, matching=EXACT)
+    assert found.keys() == brute_force(texts, items).keys() == {(at, at) for at in range(40)}
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -114,11 +136,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert Counter(flags.collect()) == {(1, True, 2, 1.0): 2, (2, False, 0, 0.0): 1, (None, True, 1, 1.0): 1}
 
 
-def test_job_flags_what_brute_force_flags(spark, tiny_data_dir):
+@pytest.mark.parametrize("search", ["windows", "exact"])
+def test_job_flags_what_brute_force_flags(spark, tiny_data_dir, search):
     texts = [row.text for row in in_order(jobs.read_table(spark, tiny_data_dir, "documents"))]
     items = [row.text for row in jobs.read_table(spark, tiny_data_dir, "benchmark").collect()]
     expected = {at for at, _ in brute_force(texts, items)}
-    flags = [row.contaminated for row in in_order(jobs.contamination(spark, tiny_data_dir))]
+    flags = [row.contaminated for row in in_order(jobs.contamination(spark, tiny_data_dir, search))]
     assert expected and flags == [at in expected for at in range(len(texts))]
 
 

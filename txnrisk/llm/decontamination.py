@@ -1,22 +1,25 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. A window of a shingle's length starts at every word of each document, and gets the SimHash of its words.
-   An item's heaviest shingles, its anchors, are indexed: so many that the others together weigh too little for
-   a match. However a matching copy was edited, it therefore holds a window with an indexed fingerprint.
+1. Windows of nearly an item's size get the SimHash of their words: in an item at every word, in a document at a
+   stride of a quarter window. One window of a verbatim copy thus equals one of its item, and an edited copy has
+   windows that are a few bits off.
 2. Fingerprints are cut into blocks (Norouzi, Punjani and Fleet, 2012). With ``radius // 2 + 1`` blocks, two
    fingerprints within the radius have a block that differs in at most one bit. The index lists each block
    with each bit flipped, so an equi-join finds every such pair.
-3. A hit counts if its window has the anchor's words in order. Every passage around it that has the item's
-   length, with a small margin, is then compared with the item by their weighted shingles. The result is that
-   of comparing every passage of the corpus with every item.
+3. Every passage around a hit that has the item's length, with a small margin, is compared with the item by their
+   weighted shingles.
+
+The exact search replaces the first two steps by a join on an item's heaviest shingles, its anchors: so many that
+the others together weigh too little for a match. It also serves the items that are too short for a window.
 
 The corpus is scanned in place and never shuffled; only the candidate passages are.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +29,19 @@ from txnrisk.sources.scratch import stage
 
 BITS = 64
 
+# Window sizes in words, and their strides in a document. The sizes are odd, so that no bit's vote is tied.
+STRIDES = {7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
+
+# Words up to this length vote together with the next one. Alone they are so common that unrelated windows look alike.
+SHORT_WORD = 3
+
 # Words that a passage has on each side beyond its item's length, since an edited copy may be longer.
 MARGIN = 2
 
 # More than rounding can add to a share of weight, so that no item gets an anchor too few.
 SHARE_TOLERANCE = 1e-9
 
-# The index is broadcast in parts of about this many rows of five numbers, one at a time; each costs one scan.
+# The index is broadcast in parts of about this many rows of four numbers, one at a time; each costs one scan.
 MAX_BROADCAST_ROWS = 4_000_000
 
 # A one in every four-bit lane of a long, and in every byte.
@@ -43,11 +52,16 @@ SIGN = -(2**63)
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a copy of an item. A smaller ``radius`` gives a smaller search and finds the same copies."""
+    """What counts as a copy of an item, and how copies are looked for.
+
+    Windows find every verbatim copy, and an edited one if a fingerprint stays within ``radius`` bits. The ``exact``
+    search misses none, not even a copy that is reordered or lacks a long template, and ignores the radius.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
+    radius: int = 11
+    exact: bool = False
 
     def __post_init__(self):
         if not 0 <= self.radius < BITS // 2:
@@ -73,24 +87,22 @@ def find_benchmark_items(
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     Words are runs of letters and digits, in any case. ``similarity`` is the share of the item's shingle weight
     that the best passage holds, where a shingle weighs the less the more items have it, as a question template
-    does. A passage is any run of words up to ``2 * MARGIN`` longer than the item, and none that matches is missed.
+    does. A passage is any run of words up to ``2 * MARGIN`` longer than the item; ``Matching`` says which are found.
     ``first_word`` is the position, from 0, of the best passage's first shared shingle; the earliest wins a tie.
     An item shorter than a shingle must occur whole. Texts that are null or have no word match nothing, and
     repeated rows change nothing. Items of equal words count once, under their least id. Null is an id like others.
     A text of any length is searched whole, and nothing is found if either table is empty.
     """
     items = stage(_weighted_items(benchmark, matching.shingle_words))
-    anchors = stage(_anchors(items, matching.min_similarity))
-    n_anchors = dict(anchors.groupBy("size").count().collect()) or {1: 1}
-    sizes = sorted(n_anchors)
-    index = stage(_index(anchors, sizes[-1], matching))
-    n_parts = math.ceil(sum(n_anchors.values()) * (BITS + len(matching.blocks)) / max_broadcast_rows)
-
-    probes = _probes(docs, sizes, matching)
-    part_of = F.pmod(F.xxhash64("item", "anchor"), F.lit(n_parts))
-    parts = (index.where(part_of == part) for part in range(n_parts))
+    by_anchor = F.lit(matching.exact) | _window_size().isNull()
+    texts = docs.select("doc_id", _words().alias("words"))
+    hits = chain(
+        _window_hits(texts, items.where(~by_anchor), matching, max_broadcast_rows),
+        _anchor_hits(texts, items.where(by_anchor), matching, max_broadcast_rows),
+    )
+    nothing = texts.limit(0).selectExpr("doc_id", "0L as item", "words as region", "0 as place")
     # Each part is a job of its own. In one plan, all parts would be in memory together.
-    candidates = reduce(DataFrame.union, (stage(_regions(probes, part, matching.radius)) for part in parts))
+    candidates = reduce(DataFrame.union, (stage(_regions(part)) for part in hits), nothing)
 
     paired = lookup_join(candidates, items.drop("words", "size"), ["item"], "inner")
     verified = _passages(paired, matching.shingle_words).where(F.col("similarity") >= matching.min_similarity)
@@ -176,20 +188,64 @@ def _anchors(items: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
+def _anchor_hits(texts: DataFrame, items: DataFrame, matching: Matching, max_rows: int) -> Iterator[DataFrame]:
+    """For each part of the index, the runs of words in the texts that are an anchor of an ``item``."""
+    sizes = [size for (size,) in items.select("size").distinct().collect()]
+    if not sizes:
+        return
+    anchors = _anchors(items, matching.min_similarity).selectExpr("xxhash64(words) as key", "item", "n_words")
+    probes = (
+        texts.withColumn("size", F.explode(F.lit(sizes)))
+        .where("size(words) >= size")
+        .withColumn("start", F.expr("explode(sequence(0, size(words) - size))"))
+        .withColumn("key", F.expr("xxhash64(slice(words, start + 1, size))"))
+    )
+    for part in _broadcast_parts(anchors, max_rows):
+        yield probes.join(part, "key")
+
+
+def _window_hits(texts: DataFrame, items: DataFrame, matching: Matching, max_rows: int) -> Iterator[DataFrame]:
+    """For each part of the index, the windows of the texts that are within the radius of a window of an ``item``."""
+    items = items.withColumn("size", _window_size())
+    sizes = [size for (size,) in items.select("size").distinct().collect()]
+    if not sizes:
+        return
+    ladder = ", ".join(f"({size} as size, {STRIDES[size]} as stride)" for size in sorted(sizes))
+    windows = _windows(_hashed(texts).selectExpr("*", f"inline(array({ladder}))"), max(sizes))
+    probes = windows.withColumn("key", F.expr(f"explode(array({', '.join(_block_keys(matching))}))"))
+    for part in _broadcast_parts(_index(items, max(sizes), matching), max_rows):
+        yield probes.join(part, "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {matching.radius}")
+
+
+def _broadcast_parts(index: DataFrame, max_rows: int) -> Iterator[DataFrame]:
+    index = stage(index)
+    n_parts = math.ceil(index.count() / max_rows)
+    return (F.broadcast(index.where(F.pmod(F.xxhash64("*"), F.lit(n_parts)) == part)) for part in range(n_parts))
+
+
+def _window_size() -> Column:
+    """The largest size of which a copy of ``n_words`` holds a whole window wherever it starts; null if none."""
+    return F.coalesce(*(F.when(F.col("n_words") >= size + STRIDES[size], size) for size in reversed(STRIDES)))
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add the ``hashes`` that vote: one for each word but the last, whose successor a copy need not share."""
+    vote = f"(word, next) -> xxhash64(word, if(length(word) <= {SHORT_WORD}, next, null))"
+    all_but_one = "greatest(size(words) - 1, 0)"
+    paired = f"zip_with(slice(words, 1, {all_but_one}), slice(words, 2, {all_but_one}), {vote})"
+    return rows.withColumn("hashes", F.expr(paired))
+
+
 def _windows(rows: DataFrame, max_size: int) -> DataFrame:
-    """Add ``start`` and ``fingerprint`` for each window of ``size`` of the ``hashes``."""
+    """Add ``start`` and ``fingerprint`` for the windows of ``size`` of the ``hashes``, ``stride`` apart."""
     return (
         rows.where("size(hashes) >= size")
-        .withColumn("start", F.expr("explode(sequence(0, size(hashes) - size))"))
+        .withColumn("start", F.expr("explode(sequence(0, size(hashes) - size, stride))"))
         .withColumn("window", F.expr("slice(hashes, start + 1, size)"))
         .withColumn("fingerprint", window_fingerprint("window", max_size))
     )
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-
-
 def _block_keys(matching: Matching) -> list[str]:
     """SQL for one long per block: the window size, the block's number, and in the low half its bits."""
     return [
@@ -198,35 +254,24 @@ def _block_keys(matching: Matching) -> list[str]:
     ]
 
 
-def _index(anchors: DataFrame, max_size: int, matching: Matching) -> DataFrame:
+def _index(items: DataFrame, max_size: int, matching: Matching) -> DataFrame:
     neighbours = (
         f"transform(array({', '.join(f'{(1 << bit) >> 1}L' for bit in range(width + 1))}), flip -> ({key}) ^ flip)"
         for key, (_, width) in zip(_block_keys(matching), matching.blocks)
     )
-    return _windows(_hashed(anchors), max_size).selectExpr(
-        f"explode(concat({', '.join(neighbours)})) as key",
-        "fingerprint as item_fingerprint",
-        "xxhash64(window) as anchor",
-        "item",
-        "n_words",
+    return _windows(_hashed(items).withColumn("stride", F.lit(1)), max_size).selectExpr(
+        f"explode(concat({', '.join(neighbours)})) as key", "fingerprint as item_fingerprint", "item", "n_words"
     )
 
 
-def _probes(docs: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    sized = _hashed(docs.select("doc_id", _words().alias("words"))).withColumn("size", F.explode(F.lit(sizes)))
-    return _windows(sized, sizes[-1]).withColumn("key", F.expr(f"explode(array({', '.join(_block_keys(matching))}))"))
-
-
-def _regions(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """(``doc_id``, ``item``, ``region``) and its first ``place`` for the windows that are an anchor of the item.
+def _regions(hits: DataFrame) -> DataFrame:
+    """(``doc_id``, ``item``, ``region``) and its first ``place``, for hits of ``size`` words from ``start`` on.
 
-    A document is divided into tiles of a passage's length. A region is the words of a hit's tile and of its two
-    neighbours, so it holds every passage with that hit, and the many hits of one copy share a region or two.
+    A document is divided into tiles of a passage's length. A region is the words of the tile with a hit's middle and
+    of its two neighbours, so it holds every passage with that word, and the hits of one copy share a region or two.
     """
-    hits = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-    hits = hits.where("xxhash64(window) = anchor")
-    length = f"(n_words + {2 * MARGIN})"
-    tile = f"(start - start % {length})"
+    length, middle = f"(n_words + {2 * MARGIN})", "(start + shiftright(size, 1))"
+    tile = f"({middle} - {middle} % {length})"
     placed = hits.withColumn("place", F.expr(f"greatest({tile} - {length}, 0)"))
     region = f"slice(words, place + 1, {tile} + 2 * {length} - place) as region"
     regions = placed.selectExpr("doc_id", "item", "place", region)

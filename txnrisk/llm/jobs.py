@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.byte_bpe import encode_and_decode
-from txnrisk.llm.decontamination import flag_contaminated
+from txnrisk.llm.decontamination import Matching, flag_contaminated
 from txnrisk.llm.fitting import is_held_out
 from txnrisk.llm.html_extraction import ContentModel, extract_main_text, fit_content_model
 from txnrisk.llm.jaccard_join import JaccardJoin, Similarity
@@ -91,9 +91,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return tokenised(_texts(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether it holds an item of the benchmark."""
-    return flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+def contamination(spark: SparkSession, data_dir: str, search: str = "windows") -> DataFrame:
+    """Say for every document whether it holds an item of the benchmark. The ``search`` is windows or exact."""
+    if search not in ("windows", "exact"):
+        raise ValueError(f"search is windows or exact, not {search!r}")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(_texts(spark, data_dir), benchmark, Matching(exact=search == "exact"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, label_table: str | None = None) -> DataFrame:
