@@ -10,13 +10,15 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import by_key, column, frame
 from tests.sql_check import assert_matches_sql, assert_same_rows, records, run_sql
 from tests.test_regularised import audit
-from txnrisk.models.boosted import Boosting, FraudModel, TrainingSet, recent_fits
+from txnrisk.models.boosted import Boosting, FraudModel, TrainingSet
+from txnrisk.models.ensembles import ENSEMBLE_DIR_SETTING
 from txnrisk.models.registry import ModelRegistry
 from txnrisk.models.retraining import challenge, conclude_retraining, finished_round
 from txnrisk.models.tuning import boosting_for
@@ -128,18 +130,31 @@ def test_training_reports(workspace, scores):
     assert all(reports.table(name).exists() for name in ("pr_curve", "reliability", "cost_curve", "feature_importance"))
 
 
-def test_fit_ignores_validation_labels_and_row_order(spark, data_dir, workspace):
+@pytest.fixture
+def forget_ensembles(spark, tmp_path_factory):
+    """A function after which fits find no saved trees. It returns the folder in which they then save theirs."""
+
+    def forget() -> Path:
+        folder = tmp_path_factory.mktemp("ensembles")
+        spark.conf.set(ENSEMBLE_DIR_SETTING, str(folder))
+        return folder
+
+    yield forget
+    spark.conf.unset(ENSEMBLE_DIR_SETTING)
+
+
+def test_fit_ignores_validation_labels_and_row_order(spark, data_dir, workspace, forget_ensembles):
     cuts, features = InputTables(spark, data_dir).cuts, FeatureTable(workspace).read()
     flipped = features.withColumn("is_fraud", F.when(cuts.in_validation(), 1).otherwise(F.col("is_fraud")))
     first = training.fit_on_splits(features, cuts, Boosting(trees=2))
-    recent_fits.clear()
+    forget_ensembles()
     second = training.fit_on_splits(flipped.repartition(5), cuts, Boosting(trees=2))
     assert column(first.score(features), "fraud_probability") == column(second.score(features), "fraud_probability")
 
 
-def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch, forget_ensembles):
     def scores(cores):
-        recent_fits.clear()
+        forget_ensembles()
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         rows = spark.range(50_000, numPartitions=cores).selectExpr(
             *("id as transaction_id", "double(pmod(hash(id), 997)) as transaction_amt", "string(id % 7) as kind"),
@@ -152,13 +167,30 @@ def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert scores(2) == scores(5)
 
 
+def one_tree(spark, n_frauds: int = 30, signal: str = "id", **settings) -> GBTClassificationModel:
+    rows = spark.range(99).selectExpr("id as transaction_id", f"int(id < {n_frauds}) as is_fraud", f"{signal} as c1")
+    return TrainingSet.of(rows).grow(Boosting(trees=1, **settings))
+
+
 def test_only_an_identical_fit_is_reused(spark):
-    def grow(n_frauds, **settings):
-        rows = spark.range(99).selectExpr("id as transaction_id", f"int(id < {n_frauds}) as is_fraud", "id as c1")
-        return TrainingSet.of(rows).grow(Boosting(trees=1, **settings))
+    first, again = one_tree(spark), one_tree(spark)
+    assert (again.uid, again.toDebugString) == (first.uid, first.toDebugString)
+    assert again.featureImportances == first.featureImportances
+    others = one_tree(spark, n_frauds=31), one_tree(spark, signal="if(id = 7, 8, id)"), one_tree(spark, seed=1)
+    assert len({first.uid, *(trees.uid for trees in others)}) == 4
+
 
-    first = grow(30)
-    assert grow(30) is first and grow(31) is not first and grow(30, seed=1) is not first
+def test_half_saved_trees_are_grown_again(spark, monkeypatch, forget_ensembles):
+    def stop_while_saving(trees, path):
+        Path(path, "metadata").mkdir(parents=True)
+        raise InterruptedError
+
+    folder = forget_ensembles()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(GBTClassificationModel, "save", stop_while_saving)
+        one_tree(spark)
+    assert one_tree(spark).uid == one_tree(spark).uid
+    assert len(list(folder.glob("*/*"))) == 2
 
 
 def test_saved_champion_scores_as_before(spark, data_dir, workspace, scores):

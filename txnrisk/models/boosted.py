@@ -1,6 +1,5 @@
 """The fraud model: encoded inputs, boosted trees, calibration and a block threshold, as one MLlib pipeline."""
 
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -9,14 +8,12 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
 from txnrisk.models.calibration import calibration_method
+from txnrisk.models.ensembles import load_or_grow
 from txnrisk.models.stages import Calibrator, CostThreshold, InputEncoder, InputEncoderModel, RawScore
-from txnrisk.models.training_rows import class_counts, fraud_weight, partitions_for, training_examples
+from txnrisk.models.training_rows import class_counts, examples_and_digest, fraud_weight, partitions_for
 from txnrisk.session import concurrently
 from txnrisk.sources.scratch import stage
 
-# The last few ensembles, each with what it was grown from.
-recent_fits: deque[tuple[tuple, GBTClassificationModel]] = deque(maxlen=4)
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -62,6 +59,7 @@ class TrainingSet:
 
     encoder: InputEncoderModel
     examples: DataFrame
+    digest: str
     partitions: int
 
     @classmethod
@@ -69,17 +67,13 @@ class TrainingSet:
         spark = train.sparkSession
         encoder, classes = concurrently(spark, lambda: InputEncoder().fit(train), lambda: class_counts(train))
         partitions = partitions or partitions_for(sum(classes))
-        return cls(encoder, training_examples(encoder.transform(train), fraud_weight(*classes), partitions), partitions)
+        examples, digest = examples_and_digest(encoder.transform(train), fraud_weight(*classes), partitions)
+        return cls(encoder, examples, digest, partitions)
 
     def grow(self, boosting: Boosting) -> GBTClassificationModel:
-        """Fit the trees. That takes thousands of Spark jobs and is deterministic, so a recent equal fit is reused."""
-        content = self.examples.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-        origin = self.examples.sparkSession.sparkContext.applicationId, content, self.partitions, boosting
-        trees = dict(recent_fits.copy()).get(origin)
-        if trees is None:
-            trees = boosting.estimator().fit(self.examples)
-            recent_fits.append((origin, trees))
-        return trees
+        """Fit the trees, unless those of equal rows and settings have been saved."""
+        origin = f"{self.digest} {self.examples.schema.json()} {replace(boosting, partitions=self.partitions)}"
+        return load_or_grow(self.examples.sparkSession, origin, lambda: boosting.estimator().fit(self.examples))
 
 
 @dataclass

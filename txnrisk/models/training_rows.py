@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txnrisk.schema import DataError
@@ -38,5 +38,17 @@ def training_examples(vectors: DataFrame, weight: Column, partitions: int) -> Da
     Seeded row sampling then picks the same rows whatever the input's order, and a partition that is
     lost with its executor is read back exactly as it was.
     """
+    return checkpoint(_laid_out(vectors, weight, partitions))
+
+
+def examples_and_digest(vectors: DataFrame, weight: Column, partitions: int) -> tuple[DataFrame, str]:
+    """``training_examples``, and a digest of their contents that is taken while they are written."""
+    examples, content = _laid_out(vectors, weight, partitions), Observation()
+    hashes = F.sum(F.xxhash64(*examples.columns).cast("decimal(38, 0)")).cast("string")
+    examples = checkpoint(examples.observe(content, F.count(F.lit(1)).alias("n_rows"), hashes.alias("hashes")))
+    return examples, "{n_rows}:{hashes}".format_map(content.get)
+
+
+def _laid_out(vectors: DataFrame, weight: Column, partitions: int) -> DataFrame:
     examples = vectors.select("transaction_id", "is_fraud", weight.alias("weight"), "features")
-    return checkpoint(examples.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id"))
+    return examples.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id")

@@ -26,9 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{shared_folder(spark)}/txnrisk-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/txnrisk-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the ``application_folder``."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
