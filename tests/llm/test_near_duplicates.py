@@ -64,6 +64,11 @@ def test_components_of_chains_and_stars(spark):
     assert roots == {node: root for node, root in smallest_in_group(nodes, links).items() if node != root}
 
 
+def test_a_hub_with_the_greatest_id_joins_all_its_neighbours(spark, tiny_slices):
+    links = table(spark, ((999, leaf) for leaf in range(200)), "a long, b long")
+    assert dict(smallest_reachable(links).collect()) == dict.fromkeys([*range(1, 200), 999], 0)
+
+
 def test_one_row_of_a_hot_group_stays_with_all_its_columns(spark, tiny_slices):
     rows = [*((doc_id, prose(1, 30)) for doc_id in [5, 5, *range(6, 90)]), (1, prose(2, 30)), (2, None), (3, "")]
     docs = table(spark, [*rows, (None, "no id")]).withColumns({"component_id": F.lit("mine"), "row": F.lit(7)})

@@ -1,9 +1,9 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import lookup_join
+from txnrisk.operators.skew import lookup_join, stage_if_large
 from txnrisk.sources.scratch import stage_and_test
 
 
@@ -11,7 +11,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for each node of the ``links`` (``a``, ``b``) that reaches a smaller one, the least.
 
     Links are moved towards smaller nodes until every component is a star. The number of steps grows with the
-    logarithm of a component's size, even for chains, and the centres of large stars are salted.
+    logarithm of a component's size, even for chains, and a node of many links is salted at either end of them.
     """
     edges, may_move = stage_and_test(links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root"))
     while may_move:
@@ -23,12 +23,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the smaller end of each edge on to its own smallest neighbour."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "next")
     followed = lookup_join(edges.drop("moved"), onward, ["root"])
-    return followed.selectExpr("node", "coalesce(next, root) as root", "next is not null as moved")
+    return stage_if_large(followed.selectExpr("node", "coalesce(next, root) as root", "next is not null as moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its other smaller neighbours, to the smallest of them."""
-    tied = edges.withColumn("least", F.min("root").over(Window.partitionBy("node"))).selectExpr(
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    tied = lookup_join(edges, least, ["node"]).selectExpr(
         "if(root = least, node, root) as node", "least as root", "moved or root != least as moved"
     )
     return tied.groupBy("node", "root").agg(F.max("moved").alias("moved"))
