@@ -17,6 +17,7 @@ from txnrisk.llm.jaccard_join import JaccardJoin, Similarity
 from txnrisk.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from txnrisk.llm.merkle_manifest import Manifest
 from txnrisk.llm.near_duplicates import near_duplicate_groups
+from txnrisk.llm.page_labels import PageLabeller, fit_page_labeller
 from txnrisk.llm.periodic_runs import MIN_RUN_WORDS, find_periodic_runs
 from txnrisk.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from txnrisk.llm.quality_rules import apply_quality_rules
@@ -25,6 +26,7 @@ from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.token_files import read_token_files, write_token_files
 from txnrisk.llm.url_filter import Rule, filter_urls, looks_like_junk
 from txnrisk.llm.vocabularies import vocabulary_path
+from txnrisk.sources import files
 from txnrisk.sources.scratch import new_folder
 
 MIN_QUALITY_SCORE = 0.3
@@ -103,10 +105,13 @@ def url_verdicts(spark: SparkSession, data_dir: str, label_table: str | None = N
     """Allow or block every page's URL, by the rules or else by how many bad pages its path template has served.
 
     ``label_table`` names a table of judged pages (``page_id``, ``is_bad``); a page is bad if any of its rows says
-    so. Without one, a page is bad if its own text looks like junk.
+    so. Without one, a page is bad if its text is like that of the documents labelled as of low quality, or, where
+    the folder has no good and bad documents to learn from, if it looks like junk.
     """
     pages = read_table(spark, data_dir, "pages")
     if label_table is None:
+        if labeller := _page_labeller(spark, data_dir):
+            return filter_urls(labeller.label(pages), F.col("is_bad"), URL_RULES)
         return filter_urls(pages, looks_like_junk(), URL_RULES)
     labels = read_table(spark, data_dir, label_table).groupBy("page_id").agg(F.expr("any(boolean(is_bad)) as is_bad"))
     return filter_urls(pages.select("page_id", "url").join(labels, "page_id", "left"), F.col("is_bad"), URL_RULES)
@@ -162,5 +167,12 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def _page_labeller(spark: SparkSession, data_dir: str) -> PageLabeller | None:
+    if not all(files.exists(spark, table_path(data_dir, name)) for name in ("documents", "labels")):
+        return None
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality as label")
+    return fit_page_labeller(_texts(spark, data_dir), labels)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
