@@ -1,8 +1,20 @@
 """Tables that grow with the history are never broadcast, however small Spark takes a few of their columns to be."""
 
 from tests.builders import plan_of
+from txnrisk.operators import profile
 from txnrisk.plans import profiling
+from txnrisk.sources.tables import InputTables
 
 
 def test_missing_shares_do_not_broadcast_the_ids_of_a_large_history(spark, tiny_data_dir, tiny_slices):
     assert "BroadcastExchange" not in plan_of(profiling.missingness_by_block(spark, tiny_data_dir))
+
+
+def test_reports_do_not_broadcast_a_large_identity_table(spark, tiny_data_dir, tiny_slices):
+    joined = InputTables(spark, tiny_data_dir).joined
+    for report in (profile.identity_signal, profile.segment_rates, profile.busiest_devices):
+        assert "BroadcastExchange" not in plan_of(report(joined))
+
+
+def test_a_small_identity_table_is_still_broadcast(spark, tiny_data_dir):
+    assert "BroadcastExchange" in plan_of(InputTables(spark, tiny_data_dir).joined)

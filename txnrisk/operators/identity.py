@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.skew import shuffled_if_large
+
 
 def join_identities(transactions: DataFrame, identities: DataFrame | None) -> DataFrame:
     """Add the identity columns and ``has_identity``, which is 1 even for a matching row of nulls."""
     if identities is None:
         return transactions.withColumn("has_identity", F.lit(0))
-    joined = transactions.join(identities.withColumn("has_identity", F.lit(1)), "transaction_id", "left")
+    marked = shuffled_if_large(identities.withColumn("has_identity", F.lit(1)))
+    joined = transactions.join(marked, "transaction_id", "left")
     return joined.withColumn("has_identity", F.coalesce("has_identity", F.lit(0)))
