@@ -3,6 +3,7 @@
 from tests.builders import plan_of
 from txnrisk.operators import profile
 from txnrisk.plans import profiling
+from txnrisk.sources.score_log import scored_transactions
 from txnrisk.sources.tables import InputTables
 
 
@@ -18,3 +19,9 @@ def test_reports_do_not_broadcast_a_large_identity_table(spark, tiny_data_dir, t
 
 def test_a_small_identity_table_is_still_broadcast(spark, tiny_data_dir):
     assert "BroadcastExchange" in plan_of(InputTables(spark, tiny_data_dir).joined)
+
+
+def test_scores_get_their_labels_without_a_broadcast_of_the_history(spark, tiny_data_dir, tiny_slices):
+    tables = InputTables(spark, tiny_data_dir)
+    scored = scored_transactions(tables.read("model_scores"), tables.transactions)
+    assert "BroadcastExchange" not in plan_of(scored.select("score", "is_fraud"))

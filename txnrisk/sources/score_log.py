@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.costs import DEFAULT_THRESHOLD
-from txnrisk.operators.skew import lookup_join
+from txnrisk.operators.skew import lookup_join, shuffled_if_large
 
 
 def usable_scores(log: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 def scored_transactions(log: DataFrame, transactions: DataFrame) -> DataFrame:
     """The usable scores of the given transactions, with the transactions' columns."""
-    return usable_scores(log).join(transactions, "transaction_id")
+    return usable_scores(log).join(shuffled_if_large(transactions), "transaction_id")
 
 
 def champion_version(versions: DataFrame) -> int | None:
