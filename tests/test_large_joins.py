@@ -1,9 +1,13 @@
 """Tables that grow with the history are never broadcast, however small Spark takes a few of their columns to be."""
 
+import pytest
+
 from tests.builders import plan_of
 from txnrisk.operators import profile
-from txnrisk.plans import profiling
+from txnrisk.operators.skew import not_yet_in
+from txnrisk.plans import profiling, state
 from txnrisk.sources.score_log import scored_transactions
+from txnrisk.sources.state_store import CardStateStore
 from txnrisk.sources.tables import InputTables
 
 
@@ -25,3 +29,15 @@ def test_scores_get_their_labels_without_a_broadcast_of_the_history(spark, tiny_
     tables = InputTables(spark, tiny_data_dir)
     scored = scored_transactions(tables.read("model_scores"), tables.transactions)
     assert "BroadcastExchange" not in plan_of(scored.select("score", "is_fraud"))
+
+
+def test_new_transactions_are_found_without_a_broadcast_of_the_history(spark, tiny_data_dir, tiny_slices, monkeypatch):
+    def report(store, transactions):
+        raise InterruptedError(plan_of(transactions))
+
+    monkeypatch.setattr(CardStateStore, "rebuild", lambda store, transactions: None)
+    monkeypatch.setattr(CardStateStore, "merge", report)
+    with pytest.raises(InterruptedError, match="SortMergeJoin LeftAnti"):
+        state.upsert_card_state(spark, tiny_data_dir)
+    tables = InputTables(spark, tiny_data_dir)
+    assert "BroadcastExchange" not in plan_of(not_yet_in(tables.identities, tables.transactions, ["transaction_id"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import with_card_id
 from txnrisk.models.registry import ModelRegistry
 from txnrisk.models.tuning import boosting_for
-from txnrisk.operators.skew import not_yet_in, with_key_in
+from txnrisk.operators.skew import not_yet_in, shuffled_if_large, with_key_in
 from txnrisk.operators.velocity import VELOCITY_FEATURES, velocity_features
 from txnrisk.plans.ingestion import LINE_KEY, delivered_lines
 from txnrisk.plans.serving import DECISION_COLUMNS, SHOWN_FEATURES
@@ -67,7 +67,7 @@ def _new_transactions(parsed: DataFrame, history: DataFrame) -> DataFrame:
     """The first scorable line of each transaction that the history lacks."""
     lines = parsed.where(IS_SCORABLE).drop("line_status", "line_text")
     firsts = lines.groupBy("transaction_id").agg(F.min_by(F.struct(*lines.columns), F.struct(*LINE_KEY)).alias("line"))
-    return stage(firsts.join(history, "transaction_id", "left_anti").select("line.*"))
+    return stage(firsts.join(shuffled_if_large(history), "transaction_id", "left_anti").select("line.*"))
 
 
 def _with_features(new: DataFrame, history: DataFrame) -> DataFrame:
