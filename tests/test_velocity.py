@@ -164,3 +164,15 @@ def test_an_unusual_amount_widens_only_its_own_card(spark, monkeypatch):
     rows = [(1, 0, 1e300, 1), (2, 5, 1.0, 1), (3, 0, 2.0, 2), (4, 5, 1.0, 2)]
     assert column(velocity_features(frame(spark, EVENT_SCHEMA, rows)), "card_amt_sum_1h") == [0, 1e300, 0, 2]
     assert widths["2"] == 2 < widths["1"]
+
+
+def test_more_rows_make_more_window_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("txnrisk.operators.skew.TASK_ROWS", 5_000, raising=False)
+    monkeypatch.setattr("txnrisk.operators.skew.DEFAULT_SLICE_ROWS", 500)
+    rows = spark.range(100_000).selectExpr(
+        "id as transaction_id", "id as transaction_dt", "1d as transaction_amt", "id % 10000 as card1"
+    )
+    by_task = velocity_features(rows).selectExpr("spark_partition_id() as task", "card_txn_count_prior", "1 as n")
+    _, sizes, priors = zip(*by_task.groupBy("task").sum("n", "card_txn_count_prior").collect())
+    assert max(sizes) < 6_000
+    assert (sum(sizes), sum(priors)) == (100_000, 10_000 * sum(range(10)))

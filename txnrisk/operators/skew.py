@@ -24,6 +24,9 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 20
 
+# About this many rows at most are gathered in a task that sorts them for several windows.
+TASK_ROWS = 200_000
+
 # Stored bytes allowed for each row of a slice when judging from file sizes that an input is small.
 BYTES_PER_ROW = 128
 
@@ -67,9 +70,12 @@ def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
     return f"{_key_hash(keys)} in ({', '.join(f'{value}L' for value in sorted(hashes))})"
 
 
+def _sample_rate(rows: DataFrame) -> float:
+    return min(1.0, SAMPLES_PER_SLICE / slice_rows(rows))
+
+
 def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows(rows))
-    return rows.selectExpr(f"{_key_hash(keys)} as _key", *order).sample(rate, seed=0).dropna()
+    return rows.selectExpr(f"{_key_hash(keys)} as _key", *order).sample(_sample_rate(rows), seed=0).dropna()
 
 
 def _hot_keys(sample: DataFrame) -> tuple[dict[int, int], float]:
@@ -156,13 +162,15 @@ class Slices:
 
     To compute running aggregates, have the rows ``numbered``, add each slice's opening balance with
     ``with_openings``, and ``aggregate`` with ordinary windows ``over`` the slices. ``bounds`` are the
-    sorted points (key hash, then order columns) at which a new slice begins.
+    sorted points (key hash, then order columns) at which a new slice begins. ``n_rows`` is an estimate
+    of all rows, and 0 for a small input.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     bounds: Sequence[dict] = ()
     bound_type: str = ""
+    n_rows: float = 0
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
@@ -172,14 +180,16 @@ class Slices:
         sample = _sample(rows, keys, order).persist()
         try:
             hot, per_slice = _hot_keys(sample)
+            n_rows = sample.count() / _sample_rate(rows)
             if not hot:
-                return cls(keys, order)
+                return cls(keys, order, n_rows=n_rows)
             stride = min(SAMPLES_PER_SLICE, math.ceil(per_slice))
             thinned = sample.where(F.col("_key").isin(list(hot))).sample(min(1.0, stride / per_slice), seed=1)
             points = sorted(thinned.limit(2 * MAX_SLICES * SAMPLES_PER_SLICE).collect())
         finally:
             sample.unpersist()
-        return cls(keys, order, [point.asDict() for point in points[stride::stride]], sample.schema.simpleString())
+        bounds = [point.asDict() for point in points[stride::stride]]
+        return cls(keys, order, bounds, sample.schema.simpleString(), n_rows)
 
     def numbered(self, rows: DataFrame, **positions: Sequence[str]) -> DataFrame:
         """Add ``_slice``, the row's slice, and the slices of any other ``positions`` (SQL) in its key's order."""
@@ -201,6 +211,17 @@ class Slices:
             )
         return numbered.drop("_bounds", *points)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each slice of ``numbered`` rows into one task, with as many tasks as keep them near ``TASK_ROWS``.
+
+        Spark would size the tasks by compressed bytes, which are a small part of what several sorts in a row hold.
+        """
+        columns = [*self.keys, "_slice"] if self.bounds else self.keys
+        if self.n_rows <= TASK_ROWS:
+            return rows.repartition(*columns)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores * math.ceil(self.n_rows / TASK_ROWS / cores), *columns)
+
     def over(self, order: Sequence[str], frame: str, *more_keys: str) -> str:
         """The SQL window of a slice."""
         partition = ", ".join([*self.keys, "_slice", *more_keys])

@@ -216,8 +216,7 @@ def _running_totals(timeline: DataFrame, measures: Sequence[str], ages: Sequence
     totals = {name: f"{slices.aggregate(name, balance)} {frames[name]}" for name, balance in balances.items()}
     opened = slices.with_openings(_in_slices(timeline, slices, measures, ages), balances, seen)
     # One shuffle serves all windows. The flags come first, while the rows that they sort are still narrow.
-    by_slice = opened.repartition("card_id", "_slice") if slices.bounds else opened.repartition("card_id")
-    return by_slice.withColumns(expressions(flags)).withColumns(expressions(totals))
+    return slices.gathered(opened).withColumns(expressions(flags)).withColumns(expressions(totals))
 
 
 def _in_slices(timeline: DataFrame, slices: Slices, measures: Sequence[str], ages: Sequence[int]) -> DataFrame:
