@@ -17,6 +17,7 @@ from tests import brute_force
 from tests.builders import by_key, column, frame
 from tests.sql_check import assert_matches_sql, assert_same_rows, records, run_sql
 from tests.test_regularised import audit
+from txnrisk.models import training_rows
 from txnrisk.models.boosted import Boosting, FraudModel, TrainingSet
 from txnrisk.models.ensembles import ENSEMBLE_DIR_SETTING
 from txnrisk.models.registry import ModelRegistry
@@ -167,6 +168,15 @@ def test_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch, forget_e
     assert scores(2) == scores(5)
 
 
+def test_more_training_rows_fill_the_partitions_before_more_are_made(spark):
+    rows = spark.range(400_000).selectExpr("id as transaction_id", "int(id % 30 = 0) as is_fraud", "id % 97 as c1")
+    prepared = TrainingSet.of(rows)
+    assert (prepared.partitions, prepared.examples.rdd.getNumPartitions()) == (12, 12)
+    assert prepared.examples.count() == 400_000
+    for n_rows in (6_000_000, 6_000_001, 10**9):
+        assert n_rows / training_rows.tree_partitions_for(n_rows) <= training_rows.MAX_PARTITION_ROWS
+
+
 def one_tree(spark, n_frauds: int = 30, signal: str = "id", **settings) -> GBTClassificationModel:
     rows = spark.range(99).selectExpr("id as transaction_id", f"int(id < {n_frauds}) as is_fraud", f"{signal} as c1")
     return TrainingSet.of(rows).grow(Boosting(trees=1, **settings))
