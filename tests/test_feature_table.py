@@ -5,13 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import as_message, column, frame, plan_of, shuffled_columns, write_tables
+from tests.builders import EVENT_SCHEMA, as_message, column, frame, plan_of, shuffled_columns, write_tables
+from txnrisk.operators import velocity
+from txnrisk.operators.feature_updates import new_and_corrected_rows
 from txnrisk.operators.labels import with_matured_labels
 from txnrisk.operators.splits import during
 from txnrisk.plans import features, training
-from txnrisk.schema import MESSAGE_FIELDS, PERIOD
+from txnrisk.schema import MESSAGE_FIELDS, PERIOD, WEEK
 from txnrisk.sources import message_log
 from txnrisk.sources.feature_table import FeatureTable
+from txnrisk.sources.scratch import stage
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
@@ -71,3 +74,21 @@ def test_an_empty_history_gives_an_empty_table_that_can_be_extended(spark, tmp_p
     data = write_tables(tmp_path, **tables)
     assert features.velocity_feature_table(spark, data, tmp_path / "work").isEmpty()
     assert column(features.extend_feature_table(spark, data, tmp_path / "work", loads=1), "is_new") == [True]
+
+
+def test_a_load_sweeps_only_recent_rows_yet_counts_the_whole_history(spark, monkeypatch, any_slicing):
+    old = [(n, n, 1e300 if n == 5 else n / 100, 7 + n % 2, 100.0, "old device") for n in range(400)]
+    around = [(400 + n, LATER + gap, 2.5, 7, 101.0, None) for n, gap in enumerate((-WEEK - 1, -WEEK, 0, 9))]
+    load = [(500, LATER, 4.0, 7, 100.0, "old device"), (501, LATER + 3 * WEEK, 8.0, 8, 101.0, "new device")]
+    table = stage(velocity.velocity_features(frame(spark, EVENT_SCHEMA, old + around)))
+    rebuilt = velocity.velocity_features(frame(spark, EVENT_SCHEMA, old + around + load))
+    sweep, lengths = velocity._sweep, []
+
+    def counted_sweep(timeline, *arguments):
+        lengths.append(timeline.count())
+        return sweep(timeline, *arguments)
+
+    monkeypatch.setattr(velocity, "_sweep", counted_sweep)
+    changed = new_and_corrected_rows(table, frame(spark, EVENT_SCHEMA, load))
+    assert sorted(changed.collect()) == sorted(rebuilt.where("transaction_id >= 403").collect())
+    assert lengths == [9]

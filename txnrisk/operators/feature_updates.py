@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import with_card_id
-from txnrisk.operators.skew import not_yet_in, with_key_in
+from txnrisk.operators.skew import lookup_join, not_yet_in
 from txnrisk.operators.splits import during
-from txnrisk.operators.velocity import VELOCITY_FEATURES, velocity_features
+from txnrisk.operators.velocity import VELOCITY_FEATURES, features_since
 from txnrisk.schema import MESSAGE_FIELDS
 from txnrisk.sources.scratch import stage
 
@@ -15,13 +15,15 @@ def new_and_corrected_rows(features: DataFrame, transactions: DataFrame) -> Data
     """The rows to upsert into a table of ``features`` so that it includes these ``transactions``.
 
     Transactions that the table has are ignored. For the others, features are computed on the narrow timelines
-    of their cards alone. A stored row is rewritten, with all its columns, only if a new one precedes it.
+    of their cards alone, from each card's first new row on. A stored row is rewritten, with all its columns, only
+    if a new one precedes it.
     """
-    new = stage(not_yet_in(transactions.select(*MESSAGE_FIELDS), features, ["transaction_id"]))
+    new = with_card_id(stage(not_yet_in(transactions.select(*MESSAGE_FIELDS), features, ["transaction_id"])))
     fields = [name for name in MESSAGE_FIELDS if name in features.columns]
     narrow = features.selectExpr(*fields, "card_id", "card_txn_count_prior as _stored_prior")
-    stored = with_key_in(narrow, with_card_id(new), "card_id")
-    recomputed = velocity_features(stored.unionByName(new, allowMissingColumns=True))
+    firsts = stage(new.groupBy("card_id").agg(F.min("transaction_dt").alias("_since")))
+    timelines = lookup_join(narrow.unionByName(new, allowMissingColumns=True), firsts, ["card_id"], "inner")
+    recomputed = features_since(timelines, F.col("_since"))
     changed = stage(recomputed.where("_stored_prior is distinct from card_txn_count_prior"))
 
     corrections = changed.where("_stored_prior is not null")

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import expressions, present_sql, quoted, split_amount, with_card_id
@@ -60,6 +60,26 @@ def velocity_features(
     return _sweep(timeline, rows.columns, windows)
 
 
+def features_since(transactions: DataFrame, since: Column) -> DataFrame:
+    """The rows of ``velocity_features`` from the time ``since`` on, which may differ from card to card.
+
+    Rows that are too old for any window by then are summed up by location and device instead of being swept.
+    """
+    rows, time = with_card_id(transactions), F.col("transaction_dt")
+    timeline = _as_history(rows).withColumns({"_at": time, "_seq": F.col("transaction_id"), "_asks": time >= since})
+    # Only the sweep can add unusual amounts exactly.
+    is_old = ((time < F.try_subtract(since, F.lit(max(WINDOWS.values())))) & F.isnull("_other")).eqNullSafe(True)
+    sums = (F.sum(name).alias(name) for name in ("_count", *ExactSums([]).columns))
+    maxima = (F.max(name).alias(name) for name in ("_last", "_at", "_seq"))
+    summary = (
+        timeline.where(is_old)
+        .groupBy("card_id", *(name for name in ("addr1", "device_info") if name in rows.columns))
+        .agg(*sums, *maxima)
+        .selectExpr("*", "true as _lasts", "true as _marks")
+    )
+    return _sweep(timeline.where(~is_old).unionByName(summary, allowMissingColumns=True), rows.columns, WINDOWS)
+
+
 def lookup_features(requests: DataFrame, state: DataFrame, request_key: str) -> DataFrame:
     """Add ``card_id`` and the features to each request from frozen state entries.
 
