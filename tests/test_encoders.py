@@ -39,6 +39,24 @@ def test_joined_columns_are_encoded_like_inlined_ones(spark, tiny_slices, monkey
     assert column(encoder.transform(texts(spark, [*values, "z"])), "c_freq") == [0.75] * 30 + [0.225] * 9 + [0.025, -1]
 
 
+def test_small_columns_are_encoded_before_a_large_one_is_joined(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(categories, "MAX_INLINE_CATEGORIES", 2)
+    monkeypatch.setattr(categories, "MAX_BROADCAST_BYTES", 0)
+    rows = stored(spark, "transaction_id bigint, large string, small string", zip(range(4), "aabc", "xyyy"))
+    encoded = FrequencyEncoder.fit(rows, ["large", "small"]).with_array(rows).select("transaction_id", "frequencies")
+    assert not any("small" in columns for columns in shuffled_columns(encoded))
+    assert column(encoded, "frequencies") == [[0.5, 0.25], [0.5, 0.75], [0.25, 0.75], [0.25, 0.75]]
+
+
+def test_large_columns_are_read_from_the_source_without_computing_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(categories, "MAX_INLINE_CATEGORIES", 1)
+    monkeypatch.setattr(categories, "MAX_BROADCAST_BYTES", 0)
+    source = texts(spark, "aabc")
+    matrix = FeatureMatrix.fit(source)
+    matrix.transform(source.where("assert_true(transaction_id < 0) is null"), source=source)
+    assert column(matrix.transform(source.where("c < 'c'"), source=source), "feature_values") == [[0.5], [0.5], [0.25]]
+
+
 def test_wide_rows_are_shuffled_once_however_many_columns_are_large(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(categories, "MAX_INLINE_CATEGORIES", 1)
     monkeypatch.setattr(categories, "MAX_BROADCAST_BYTES", 0)

@@ -45,11 +45,23 @@ class CategoryLookup:
         sizes = table.groupBy("column_name").agg(F.count("*"), size).collect()
         self._joined_bytes = {name: n_bytes for name, count, n_bytes in sizes if count > MAX_INLINE_CATEGORIES}
         self._inlined = {name: {} for name, count, _ in sizes if count <= MAX_INLINE_CATEGORIES}
-        for name, category, number in self._table.where(F.col("column_name").isin(list(self._inlined))).collect():
+        entries = self._table.where(F.col("column_name").isin(list(self._inlined))).collect()
+        # Spark searches a map from its start, so the greatest frequencies go first.
+        for name, category, number in sorted(entries, key=lambda entry: -entry.value):
             self._inlined[name][category] = number
 
-    def apply(self, rows: DataFrame, categories: Mapping[str, Column], output: str) -> DataFrame:
-        """Add the array ``output``: the number for each of the columns' ``categories``, null if unknown."""
+    def apply(
+        self,
+        rows: DataFrame,
+        categories: Mapping[str, Column],
+        output: str,
+        unknown: str = "null",
+        source: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add the array ``output``: the number for each of the columns' ``categories``, or else the SQL ``unknown``.
+
+        Large columns are read once more. Pass a ``source`` if it has the rows' keys and categories more cheaply.
+        """
         sizes = {name: self._joined_bytes[name] for name in categories if name in self._joined_bytes}
         large = [name for name, size in sizes.items() if size > MAX_BROADCAST_BYTES]
         broadcast = [name for name in sizes if name not in large]
@@ -57,20 +69,23 @@ class CategoryLookup:
         numbers = {name: f"_inlined[{i}]" for i, name in enumerate(inlined)}
         numbers |= {name: f"_number_{i}" for i, name in enumerate([*large, *broadcast])}
 
-        # The inlined columns are packed into one array first, which keeps the rows narrow in the joins.
+        # The inlined columns are packed into one array first, which keeps the rows narrow in the joins. After a
+        # join, their searches would be generated as one method, which is too long for the JVM to compile.
         maps = {name: constant(self._inlined.get(name, {}), f"map<string, {self._type}>") for name in inlined}
-        found = self._with_large(rows, {name: categories[name] for name in large}).select(
+        found = rows.select(
             "*",
             F.array(*(maps[name][categories[name]] for name in inlined)).alias("_inlined"),
             *(categories[name].alias(f"_category_{i}") for i, name in enumerate(broadcast)),
         )
+        found = self._with_large(found, rows if source is None else source, {name: categories[name] for name in large})
         for i, name in enumerate(broadcast):
             part = self._table.where(F.col("column_name") == name).drop("column_name")
             found = found.join(F.broadcast(part.toDF(f"_category_{i}", numbers[name])), f"_category_{i}", "left")
-        in_order = f"cast(array({', '.join(numbers[name] for name in categories)}) as array<{self._type}>)"
+        elements = ", ".join(f"coalesce({numbers[name]}, {unknown})" for name in categories)
+        in_order = f"cast(array({elements}) as array<{self._type}>)"
         return found.selectExpr(*map(quoted, rows.columns), f"{in_order} as {output}")
 
-    def _with_large(self, rows: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
+    def _with_large(self, rows: DataFrame, source: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
         """Add ``_number_<i>`` for columns that are too large to broadcast.
 
         All are looked up together as narrow (key, column, category) rows, so the wide rows are shuffled only
@@ -82,7 +97,7 @@ class CategoryLookup:
         if key is None:
             raise DataError(f"rows with this many categories need one of the columns {ROW_KEYS}")
         cells = F.create_map(*(part for name, category in categories.items() for part in (F.lit(name), category)))
-        asked = stage(rows.select(key, F.explode(cells).alias("column_name", "category")))
+        asked = stage(source.select(key, F.explode(cells).alias("column_name", "category")))
         table = self._table.where(F.col("column_name").isin(list(categories)))
         answered = lookup_join(asked, table, ["column_name", "category"], "inner", salt_by=[key])
         numbers = (
@@ -126,12 +141,11 @@ class FrequencyEncoder:
     def _lookup(self) -> CategoryLookup:
         return CategoryLookup(self.table, "frequency")
 
-    def with_array(self, rows: DataFrame) -> DataFrame:
+    def with_array(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Add ``frequencies``, an array with one element per column. An absent column is missing in all rows."""
         dtypes = dict(rows.dtypes)
         texts = {name: self.category_sql(name, dtypes.get(name)) for name in self.columns}
-        with_unseen = F.expr(f"transform(frequencies, x -> coalesce(x, {self.unseen_value}d))")
-        return self._lookup.apply(rows, expressions(texts), "frequencies").withColumn("frequencies", with_unseen)
+        return self._lookup.apply(rows, expressions(texts), "frequencies", f"{self.unseen_value}d", source)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_freq`` for every column."""

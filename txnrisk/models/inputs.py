@@ -46,11 +46,14 @@ class FeatureMatrix:
     def names(self) -> list[str]:
         return [*self.numeric, *self.encoder.output_names]
 
-    def transform(self, rows: DataFrame, missing: float | None = None) -> DataFrame:
-        """Add ``feature_values``. Null, NaN and absent numeric inputs become ``missing``."""
+    def transform(self, rows: DataFrame, missing: float | None = None, source: DataFrame | None = None) -> DataFrame:
+        """Add ``feature_values``. Null, NaN and absent numeric inputs become ``missing``.
+
+        Pass a ``source`` if it has the rows' ids and categories, and is cheaper to read than they are.
+        """
         dtypes = dict(rows.dtypes)
         values = [f"double({present_sql(name, dtypes.get(name))})" for name in self.numeric]
         if missing is not None:
             values = [f"coalesce({value}, double('{missing}'))" for value in values]
-        encoded = self.encoder.with_array(rows.selectExpr("*", f"array({', '.join(values)}) as feature_values"))
+        encoded = self.encoder.with_array(rows.selectExpr("*", f"array({', '.join(values)}) as feature_values"), source)
         return encoded.selectExpr(*map(quoted, rows.columns), "concat(feature_values, frequencies) as feature_values")

@@ -8,6 +8,7 @@ from txnrisk.models.categories import FrequencyEncoder, OneHotEncoder
 from txnrisk.models.inputs import CODE_COLUMNS, FeatureMatrix, categorical_columns, numeric_columns
 from txnrisk.models.scaling import MedianScaler
 from txnrisk.plans.features import with_features
+from txnrisk.session import concurrently
 from txnrisk.sources.tables import InputTables
 from txnrisk.sources.workspace import Workspace
 
@@ -38,13 +39,15 @@ def frequency_encode(spark: SparkSession, data_dir: str, work_dir: str | None =
 def feature_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Assemble the boosted model's input for every transaction, and write the names of its elements."""
     tables = InputTables(spark, data_dir)
-    features = with_features(tables)
     train = tables.joined.where(~tables.cuts.after_training())
-    matrix = FeatureMatrix.of(features, FrequencyEncoder.fit(train, categorical_columns(train)))
+    features, encoder = concurrently(
+        spark, lambda: with_features(tables), lambda: FrequencyEncoder.fit(train, categorical_columns(train))
+    )
+    matrix = FeatureMatrix.of(features, encoder)
     names = [{"position": position, "input_name": name} for position, name in enumerate(matrix.names)]
     saved_names = Workspace(spark, work_dir).table("encoders/input_names")
     saved_names.replace(records_frame(spark, names, "position int, input_name string"))
-    return matrix.transform(features).select("transaction_id", "is_fraud", "feature_values")
+    return matrix.transform(features, source=tables.joined).select("transaction_id", "is_fraud", "feature_values")
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
