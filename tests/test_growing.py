@@ -9,10 +9,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.builders import column
-from txnrisk.models import binned_rows, growing
+from tests.builders import column, plan_of
+from txnrisk.models import binned_rows, growing, scoring
 from txnrisk.models.binned_rows import BinnedRows
-from txnrisk.models.boosted import Boosting
+from txnrisk.models.boosted import Boosting, FraudModel
+from txnrisk.models.scoring import PlainTreesModel
 from txnrisk.models.stages import RawScore
 from txnrisk.models.training_rows import class_counts, fraud_weight, training_examples
 from txnrisk.schema import DataError
@@ -43,6 +44,19 @@ def test_without_sampling_the_trees_are_those_of_mllib(examples):
     assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=1e-6)
 
 
+def test_rows_scored_in_batches_get_the_scores_of_mllib(spark, examples, monkeypatch):
+    monkeypatch.setattr(scoring, "TREES_AT_ONCE", 2)
+    for depth in (0, 6):
+        trees = GBTClassifier(labelCol="is_fraud", maxIter=3, maxDepth=depth).fit(examples)
+        found = scores(PlainTreesModel.of(spark, trees, "abcd"), examples)
+        assert found == pytest.approx(scores(trees, examples), abs=1e-14)
+
+
+def test_a_fitted_model_scores_in_batches_and_only_once(spark):
+    rows = spark.range(99).selectExpr("id as transaction_id", "int(id < 30) as is_fraud", "id / 2 as transaction_amt")
+    assert plan_of(FraudModel.fit(rows, rows, Boosting(trees=1)).score(rows)).count(") ArrowEvalPython") == 1
+
+
 def test_a_fit_sums_only_the_smaller_children_of_a_new_sample_for_each_tree(examples, monkeypatch):
     histograms, n_summed = BinnedRows.histograms, []
 
