@@ -82,6 +82,31 @@ def test_trees_do_not_depend_on_the_division_into_tasks_and_passes(examples, mon
     assert scores(boosting.fit(examples), examples) == whole
 
 
+def test_inputs_share_codes_and_give_the_trees_that_they_give_alone(examples, monkeypatch):
+    boosting = Boosting(trees=2, depth=9, min_leaf_rows=1)
+    with boosting.binned(examples) as rows:
+        assert [list(bundle) for bundle in rows.bins.bundles] == [[0, 1], [2, 3]]
+    bundled = scores(boosting.fit(examples), examples)
+    monkeypatch.setattr(binned_rows, "MAX_BUNDLE_CODES", 1)
+    monkeypatch.setattr(binned_rows, "LEVELS_AT_ONCE", 1)
+    monkeypatch.setattr(binned_rows, "ROWS_AT_ONCE", 1)
+    assert scores(boosting.fit(examples), examples) == bundled
+
+
+def test_margins_are_stored_by_the_pass_that_reads_them(spark, examples, monkeypatch):
+    monkeypatch.setattr(binned_rows, "MAX_PENDING_TREES", 1)
+    context, n_legitimate = spark.sparkContext, class_counts(examples)[0]
+    with Boosting().binned(examples) as rows:
+        routes = Boosting().grower(rows, None).routes({1: growing.Node(0, 0, 0)})
+        context.setLocalProperty("spark.jobGroup.id", "adding trees")
+        for value in (0.5, 0.25):
+            rows.add(routes, [value])
+        context.setLocalProperty("spark.jobGroup.id", None)
+        [[total, _]] = rows.sums_by_leaf(routes, lambda labels, margins: (margins, margins))
+    assert total == pytest.approx(0.75 * 2 * n_legitimate)
+    assert not context.statusTracker().getJobIdsForGroup("adding trees")
+
+
 def test_a_fit_leaves_no_checkpoint_behind(spark, examples):
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(folder.iterdir())
