@@ -1,5 +1,8 @@
 """The boosted trees are compared with those that MLlib grows itself. All rows are made up."""
 
+import gc
+import os
+import socket
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.builders import column, plan_of
-from txnrisk.models import binned_rows, growing, scoring
+from txnrisk.models import binned_rows, growing, scoring, short_tasks
 from txnrisk.models.binned_rows import BinnedRows
 from txnrisk.models.boosted import Boosting, FraudModel
 from txnrisk.models.scoring import PlainTreesModel
@@ -107,6 +110,18 @@ def test_margins_are_stored_by_the_pass_that_reads_them(spark, examples, monkeyp
     assert not context.statusTracker().getJobIdsForGroup("adding trees")
 
 
+def test_a_pass_waits_neither_for_acknowledgements_nor_for_a_search_of_all_objects(examples):
+    def derivatives(labels, margins):
+        assert not any(found is vars(np) for found in gc.get_objects())
+        at_once = [each.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) for each in short_tasks.local_connections()]
+        assert all(at_once) and bool(at_once) == os.path.isdir(short_tasks.OPEN_FILES)
+        return margins, margins + 1
+
+    with Boosting().binned(examples) as rows:
+        [[_, weight]] = rows.sums_by_leaf([None], derivatives)
+    assert weight == pytest.approx(2 * class_counts(examples)[0])
+
+
 def test_a_fit_leaves_no_checkpoint_behind(spark, examples):
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(folder.iterdir())
