@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -96,6 +97,34 @@ def test_inputs_share_codes_and_give_the_trees_that_they_give_alone(examples, mo
     assert scores(boosting.fit(examples), examples) == bundled
 
 
+def test_the_passes_of_a_tree_run_one_rdd(spark, examples, monkeypatch):
+    collect, ids = RDD.collect, []
+
+    def noting(rdd):
+        ids.append(rdd.id())
+        return collect(rdd)
+
+    with Boosting().binned(examples) as rows:
+        monkeypatch.setattr(RDD, "collect", noting)
+        grower = Boosting(depth=3).grower(rows, lambda labels, margins: (margins - labels, margins + 1))
+        for number in range(2):
+            [tree] = grower.grow([number])
+            rows.add(grower.routes(tree), [0.1 * node.step for node in tree.values()])
+    assert ids == [ids[0]] * 3 + [ids[3]] * 3 and ids[0] != ids[3]
+    assert spark.sparkContext.getLocalProperty(binned_rows.NODES_PROPERTY) is None
+
+
+def test_rows_are_cached_by_column_and_give_the_same_trees_in_any_blocks(examples, monkeypatch):
+    boosting = Boosting(trees=7, depth=2)
+    whole = scores(boosting.fit(examples), examples)
+    monkeypatch.setattr(binned_rows, "PACK_ROWS", 200)
+    monkeypatch.setattr(binned_rows, "PACKS_PER_BLOCK", 3)
+    with boosting.binned(examples) as rows:
+        shapes = rows._columns.map(np.shape).collect()
+        assert sum(length for (length,) in shapes) == 3_000 * (2 + len(rows.bins.bundles)) and max(shapes) <= (600,)
+    assert scores(boosting.fit(examples), examples) == whole
+
+
 def test_margins_are_stored_by_the_pass_that_reads_them(spark, examples, monkeypatch):
     monkeypatch.setattr(binned_rows, "MAX_PENDING_TREES", 1)
     context, n_legitimate = spark.sparkContext, class_counts(examples)[0]
